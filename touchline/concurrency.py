@@ -14,12 +14,11 @@ Result = TypeVar("Result")
 _MAX_THREADS = 8
 
 
-def run_together(action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+def run_together(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run an action for every key, so that one job's waits and stragglers leave the cluster to the others.
 
     The threads inherit the caller's job group, so cancelling it cancels all of them.
     """
-    spark = SparkSession.active()
     with ThreadPoolExecutor(_MAX_THREADS) as threads:
         running = {
             key: threads.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys

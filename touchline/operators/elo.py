@@ -95,9 +95,12 @@ def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return per_side(rated, [*MATCH_ORDER, *keep], view)
 
 
-def final_ratings(rated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each team's unrounded `elo` after its last rated match in each group, with `n_matches` and `last_date`."""
-    return (
+def final_ratings(rated: DataFrame, by: Sequence[str] = (), continuing: DataFrame | None = None) -> DataFrame:
+    """Each team's unrounded `elo` after its last rated match in each group, with `n_matches` and `last_date`.
+
+    If the replay was `continuing` from earlier ratings, their `n_matches` are counted in.
+    """
+    ratings = (
         rating_moves(rated, by)
         .groupBy(*by, "team")
         .agg(
@@ -106,3 +109,8 @@ def final_ratings(rated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("match_date").alias("last_date"),
         )
     )
+    if continuing is None:
+        return ratings
+    before = continuing.select("team", F.col("n_matches").alias("n_earlier"))
+    played = F.col("n_matches") + F.coalesce("n_earlier", F.lit(0))
+    return ratings.join(before, "team", "left").withColumn("n_matches", played).drop("n_earlier")

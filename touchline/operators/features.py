@@ -82,11 +82,7 @@ def state_after(
     featured: DataFrame, goals: DataFrame, form_window: int = FORM_WINDOW, earlier: TeamState | None = None
 ) -> TeamState:
     """The state to continue from after the matches that `with_features` returned for the same arguments."""
-    ratings = final_ratings(featured)
-    if earlier:
-        before = earlier.ratings.select("team", F.col("n_matches").alias("n_earlier"))
-        played = F.col("n_matches") + F.coalesce("n_earlier", F.lit(0))
-        ratings = ratings.join(before, "team", "left").withColumn("n_matches", played).drop("n_earlier")
+    ratings = final_ratings(featured, continuing=earlier.ratings if earlier else None)
     series, totals = _series_and_totals(featured, goals, earlier)
     return TeamState(ratings, with_day_totals(last_matches(series, max(form_window, SCORING_WINDOW)), totals))
 

@@ -77,14 +77,21 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fra
 def _place_between_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number each row by the cuts at or before it, with a binary search unrolled into generated code."""
     placed = rows.join(F.broadcast(cuts), list(keys), "left") if keys else rows.withColumn("_cuts", cuts.scalar())
-    placed = placed.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.coalesce(F.array_size("_cuts"), F.lit(0))})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + 2**bit
-        is_reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        placed = placed.withColumn(BLOCK, F.when(is_reached, further).otherwise(F.col(BLOCK)))
-    return placed.select(*rows.columns, BLOCK, LAST_BLOCK)
+    placed = with_search_position(placed, BLOCK, F.col("_cuts"), F.struct(*order), most_cuts)
+    return placed.select(*rows.columns, BLOCK, F.coalesce(F.array_size("_cuts"), F.lit(0)).alias(LAST_BLOCK))
+
+
+def with_search_position(rows: DataFrame, name: str, ascending: Column, value: Column, longest: int) -> DataFrame:
+    """Add the number of elements of an ascending array, no longer than `longest`, that do not exceed the value.
+
+    The binary search is unrolled into one projection per step, which keeps it inside generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col(name) + 2**bit
+        rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(F.col(name)))
+    return rows
 
 
 def _with_earlier(blocks: Blocks, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:

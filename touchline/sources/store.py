@@ -32,6 +32,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], max_change_sets: int = 16):
+        self.path = path
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._keys = {name: list(table.keys) for name, table in tables.items()}
@@ -82,7 +83,7 @@ class TableStore:
             if self._keys[name]:
                 columns.append(F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
             tables[name] = rows.select(columns)
-        publish(self._spark, self._folder.path, tables, tag)
+        publish(self._spark, self.path, tables, tag)
 
     def _versions_in_use(self, name: str) -> Iterator[Version]:
         for version in self._folder.versions():

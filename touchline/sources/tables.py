@@ -1,6 +1,7 @@
 """The input tables: `NAME.parquet` files or folders inside one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.schemas import INPUT_TABLES
 
@@ -8,3 +9,9 @@ from touchline.schemas import INPUT_TABLES
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes whenever one of the table's files is added, removed or rewritten. No data is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{name}.parquet")
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

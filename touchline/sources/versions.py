@@ -69,21 +69,21 @@ class VersionedFolder:
         return sorted(names, key=lambda name: int(name["number"]), reverse=True)
 
 
-def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write Parquet tables side by side into a folder and return them as read back from there."""
 
     def write(name: str) -> DataFrame:
         rows, path = tables[name], f"{folder}/{name}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
-    return run_together(write, tables)
+    return run_together(spark, write, tables)
 
 
 def publish(spark: SparkSession, path: str, tables: dict[str, DataFrame], tag: str = "run") -> dict[str, DataFrame]:
     """Replace an output by these tables, all at once, and return them as stored."""
     with VersionedFolder(spark, path).new_version(tag) as folder:
-        return write_tables(folder, tables)
+        return write_tables(spark, folder, tables)
 
 
 def read_published(spark: SparkSession, path: str, name: str) -> DataFrame:
