@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.history import MATCH_ORDER, per_side
-from touchline.operators.ordered import split_into_blocks
+from touchline.operators.ordered import single_blocks, split_into_blocks
 from touchline.operators.pools import find_pools, with_pool
 from touchline.operators.replay import GAME_TERMS, play_games
 from touchline.settings import REPLAY_SLICE_ROWS
+from touchline.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,21 +49,33 @@ def rate_matches(
     `by` keeps a separate ladder for each group. `ratings` (`team`, `elo`) continues from an earlier state. `pools`
     saves finding them again where the caller already has.
     """
-    games = with_pool(_with_terms(matches, rules), find_pools(matches) if pools is None else pools)
-    slices = split_into_blocks(games, [*by, "pool"], MATCH_ORDER, block_rows=REPLAY_SLICE_ROWS.get(games.sparkSession))
-    return _with_changes(play_games(slices, rules.initial, ratings)).drop("pool")
+    pools = find_pools(matches) if pools is None else pools
+    games, ladder = with_pool(_with_terms(matches, rules), pools), [*by, "pool"]
+    slice_rows = REPLAY_SLICE_ROWS.get(matches.sparkSession)
+    if matches.count() > slice_rows and _longest_ladder(matches, pools, by) > slice_rows:
+        slices = split_into_blocks(materialize(games), ladder, MATCH_ORDER, block_rows=slice_rows)
+    else:
+        slices = single_blocks(games, ladder, MATCH_ORDER)
+    return _with_changes(play_games(slices, rules.initial, ratings))
+
+
+def _longest_ladder(matches: DataFrame, pools: DataFrame, by: Sequence[str]) -> int:
+    hosted = with_pool(matches.groupBy(*by, "home_team").count(), pools)
+    return hosted.groupBy(*by, "pool").agg(F.sum("count").alias("matches")).agg(F.max("matches")).first()[0] or 0
 
 
 def estimate_ratings(matches: DataFrame, rules: EloRules = TRAINING_RULES, sweeps: int = 3) -> DataFrame:
     """Like `rate_matches`, but in a fixed number of fully parallel passes, however the teams are linked.
 
-    The whole history is cut into time slices that fill the cluster, and only `sweeps` corrections are handed from
-    slice to slice. The gap between two teams that meet settles much sooner than the level of their whole region, so
-    `elo_diff` and `expected_home` are closer than the ratings themselves. The first `sweeps + 1` slices are exact.
+    Every pool that would hold up the cluster is cut into time slices, and only `sweeps` corrections are handed from
+    slice to slice. All other pools are exact, and so are the first `sweeps + 1` slices of a cut one. The gap between
+    two teams that meet settles much sooner than the level of their whole region, so `elo_diff` and `expected_home`
+    are closer than the ratings themselves.
     """
     if sweeps < 1:
         raise ValueError(f"at least one sweep is needed, not {sweeps}")
-    slices = split_into_blocks(_with_terms(matches, rules), [], MATCH_ORDER)
+    games = materialize(with_pool(_with_terms(matches, rules), find_pools(matches)))
+    slices = split_into_blocks(games, ["pool"], MATCH_ORDER)
     return _with_changes(play_games(slices, rules.initial, ratings=None, max_sweeps=sweeps))
 
 
@@ -82,7 +95,7 @@ def _with_changes(played: DataFrame) -> DataFrame:
             "elo_diff": F.col("home_elo_pre") - F.col("away_elo_pre"),
             "elo_change": F.col("_k") * (F.col("_score") - F.col("expected_home")),
         }
-    ).drop(*GAME_TERMS)
+    ).drop("pool", *GAME_TERMS)
 
 
 def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -43,32 +43,38 @@ class Blocks:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
 
+def single_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+    """One block per key, for keys that are known to be small."""
+    return Blocks(rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}), keys, order, any_split=False)
+
+
 def split_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, block_rows: int | None = None, at_least: int = 1
 ) -> Blocks:
     """Cut large keys into blocks of about `block_rows`, by default a fraction of one shuffle partition's share.
 
-    Every block but the last of its key holds `at_least` rows.
+    Every block but the last of its key holds `at_least` rows. One scan of the input yields both its approximate
+    size and the sample from which the cuts are taken.
     """
-    spark, total = rows.sparkSession, rows.count()
-    if block_rows is None:
-        fair_share = total // (SHUFFLE_PARTITIONS.get(spark) * _BLOCKS_PER_PARTITION)
-        block_rows = max(MIN_BLOCK_ROWS.get(spark), fair_share)
-    block_rows = max(block_rows, at_least, total // _MAX_BLOCKS)
-
-    if total > block_rows:
-        stride = max(at_least, min(_SAMPLED_ROWS_PER_BLOCK, block_rows))
-        cuts = _choose_cuts(rows, keys, order, stride / block_rows, stride)
-        cuts, most_cuts = materialize_measured(cuts, F.max(F.size("_cuts")))
-        if most_cuts:
-            return Blocks(_place_between_cuts(rows, keys, order, cuts, most_cuts), keys, order, any_split=True)
-    return Blocks(rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}), keys, order, any_split=False)
+    spark = rows.sparkSession
+    smallest = max(block_rows or MIN_BLOCK_ROWS.get(spark), at_least)
+    stride = max(min(_SAMPLED_ROWS_PER_BLOCK, smallest), at_least)
+    positions = rows.select(*keys, F.struct(*order).alias("_position"))
+    sample, sampled = materialize_measured(positions.sample(stride / smallest, seed=1), F.count("*"))
+    if sampled <= stride:
+        return single_blocks(rows, keys, order)
+
+    most_blocks = _MAX_BLOCKS if block_rows else min(SHUFFLE_PARTITIONS.get(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+    wanted = most_blocks * stride
+    thinned = sample.sample(min(wanted / sampled, 1.0), seed=2**32).limit(2 * wanted)
+    cuts, most_cuts = materialize_measured(_choose_cuts(thinned, keys, stride), F.max(F.size("_cuts")))
+    if not most_cuts:
+        return single_blocks(rows, keys, order)
+    return Blocks(_place_between_cuts(rows, keys, order, cuts, most_cuts), keys, order, any_split=True)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: float, stride: int) -> DataFrame:
+def _choose_cuts(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     """For each large key, the positions that start its blocks after the first: every `stride`-th sampled row."""
-    positions = rows.select(*keys, F.struct(*order).alias("_position"))
-    sample = positions.sample(fraction, seed=0).limit(2 * _MAX_BLOCKS * stride)
     ascending = F.sort_array(F.collect_list("_position"))
     cuts = F.filter(ascending, lambda _, index: (index > 0) & (index % stride == 0))
     return sample.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)

@@ -5,7 +5,9 @@ carried only through the pools that it touches. They are the connected component
 randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from touchline.sources.scratch import materialize, materialize_measured
 
 
 def find_pools(matches: DataFrame) -> DataFrame:
-    """One row per `team` of the valid matches, with its `pool`, which is named after its least team.
+    """A stored table of every `team` in the valid matches and its `pool`, which is named after its least team.
 
     While the graph is too large for one task, every team merges into a neighbour. Each such step removes a constant
     share of the teams in expectation, so the number of steps is logarithmic even for long chains.
@@ -29,14 +31,14 @@ def find_pools(matches: DataFrame) -> DataFrame:
             edges = lookup(edges, merge.withColumnRenamed("merged_into", f"merged_{end}"), {end: "team"})
         edges, size = _distinct_edges(edges, "merged_a", "merged_b")
 
-    pools = edges.groupBy().applyInArrow(_connect, "team string, pool string")
+    pools = materialize(edges.groupBy().applyInArrow(_connect, "team string, pool string"))
     if not merges:
         return pools
     for merge in reversed(merges):
         followed = lookup(merge, pools, {"merged_into": "team"})
         pools = materialize(followed.select("team", F.coalesce("pool", "merged_into").alias("pool")))
     names = pools.groupBy("pool").agg(F.min("team").alias("name"))
-    return lookup(pools, names, ["pool"]).select("team", F.col("name").alias("pool"))
+    return materialize(lookup(pools, names, ["pool"]).select("team", F.col("name").alias("pool")))
 
 
 def _distinct_edges(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
@@ -52,19 +54,17 @@ def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _connect(edges: pa.Table) -> pa.Table:
-    """Union-find over a graph of checked size; every set is represented by its least name."""
-    parent: dict[str, str] = {}
-
-    def root(team: str) -> str:
-        while (above := parent.setdefault(team, team)) != team:
-            parent[team] = parent[above]
-            team = parent[team]
-        return team
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        least, greatest = sorted((root(a), root(b)))
-        parent[greatest] = least
-    return pa.table({"team": list(parent), "pool": [root(team) for team in parent]})
+    """The components of a graph of checked size. Teams are numbered by name, and every tree hangs from its least."""
+    teams = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+    a, b = (pc.index_in(edges[end], teams).to_numpy() for end in "ab")
+    root = np.arange(len(teams), dtype=a.dtype)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return pa.table({"team": teams, "pool": teams.take(root)})
 
 
 def with_pool(matches: DataFrame, pools: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def pools_containing(pools: DataFrame, teams: DataFrame) -> DataFrame:
 
 def describe_pools(matches: DataFrame) -> DataFrame:
     """Every team's pool, with the pool's numbers of teams and of matches."""
-    pools = materialize(find_pools(matches))
+    pools = find_pools(matches)
     hosted = matches.groupBy(F.col("home_team").alias("team")).count()
     sizes = (
         pools.join(hosted, "team", "left")

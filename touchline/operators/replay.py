@@ -40,6 +40,9 @@ ELO_SCALE = 400.0
 # Openings agree once they differ by less than this many points, which is near the rounding error of a replay.
 _AGREEMENT = 1e-10
 
+# Up to this many slices settle one per sweep whatever is guessed, so playing ahead of the first would be wasted.
+_FEW_SLICES = 32
+
 
 def play_games(games: Blocks, initial: float, ratings: DataFrame | None, max_sweeps: int | None = None) -> DataFrame:
     """Add `RATING_COLUMNS` to games that are keyed by ladder and split into time slices.
@@ -48,7 +51,7 @@ def play_games(games: Blocks, initial: float, ratings: DataFrame | None, max_swe
     which gives an estimate.
     """
     player = _SlicePlayer(list(games.keys), initial)
-    rows = materialize(games.rows) if games.any_split else games.rows
+    rows = games.rows
     openings = player.first_guess(rows, ratings)
     if games.any_split:
         is_sliced = F.col(LAST_BLOCK) > 0
@@ -85,7 +88,7 @@ class _SlicePlayer:
 
     def settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
         """Sweep until every team opens each slice with the rating with which it closed its previous one."""
-        games = games.select(*self.slice_keys, *MATCH_ORDER, "home_team", "away_team", *GAME_TERMS)
+        games = materialize(games.select(*self.slice_keys, *MATCH_ORDER, "home_team", "away_team", *GAME_TERMS))
         standings, sweeps = self._standings(games, openings), 0
         while True:
             corrected, largest = materialize_measured(self._with_correction(standings), F.max(F.abs("correction")))
@@ -95,9 +98,17 @@ class _SlicePlayer:
                 return openings
 
             # There is at most one row per slice, and `split_into_blocks` bounds their number.
-            moved = F.broadcast(corrected.where(F.abs("correction") > _AGREEMENT).select(self.slice_keys).distinct())
-            replayed = self._standings(*(rows.join(moved, self.slice_keys, "left_semi") for rows in (games, openings)))
-            standings = corrected.join(moved, self.slice_keys, "left_anti").drop("correction").unionByName(replayed)
+            due = F.broadcast(self._due_slices(corrected, until_settled=max_sweeps is None))
+            replayed = self._standings(*(rows.join(due, self.slice_keys, "left_semi") for rows in (games, openings)))
+            standings = corrected.join(due, self.slice_keys, "left_anti").drop("correction").unionByName(replayed)
+
+    def _due_slices(self, corrected: DataFrame, until_settled: bool) -> DataFrame:
+        """The slices to play again: those whose openings moved, or just the first of them in a short ladder."""
+        moved = corrected.where(F.abs("correction") > _AGREEMENT).select(self.slice_keys).distinct()
+        if not until_settled:
+            return moved
+        moved = moved.withColumn("first", F.min(BLOCK).over(Window.partitionBy(*self.ladder)))
+        return moved.where((F.col(BLOCK) == F.col("first")) | (F.col(LAST_BLOCK) >= _FEW_SLICES)).drop("first")
 
     def _standings(self, games: DataFrame, openings: DataFrame) -> DataFrame:
         initial, keys = self.initial, self.slice_keys

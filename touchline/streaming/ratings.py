@@ -46,7 +46,7 @@ def _rate_batch(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
         return {"invalid_matches": invalid_matches(batch)}
 
     since = materialize(store.read("rated_matches").where(F.col("match_date") >= first_day))
-    pools = materialize(find_pools(arrived.union(since.select(*FIXTURE_AND_SCORE))))
+    pools = find_pools(arrived.union(since.select(*FIXTURE_AND_SCORE)))
     starts = with_pool(arrived, pools).groupBy("pool").agg(F.min(F.struct(*MATCH_ORDER)).alias("start"))
     undone = lookup(with_pool(since, pools), starts, ["pool"], "inner").where(F.struct(*MATCH_ORDER) > F.col("start"))
 
