@@ -3,7 +3,7 @@
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,3 +24,8 @@ def run_together(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
             key: threads.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys
         }
         return {key: future.result() for key, future in running.items()}
+
+
+def run_steps(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """`run_together` for unlike steps; the results are in the order of the steps."""
+    return list(run_together(spark, lambda step: step(), steps).values())

@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
@@ -31,15 +31,11 @@ _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
-def _columns(probability: str) -> dict[str, str]:
-    """Column settings for an MLlib classifier that is to add nothing but its probabilities."""
-    return {
-        "featuresCol": _VECTOR,
-        "weightCol": "weight",
-        "probabilityCol": probability,
-        "rawPredictionCol": "",
-        "predictionCol": "",
-    }
+def _fit_classifier(classifier: ProbabilisticClassifier, examples: DataFrame, label: Column, output: str) -> Transformer:
+    """Fit an MLlib classifier that adds nothing but its vector of probabilities, in the `output` column."""
+    classifier.setFeaturesCol(_VECTOR).setWeightCol("weight")
+    classifier.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
+    return classifier.fit(examples.select("*", label))
 
 
 def _class_index() -> Column:
@@ -117,11 +113,10 @@ class Boosting(Learner):
                 maxBins=self.max_bins,
                 validationTol=self.tolerance,
             )
-            for name, value in _columns(working_column("votes", outcome)).items():
-                booster.set(booster.getParam(name), value)
             if can_stop_early:
                 booster.setValidationIndicatorCol("held_out")
-            return booster.fit(examples.withColumn("label", is_result(outcome).cast("double")))
+            label = is_result(outcome).cast("double").alias("label")
+            return _fit_classifier(booster, examples, label, working_column("votes", outcome))
 
         boosters = run_together(examples.sparkSession, fit_against_rest, OUTCOMES)
         scores = OutcomeScores({outcome: {working_column("votes", outcome): 1} for outcome in OUTCOMES})
@@ -145,10 +140,9 @@ class Forest(Learner):
 
     def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
         grove_trees = max(size for size in range(1, self.max_grove_trees + 1) if self.trees % size == 0)
-        labelled = examples.select("*", _class_index())
 
         def grow(grove: int) -> Transformer:
-            return RandomForestClassifier(
+            forest = RandomForestClassifier(
                 numTrees=grove_trees,
                 maxDepth=self.max_depth,
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
@@ -157,8 +151,8 @@ class Forest(Learner):
                 minInstancesPerNode=self.min_leaf_rows,
                 minWeightFractionPerNode=self.min_leaf_share,
                 cacheNodeIds=True,
-                **_columns(working_column("votes", grove)),
-            ).fit(labelled)
+            )
+            return _fit_classifier(forest, examples, _class_index(), working_column("votes", grove))
 
         groves = run_together(examples.sparkSession, grow, range(self.trees // grove_trees))
         votes = [working_column("votes", grove) for grove in groves]
@@ -174,9 +168,9 @@ class Logistic(Learner):
 
     def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
         votes = working_column("votes")
-        regression = LogisticRegression(family="multinomial", regParam=0.0, tol=1e-8, **_columns(votes))
+        regression = LogisticRegression(family="multinomial", regParam=0.0, tol=1e-8)
         scores = OutcomeScores({outcome: {votes: index} for index, outcome in enumerate(OUTCOMES)})
-        return [regression.fit(examples.select("*", _class_index())), scores]
+        return [_fit_classifier(regression, examples, _class_index(), votes), scores]
 
 
 def calibrate(model: PipelineModel, rows: DataFrame) -> PipelineModel:

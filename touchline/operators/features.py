@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_steps
 from touchline.operators.elo import final_ratings, rate_matches
 from touchline.operators.form import FORM_WINDOW, form_before, last_matches
 from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
@@ -60,10 +61,13 @@ def with_features(
     if form_window < 1:
         raise ValueError(f"the form window must cover at least one match, not {form_window}")
     series, totals = _series_and_totals(matches, goals, earlier)
-    series, in_order = with_overlap(series, ["team"], TEAM_ORDER, max(form_window, SCORING_WINDOW))
+    rated, (series, in_order) = run_steps(
+        matches.sparkSession,
+        lambda: rate_matches(matches, ratings=earlier.ratings if earlier else None, pools=pools),
+        lambda: with_overlap(series, ["team"], TEAM_ORDER, max(form_window, SCORING_WINDOW)),
+    )
     windows = form_before(in_order, form_window) | scoring_before(in_order, SCORING_WINDOW)
     sides = drop_overlap(with_day_totals(series, totals).withColumns(windows))
-    rated = rate_matches(matches, ratings=earlier.ratings if earlier else None, pools=pools)
     return with_matchup_features(rated.join(pivot_sides(sides, FORM_VALUES + SCORING_VALUES), "seq"))
 
 

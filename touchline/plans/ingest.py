@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.concurrency import run_steps
 from touchline.operators.deliveries import check_goal_lines, check_result_lines
-from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD
+from touchline.operators.ordered import with_row_number
+from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD, MATCH_RESULTS
 from touchline.sources.scratch import materialize, materialize_measured, scratch_scope
 from touchline.sources.store import Table, TableStore
+from touchline.sources.tables import table_path
 from touchline.sources.text_files import FILE_NAMES, number_new_files, read_lines
+from touchline.sources.versions import VersionedFolder
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -58,3 +62,26 @@ class Ingestion:
 
 RESULT_FILES = Ingestion("ingested_results", MATCH_RECORD, check_result_lines)
 GOAL_FILES = Ingestion("ingested_goals", GOALSCORERS, check_goal_lines)
+
+
+def load_folders(spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str) -> list[DataFrame]:
+    """Load the new files of both kinds, and return all accepted matches and all accepted goals."""
+    return run_steps(
+        spark,
+        lambda: RESULT_FILES.load_folder(spark, results_dir, output_dir),
+        lambda: GOAL_FILES.load_folder(spark, goals_dir, output_dir),
+    )
+
+
+def with_delivery_seq(matches: DataFrame) -> DataFrame:
+    """Number loaded matches by file and line, so that the order of delivery breaks ties within a day."""
+    return with_row_number(matches, [], LINE_KEY, "seq")
+
+
+def write_input_tables(spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str) -> str:
+    """Turn folders of CSV files into a data folder that the other jobs can read, and return its path."""
+    matches, goals = load_folders(spark, results_dir, goals_dir, output_dir)
+    with VersionedFolder(spark, f"{output_dir}/inputs").new_version() as folder:
+        with_delivery_seq(matches).select(MATCH_RESULTS.names).write.parquet(table_path(folder, "match_results"))
+        goals.select(GOALSCORERS.names).write.parquet(table_path(folder, "goalscorers"))
+    return folder

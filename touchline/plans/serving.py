@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.concurrency import run_together
+from touchline.concurrency import run_steps
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.models.lineup import CALIBRATED, DEFAULT_LINEUP, Lineup
 from touchline.operators.fixtures import (
@@ -77,7 +77,7 @@ def prepare_serving(
         split = TimeSplit(materialize(read_examples(spark, input_dir)), cutoffs)
         save_model(spark, lineup.fit(CALIBRATED, split), output_dir)
 
-    run_together(spark, lambda step: step(), [train, lambda: write_team_snapshot(spark, input_dir, output_dir)])
+    run_steps(spark, train, lambda: write_team_snapshot(spark, input_dir, output_dir))
 
 
 def list_teams(spark: SparkSession, output_dir: str) -> DataFrame:

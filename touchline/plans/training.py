@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.concurrency import run_together
+from touchline.concurrency import run_steps
+from touchline.functions.outcomes import is_played
 from touchline.operators.features import complete_rows, training_rows, with_features
 from touchline.operators.form import FORM_WINDOW
 from touchline.operators.history import invalid_matches, valid_matches, with_result
-from touchline.operators.ordered import with_row_number
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_splits
-from touchline.plans.ingest import GOAL_FILES, LINE_KEY, RESULT_FILES
+from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
 from touchline.sources.formats import read_csv, write_csv
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_tables
 from touchline.sources.versions import VersionedFolder, write_tables
 
 TRAINING_OUTPUT = "training_table"
@@ -25,16 +25,27 @@ def build_examples(results: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def read_examples(spark: SparkSession, input_dir: str) -> DataFrame:
-    return build_examples(read_table(spark, input_dir, "match_results"), read_table(spark, input_dir, "goalscorers"))
+    return build_examples(*read_tables(spark, input_dir, "match_results", "goalscorers"))
 
 
 def write_training_table(
-    spark: SparkSession, input_dir: str, output_dir: str, form_window: int = FORM_WINDOW, tag: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    form_window: int = FORM_WINDOW,
+    *,
+    drop_unplayed: bool = False,
+    tag: str = "run",
 ) -> DataFrame:
-    """Replace the feature CSV and the table of invalid matches beside it, and return the rows as read back."""
-    results, goals = read_table(spark, input_dir, "match_results"), read_table(spark, input_dir, "goalscorers")
+    """Replace the feature CSV and the table of invalid matches beside it, and return the rows as read back.
+
+    A match without a score is labelled an away win, rated as a draw and earns no points. `drop_unplayed` leaves such
+    matches out before anything is computed.
+    """
+    results, goals = read_tables(spark, input_dir, "match_results", "goalscorers")
+    matches = valid_matches(results.where(is_played()) if drop_unplayed else results)
     with VersionedFolder(spark, f"{output_dir}/{TRAINING_OUTPUT}").new_version(tag) as folder:
-        write_csv(training_rows(valid_matches(results), goals, form_window), f"{folder}/features")
+        write_csv(training_rows(matches, goals, form_window), f"{folder}/features")
         write_tables(spark, folder, {"invalid_matches": invalid_matches(results)})
     return read_training_table(spark, output_dir)
 
@@ -48,24 +59,24 @@ def write_training_table_from_lines(
     result_lines: DataFrame, goal_lines: DataFrame, output_dir: str, form_window: int = FORM_WINDOW
 ) -> DataFrame:
     """Load both kinds of delivered lines and replace the feature CSV built from all that has been accepted."""
-    lines = {RESULT_FILES: result_lines, GOAL_FILES: goal_lines}
-    loaded = run_together(result_lines.sparkSession, lambda kind: kind.load_lines(lines[kind], output_dir), lines)
-    return _write_delivered_features(loaded[RESULT_FILES], loaded[GOAL_FILES], output_dir, form_window)
+    matches, goals = run_steps(
+        result_lines.sparkSession,
+        lambda: RESULT_FILES.load_lines(result_lines, output_dir),
+        lambda: GOAL_FILES.load_lines(goal_lines, output_dir),
+    )
+    return _write_delivered_features(matches, goals, output_dir, form_window)
 
 
 def write_training_table_from_folders(
     spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str, form_window: int = FORM_WINDOW
 ) -> DataFrame:
     """`write_training_table_from_lines` for two folders of CSV files."""
-    folders = {RESULT_FILES: results_dir, GOAL_FILES: goals_dir}
-    loaded = run_together(spark, lambda kind: kind.load_folder(spark, folders[kind], output_dir), folders)
-    return _write_delivered_features(loaded[RESULT_FILES], loaded[GOAL_FILES], output_dir, form_window)
+    return _write_delivered_features(*load_folders(spark, results_dir, goals_dir, output_dir), output_dir, form_window)
 
 
 def _write_delivered_features(matches: DataFrame, goals: DataFrame, output_dir: str, form_window: int) -> DataFrame:
-    """Matches of one day are ordered by file and line, which here take the place of `seq`."""
     spark = matches.sparkSession
-    rows = training_rows(with_row_number(matches, [], LINE_KEY, "seq"), goals, form_window).drop("seq")
+    rows = training_rows(with_delivery_seq(matches), goals, form_window).drop("seq")
     with VersionedFolder(spark, f"{output_dir}/delivered_training_table").new_version() as folder:
         write_csv(rows, f"{folder}/features")
     return read_csv(spark, f"{folder}/features", rows.schema)

@@ -8,7 +8,7 @@ from touchline.plans.ingest import GOAL_FILES, RESULT_FILES
 from touchline.plans.training import write_training_table_from_lines
 from touchline.queries.features import TRAINING_TABLE_SQL
 from touchline.sources.scratch import scratch_folder
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, read_tables
 
 # The well-quoted lines of a relation `lines`, each as a list `f` of its field values.
 CSV_RECORDS_SQL = """
@@ -74,7 +74,7 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table built straight from delivered files, as written to CSV and read back."""
-    result_lines, goal_lines = (read_table(spark, data_dir, name) for name in ("result_lines", "goal_lines"))
+    result_lines, goal_lines = read_tables(spark, data_dir, "result_lines", "goal_lines")
     return write_training_table_from_lines(result_lines, goal_lines, scratch_folder(spark))
 
 

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from touchline.schemas import INPUT_TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int | None:
     """A number that changes whenever one of the table's files is added, removed or rewritten. No data is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{name}.parquet")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
