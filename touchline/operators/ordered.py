@@ -97,7 +97,9 @@ def with_search_position(rows: DataFrame, name: str, ascending: Column, value: C
     for bit in reversed(range(longest.bit_length())):
         further = F.col(name) + 2**bit
         rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(F.col(name)))
-    return rows
+    # The optimizer traces join keys and filters back through projections, which here triples in cost with each
+    # step. It does not look behind a generator.
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
 def _with_earlier(blocks: Blocks, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
@@ -126,13 +128,6 @@ def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _with_earlier(blocks, value, F.sum).select(*rows.columns, total.alias(name))
 
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the greatest non-null value among the key's rows up to and including each row."""
-    blocks = split_into_blocks(rows, keys, order)
-    in_block = F.max(value).over(blocks.window.rowsBetween(Window.unboundedPreceding, 0))
-    return _with_earlier(blocks, value, F.max).select(*rows.columns, F.greatest("_earlier", in_block).alias(name))
-
-
 def with_overlap(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> tuple[DataFrame, WindowSpec]:
