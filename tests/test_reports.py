@@ -38,4 +38,5 @@ def test_invalid_requests_are_quarantined_with_their_payload(spark, odd_data, ou
 def test_the_splits_hold_every_training_row_once(spark, odd_data, output_dir):
     training.write_splits(spark, odd_data, output_dir)
     rows = read_published(spark, f"{output_dir}/splits", "rows").drop("split")
-    assert_matches_sql(rows, odd_data, f"SELECT seq, match_date, result, {FEATURE_LIST_SQL} FROM ({TRAINING_TABLE_SQL})")
+    expected = f"SELECT seq, match_date, result, {FEATURE_LIST_SQL} FROM ({TRAINING_TABLE_SQL})"
+    assert_matches_sql(rows, odd_data, expected)

@@ -69,6 +69,7 @@ def test_scorer_counts_are_within_five_percent(spark, data):
 def test_many_scorers_and_unnamed_scorers(spark):
     goals = [(date(1990 + 10 * (n % 2), 1, 1), "Many", f"Player {n // 2}", False) for n in range(40_000)]
     goals.append((date(1990, 1, 1), "Unnamed", None, False))
-    found = {(row.team, row.era): row.scorers for row in estimate_scorers(input_frame(spark, "goalscorers", goals)).collect()}
+    estimates = estimate_scorers(input_frame(spark, "goalscorers", goals))
+    found = {(row.team, row.era): row.scorers for row in estimates.collect()}
     assert found["Many", "all"] == pytest.approx(20_000, rel=0.05)
     assert found["Unnamed", "all"] == 0

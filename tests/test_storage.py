@@ -6,17 +6,18 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, stopping_at_commit
 from touchline.concurrency import run_steps
 from touchline.operators.changes import DELETED
 from touchline.schemas import SNAPSHOT
 from touchline.sources.formats import read_csv, read_keyed_snapshot, read_snapshot, write_csv, write_snapshot
-from touchline.sources.scratch import scratch_folder, scratch_scope, shared_folder
+from touchline.sources.scratch import discard, materialize, scratch_folder, scratch_scope, shared_folder
 from touchline.sources.store import Table, TableStore
 from touchline.sources.versions import VersionedFolder, publish, read_published
 
-# Made-up text that tends to break CSV and JSON round trips.
+# Made-up text that CSV and JSON files tend to garble.
 TRICKY = ["", " ", "NA", '"', '""', '"a"', " a ", "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "\0", "x" * 20_000]
 
 
@@ -56,7 +57,7 @@ def test_readers_see_the_old_output_until_the_new_one_is_complete(spark, output_
 
 def test_a_store_applies_changes_in_order_and_compacts_them(spark, output_dir):
     tables = {"keyed": Table("key string, value int", ["key"]), "log": Table("value int")}
-    store = TableStore(spark, output_dir, tables, max_change_sets=2)
+    store = TableStore(spark, output_dir, tables, max_layers=2)
     assert store.read("keyed").isEmpty()
     commits = [
         [("a", 1, False), ("b", 2, False), (None, 3, False), ("never", 4, True)],
@@ -78,6 +79,26 @@ def test_a_store_applies_changes_in_order_and_compacts_them(spark, output_dir):
     assert len({os.path.dirname(file) for file in store.read("keyed").inputFiles()}) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, output_dir):
+    store = TableStore(spark, output_dir, {"rows": Table("id bigint", ["id"])}, max_layers=2)
+    store.replace(rows=spark.range(100))
+    full_copy = set(store.read("rows").inputFiles())
+    for gone in range(4):
+        store.commit("delete", rows=spark.range(gone, gone + 1).withColumn(DELETED, F.lit(True)))
+    assert_same_rows(store.read("rows"), spark.range(4, 100))
+    in_use = set(store.read("rows").inputFiles())
+    assert full_copy < in_use and len({os.path.dirname(file) for file in in_use}) == 2
+
+
+def test_only_a_materialized_table_can_be_discarded(spark, output_dir):
+    stored = materialize(spark.range(3))
+    files = [urlparse(file).path for file in stored.inputFiles()]
+    discard(stored)
+    assert files and not any(map(os.path.exists, files))
+    with pytest.raises(KeyError):
+        discard(publish(spark, output_dir, {"rows": spark.range(3)})["rows"])
+
+
 def test_a_tag_cannot_leave_its_folder(spark, output_dir):
     with pytest.raises(ValueError, match="version tag"), VersionedFolder(spark, output_dir).new_version("../up"):
         pass

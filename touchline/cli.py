@@ -229,7 +229,7 @@ def stream_answers(spark, args):
 
 @_job(*_STREAM)
 def stream_traffic(spark, args):
-    """Count the arriving request_log per hour, judging teams by the saved snapshot."""
+    """Count the arriving request_log per hour, checking teams against the saved snapshot."""
     known = serving.load_snapshot(spark, args.output).select("team")
     start_traffic(*_feeds(spark, args, "request_log"), known, args.output, args.interval).awaitTermination()
 

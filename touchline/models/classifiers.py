@@ -31,11 +31,11 @@ _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
-def _fit_classifier(classifier: ProbabilisticClassifier, examples: DataFrame, label: Column, output: str) -> Transformer:
+def _fit_classifier(classifier: ProbabilisticClassifier, rows: DataFrame, label: Column, output: str) -> Transformer:
     """Fit an MLlib classifier that adds nothing but its vector of probabilities, in the `output` column."""
     classifier.setFeaturesCol(_VECTOR).setWeightCol("weight")
     classifier.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
-    return classifier.fit(examples.select("*", label))
+    return classifier.fit(rows.select("*", label))
 
 
 def _class_index() -> Column:
@@ -62,7 +62,8 @@ class Learner(ABC):
         filled = [working_column("filled", name) for name in self.features]
         imputer = Imputer(inputCols=list(self.features), outputCols=filled).fit(rows)
         assembler = VectorAssembler(inputCols=filled, outputCol=_VECTOR)
-        examples = assembler.transform(imputer.transform(self._weighted(rows))).select("seq", "result", "weight", _VECTOR)
+        examples = assembler.transform(imputer.transform(self._weighted(rows)))
+        examples = examples.select("seq", "result", "weight", _VECTOR)
 
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
         partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), SHUFFLE_PARTITIONS.get(spark))

@@ -1,4 +1,4 @@
-"""Checking delivered CSV lines. Every line is judged on its own, so a broken one never takes others with it.
+"""Checking delivered CSV lines. Every line stands on its own, so a broken one never takes others with it.
 
 Both checks return one row per non-empty line past the header: the line itself, its typed values, and a `reason`
 that is null if the line is accepted.
@@ -57,10 +57,11 @@ def _goal_headers(lines: DataFrame) -> DataFrame:
     headers = headers.withColumn("names", F.transform("fields", field_text))
     wanted = sorted(GOAL_HEADER_NAMES.values())
     names_each_once = F.sort_array(F.filter("names", lambda name: name.isin(wanted))) == F.lit(wanted)
+    positions = {column: F.array_position("names", name) - 1 for column, name in GOAL_HEADER_NAMES.items()}
     header = F.struct(
         (is_well_quoted(F.col("raw_line"), F.col("fields")) & names_each_once).alias("is_usable"),
         F.size("names").alias("width"),
-        *((F.array_position("names", name) - 1).cast("int").alias(column) for column, name in GOAL_HEADER_NAMES.items()),
+        *(position.cast("int").alias(column) for column, position in positions.items()),
     )
     return headers.select("file_id", header.alias("header"))
 

@@ -88,9 +88,10 @@ def class_report(scored: DataFrame) -> DataFrame:
         )
 
     per_model = scored.groupBy("model_name").agg(F.array(*map(measures, OUTCOMES)).alias("classes"))
+    classes = per_model.select("model_name", F.inline("classes"))
     # Each class counts towards its own row and towards the two means, with its weight in each.
     weights = F.create_map("outcome", F.lit(1), F.lit("macro_avg"), F.lit(1), F.lit("weighted_avg"), "support")
-    weighted = per_model.select("model_name", F.inline("classes")).select("*", F.explode(weights).alias("label", "weight"))
+    weighted = classes.select("*", F.explode(weights).alias("label", "weight"))
     means = (
         (F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name)
         for name in ("class_precision", "class_recall", "f1")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.concurrency import run_steps
 from touchline.operators.elo import final_ratings, rate_matches
 from touchline.operators.form import FORM_WINDOW, form_before, last_matches
-from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
+from touchline.operators.history import MATCH_ORDER, TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
 from touchline.operators.ordered import drop_overlap, with_overlap
 from touchline.operators.scoring import (
     DAY_TOTALS,
@@ -18,7 +18,7 @@ from touchline.operators.scoring import (
     scoring_before,
     with_day_totals,
 )
-from touchline.schemas import FEATURES, FORM_VALUES, SCORING_VALUES
+from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES
 
 _SERIES_COLUMNS = ("team", *TEAM_ORDER, "gf", "ga", "points")
 
@@ -78,8 +78,19 @@ def complete_rows(featured: DataFrame) -> DataFrame:
 
 
 def training_rows(matches: DataFrame, goals: DataFrame, form_window: int = FORM_WINDOW) -> DataFrame:
-    """Labelled, numbered matches with complete features. Debuts drop out last, so they still shape later rows."""
-    return complete_rows(with_features(with_match_id(with_result(matches)), goals, form_window))
+    """Labelled, numbered matches with complete features. Debuts drop out last, so they still shape later rows.
+
+    Numbers and features are computed from the few columns they need. A match's text is shuffled once, to join them.
+    """
+    numbers, features = run_steps(
+        matches.sparkSession,
+        lambda: with_match_id(matches.select(*MATCH_ORDER)).select("seq", "match_id"),
+        lambda: with_features(matches.select(*FIXTURE_AND_SCORE), goals, form_window).select("seq", *FEATURES),
+    )
+    labelled = with_result(matches)
+    if "match_id" not in matches.columns:
+        labelled = labelled.join(numbers, "seq")
+    return complete_rows(labelled.join(features, "seq"))
 
 
 def state_after(

@@ -24,7 +24,7 @@ _IS_OVERLAP = "_is_overlap"
 
 # Blocks grow once the data would need more than this many. The sample is limited to twice as many blocks' worth,
 # which bounds both tables that are broadcast here, the cuts and the block totals, whatever the size of the data.
-_MAX_BLOCKS = 32_768
+_MAX_BLOCKS = 250_000
 _SAMPLED_ROWS_PER_BLOCK = 32
 _BLOCKS_PER_PARTITION = 4
 
@@ -75,9 +75,9 @@ def split_into_blocks(
 
 def _choose_cuts(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     """For each large key, the positions that start its blocks after the first: every `stride`-th sampled row."""
-    ascending = F.sort_array(F.collect_list("_position"))
-    cuts = F.filter(ascending, lambda _, index: (index > 0) & (index % stride == 0))
-    return sample.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+    ranked = sample.withColumn("_before", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")) - 1)
+    starts = ranked.where((F.col("_before") > 0) & (F.col("_before") % stride == 0))
+    return starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
 
 def _place_between_cuts(

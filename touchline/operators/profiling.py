@@ -79,7 +79,7 @@ def measure_drift(rows: DataFrame, cutoff: date) -> DataFrame:
     values = rows.unpivot("match_date", list(FEATURES), "feature", "value")
     train = F.when(F.col("match_date") < cutoff, F.col("value"))
     test = F.when(F.col("match_date") >= cutoff, F.col("value"))
-    # Merging partial sums can leave a constant feature with a tiny spread, so constancy is judged by the range.
+    # Merging partial sums can leave a constant feature with a tiny spread, so the range tells whether it is constant.
     shift = F.when(F.min(train) < F.max(train), F.try_divide(F.avg(test) - F.avg(train), F.stddev_pop(train)))
     drift = values.groupBy("feature").agg(
         F.avg(train).alias("train_mean"),
@@ -100,5 +100,5 @@ def feature_percentiles(rows: DataFrame, percents: Sequence[int] = PERCENTILES,
         *(F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name) for name in FEATURES),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value")
-    percentiles = sketched.unpivot("n_rows", list(FEATURES), "feature", "values").select("feature", "n_rows", by_percent)
-    return percentiles.select("feature", "pct", "n_rows", "value")
+    per_feature = sketched.unpivot("n_rows", list(FEATURES), "feature", "values")
+    return per_feature.select("*", by_percent).select("feature", "pct", "n_rows", "value")

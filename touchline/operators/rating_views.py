@@ -14,6 +14,7 @@ from touchline.operators.history import teams_of, with_result
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import top_rows
 from touchline.schemas import SIDES
+from touchline.sources.scratch import materialize
 
 
 def daily_ratings(rated: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def with_ratings_before(fixtures: DataFrame, day: str, rated: DataFrame) -> Data
     and not the product of a team's questions and ratings.
     """
     questions = teams_of(fixtures, [day]).select("team", F.col(day).alias("day"))
-    ratings = daily_ratings(rated).select("team", "day", F.struct("elo", F.col("day").alias("rated_on")).alias("rating"))
+    rating = F.struct("elo", F.col("day").alias("rated_on"))
+    ratings = daily_ratings(rated).select("team", "day", rating.alias("rating"))
     # On the same day a question, whose rating is null, comes before the rating.
     timeline = Window.partitionBy("team").orderBy("day", F.col("rating").isNotNull())
     known = F.last("rating", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     merged = ratings.unionByName(questions, allowMissingColumns=True).withColumn("known", known)
-    answers = merged.where(F.col("rating").isNull()).select("team", "day", "known")
+    answers = materialize(merged.where(F.col("rating").isNull()).select("team", "day", "known"))
     for side in SIDES:
         columns = {f"{side}_{name}": F.col(f"known.{name}") for name in ("elo", "rated_on")}
         fixtures = lookup(fixtures, answers, {f"{side}_team": "team", day: "day"}).withColumns(columns).drop("known")

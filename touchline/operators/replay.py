@@ -21,14 +21,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from touchline.operators.history import MATCH_ORDER, teams_of
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import BLOCK, LAST_BLOCK, Blocks
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import discard, materialize, materialize_measured
 
 # The update factor, the rating bonus of the home side and the home side's score between 0 and 1.
 GAME_TERMS = ("_k", "_bonus", "_score")
@@ -89,22 +89,30 @@ class _SlicePlayer:
     def settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
         """Sweep until every team opens each slice with the rating with which it closed its previous one."""
         games = materialize(games.select(*self.slice_keys, *MATCH_ORDER, "home_team", "away_team", *GAME_TERMS))
-        standings, sweeps = self._standings(games, openings), 0
-        while True:
-            corrected, largest = materialize_measured(self._with_correction(standings), F.max(F.abs("correction")))
-            openings = corrected.select(*self.slice_keys, "team", F.expr("opening + correction").alias("opening"))
-            sweeps += 1
-            if largest <= _AGREEMENT or sweeps == max_sweeps:
-                return openings
-
+        corrected, unsettled = self._sweep(self._standings(games, openings))
+        sweeps = 1
+        while unsettled and sweeps != max_sweeps:
             # There is at most one row per slice, and `split_into_blocks` bounds their number.
             due = F.broadcast(self._due_slices(corrected, until_settled=max_sweeps is None))
-            replayed = self._standings(*(rows.join(due, self.slice_keys, "left_semi") for rows in (games, openings)))
-            standings = corrected.join(due, self.slice_keys, "left_anti").drop("correction").unionByName(replayed)
+            again = (rows.join(due, self.slice_keys, "left_semi") for rows in (games, self._openings(corrected)))
+            kept = corrected.join(due, self.slice_keys, "left_anti").drop("correction")
+            previous = corrected
+            corrected, unsettled = self._sweep(kept.unionByName(self._standings(*again)))
+            discard(previous)
+            sweeps += 1
+        discard(games)
+        return self._openings(corrected)
+
+    def _sweep(self, standings: DataFrame) -> tuple[DataFrame, int]:
+        """The standings with their corrections, stored, and the number of those that call for another sweep."""
+        return materialize_measured(self._with_correction(standings), F.count_if(_affects_later_slices()))
+
+    def _openings(self, corrected: DataFrame) -> DataFrame:
+        return corrected.select(*self.slice_keys, "team", (F.col("opening") + F.col("correction")).alias("opening"))
 
     def _due_slices(self, corrected: DataFrame, until_settled: bool) -> DataFrame:
         """The slices to play again: those whose openings moved, or just the first of them in a short ladder."""
-        moved = corrected.where(F.abs("correction") > _AGREEMENT).select(self.slice_keys).distinct()
+        moved = corrected.where(_affects_later_slices()).select(self.slice_keys).distinct()
         if not until_settled:
             return moved
         moved = moved.withColumn("first", F.min(BLOCK).over(Window.partitionBy(*self.ladder)))
@@ -145,6 +153,10 @@ class _SlicePlayer:
         return games.groupBy(self.slice_keys).cogroup(grouped_openings).applyInArrow(function, schema)
 
 
+def _affects_later_slices() -> Column:
+    return (F.abs("correction") > _AGREEMENT) & (F.col(BLOCK) < F.col(LAST_BLOCK))
+
+
 def _doubles(names: Sequence[str]) -> list[StructField]:
     return [StructField(name, DoubleType()) for name in names]
 

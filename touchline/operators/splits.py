@@ -1,4 +1,4 @@
-"""Splitting by time, so that models are always judged on matches later than those they learnt from."""
+"""Splitting by time, so that models are always tested on matches later than those they learnt from."""
 
 from dataclasses import dataclass
 from datetime import date

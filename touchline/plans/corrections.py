@@ -33,7 +33,7 @@ class StoredHistory:
     def start_from(self, results: DataFrame) -> None:
         """Store the first copy, unless there is one."""
         if not self._store.has_commit():
-            self._store.commit("initial", matches=results.withColumn("last_update_id", F.lit(None)))
+            self._store.replace(matches=results.withColumn("last_update_id", F.lit(None)))
 
     def merge(self, updates: DataFrame) -> None:
         with scratch_scope(self._spark):

@@ -57,7 +57,8 @@ class Ingestion:
             checked = self.check(lines).withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
             checked, size = materialize_measured(checked, F.count("*"))
             if size:
-                store.commit("load", accepted=checked.where(~is_rejected), quarantine=checked.where(is_rejected), **also)
+                accepted, quarantine = checked.where(~is_rejected), checked.where(is_rejected)
+                store.commit("load", accepted=accepted, quarantine=quarantine, **also)
 
 
 RESULT_FILES = Ingestion("ingested_results", MATCH_RECORD, check_result_lines)

@@ -17,7 +17,8 @@ from touchline.sources.versions import publish
 def write_labelled_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the valid matches, labelled and numbered in time order, and beside them the invalid ones."""
     results = read_table(spark, input_dir, "match_results")
-    tables = {"matches": with_match_id(with_result(valid_matches(results))), "invalid_matches": invalid_matches(results)}
+    matches = with_match_id(with_result(valid_matches(results)))
+    tables = {"matches": matches, "invalid_matches": invalid_matches(results)}
     return publish(spark, f"{output_dir}/labelled_history", tables)["matches"]
 
 
@@ -43,8 +44,9 @@ def write_rating_history(spark: SparkSession, input_dir: str, output_dir: str) -
 def write_parsed_requests(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish every logged request once, typed, and quarantine the invalid ones with their raw payload."""
     checked = materialize(check_requests(read_table(spark, input_dir, "request_log")))
+    invalid = checked.where(F.col("status") == INVALID)
     tables = {
         "requests": checked.select("request_id", "request_date", "status", "home_team", "away_team", "neutral"),
-        "quarantine": checked.where(F.col("status") == INVALID).select("request_id", "requested_at", "payload", "fault"),
+        "quarantine": invalid.select("request_id", "requested_at", "payload", "fault"),
     }
     return publish(spark, f"{output_dir}/parsed_requests", tables)["requests"]

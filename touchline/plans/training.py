@@ -11,6 +11,7 @@ from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_split
 from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
 from touchline.sources.formats import read_csv, write_csv
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_tables
 from touchline.sources.versions import VersionedFolder, write_tables
 
@@ -76,7 +77,7 @@ def write_training_table_from_folders(
 
 def _write_delivered_features(matches: DataFrame, goals: DataFrame, output_dir: str, form_window: int) -> DataFrame:
     spark = matches.sparkSession
-    rows = training_rows(with_delivery_seq(matches), goals, form_window).drop("seq")
+    rows = training_rows(materialize(with_delivery_seq(matches)), goals, form_window).drop("seq")
     with VersionedFolder(spark, f"{output_dir}/delivered_training_table").new_version() as folder:
         write_csv(rows, f"{folder}/features")
     return read_csv(spark, f"{folder}/features", rows.schema)

@@ -28,8 +28,9 @@ def _read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's last usable forecast for each played match, with the outcome, the call and its loss."""
-    scored = _read_scored(spark, data_dir)
-    return scored.select("model_name", "seq", "forecast_id", "match_date", *PROBABILITIES, "result", "prediction", "loss")
+    return _read_scored(spark, data_dir).select(
+        "model_name", "seq", "forecast_id", "match_date", *PROBABILITIES, "result", "prediction", "loss"
+    )
 
 
 SCORED_FORECASTS_SQL = f"""

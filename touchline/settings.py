@@ -21,7 +21,7 @@ class Setting:
 MIN_BLOCK_ROWS = Setting("spark.touchline.minBlockRows", 50_000)
 
 # A rating pool with more matches than this is replayed in time slices of about this size.
-REPLAY_SLICE_ROWS = Setting("spark.touchline.replaySliceRows", 4_000_000)
+REPLAY_SLICE_ROWS = Setting("spark.touchline.replaySliceRows", 2_000_000)
 
 # The graph of who played whom is contracted across the cluster until it has no more edges than this.
 LOCAL_GRAPH_EDGES = Setting("spark.touchline.localGraphEdges", 1_000_000)

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.sources.filesystem import locate
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +50,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            filesystem, location = locate(spark, folder)
-            filesystem.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,9 +65,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's true size instead of an estimate that grows with every iteration of a loop.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned, once nothing will read it again."""
+    _remove(stored.sparkSession, _folder_of.pop(stored))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

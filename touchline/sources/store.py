@@ -12,7 +12,12 @@ from touchline.operators.changes import DELETED, apply_changes
 from touchline.operators.ordered import latest_per_key
 from touchline.sources.versions import Version, VersionedFolder, publish
 
-_COMPACTED = "compacted"
+# Tags of the versions that hold a table's full contents, and all of its changes since then.
+_FULL_COPY = "_full"
+_COMBINED_CHANGES = "_combined"
+
+# A table is rewritten only once its changes amount to this share of its rows.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -27,11 +32,11 @@ class TableStore:
     """Tables that change together, one commit at a time.
 
     A commit writes only the changed rows, as one version of the folder, so its cost follows the size of the change
-    and not of the table. Reading lays the changes over the last full copy, and a new full copy is written once
-    `max_change_sets` of them have piled up.
+    and not of the table. Reading lays the changes over the last full copy. Once there are more than `max_layers`,
+    the changes are combined into one layer or, if they have grown large, into a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], max_change_sets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], max_layers: int = 16):
         self.path = path
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -40,7 +45,7 @@ class TableStore:
             name: StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
             for name, table in tables.items()
         }
-        self._max_change_sets = max_change_sets
+        self._max_layers = max_layers
 
     def has_commit(self, tag: str | None = None) -> bool:
         """Whether anything, or the unit of work with this tag, has been committed."""
@@ -49,17 +54,18 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later commits do not alter the returned rows."""
         schema, keys = self._schemas[name], self._keys[name]
-        versions = list(self._versions_in_use(name))
-        if not versions:
+        layers = list(self._layers(name))
+        if not layers:
             return self._spark.createDataFrame([], schema).limit(0)
         if not keys:
-            return self._spark.read.schema(schema).parquet(*(f"{version.path}/{name}" for version in versions))
+            return self._combined(name, layers).select(schema.names)
+        *later, first = layers
+        rows = self._read_layer(name, first).where(~F.col(DELETED)).select(schema.names)
+        return apply_changes(rows, self._combined(name, later), keys) if later else rows
 
-        *later, first = (self._change_set(name, version) for version in versions)
-        rows = first.where(~F.col(DELETED)).select(schema.names)
-        if not later:
-            return rows
-        return apply_changes(rows, latest_per_key(reduce(DataFrame.union, later), keys, ["_version"]), keys)
+    def replace(self, **contents: DataFrame) -> None:
+        """Store the whole contents of some of the tables."""
+        self._write(_FULL_COPY, contents)
 
     def commit(self, tag: str, **changes: DataFrame) -> None:
         """Store changed rows of any of the tables: all of them or, if the job stops, none.
@@ -68,31 +74,44 @@ class TableStore:
         occur only once per commit.
         """
         self._write(tag, changes)
-        overdue = [
-            name
-            for name in changes
-            if self._keys[name] and len(list(self._versions_in_use(name))) > self._max_change_sets
-        ]
-        if overdue:
-            self._write(_COMPACTED, {name: self.read(name) for name in overdue})
-
-    def _write(self, tag: str, changes: Mapping[str, DataFrame]) -> None:
-        tables = {}
-        for name, rows in changes.items():
-            columns = [F.col(field.name).cast(field.dataType) for field in self._schemas[name]]
-            if self._keys[name]:
-                columns.append(F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
-            tables[name] = rows.select(columns)
-        publish(self._spark, self.path, tables, tag)
-
-    def _versions_in_use(self, name: str) -> Iterator[Version]:
-        for version in self._folder.versions():
-            if name in version.contents:
-                yield version
-                if version.tag == _COMPACTED:
-                    return
-
-    def _change_set(self, name: str, version: Version) -> DataFrame:
+        for name in changes:
+            *later, first = self._layers(name)
+            if len(later) >= self._max_layers:
+                self._compact(name, first, self._combined(name, later))
+
+    def _compact(self, name: str, first: Version, changes: DataFrame) -> None:
+        if first.tag == _FULL_COPY and changes.count() < _REWRITE_SHARE * self._read_layer(name, first).count():
+            self._write(_COMBINED_CHANGES, {name: changes})
+        else:
+            self._write(_FULL_COPY, {name: self.read(name)})
+
+    def _write(self, tag: str, tables: Mapping[str, DataFrame]) -> None:
+        typed = {}
+        for name, rows in tables.items():
+            deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+            columns = (F.col(field.name).cast(field.dataType) for field in self._schemas[name])
+            typed[name] = rows.select(*columns, deleted)
+        publish(self._spark, self.path, typed, tag)
+
+    def _layers(self, name: str) -> Iterator[Version]:
+        """The versions that make up the table, newest first."""
+        for version in self._versions_of(name):
+            yield version
+            if version.tag == _COMBINED_CHANGES:
+                yield next(self._versions_of(name, _FULL_COPY))
+            if version.tag in (_COMBINED_CHANGES, _FULL_COPY):
+                return
+
+    def _versions_of(self, name: str, tag: str | None = None) -> Iterator[Version]:
+        return (version for version in self._folder.versions(tag) if name in version.contents)
+
+    def _read_layer(self, name: str, version: Version) -> DataFrame:
         schema = StructType([*self._schemas[name], StructField(DELETED, BooleanType())])
         rows = self._spark.read.schema(schema).parquet(f"{version.path}/{name}")
         return rows.withColumn("_version", F.lit(version.number))
+
+    def _combined(self, name: str, versions: Sequence[Version]) -> DataFrame:
+        rows = reduce(DataFrame.union, (self._read_layer(name, version) for version in versions))
+        if self._keys[name] and len(versions) > 1:
+            return latest_per_key(rows, self._keys[name], ["_version"])
+        return rows

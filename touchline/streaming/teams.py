@@ -31,7 +31,9 @@ _SCORING_TABLES = {
         "team string, window_days int, last_date date, goals bigint, pen_share double, scorer_diversity double",
         ["team"],
     ),
-    "tallies": Table("match_date date, team string, scorer string, goals bigint, pen_goals bigint", [*TEAM_DAY, "scorer"]),
+    "tallies": Table(
+        "match_date date, team string, scorer string, goals bigint, pen_goals bigint", [*TEAM_DAY, "scorer"]
+    ),
 }
 
 
@@ -64,11 +66,9 @@ def _advance_scoring(store: TableStore, batch: DataFrame) -> dict[str, DataFrame
     """Tallies are kept per scorer, so a player whose goals of one day arrive in two batches counts once."""
     arrived = scorer_tallies(batch).withColumn("is_stored", F.lit(False))
     stored = _of_same_teams(store.read("tallies"), batch).withColumn("is_stored", F.lit(True))
-    tallies = materialize(
-        stored.unionByName(arrived)
-        .groupBy(*TEAM_DAY, "scorer")
-        .agg(F.sum("goals").alias("goals"), F.sum("pen_goals").alias("pen_goals"), F.max("is_stored").alias("is_stored"))
-    )
+    per_scorer = stored.unionByName(arrived).groupBy(*TEAM_DAY, "scorer")
+    sums = (F.sum(name).alias(name) for name in ("goals", "pen_goals"))
+    tallies = materialize(per_scorer.agg(*sums, F.max("is_stored").alias("is_stored")))
     days = materialize(last_scoring_days(sum_tallies(tallies)))
     marked = lookup(tallies, days.select(*TEAM_DAY, F.lit(False).alias(DELETED)), TEAM_DAY).fillna({DELETED: True})
     return {"profiles": summarise_scoring(days), "tallies": marked.where(F.col("is_stored") | ~F.col(DELETED))}
