@@ -1,9 +1,11 @@
 """Run the batch and streaming jobs from the command line."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.form import FORM_WINDOW
@@ -30,6 +32,9 @@ _OPTIONS = {
     "--results": {"required": True, "help": "results CSV file, or a folder of them"},
     "--goals": {"required": True, "help": "goals CSV file, or a folder of them"},
     "--json": {"required": True, "help": "file with one JSON object keyed by team"},
+    "--home": {"required": True, "help": "exact name of the home team"},
+    "--away": {"required": True, "help": "exact name of the away team"},
+    "--neutral": {"action": "store_true", "help": "the match is on neutral ground"},
     "--delivery": {"required": True, "help": "name of the delivery; one that is already stored is skipped"},
     "--form-window": {"type": int, "default": FORM_WINDOW, "help": "matches that make up form (%(default)s)"},
     "--drop-unplayed": {"action": "store_true", "help": "leave out matches without a score"},
@@ -160,6 +165,13 @@ def predict(spark, args):
     return serving.write_predictions(spark, args.input, args.output)
 
 
+@_job("--home", "--away", "--neutral")
+def predict_match(spark, args):
+    """Print the prediction for one fixture as JSON."""
+    document = serving.predict_match(spark, args.output, args.home, args.away, args.neutral)
+    return json.dumps(document, ensure_ascii=False, indent=2)
+
+
 @_job("--input")
 def tournament_lookup(spark, args):
     """Predict every pairing of each tournament's latest entrants."""
@@ -262,7 +274,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.job(build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"touchline: {error}") from error
     if isinstance(result, DataFrame):
         result.show(truncate=40)

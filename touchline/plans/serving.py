@@ -1,5 +1,7 @@
 """Saving the model and the team snapshot, and predicting from the saved pair without retraining."""
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +98,17 @@ def write_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> D
     return stored
 
 
+def predict_match(spark: SparkSession, output_dir: str, home_team: str, away_team: str, neutral: bool = False) -> dict:
+    """The document for a single fixture, for a quick look. Raises `ValueError` if the fixture is rejected."""
+    fixture = spark.createDataFrame([(0, home_team, away_team, neutral)], FIXTURES)
+    screened = screen_fixtures(fixture, load_snapshot(spark, output_dir))
+    refusal = rejected(screened).first()
+    if refusal:
+        raise ValueError(f"cannot predict {home_team!r} against {away_team!r}: {refusal.reason}")
+    document = prediction_documents(with_answers(screened, load_model(spark, output_dir))).drop("fixture_id")
+    return json.loads(document.select(F.to_json(F.struct("*"))).first()[0])
+
+
 def read_prediction_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """The text of each published JSON `document`, under its `fixture_id`."""
     version = VersionedFolder(spark, f"{output_dir}/{PREDICTIONS_OUTPUT}").latest()

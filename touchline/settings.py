@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided among tasks. They are session settings and never change a result."""
+"""Size limits that decide how work is divided among tasks. No exact result depends on them."""
 
 from dataclasses import dataclass
 
