@@ -1,5 +1,4 @@
 from collections import defaultdict
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,13 +46,14 @@ def test_a_pool_cut_into_a_few_slices_is_rated_exactly(spark, configure, odd_dat
     assert_same_rows(rate_matches(matches).select(PRE_MATCH), one_by_one(matches))
 
 
-def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure):
+def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure, caplog):
     configure({REPLAY_SLICE_ROWS.key: 20})
     rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 500}", seq % 4, seq % 3) for seq in range(2000)]
     matches = input_frame(spark, "match_results", rows)
-    with mock.patch.object(replay, "materialize_measured", wraps=replay.materialize_measured) as sweep:
+    with caplog.at_level("INFO", replay.__name__):
         assert_same_rows(rate_matches(matches).select(PRE_MATCH), one_by_one(matches))
-    assert 1 < sweep.call_count <= 12
+    sweeps = 1 + sum(record.name == replay.__name__ for record in caplog.records)
+    assert 1 < sweeps <= 12
 
 
 @pytest.mark.parametrize("slice_rows", [REPLAY_SLICE_ROWS.default, 60])

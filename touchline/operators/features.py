@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.concurrency import run_steps
 from touchline.operators.elo import final_ratings, rate_matches
 from touchline.operators.form import FORM_WINDOW, form_before, last_matches
-from touchline.operators.history import MATCH_ORDER, TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
+from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
 from touchline.operators.ordered import drop_overlap, with_overlap
 from touchline.operators.scoring import (
     DAY_TOTALS,
@@ -84,13 +84,10 @@ def training_rows(matches: DataFrame, goals: DataFrame, form_window: int = FORM_
     """
     numbers, features = run_steps(
         matches.sparkSession,
-        lambda: with_match_id(matches.select(*MATCH_ORDER)).select("seq", "match_id"),
+        lambda: with_match_id(matches).select("seq", "match_id"),
         lambda: with_features(matches.select(*FIXTURE_AND_SCORE), goals, form_window).select("seq", *FEATURES),
     )
-    labelled = with_result(matches)
-    if "match_id" not in matches.columns:
-        labelled = labelled.join(numbers, "seq")
-    return complete_rows(labelled.join(features, "seq"))
+    return complete_rows(with_result(matches.drop("match_id")).join(numbers, "seq").join(features, "seq"))
 
 
 def state_after(

@@ -9,14 +9,14 @@ Keys and order columns must not be null, and together they must identify a row.
 callers materialize those that are costly to compute.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.settings import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import discard, materialize
 
 BLOCK = "_block"
 LAST_BLOCK = "_last_block"
@@ -59,15 +59,17 @@ def split_into_blocks(
     spark = rows.sparkSession
     smallest = max(block_rows or MIN_BLOCK_ROWS.get(spark), at_least)
     stride = max(min(_SAMPLED_ROWS_PER_BLOCK, smallest), at_least)
-    positions = rows.select(*keys, F.struct(*order).alias("_position"))
-    sample, sampled = materialize_measured(positions.sample(stride / smallest, seed=1), F.count("*"))
+    sample = materialize(rows.select(*keys, F.struct(*order).alias("_position")).sample(stride / smallest, seed=1))
+    sampled = sample.count()
     if sampled <= stride:
         return single_blocks(rows, keys, order)
 
     most_blocks = _MAX_BLOCKS if block_rows else min(SHUFFLE_PARTITIONS.get(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     wanted = most_blocks * stride
     thinned = sample.sample(min(wanted / sampled, 1.0), seed=2**32).limit(2 * wanted)
-    cuts, most_cuts = materialize_measured(_choose_cuts(thinned, keys, stride), F.max(F.size("_cuts")))
+    cuts = materialize(_choose_cuts(thinned, keys, stride))
+    discard(sample)
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
         return single_blocks(rows, keys, order)
     return Blocks(_place_between_cuts(rows, keys, order, cuts, most_cuts), keys, order, any_split=True)
@@ -84,8 +86,9 @@ def _place_between_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     placed = rows.join(F.broadcast(cuts), list(keys), "left") if keys else rows.withColumn("_cuts", cuts.scalar())
+    placed = placed.withColumn(LAST_BLOCK, F.coalesce(F.array_size("_cuts"), F.lit(0)))
     placed = with_search_position(placed, BLOCK, F.col("_cuts"), F.struct(*order), most_cuts)
-    return placed.select(*rows.columns, BLOCK, F.coalesce(F.array_size("_cuts"), F.lit(0)).alias(LAST_BLOCK))
+    return placed.select(*rows.columns, BLOCK, LAST_BLOCK)
 
 
 def with_search_position(rows: DataFrame, name: str, ascending: Column, value: Column, longest: int) -> DataFrame:
@@ -102,30 +105,30 @@ def with_search_position(rows: DataFrame, name: str, ascending: Column, value: C
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def _with_earlier(blocks: Blocks, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
-    """The rows with `_earlier`: the aggregate of the value over their key's earlier blocks, null in the first."""
+def _with_earlier(blocks: Blocks, value: Column) -> DataFrame:
+    """The rows with `_earlier`, the sum of the value over their key's earlier blocks."""
+    nothing = F.lit(0).cast("long")
     if not blocks.any_split:
-        return blocks.rows.withColumn("_earlier", F.lit(None))
-    passed_on = blocks.rows.where(F.col(LAST_BLOCK) > 0).groupBy(*blocks.keys, BLOCK)
+        return blocks.rows.withColumn("_earlier", nothing)
+    per_block = blocks.rows.where(F.col(LAST_BLOCK) > 0).groupBy(*blocks.keys, BLOCK)
     so_far = Window.partitionBy(*blocks.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    totals = passed_on.agg(aggregate(aggregate(value)).over(so_far).alias("_earlier"))
-    return blocks.rows.join(F.broadcast(totals), [*blocks.keys, BLOCK], "left")
+    totals = per_block.agg(F.sum(F.sum(value)).over(so_far).alias("_earlier"))
+    joined = blocks.rows.join(F.broadcast(totals), [*blocks.keys, BLOCK], "left")
+    return joined.withColumn("_earlier", F.coalesce("_earlier", nothing))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number each key's rows in order, from `first` and without gaps. Without keys, number the whole table."""
     blocks = split_into_blocks(rows, keys, order)
-    earlier = F.coalesce(F.col("_earlier").cast("long"), F.lit(0))
-    number = earlier + F.row_number().over(blocks.window) + (first - 1)
-    return _with_earlier(blocks, F.lit(1), F.sum).select(*rows.columns, number.alias(name))
+    number = F.col("_earlier") + F.row_number().over(blocks.window) + (first - 1)
+    return _with_earlier(blocks, F.lit(1)).select(*rows.columns, number.alias(name))
 
 
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the sum of a non-null value over the key's rows up to and including each row."""
     blocks = split_into_blocks(rows, keys, order)
-    in_block = F.sum(value).over(blocks.window.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.coalesce("_earlier", F.lit(0)) + in_block
-    return _with_earlier(blocks, value, F.sum).select(*rows.columns, total.alias(name))
+    total = F.col("_earlier") + F.sum(value).over(blocks.window.rowsBetween(Window.unboundedPreceding, 0))
+    return _with_earlier(blocks, value).select(*rows.columns, total.alias(name))
 
 
 def with_overlap(

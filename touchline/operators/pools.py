@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 from touchline.settings import LOCAL_GRAPH_EDGES
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 
 
 def find_pools(matches: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def find_pools(matches: DataFrame) -> DataFrame:
     While the graph is too large for one task, every team merges into a neighbour. Each such step removes a constant
     share of the teams in expectation, so the number of steps is logarithmic even for long chains.
     """
-    edges, size = _distinct_edges(matches, "home_team", "away_team")
+    edges = _distinct_edges(matches, "home_team", "away_team")
     merges = []
-    while size > LOCAL_GRAPH_EDGES.get(matches.sparkSession):
+    while edges.count() > LOCAL_GRAPH_EDGES.get(matches.sparkSession):
         merge = materialize(_merge_into_neighbours(edges, step=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             edges = lookup(edges, merge.withColumnRenamed("merged_into", f"merged_{end}"), {end: "team"})
-        edges, size = _distinct_edges(edges, "merged_a", "merged_b")
+        edges = _distinct_edges(edges, "merged_a", "merged_b")
 
     pools = materialize(edges.groupBy().applyInArrow(_connect, "team string, pool string"))
     if not merges:
@@ -41,9 +41,9 @@ def find_pools(matches: DataFrame) -> DataFrame:
     return materialize(lookup(pools, names, ["pool"]).select("team", F.col("name").alias("pool")))
 
 
-def _distinct_edges(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
+def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     edges = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize_measured(edges.where(F.col("a") != F.col("b")).distinct(), F.count("*"))
+    return materialize(edges.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:

@@ -15,7 +15,7 @@ from touchline.functions.measures import ratio_or_zero
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, normalised, one_vs_rest
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import BLOCK, split_into_blocks, with_search_position
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 
 _CURVE = ("model_name", "outcome")
 _STEPS = "model_name string, outcome string, low double, high double, rows bigint, hits bigint"
@@ -64,13 +64,13 @@ def apply_isotonic_steps(forecasts: DataFrame, steps: DataFrame) -> DataFrame:
         for outcome in OUTCOMES
         for axis in "xy"
     )
-    most_knots = F.max(F.greatest(*(F.size(f"x_{outcome}") for outcome in OUTCOMES)))
-    maps, longest = materialize_measured(knots.groupBy("model_name").agg(*coordinates), most_knots)
+    maps = materialize(knots.groupBy("model_name").agg(*coordinates))
+    longest = maps.agg(F.max(F.greatest(*(F.size(f"x_{outcome}") for outcome in OUTCOMES)))).first()[0] or 0
 
     mapped = lookup(forecasts, maps, ["model_name"], "inner")
     for outcome in OUTCOMES:
         x, y, probability = (F.col(f"{prefix}_{outcome}") for prefix in "xyp")
-        mapped = with_search_position(mapped, "passed", x, probability, longest or 0)
+        mapped = with_search_position(mapped, "passed", x, probability, longest)
         left, right = F.greatest(F.col("passed") - 1, F.lit(0)), F.least("passed", F.size(x) - 1)
         progress = ratio_or_zero(probability - x[left], x[right] - x[left])
         mapped = mapped.withColumn(f"mapped_{outcome}", y[left] + (y[right] - y[left]) * progress)

@@ -13,6 +13,7 @@ an ordinary team plays, not the number of slices.
 A game is a row with `home_team`, `away_team`, the match order and the three `GAME_TERMS`.
 """
 
+import logging
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
@@ -28,7 +29,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from touchline.operators.history import MATCH_ORDER, teams_of
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import BLOCK, LAST_BLOCK, Blocks
-from touchline.sources.scratch import discard, materialize, materialize_measured
+from touchline.sources.scratch import discard, materialize
+
+_log = logging.getLogger(__name__)
 
 # The update factor, the rating bonus of the home side and the home side's score between 0 and 1.
 GAME_TERMS = ("_k", "_bonus", "_score")
@@ -89,24 +92,21 @@ class _SlicePlayer:
     def settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
         """Sweep until every team opens each slice with the rating with which it closed its previous one."""
         games = materialize(games.select(*self.slice_keys, *MATCH_ORDER, "home_team", "away_team", *GAME_TERMS))
-        corrected, unsettled = self._sweep(self._standings(games, openings))
+        corrected = materialize(self._with_correction(self._standings(games, openings)))
         sweeps = 1
-        while unsettled and sweeps != max_sweeps:
+        while sweeps != max_sweeps and not corrected.where(_affects_later_slices()).isEmpty():
+            _log.info("slices still disagree after sweep %d", sweeps)
             # There is at most one row per slice, and `split_into_blocks` bounds their number.
             due = F.broadcast(self._due_slices(corrected, until_settled=max_sweeps is None))
             again = (rows.join(due, self.slice_keys, "left_semi") for rows in (games, self._openings(corrected)))
             kept = corrected.join(due, self.slice_keys, "left_anti").drop("correction")
             previous = corrected
-            corrected, unsettled = self._sweep(kept.unionByName(self._standings(*again)))
+            corrected = materialize(self._with_correction(kept.unionByName(self._standings(*again))))
             discard(previous)
             sweeps += 1
         discard(games)
         return self._openings(corrected)
 
-    def _sweep(self, standings: DataFrame) -> tuple[DataFrame, int]:
-        """The standings with their corrections, stored, and the number of those that call for another sweep."""
-        return materialize_measured(self._with_correction(standings), F.count_if(_affects_later_slices()))
-
     def _openings(self, corrected: DataFrame) -> DataFrame:
         return corrected.select(*self.slice_keys, "team", (F.col("opening") + F.col("correction")).alias("opening"))
 
@@ -119,6 +119,7 @@ class _SlicePlayer:
         return moved.where((F.col(BLOCK) == F.col("first")) | (F.col(LAST_BLOCK) >= _FEW_SLICES)).drop("first")
 
     def _standings(self, games: DataFrame, openings: DataFrame) -> DataFrame:
+        """Play the slices, and keep only where each team stood at the start and at the end of each."""
         initial, keys = self.initial, self.slice_keys
 
         def close_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
@@ -183,7 +184,10 @@ class _PlayedSlice:
         self.opening = np.full(len(self.teams), float(initial))
         if openings.num_rows:
             self.opening[pc.index_in(openings["team"], self.teams).to_numpy()] = openings["opening"].to_numpy()
+        self.closing, self.log = self._play()
 
+    def _play(self) -> tuple[list[float], dict[str, np.ndarray]]:
+        """The teams' ratings after the last game, and the `RATING_COLUMNS` of every game."""
         rating, log = self.opening.tolist(), array("d")
         terms = (self.games[name].to_numpy() for name in GAME_TERMS)
         for host, guest, k, bonus, score in zip(*map(memoryview, (self.hosts, self.guests, *terms))):
@@ -192,8 +196,7 @@ class _PlayedSlice:
             transfer = k * (score - expected)
             rating[host] += transfer
             rating[guest] -= transfer
-        self.closing = rating
-        self.log = dict(zip(RATING_COLUMNS, np.frombuffer(log).reshape(-1, len(RATING_COLUMNS)).T))
+        return rating, dict(zip(RATING_COLUMNS, np.frombuffer(log).reshape(-1, len(RATING_COLUMNS)).T))
 
     def rated_games(self) -> pa.Table:
         return pa.table(dict(zip(self.games.column_names, self.games.columns)) | self.log)

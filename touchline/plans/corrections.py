@@ -10,7 +10,7 @@ from touchline.operators.snapshot import compare_snapshots, refresh_snapshot
 from touchline.operators.updates import touched_teams, updated_results, winning_updates
 from touchline.plans.serving import load_snapshot, save_snapshot
 from touchline.schemas import FIXTURE_AND_SCORE, MATCH_RESULTS
-from touchline.sources.scratch import materialize, materialize_measured, scratch_scope
+from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.store import Table, TableStore
 
 _HISTORY_TABLES = {
@@ -37,9 +37,8 @@ class StoredHistory:
 
     def merge(self, updates: DataFrame) -> None:
         with scratch_scope(self._spark):
-            winners = winning_updates(updates, applied=self._store.read("applied"))
-            changes, size = materialize_measured(winners, F.count("*"))
-            if size:
+            changes = materialize(winning_updates(updates, applied=self._store.read("applied")))
+            if not changes.isEmpty():
                 self._store.commit("merge", matches=changes, applied=changes.drop(DELETED))
 
     def matches(self) -> DataFrame:

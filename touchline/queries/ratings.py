@@ -110,7 +110,9 @@ ELO_PARAMETER_SWEEP_SQL = f"""
 WITH settings AS (
     SELECT k, home_advantage, k || '/' || home_advantage AS ladder
     FROM (SELECT k, unnest([0, 65, 100]) AS home_advantage FROM (SELECT unnest([20, 30, 40]) AS k))),
-games AS (SELECT *, 0.5 AS unplayed FROM ({VALID_MATCHES_SQL}), settings),
+games AS (
+    SELECT *, 0.5 AS unplayed, unnest((SELECT list(settings) FROM settings), recursive := true)
+    FROM ({VALID_MATCHES_SQL})),
 errors AS (
     SELECT ladder, match_date, pow(score - expected_home, 2) AS error
     FROM ({REPLAY_SQL})
