@@ -17,13 +17,17 @@ _MAX_THREADS = 8
 def run_together(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run an action for every key, so that one job's waits and stragglers leave the cluster to the others.
 
-    The threads inherit the caller's job group, so cancelling it cancels all of them.
+    The threads inherit the caller's job group, so cancelling it cancels all of them. After an error, actions that
+    have not begun are dropped.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as threads:
         running = {
             key: threads.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys
         }
-        return {key: future.result() for key, future in running.items()}
+        try:
+            return {key: future.result() for key, future in running.items()}
+        finally:
+            threads.shutdown(cancel_futures=True)
 
 
 def run_steps(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
