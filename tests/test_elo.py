@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_frame, match
 from touchline.operators import replay
-from touchline.operators.elo import SERVING_RULES, EloRules, estimate_ratings, final_ratings, rate_matches
+from touchline.operators.elo import (
+    SERVING_RULES,
+    EloRules,
+    current_ratings,
+    estimate_ratings,
+    final_ratings,
+    rate_matches,
+)
 from touchline.queries.history import read_valid_matches
 from touchline.queries.ratings import approx_elo_ratings
 from touchline.settings import MIN_BLOCK_ROWS, REPLAY_SLICE_ROWS
@@ -61,7 +68,8 @@ def test_continuing_from_saved_ratings_equals_one_replay(spark, configure, odd_d
     matches, is_later = read_valid_matches(spark, odd_data), F.col("match_date") >= "2015-01-01"
     whole = final_ratings(rate_matches(matches)).collect()
     configure({REPLAY_SLICE_ROWS.key: slice_rows})
-    saved = final_ratings(rate_matches(matches.where(~is_later)))
+    assert_same_rows(current_ratings(matches), whole)
+    saved = current_ratings(matches.where(~is_later))
     continued = final_ratings(rate_matches(matches.where(is_later), ratings=saved), continuing=saved)
     assert_same_rows(saved.join(continued, "team", "left_anti").union(continued), whole)
     assert sum(row.elo for row in whole) == pytest.approx(1500 * len(whole))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
+from touchline.functions.measures import share
 from touchline.functions.outcomes import OUTCOMES, is_result
 from touchline.models.stages import OutcomeCall, OutcomeScores, score_column, working_column
 from touchline.operators.splits import EmptySplitError, class_weights
@@ -184,8 +185,10 @@ def calibrate(model: PipelineModel, rows: DataFrame) -> PipelineModel:
     calibrated = {outcome: working_column("calibrated", outcome) for outcome in OUTCOMES}
 
     def fit_map(outcome: str) -> Transformer:
-        regression = IsotonicRegression(featuresCol=score_column(outcome), predictionCol=calibrated[outcome])
-        return regression.fit(scores.withColumn("label", is_result(outcome).cast("double")))
+        # MLlib sends equal scores to one task, and trees give many rows the same one, so they are summed up first.
+        score = score_column(outcome)
+        points = scores.groupBy(score).agg(share(is_result(outcome)).alias("label"), F.count("*").alias("weight"))
+        return IsotonicRegression(featuresCol=score, weightCol="weight", predictionCol=calibrated[outcome]).fit(points)
 
     maps = run_together(rows.sparkSession, fit_map, OUTCOMES)
     return PipelineModel([*scorers, *maps.values(), OutcomeCall(calibrated)])

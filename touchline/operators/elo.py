@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.operators.history import MATCH_ORDER, per_side
 from touchline.operators.ordered import single_blocks, split_into_blocks
 from touchline.operators.pools import find_pools, with_pool
-from touchline.operators.replay import GAME_TERMS, play_games
+from touchline.operators.replay import GAME_TERMS, Replay
 from touchline.settings import REPLAY_SLICE_ROWS
 from touchline.sources.scratch import materialize
 
@@ -49,19 +49,14 @@ def rate_matches(
     `by` keeps a separate ladder for each group. `ratings` (`team`, `elo`) continues from an earlier state. `pools`
     saves finding them again where the caller already has.
     """
-    pools = find_pools(matches) if pools is None else pools
-    games, ladder = with_pool(_with_terms(matches, rules), pools), [*by, "pool"]
-    slice_rows = REPLAY_SLICE_ROWS.get(matches.sparkSession)
-    if matches.count() > slice_rows and _longest_ladder(matches, pools, by) > slice_rows:
-        slices = split_into_blocks(materialize(games), ladder, MATCH_ORDER, block_rows=slice_rows)
-    else:
-        slices = single_blocks(games, ladder, MATCH_ORDER)
-    return _with_changes(play_games(slices, rules.initial, ratings))
+    return _with_changes(_exact_replay(matches, rules, by, ratings, pools).rated_games())
 
 
-def _longest_ladder(matches: DataFrame, pools: DataFrame, by: Sequence[str]) -> int:
-    hosted = with_pool(matches.groupBy(*by, "home_team").count(), pools)
-    return hosted.groupBy(*by, "pool").agg(F.sum("count").alias("matches")).agg(F.max("matches")).first()[0] or 0
+def current_ratings(
+    matches: DataFrame, rules: EloRules = TRAINING_RULES, *, by: Sequence[str] = (), pools: DataFrame | None = None
+) -> DataFrame:
+    """Each team's unrounded `elo` after all the matches, with its `n_matches` and `last_date`."""
+    return _exact_replay(matches, rules, by, None, pools).closing_ratings().drop("pool")
 
 
 def estimate_ratings(matches: DataFrame, rules: EloRules = TRAINING_RULES, sweeps: int = 3) -> DataFrame:
@@ -76,7 +71,25 @@ def estimate_ratings(matches: DataFrame, rules: EloRules = TRAINING_RULES, sweep
         raise ValueError(f"at least one sweep is needed, not {sweeps}")
     games = materialize(with_pool(_with_terms(matches, rules), find_pools(matches)))
     slices = split_into_blocks(games, ["pool"], MATCH_ORDER)
-    return _with_changes(play_games(slices, rules.initial, ratings=None, max_sweeps=sweeps))
+    return _with_changes(Replay(slices, rules.initial, max_sweeps=sweeps).rated_games())
+
+
+def _exact_replay(
+    matches: DataFrame, rules: EloRules, by: Sequence[str], ratings: DataFrame | None, pools: DataFrame | None
+) -> Replay:
+    pools = find_pools(matches) if pools is None else pools
+    games, ladder = with_pool(_with_terms(matches, rules), pools), [*by, "pool"]
+    slice_rows = REPLAY_SLICE_ROWS.get(matches.sparkSession)
+    if matches.count() > slice_rows and _longest_ladder(matches, pools, by) > slice_rows:
+        slices = split_into_blocks(materialize(games), ladder, MATCH_ORDER, block_rows=slice_rows)
+    else:
+        slices = single_blocks(games, ladder, MATCH_ORDER)
+    return Replay(slices, rules.initial, ratings)
+
+
+def _longest_ladder(matches: DataFrame, pools: DataFrame, by: Sequence[str]) -> int:
+    hosted = with_pool(matches.groupBy(*by, "home_team").count(), pools)
+    return hosted.groupBy(*by, "pool").agg(F.sum("count").alias("matches")).agg(F.max("matches")).first()[0] or 0
 
 
 def _with_terms(matches: DataFrame, rules: EloRules) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.settings import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
-from touchline.sources.scratch import discard, materialize
+from touchline.sources.scratch import discard, in_few_files, materialize
 
 BLOCK = "_block"
 LAST_BLOCK = "_last_block"
@@ -59,7 +59,8 @@ def split_into_blocks(
     spark = rows.sparkSession
     smallest = max(block_rows or MIN_BLOCK_ROWS.get(spark), at_least)
     stride = max(min(_SAMPLED_ROWS_PER_BLOCK, smallest), at_least)
-    sample = materialize(rows.select(*keys, F.struct(*order).alias("_position")).sample(stride / smallest, seed=1))
+    positions = rows.select(*keys, F.struct(*order).alias("_position"))
+    sample = materialize(in_few_files(positions.sample(stride / smallest, seed=1)))
     sampled = sample.count()
     if sampled <= stride:
         return single_blocks(rows, keys, order)

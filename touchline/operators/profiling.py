@@ -92,13 +92,12 @@ def measure_drift(rows: DataFrame, cutoff: date) -> DataFrame:
     return features.join(drift, "feature", "left")
 
 
-def feature_percentiles(rows: DataFrame, percents: Sequence[int] = PERCENTILES, accuracy: int = 5_000) -> DataFrame:
+def feature_percentiles(rows: DataFrame, percents: Sequence[int] = PERCENTILES, accuracy: int = 2_000) -> DataFrame:
     """Each feature's percentiles from mergeable sketches; a value's rank is off by at most 1/accuracy of the rows."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = rows.agg(
+    per_feature = rows.unpivot([], list(FEATURES), "feature", "value").groupBy("feature")
+    sketched = per_feature.agg(
         F.count("*").alias("n_rows"),
-        *(F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name) for name in FEATURES),
+        F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("values"),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value")
-    per_feature = sketched.unpivot("n_rows", list(FEATURES), "feature", "values")
-    return per_feature.select("*", by_percent).select("feature", "pct", "n_rows", "value")
+    return sketched.select("*", by_percent).select("feature", "pct", "n_rows", "value")

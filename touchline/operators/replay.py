@@ -17,14 +17,14 @@ import logging
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from touchline.operators.history import MATCH_ORDER, teams_of
 from touchline.operators.joins import lookup
@@ -37,6 +37,9 @@ _log = logging.getLogger(__name__)
 GAME_TERMS = ("_k", "_bonus", "_score")
 RATING_COLUMNS = ("home_elo_pre", "away_elo_pre", "expected_home")
 
+_GAME_COLUMNS = (*MATCH_ORDER, "home_team", "away_team", *GAME_TERMS)
+_STANDING = "team string, opening double, closing double, memory double, n_matches bigint, last_date date"
+
 # A lead of this many points makes a side ten times as likely to win as to lose.
 ELO_SCALE = 400.0
 
@@ -47,90 +50,83 @@ _AGREEMENT = 1e-10
 _FEW_SLICES = 32
 
 
-def play_games(games: Blocks, initial: float, ratings: DataFrame | None, max_sweeps: int | None = None) -> DataFrame:
-    """Add `RATING_COLUMNS` to games that are keyed by ladder and split into time slices.
+class Replay:
+    """Games that are keyed by ladder and split into time slices, with the rating at which each team opens each slice.
 
-    Teams start from their `elo` in `ratings`, or else from `initial`. `max_sweeps` stops before the slices agree,
-    which gives an estimate.
+    Creating a replay runs the sweeps, if any are needed. Teams start from their `elo` in `ratings`, or else from
+    `initial`. `max_sweeps` stops before the slices agree, which gives an estimate.
     """
-    player = _SlicePlayer(list(games.keys), initial)
-    rows = games.rows
-    openings = player.first_guess(rows, ratings)
-    if games.any_split:
-        is_sliced = F.col(LAST_BLOCK) > 0
-        settled = player.settle(rows.where(is_sliced), openings.where(is_sliced), max_sweeps)
-        openings = openings.where(~is_sliced).unionByName(settled)
-    return player.rate(rows, openings).drop(BLOCK, LAST_BLOCK)
-
-
-@dataclass(frozen=True)
-class _SlicePlayer:
-    """Plays slices from their openings: rows of slice, `team` and `opening` rating."""
-
-    ladder: Sequence[str]
-    initial: float
-
-    @property
-    def slice_keys(self) -> list[str]:
-        return [*self.ladder, BLOCK, LAST_BLOCK]
-
-    def first_guess(self, games: DataFrame, ratings: DataFrame | None) -> DataFrame:
-        """Let teams open every slice with their starting rating, which is right for their first slice."""
-        entrants = teams_of(games, self.slice_keys)
-        if ratings is None:
-            return entrants.withColumn("opening", F.lit(self.initial)).limit(0)
-        return lookup(entrants, ratings.select("team", F.col("elo").alias("opening")), ["team"], "inner")
 
-    def rate(self, games: DataFrame, openings: DataFrame) -> DataFrame:
-        initial = self.initial
-
-        def rate_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
-            return _PlayedSlice(slice_games, slice_openings, initial).rated_games()
+    def __init__(self, games: Blocks, initial: float, ratings: DataFrame | None = None, max_sweeps: int | None = None):
+        self._ladder = list(games.keys)
+        self._slice = [*games.keys, BLOCK, LAST_BLOCK]
+        self._initial = initial
+        self._games = games.rows
+        self._openings = self._first_guess(ratings)
+        if games.any_split:
+            is_sliced = F.col(LAST_BLOCK) > 0
+            settled = self._settle(self._games.where(is_sliced), self._openings.where(is_sliced), max_sweeps)
+            self._openings = self._openings.where(~is_sliced).unionByName(settled)
+
+    def rated_games(self) -> DataFrame:
+        """The games with their `RATING_COLUMNS`."""
+        fields = [*self._games.schema, *_doubles(RATING_COLUMNS)]
+        return self._play(self._games, self._openings, _PlayedSlice.rated_games, fields).drop(BLOCK, LAST_BLOCK)
+
+    def closing_ratings(self) -> DataFrame:
+        """Per ladder and team, its last `elo`, `n_matches` and `last_date`. No game has to leave its task for this."""
+        per_team = self._standings(self._games, self._openings).groupBy(*self._ladder, "team")
+        return per_team.agg(
+            F.max_by("closing", BLOCK).alias("elo"),
+            F.sum("n_matches").alias("n_matches"),
+            F.max("last_date").alias("last_date"),
+        )
 
-        return self._per_slice(games, openings, rate_slice, [*games.schema, *_doubles(RATING_COLUMNS)])
+    def _first_guess(self, ratings: DataFrame | None) -> DataFrame:
+        """Let teams open every slice with their starting rating. A team without an opening has the initial one."""
+        entrants = teams_of(self._games, self._slice)
+        if ratings is None:
+            return entrants.withColumn("opening", F.lit(self._initial)).limit(0)
+        return lookup(entrants, ratings.select("team", F.col("elo").alias("opening")), ["team"], "inner")
 
-    def settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
+    def _settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
         """Sweep until every team opens each slice with the rating with which it closed its previous one."""
-        games = materialize(games.select(*self.slice_keys, *MATCH_ORDER, "home_team", "away_team", *GAME_TERMS))
+        games = materialize(games.select(*self._slice, *_GAME_COLUMNS))
         corrected = materialize(self._with_correction(self._standings(games, openings)))
         sweeps = 1
         while sweeps != max_sweeps and not corrected.where(_affects_later_slices()).isEmpty():
             _log.info("slices still disagree after sweep %d", sweeps)
             # There is at most one row per slice, and `split_into_blocks` bounds their number.
             due = F.broadcast(self._due_slices(corrected, until_settled=max_sweeps is None))
-            again = (rows.join(due, self.slice_keys, "left_semi") for rows in (games, self._openings(corrected)))
-            kept = corrected.join(due, self.slice_keys, "left_anti").drop("correction")
+            again = (rows.join(due, self._slice, "left_semi") for rows in (games, self._new_openings(corrected)))
+            kept = corrected.join(due, self._slice, "left_anti").drop("correction")
             previous = corrected
             corrected = materialize(self._with_correction(kept.unionByName(self._standings(*again))))
             discard(previous)
             sweeps += 1
         discard(games)
-        return self._openings(corrected)
+        return self._new_openings(corrected)
 
-    def _openings(self, corrected: DataFrame) -> DataFrame:
-        return corrected.select(*self.slice_keys, "team", (F.col("opening") + F.col("correction")).alias("opening"))
+    def _new_openings(self, corrected: DataFrame) -> DataFrame:
+        return corrected.select(*self._slice, "team", (F.col("opening") + F.col("correction")).alias("opening"))
 
     def _due_slices(self, corrected: DataFrame, until_settled: bool) -> DataFrame:
         """The slices to play again: those whose openings moved, or just the first of them in a short ladder."""
-        moved = corrected.where(_affects_later_slices()).select(self.slice_keys).distinct()
+        moved = corrected.where(_affects_later_slices()).select(self._slice).distinct()
         if not until_settled:
             return moved
-        moved = moved.withColumn("first", F.min(BLOCK).over(Window.partitionBy(*self.ladder)))
+        moved = moved.withColumn("first", F.min(BLOCK).over(Window.partitionBy(*self._ladder)))
         return moved.where((F.col(BLOCK) == F.col("first")) | (F.col(LAST_BLOCK) >= _FEW_SLICES)).drop("first")
 
     def _standings(self, games: DataFrame, openings: DataFrame) -> DataFrame:
         """Play the slices, and keep only where each team stood at the start and at the end of each."""
-        initial, keys = self.initial, self.slice_keys
-
-        def close_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
-            return _PlayedSlice(slice_games, slice_openings, initial).standings(keys)
-
-        values = [StructField("team", StringType()), *_doubles(["opening", "closing", "memory"])]
-        return self._per_slice(games, openings, close_slice, [*games.select(keys).schema, *values])
+        games = games.select(*self._slice, *_GAME_COLUMNS)
+        fields = [*games.select(self._slice).schema, *StructType.fromDDL(_STANDING)]
+        return self._play(games, openings, partial(_PlayedSlice.standings, keys=self._slice), fields)
 
     def _with_correction(self, standings: DataFrame) -> DataFrame:
         """Add what each opening lacks: the gap to the previous closing, and the change still to come in that."""
-        team = [*self.ladder, "team"]
+        team = [*self._ladder, "team"]
         slices = Window.partitionBy(*team).orderBy(BLOCK)
         linked = standings.withColumns(
             {
@@ -141,17 +137,23 @@ class _SlicePlayer:
         schema = StructType([*standings.schema, *_doubles(["correction"])])
         return linked.sortWithinPartitions(*team, BLOCK).mapInArrow(_accumulate_corrections, schema)
 
-    def _per_slice(
+    def _play(
         self,
         games: DataFrame,
         openings: DataFrame,
-        function: Callable[[pa.Table, pa.Table], pa.Table],
+        report: Callable[["_PlayedSlice"], pa.Table],
         fields: Sequence[StructField],
     ) -> DataFrame:
+        """Play every slice in a task from its openings, and return the `report` on each, which has the `fields`."""
+        initial = self._initial
+
+        def play_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
+            return report(_PlayedSlice(slice_games, slice_openings, initial))
+
         # Renaming gives the openings columns of their own, although they descend from the games.
-        grouped_openings = openings.toDF(*openings.columns).groupBy(self.slice_keys)
+        grouped_openings = openings.toDF(*openings.columns).groupBy(self._slice)
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        return games.groupBy(self.slice_keys).cogroup(grouped_openings).applyInArrow(function, schema)
+        return games.groupBy(self._slice).cogroup(grouped_openings).applyInArrow(play_slice, schema)
 
 
 def _affects_later_slices() -> Column:
@@ -191,11 +193,11 @@ class _PlayedSlice:
         rating, log = self.opening.tolist(), array("d")
         terms = (self.games[name].to_numpy() for name in GAME_TERMS)
         for host, guest, k, bonus, score in zip(*map(memoryview, (self.hosts, self.guests, *terms))):
-            expected = 1.0 / (1.0 + 10.0 ** ((rating[guest] - rating[host] - bonus) / ELO_SCALE))
-            log.extend((rating[host], rating[guest], expected))
+            home, away = rating[host], rating[guest]
+            expected = 1.0 / (1.0 + 10.0 ** ((away - home - bonus) / ELO_SCALE))
+            log.fromlist([home, away, expected])
             transfer = k * (score - expected)
-            rating[host] += transfer
-            rating[guest] -= transfer
+            rating[host], rating[guest] = home + transfer, away - transfer
         return rating, dict(zip(RATING_COLUMNS, np.frombuffer(log).reshape(-1, len(RATING_COLUMNS)).T))
 
     def rated_games(self) -> pa.Table:
@@ -205,9 +207,17 @@ class _PlayedSlice:
         """Per team, its opening and closing, and its `memory`: how much of a change in one shows in the other."""
         expected = self.log["expected_home"]
         slope = self.games["_k"].to_numpy() * math.log(10) / ELO_SCALE * expected * (1 - expected)
-        memory = np.ones(len(self.teams))
+        size = len(self.teams)
+        memory, last_game = np.ones(size), np.zeros(size, dtype=np.int64)
         for side in (self.hosts, self.guests):
             np.multiply.at(memory, side, np.clip(1 - slope, 0, 1))
-        slice_keys = {key: pa.repeat(self.games[key][0], len(self.teams)) for key in keys}
-        values = {"team": self.teams, "opening": self.opening, "closing": self.closing, "memory": memory}
-        return pa.table(slice_keys | values)
+            np.maximum.at(last_game, side, np.arange(len(side)))
+        values = {
+            "team": self.teams,
+            "opening": self.opening,
+            "closing": self.closing,
+            "memory": memory,
+            "n_matches": np.bincount(np.concatenate([self.hosts, self.guests])),
+            "last_date": self.games["match_date"].take(last_game),
+        }
+        return pa.table({key: pa.repeat(self.games[key][0], size) for key in keys} | values)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.changes import side_by_side
-from touchline.operators.elo import SERVING_RULES, TRAINING_RULES, final_ratings, rate_matches
+from touchline.operators.elo import SERVING_RULES, TRAINING_RULES, current_ratings
 from touchline.operators.form import FORM_WINDOW, current_form
-from touchline.operators.pools import find_pools, pools_containing, with_pool
+from touchline.operators.joins import lookup
+from touchline.operators.pools import find_pools, pools_containing
 from touchline.operators.scoring import COLD_START, current_scoring, next_match_scoring
-from touchline.schemas import FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES, SNAPSHOT_VALUES
+from touchline.schemas import FORM_VALUES, SCORING_VALUES, SNAPSHOT_VALUES
 from touchline.sources.scratch import materialize
 
 # Decimal places of the served values.
@@ -31,7 +32,7 @@ def team_values(
     removes both differences.
     """
     rules = TRAINING_RULES if as_in_training else SERVING_RULES
-    ratings = final_ratings(rate_matches(matches.select(*FIXTURE_AND_SCORE), rules, pools=pools))
+    ratings = current_ratings(matches, rules, pools=pools)
     scoring = next_match_scoring(matches, goals) if as_in_training else current_scoring(goals)
     return (
         ratings.select("team", "elo")
@@ -60,8 +61,9 @@ def refresh_snapshot(snapshot: DataFrame, matches: DataFrame, goals: DataFrame,
     Only their pools are replayed. A touched team that has no valid match left drops out.
     """
     pools = materialize(pools_containing(find_pools(matches), touched))
-    affected_goals = goals.join(pools, "team", "left_semi")
-    renewed = rounded_for_serving(team_values(with_pool(matches, pools), affected_goals, pools=pools))
+    affected_matches = lookup(matches, pools, {"home_team": "team"}, "left_semi")
+    affected_goals = lookup(goals, pools, ["team"], "left_semi")
+    renewed = rounded_for_serving(team_values(affected_matches, affected_goals, pools=pools))
     return snapshot.join(touched.union(pools.select("team")), "team", "left_anti").unionByName(renewed)
 
 

@@ -11,7 +11,7 @@ from touchline.concurrency import run_steps
 from touchline.operators.deliveries import check_goal_lines, check_result_lines
 from touchline.operators.ordered import with_row_number
 from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD, MATCH_RESULTS
-from touchline.sources.scratch import materialize, scratch_scope
+from touchline.sources.scratch import in_few_files, materialize, scratch_scope
 from touchline.sources.store import Table, TableStore
 from touchline.sources.tables import table_path
 from touchline.sources.text_files import FILE_NAMES, number_new_files, read_lines
@@ -56,7 +56,7 @@ class Ingestion:
         with scratch_scope(lines.sparkSession):
             checked = materialize(self.check(lines).withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
             if not checked.isEmpty():
-                accepted, quarantine = checked.where(~is_rejected), checked.where(is_rejected)
+                accepted, quarantine = checked.where(~is_rejected), in_few_files(checked.where(is_rejected))
                 store.commit("load", accepted=accepted, quarantine=quarantine, **also)
 
 

@@ -9,7 +9,7 @@ from touchline.operators.profiling import check_entry_requirements, count_outcom
 from touchline.operators.rating_views import rating_intervals
 from touchline.operators.requests import INVALID, check_requests
 from touchline.schemas import FIXTURE_AND_SCORE
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import in_few_files, materialize
 from touchline.sources.tables import read_table
 from touchline.sources.versions import publish
 
@@ -18,7 +18,7 @@ def write_labelled_history(spark: SparkSession, input_dir: str, output_dir: str)
     """Publish the valid matches, labelled and numbered in time order, and beside them the invalid ones."""
     results = read_table(spark, input_dir, "match_results")
     matches = with_match_id(with_result(valid_matches(results)))
-    tables = {"matches": matches, "invalid_matches": invalid_matches(results)}
+    tables = {"matches": matches, "invalid_matches": in_few_files(invalid_matches(results))}
     return publish(spark, f"{output_dir}/labelled_history", tables)["matches"]
 
 
@@ -44,7 +44,7 @@ def write_rating_history(spark: SparkSession, input_dir: str, output_dir: str) -
 def write_parsed_requests(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish every logged request once, typed, and quarantine the invalid ones with their raw payload."""
     checked = materialize(check_requests(read_table(spark, input_dir, "request_log")))
-    invalid = checked.where(F.col("status") == INVALID)
+    invalid = in_few_files(checked.where(F.col("status") == INVALID))
     tables = {
         "requests": checked.select("request_id", "request_date", "status", "home_team", "away_team", "neutral"),
         "quarantine": invalid.select("request_id", "requested_at", "payload", "fault"),

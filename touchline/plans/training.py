@@ -11,9 +11,9 @@ from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_split
 from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
 from touchline.sources.formats import read_csv, write_csv
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import in_few_files, materialize
 from touchline.sources.tables import read_tables
-from touchline.sources.versions import VersionedFolder, write_tables
+from touchline.sources.versions import VersionedFolder
 
 TRAINING_OUTPUT = "training_table"
 EXAMPLE_COLUMNS = ("seq", "match_date", "result", *FEATURES)
@@ -46,8 +46,11 @@ def write_training_table(
     results, goals = read_tables(spark, input_dir, "match_results", "goalscorers")
     matches = valid_matches(results.where(is_played()) if drop_unplayed else results)
     with VersionedFolder(spark, f"{output_dir}/{TRAINING_OUTPUT}").new_version(tag) as folder:
-        write_csv(training_rows(matches, goals, form_window), f"{folder}/features")
-        write_tables(spark, folder, {"invalid_matches": invalid_matches(results)})
+        run_steps(
+            spark,
+            lambda: write_csv(training_rows(matches, goals, form_window), f"{folder}/features"),
+            lambda: in_few_files(invalid_matches(results)).write.parquet(f"{folder}/invalid_matches"),
+        )
     return read_training_table(spark, output_dir)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.elo import estimate_ratings, final_ratings, rate_matches, rating_moves
+from touchline.operators.elo import current_ratings, estimate_ratings, rate_matches, rating_moves
 from touchline.operators.pools import describe_pools
 from touchline.operators.rating_views import outcomes_by_gap, sweep_rules, year_end_rankings
 from touchline.operators.splits import DEFAULT_CUTOFFS
@@ -77,7 +77,7 @@ ELO_UPDATE_SQL = f"SELECT seq, match_date, team, elo_pre, elo_post FROM ({RATED_
 
 def elo_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's unrounded rating after its last match, from which later matches can be rated."""
-    return final_ratings(rate_matches(read_valid_matches(spark, data_dir)))
+    return current_ratings(read_valid_matches(spark, data_dir))
 
 
 ELO_CURRENT_SQL = f"""
@@ -90,7 +90,7 @@ GROUP BY team
 def elo_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final ratings on a separate ladder per tournament, each from that tournament's matches alone."""
     matches = read_valid_matches(spark, data_dir, "tournament").where(F.col("tournament").isNotNull())
-    return final_ratings(rate_matches(matches, by=["tournament"]), ["tournament"]).drop("last_date")
+    return current_ratings(matches, by=["tournament"]).drop("last_date")
 
 
 ELO_BY_TOURNAMENT_SQL = f"""

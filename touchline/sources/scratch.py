@@ -57,6 +57,11 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
     filesystem.delete(location, True)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Prepare a thin selection of a large table for writing, which would otherwise give a tiny file per input split."""
+    return rows.hint("rebalance")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table.
 

@@ -28,7 +28,10 @@ def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None)
     which that split yields its lines.
     """
     files = number_new_files(spark, folder) if files is None else files
-    lines = spark.read.text(folder).select(
+    # Spark applies a filter on file names to the listing, so files outside the wanted range are not even opened.
+    in_range = F.col("_metadata.file_name").between(*files.agg(F.min("file_name"), F.max("file_name")).first())
+    text = spark.read.text(folder).where(in_range)
+    lines = text.select(
         F.col("value").alias("raw_line"),
         "_metadata.file_name",
         "_metadata.file_block_start",
