@@ -11,7 +11,7 @@ from touchline.plans.ingest import GOAL_FILES, RESULT_FILES
 from touchline.plans.training import write_training_table_from_folders
 from touchline.queries.ingestion import delivery_report, training_table_from_csv
 from touchline.sources.tables import read_table
-from touchline.sources.text_files import read_lines
+from touchline.sources.text_files import FILE_NAMES, read_lines
 
 RESULT_VERDICTS = {
     "1872-11-30,A,B,0,0,Friendly,X,Y,FALSE": None,
@@ -86,6 +86,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
     assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_text("made up, and not a valid archive")
+    (tmp_path / "b.csv").write_text("wanted\n")
+    files = spark.createDataFrame([(2, "b.csv")], FILE_NAMES)
+    assert_same_rows(read_lines(spark, str(tmp_path), files), [(2, 1, "wanted")])
+
+
 def test_a_file_added_later_is_loaded_without_renumbering_the_others(spark, tmp_path, output_dir):
     folder = tmp_path / "results"
     folder.mkdir()
