@@ -1,70 +1,19 @@
 """Rating pools: the groups of teams linked by any chain of matches.
 
 No rating ever crosses from one pool to another, so pools can be rated independently and a correction needs to be
-carried only through the pools that it touches. They are the connected components of the graph of pairings, found by
-randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+carried only through the pools that it touches. They are the connected components of the graph of pairings.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
-from touchline.settings import LOCAL_GRAPH_EDGES
-from touchline.sources.scratch import materialize
 
 
 def find_pools(matches: DataFrame) -> DataFrame:
-    """A stored table of every `team` in the valid matches and its `pool`, which is named after its least team.
-
-    While the graph is too large for one task, every team merges into a neighbour. Each such step removes a constant
-    share of the teams in expectation, so the number of steps is logarithmic even for long chains.
-    """
-    edges = _distinct_edges(matches, "home_team", "away_team")
-    merges = []
-    while edges.count() > LOCAL_GRAPH_EDGES.get(matches.sparkSession):
-        merge = materialize(_merge_into_neighbours(edges, step=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.withColumnRenamed("merged_into", f"merged_{end}"), {end: "team"})
-        edges = _distinct_edges(edges, "merged_a", "merged_b")
-
-    pools = materialize(edges.groupBy().applyInArrow(_connect, "team string, pool string"))
-    if not merges:
-        return pools
-    for merge in reversed(merges):
-        followed = lookup(merge, pools, {"merged_into": "team"})
-        pools = materialize(followed.select("team", F.coalesce("pool", "merged_into").alias("pool")))
-    names = pools.groupBy("pool").agg(F.min("team").alias("name"))
-    return materialize(lookup(pools, names, ["pool"]).select("team", F.col("name").alias("pool")))
-
-
-def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    edges = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).distinct())
-
-
-def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """For every team, whichever of itself and its neighbours comes first in a random order drawn for this step."""
-    drawn = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("team"), drawn.alias("drawn"))
-    return ends.groupBy("team").agg(F.min("drawn")["name"].alias("merged_into"))
-
-
-def _connect(edges: pa.Table) -> pa.Table:
-    """The components of a graph of checked size. Teams are numbered by name, and every tree hangs from its least."""
-    teams = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], teams).to_numpy() for end in "ab")
-    root = np.arange(len(teams), dtype=a.dtype)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"team": teams, "pool": teams.take(root)})
+    """A stored table of every `team` in the valid matches and its `pool`, which is named after its least team."""
+    return connected_components(matches, "home_team", "away_team").toDF("team", "pool")
 
 
 def with_pool(matches: DataFrame, pools: DataFrame) -> DataFrame:

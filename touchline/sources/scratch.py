@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -62,20 +62,21 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a stored table.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once and return them as a stored table, written with the given Parquet options.
 
     This cuts the lineage as `checkpoint()` does, but later scans can prune columns and the planner sees the
     table's true size instead of an estimate that grows with every iteration of a loop.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folder_of[stored] = folder
     return stored
 
 
-def discard(stored: DataFrame) -> None:
-    """Free the space of a table that `materialize` returned, once nothing will read it again."""
-    _remove(stored.sparkSession, _folder_of.pop(stored))
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for stored in tables:
+        _remove(stored.sparkSession, _folder_of.pop(stored))
