@@ -27,6 +27,7 @@ from touchline.llm.arrays import (
     list_array,
     offsets_of,
     opens_run,
+    owners,
     ranges,
     slices,
     sorted_distinct,
