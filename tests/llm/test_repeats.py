@@ -12,6 +12,7 @@ from tests.llm.documents import frame, odd_rows, prose
 from tests.support import assert_same_rows
 from touchline.llm.bwt import ShardMerge, transform_shards
 from touchline.llm.corpus import read_corpus_table
+from touchline.llm.minimizers import cut_segments
 from touchline.llm.queries import repeated_passages
 from touchline.llm.repeats import ANCHOR_SEGMENTS, remove_repeats
 
@@ -57,6 +58,13 @@ def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
     assert list(found.values()) == [places for _, places in sorted(expected.items()) if len(places) > 1]
 
 
+def test_neighbouring_windows_share_a_segment():
+    raw = prose("segments", 20_000).encode()
+    cut = cut_segments(raw, np.array([0, len(raw)]), window=200, gram=48)
+    windows = cut.end - cut.start - 199
+    assert windows.sum() == len(raw) - 199 and windows.mean() > 70
+
+
 @pytest.mark.parametrize("anchor_segments", [1024, 2])
 def test_removal_equals_counting_every_window(spark, configure, anchor_segments):
     configure({ANCHOR_SEGMENTS.key: str(anchor_segments)})

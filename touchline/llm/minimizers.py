@@ -51,7 +51,7 @@ def _minimizer_runs(raw: bytes, window: int, gram: int) -> np.ndarray:
     for first in range(0, windows, _CHUNK):
         units = mix(low_bytes(eights[first : min(first + _CHUNK, windows) + window - unit], unit))
         grams = _slide(units, unit, gram, lambda left, right: chain(left ^ (left >> np.uint64(29)), right))
-        least = _slide(grams & ~place_mask | places[: len(grams)], gram, window, np.minimum)
+        least = _slide(grams & ~place_mask | places[: len(grams)], 1, window - gram + 1, np.minimum)
         opening = np.flatnonzero(opens_run(least))
         place = (least[opening] & place_mask).view(np.int64)
         runs.append([first + opening, first + place, grams[place].view(np.int64)])
@@ -60,7 +60,7 @@ def _minimizer_runs(raw: bytes, window: int, gram: int) -> np.ndarray:
 
 
 def _slide(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
-    """Turn values that each describe `covered` bytes into values for `wanted` bytes, by doubling."""
+    """Turn values that each describe `covered` places into values for `wanted` places, by doubling."""
     while covered < wanted:
         step = min(covered, wanted - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
