@@ -103,6 +103,17 @@ def test_a_file_added_later_is_loaded_without_renumbering_the_others(spark, tmp_
     assert_same_rows(accepted.select("file_id", "line_no", "home_team"), [(1, 2, "m"), (2, 2, "a")])
 
 
+def test_results_files_are_read_by_header_name(spark, tmp_path, output_dir):
+    folder = tmp_path / "results"
+    folder.mkdir()
+    swapped = "note,date,away_team,home_team,away_score,home_score,tournament,city,country,neutral"
+    (folder / "a.csv").write_text(f"{swapped}\nx,2020-01-01,Guest,Host,0,2,Cup,X,Y,FALSE\n")
+    (folder / "b.csv").write_text("date,one,two\n2020-01-01,A,B,1,0,Cup,X,Y,TRUE\n")
+    accepted = RESULT_FILES.load_folder(spark, str(folder), output_dir)
+    assert_same_rows(accepted.select("home_team", "home_score", "away_team"), [("Host", 2, "Guest")])
+    assert RESULT_FILES.open_store(spark, output_dir).read("quarantine").first().reason == "bad_header"
+
+
 def test_folders_give_the_same_training_table_as_their_lines(spark, small_data, tmp_path, output_dir):
     for table in ("result_lines", "goal_lines"):
         (tmp_path / table).mkdir()

@@ -1,6 +1,6 @@
 """Checking delivered CSV lines. Every line stands on its own, so a broken one never takes others with it.
 
-Both checks return one row per non-empty line past the header: the line itself, its typed values, and a `reason`
+All checks return one row per non-empty line past the header: the line itself, its typed values, and a `reason`
 that is null if the line is accepted.
 """
 
@@ -15,8 +15,8 @@ from touchline.operators.history import invalid_reason
 from touchline.operators.joins import lookup
 from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD
 
-# The header name under which goal files carry each column.
-GOAL_HEADER_NAMES = {"match_date": "date", "team": "team", "scorer": "scorer", "penalty": "penalty"}
+# Files call every column by its own name, but for this one.
+_HEADER_NAMES = {"match_date": "date"}
 
 
 def check_result_lines(lines: DataFrame) -> DataFrame:
@@ -26,19 +26,24 @@ def check_result_lines(lines: DataFrame) -> DataFrame:
     return records.select(*FILE_LINES.names, *MATCH_RECORD.names, F.coalesce("fault", invalid_reason()).alias("reason"))
 
 
+def check_named_result_lines(lines: DataFrame) -> DataFrame:
+    """`check_result_lines` for files of any origin: fields are picked by header name, as in goal files."""
+    return _check_by_header(lines, MATCH_RECORD, invalid_reason())
+
+
 def check_goal_lines(lines: DataFrame) -> DataFrame:
     """Check lines of goal files, picking fields by header name. A missing or unusable header rejects its file."""
-    with_header = lookup(_data_lines(lines), _goal_headers(lines), ["file_id"])
-    positions = {name: F.col(f"header.{name}") for name in GOALSCORERS.names}
-    records = _read_records(with_header, GOALSCORERS, positions, F.col("header.width"))
-    reason = (
-        F.when(F.col("header").isNull(), "missing_header")
-        .when(~F.col("header.is_usable"), "bad_header")
-        .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.col("match_date").isNull(), "missing_date")
-        .when(F.col("team").isNull(), "missing_team")
-    )
-    return records.select(*FILE_LINES.names, *GOALSCORERS.names, reason.alias("reason"))
+    unplaced = F.when(F.col("match_date").isNull(), "missing_date").when(F.col("team").isNull(), "missing_team")
+    return _check_by_header(lines, GOALSCORERS, unplaced)
+
+
+def _check_by_header(lines: DataFrame, schema: StructType, objection: Column) -> DataFrame:
+    with_header = lookup(_data_lines(lines), _headers(lines, schema), ["file_id"])
+    positions = {name: F.col(f"header.{name}") for name in schema.names}
+    records = _read_records(with_header, schema, positions, F.col("header.width"))
+    header_fault = F.when(F.col("header").isNull(), "missing_header").when(~F.col("header.is_usable"), "bad_header")
+    reason = F.coalesce(header_fault, "fault", objection)
+    return records.select(*FILE_LINES.names, *schema.names, reason.alias("reason"))
 
 
 def summarise_checks(checked: DataFrame) -> DataFrame:
@@ -51,13 +56,14 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
 
 
-def _goal_headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per file, a `header` struct: its width, the position of each wanted column, and whether it can be used."""
     headers = lines.where(F.col("line_no") == 1).withColumn("fields", split_fields(F.col("raw_line")))
     headers = headers.withColumn("names", F.transform("fields", field_text))
-    wanted = sorted(GOAL_HEADER_NAMES.values())
+    header_names = {column: _HEADER_NAMES.get(column, column) for column in schema.names}
+    wanted = sorted(header_names.values())
     names_each_once = F.sort_array(F.filter("names", lambda name: name.isin(wanted))) == F.lit(wanted)
-    positions = {column: F.array_position("names", name) - 1 for column, name in GOAL_HEADER_NAMES.items()}
+    positions = {column: F.array_position("names", name) - 1 for column, name in header_names.items()}
     header = F.struct(
         (is_well_quoted(F.col("raw_line"), F.col("fields")) & names_each_once).alias("is_usable"),
         F.size("names").alias("width"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.concurrency import run_steps
-from touchline.operators.deliveries import check_goal_lines, check_result_lines
+from touchline.operators.deliveries import check_goal_lines, check_named_result_lines, check_result_lines
 from touchline.operators.ordered import with_row_number
 from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD, MATCH_RESULTS
 from touchline.sources.scratch import in_few_files, materialize, scratch_scope
@@ -26,7 +26,8 @@ class Ingestion:
 
     name: str
     record: StructType
-    check: Callable[[DataFrame], DataFrame]
+    check_lines: Callable[[DataFrame], DataFrame]
+    check_files: Callable[[DataFrame], DataFrame]
 
     def open_store(self, spark: SparkSession, output_dir: str) -> TableStore:
         tables = {
@@ -40,28 +41,28 @@ class Ingestion:
         """Load the lines that no earlier run has accepted or quarantined, and return all accepted rows."""
         store = self.open_store(lines.sparkSession, output_dir)
         seen = store.read("accepted").select(LINE_KEY).union(store.read("quarantine").select(LINE_KEY))
-        self._commit(store, lines.join(seen, LINE_KEY, "left_anti"))
+        self._commit(store, self.check_lines(lines.join(seen, LINE_KEY, "left_anti")))
         return store.read("accepted")
 
     def load_folder(self, spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-        """Load the folder's files whose names no earlier run has loaded, and return all accepted rows."""
+        """Load the folder's new files, known by name, with columns picked by header, and return all accepted rows."""
         store = self.open_store(spark, output_dir)
         with scratch_scope(spark):
             files = materialize(number_new_files(spark, folder, known=store.read("files")))
-            self._commit(store, read_lines(spark, folder, files), files=files)
+            self._commit(store, self.check_files(read_lines(spark, folder, files)), files=files)
         return store.read("accepted")
 
-    def _commit(self, store: TableStore, lines: DataFrame, **also: DataFrame) -> None:
+    def _commit(self, store: TableStore, checked: DataFrame, **also: DataFrame) -> None:
         is_rejected = F.col("reason").isNotNull()
-        with scratch_scope(lines.sparkSession):
-            checked = materialize(self.check(lines).withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
+        with scratch_scope(checked.sparkSession):
+            checked = materialize(checked.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
             if not checked.isEmpty():
                 accepted, quarantine = checked.where(~is_rejected), in_few_files(checked.where(is_rejected))
                 store.commit("load", accepted=accepted, quarantine=quarantine, **also)
 
 
-RESULT_FILES = Ingestion("ingested_results", MATCH_RECORD, check_result_lines)
-GOAL_FILES = Ingestion("ingested_goals", GOALSCORERS, check_goal_lines)
+RESULT_FILES = Ingestion("ingested_results", MATCH_RECORD, check_result_lines, check_named_result_lines)
+GOAL_FILES = Ingestion("ingested_goals", GOALSCORERS, check_goal_lines, check_goal_lines)
 
 
 def load_folders(spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str) -> list[DataFrame]:
