@@ -1,5 +1,6 @@
 import json
 import os
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, rows_of, stopping_at_commit
 from touchline.concurrency import run_steps
 from touchline.operators.changes import DELETED
 from touchline.schemas import SNAPSHOT
+from touchline.settings import KEPT_VERSIONS
 from touchline.sources.formats import read_csv, read_keyed_snapshot, read_snapshot, write_csv, write_snapshot
 from touchline.sources.scratch import discard, materialize, scratch_folder, scratch_scope, shared_folder
 from touchline.sources.store import Table, TableStore
@@ -90,6 +92,19 @@ def test_small_changes_never_rewrite_a_large_table(spark, output_dir):
     assert full_copy < in_use and len({os.path.dirname(file) for file in in_use}) == 2
 
 
+def test_a_process_removes_its_own_expired_versions_and_no_others(spark, configure, output_dir):
+    configure({KEPT_VERSIONS.key: 2})
+    earlier_run = Path(output_dir, "000001-run-0123abcd")
+    earlier_run.mkdir(parents=True)
+    tables = {"fixed": Table("id bigint"), "rows": Table("id bigint", ["id"])}
+    store = TableStore(spark, output_dir, tables, max_layers=2)
+    store.commit("first", fixed=spark.range(3), rows=spark.range(1))
+    for size in range(1, 8):
+        store.commit("more", rows=spark.range(size, size + 1))
+        assert_same_rows(store.read("rows"), spark.range(size + 1))
+    assert store.read("fixed").count() == 3 and earlier_run.exists() and len(os.listdir(output_dir)) <= 7
+
+
 def test_only_a_materialized_table_can_be_discarded(spark, output_dir):
     stored = materialize(spark.range(3))
     files = [urlparse(file).path for file in stored.inputFiles()]

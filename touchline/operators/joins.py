@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.settings import BROADCAST_BYTES
+
+# Up to this many values are collected and become a filter, which unlike a join reaches the Parquet reader.
+_MAX_FILTER_VALUES = 200
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
     """Join `rows` to a table on key columns, given by name or as `{column of rows: column of table}`.
@@ -18,3 +23,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     hidden = {key: f"_lookup_{key}" for key in pairs.values()}
     condition = [F.col(own).eqNullSafe(F.col(hidden[key])) for own, key in pairs.items()]
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, measured as JSON, fit `BROADCAST_BYTES`.
+
+    A join on a handful of keys then needs no shuffle, even where automatic broadcasts are off. A larger table is left
+    to `lookup`, which splits its hot keys.
+    """
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES.get(stored.sparkSession) else stored
+
+
+class Selection:
+    """The non-null values in a column of a stored table, by which the rows of much larger tables are picked."""
+
+    def __init__(self, stored: DataFrame, column: str):
+        self._column, self._values = column, stored.select(column).dropna().distinct()
+        self._first = [row[0] for row in self._values.head(_MAX_FILTER_VALUES + 1)]
+
+    def of(self, rows: DataFrame, column: str | None = None) -> DataFrame:
+        """The rows with one of the values in the column of the same name, or in the given one."""
+        if len(self._first) <= _MAX_FILTER_VALUES:
+            return rows.where(F.col(column or self._column).isin(self._first))
+        return lookup(rows, self._values, {column or self._column: self._column}, "left_semi")

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided among tasks. No exact result depends on them."""
+"""Size limits that decide how work is divided among tasks and how much is kept. No result depends on them."""
 
 from dataclasses import dataclass
 
@@ -26,4 +26,10 @@ REPLAY_SLICE_ROWS = Setting("spark.touchline.replaySliceRows", 2_000_000)
 # The graph of who played whom is contracted across the cluster until it has no more edges than this.
 LOCAL_GRAPH_EDGES = Setting("spark.touchline.localGraphEdges", 1_000_000)
 
+# A table is broadcast if a check finds it to be no larger than this.
+BROADCAST_BYTES = Setting("spark.touchline.broadcastBytes", 32 * 2**20)
+
+# What an output held up to this many commits ago stays readable. A process removes its own versions from before that.
+KEPT_VERSIONS = Setting("spark.touchline.keptVersions", 100)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half-written."""
     filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file without running a job."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process has made under a name of its own choosing."""
+    filesystem, location = locate(spark, folder)
+    filesystem.delete(location, True)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.filesystem import locate
+from touchline.sources.filesystem import locate, remove_own_folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -49,12 +49,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            _remove(spark, folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    filesystem, location = locate(spark, own_folder)
-    filesystem.delete(location, True)
+            remove_own_folder(spark, folder)
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -62,16 +57,19 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and return them as a stored table, written with the given Parquet options.
 
     This cuts the lineage as `checkpoint()` does, but later scans can prune columns and the planner sees the
-    table's true size instead of an estimate that grows with every iteration of a loop.
+    table's true size instead of an estimate that grows with every iteration of a loop. A filter on the columns
+    `folders_by` reads only the matching files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.options(**(options or {})).parquet(f"{folder}/rows")
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows", partitionBy=list(folders_by))
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    if folders_by:
+        stored = stored.select(rows.columns)
     _folder_of[stored] = folder
     return stored
 
@@ -79,4 +77,4 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned, once nothing will read them again."""
     for stored in tables:
-        _remove(stored.sparkSession, _folder_of.pop(stored))
+        remove_own_folder(stored.sparkSession, _folder_of.pop(stored))

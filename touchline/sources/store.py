@@ -1,5 +1,6 @@
 """Parquet tables that take inserts, replacements and deletions without being rewritten each time."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from touchline.operators.changes import DELETED, apply_changes
 from touchline.operators.ordered import latest_per_key
-from touchline.sources.versions import Version, VersionedFolder, publish
+from touchline.sources.versions import Version, VersionedFolder, write_tables
 
 # Tags of the versions that hold a table's full contents, and all of its changes since then.
 _FULL_COPY = "_full"
@@ -22,10 +23,14 @@ _REWRITE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's columns, as a schema or DDL. Without keys, rows can only be added."""
+    """A stored table's columns, as a schema or DDL. Without keys, rows can only be added.
+
+    Files are sorted by `order`, by default the keys, so that a read of a few values skips most of their pages.
+    """
 
     schema: StructType | str
     keys: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 class TableStore:
@@ -45,6 +50,7 @@ class TableStore:
             name: StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
             for name, table in tables.items()
         }
+        self._orders = {name: list(table.order or table.keys) for name, table in tables.items()}
         self._max_layers = max_layers
 
     def has_commit(self, tag: str | None = None) -> bool:
@@ -90,20 +96,25 @@ class TableStore:
         for name, rows in tables.items():
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
             columns = (F.col(field.name).cast(field.dataType) for field in self._schemas[name])
-            typed[name] = rows.select(*columns, deleted)
-        publish(self._spark, self.path, typed, tag)
+            rows = rows.select(*columns, deleted)
+            typed[name] = rows.sortWithinPartitions(self._orders[name]) if self._orders[name] else rows
+        with self._folder.new_version(tag, self._in_use) as folder:
+            write_tables(self._spark, folder, typed)
+
+    def _in_use(self, as_of: int) -> set[int]:
+        return {version.number for name in self._schemas for version in self._layers(name, as_of)}
 
-    def _layers(self, name: str) -> Iterator[Version]:
-        """The versions that make up the table, newest first."""
-        for version in self._versions_of(name):
+    def _layers(self, name: str, as_of: float = math.inf) -> Iterator[Version]:
+        """The versions that make up the table, now or after an earlier commit, newest first."""
+        for version in self._versions_of(name, as_of):
             yield version
             if version.tag == _COMBINED_CHANGES:
-                yield next(self._versions_of(name, _FULL_COPY))
+                yield next(self._versions_of(name, as_of, _FULL_COPY))
             if version.tag in (_COMBINED_CHANGES, _FULL_COPY):
                 return
 
-    def _versions_of(self, name: str, tag: str | None = None) -> Iterator[Version]:
-        return (version for version in self._folder.versions(tag) if name in version.contents)
+    def _versions_of(self, name: str, as_of: float, tag: str | None = None) -> Iterator[Version]:
+        return (version for version in self._folder.versions(tag, as_of) if name in version.contents)
 
     def _read_layer(self, name: str, version: Version) -> DataFrame:
         schema = StructType([*self._schemas[name], StructField(DELETED, BooleanType())])

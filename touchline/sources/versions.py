@@ -2,12 +2,16 @@
 
 An output is a folder of numbered versions. A job writes everything that belongs together into a new version and
 then marks it as committed; readers take the newest committed one. A new run thus replaces the earlier output in
-one step, a stopped run is never seen, and nothing is renamed or deleted, which also suits object stores.
+one step, a stopped run is never seen, and nothing is renamed, which also suits object stores.
 Each output must have one writer at a time.
+
+A process that keeps committing, such as a stream, removes the versions that it wrote itself once they have been out
+of use for `KEPT_VERSIONS` commits. It never removes those of an earlier run.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,12 +19,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.concurrency import run_together
-from touchline.sources.filesystem import create_marker, list_names
+from touchline.settings import KEPT_VERSIONS
+from touchline.sources.filesystem import create_marker, list_names, remove_own_folder
 
 _COMMITTED = "_COMMITTED"
 _TAG = r"[A-Za-z0-9_.-]+"
 _VERSION_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<tag>{_TAG})-[0-9a-f]{{8}}")
 
+# Per output, the folders that this process has committed, by version number.
+_own_versions: dict[str, dict[int, str]] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,10 +43,10 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def versions(self, tag: str | None = None) -> Iterator[Version]:
-        """The committed versions, or those with the given tag, newest first."""
+    def versions(self, tag: str | None = None, as_of: float = math.inf) -> Iterator[Version]:
+        """The committed versions up to the number `as_of`, or those of them with the given tag, newest first."""
         for name in self._attempts():
-            if tag in (None, name["tag"]):
+            if tag in (None, name["tag"]) and int(name["number"]) <= as_of:
                 folder = f"{self.path}/{name.string}"
                 contents = frozenset(list_names(self.spark, folder))
                 if _COMMITTED in contents:
@@ -55,8 +63,11 @@ class VersionedFolder:
         return version
 
     @contextmanager
-    def new_version(self, tag: str = "run") -> Iterator[str]:
-        """Yield the folder to write into, and commit it if the block ends without an error."""
+    def new_version(self, tag: str = "run", in_use: Callable[[int], Iterable[int]] = lambda _: ()) -> Iterator[str]:
+        """Yield the folder to write into, and commit it if the block ends without an error.
+
+        If versions build on each other, `in_use(number)` names the earlier ones that a reader of that version needs.
+        """
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a version tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         number = max((int(name["number"]) for name in self._attempts()), default=0) + 1
@@ -64,6 +75,14 @@ class VersionedFolder:
         yield folder
         create_marker(self.spark, f"{folder}/{_COMMITTED}")
 
+        own = _own_versions.setdefault(self.path, {})
+        own[number] = folder
+        kept = KEPT_VERSIONS.get(self.spark)
+        if len(own) > kept:
+            oldest_readable = sorted(own)[-kept]
+            for expired in {older for older in own if older < oldest_readable} - set(in_use(oldest_readable)):
+                remove_own_folder(self.spark, own.pop(expired))
+
     def _attempts(self) -> list[re.Match]:
         names = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path)))
         return sorted(names, key=lambda name: int(name["number"]), reverse=True)
