@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
-from touchline.operators.joins import lookup
+from tests.support import final_plan, input_frame, match
+from touchline.operators.joins import Selection, lookup
+from touchline.operators.profiling import repeated_results
 from touchline.queries import features, forecasts, history, maintenance, requests, serving, studies
-from touchline.settings import MIN_BLOCK_ROWS
+from touchline.settings import BROADCAST_BYTES, MIN_BLOCK_ROWS
+from touchline.sources.tables import read_table
 
 
 def test_a_hot_key_joined_to_an_aggregate_is_split(spark, configure):
@@ -23,6 +25,29 @@ def test_a_hot_key_joined_to_an_aggregate_is_split(spark, configure):
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_the_copies_of_one_row_are_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    copies = input_frame(spark, "match_results", [match(seq, "2020-01-01", "A", "B") for seq in range(4000)])
+    per_task = [row["count"] for row in repeated_results(copies).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3999 and max(per_task) < 1800
+
+
+@pytest.mark.parametrize(
+    "query", [forecasts.draw_reliability_curve, forecasts.approx_reliability_curves, forecasts.isotonic_calibration]
+)
+def test_per_model_tables_are_broadcast_only_while_they_are_small(spark, configure, small_data, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert "SortMergeJoin" not in final_plan(query(spark, small_data))
+    configure({BROADCAST_BYTES.key: 10})
+    assert "Broadcast" not in final_plan(query(spark, small_data))
+
+
+def test_a_selection_of_few_values_reaches_the_scan(spark, small_data):
+    results = read_table(spark, small_data, "match_results")
+    few, many = (Selection(results.sort("seq").limit(size), "seq").of(results) for size in (3, 500))
+    assert "PushedFilters: [In(seq" in final_plan(few) and (few.count(), many.count()) == (3, 500)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_data):
     plan = final_plan(forecasts.forecast_metrics(spark, small_data))
     assert "PushedFilters: [IsNotNull(" in plan

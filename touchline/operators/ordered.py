@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup
 from touchline.settings import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
 from touchline.sources.scratch import discard, in_few_files, materialize
 
@@ -36,7 +37,11 @@ class Blocks:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    any_split: bool
+    most_blocks: int
+
+    @property
+    def any_split(self) -> bool:
+        return self.most_blocks > 1
 
     @property
     def window(self) -> WindowSpec:
@@ -45,7 +50,7 @@ class Blocks:
 
 def single_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """One block per key, for keys that are known to be small."""
-    return Blocks(rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}), keys, order, any_split=False)
+    return Blocks(rows.withColumns({BLOCK: F.lit(0), LAST_BLOCK: F.lit(0)}), keys, order, most_blocks=1)
 
 
 def split_into_blocks(
@@ -73,7 +78,18 @@ def split_into_blocks(
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
         return single_blocks(rows, keys, order)
-    return Blocks(_place_between_cuts(rows, keys, order, cuts, most_cuts), keys, order, any_split=True)
+    return Blocks(_place_between_cuts(rows, keys, order, cuts, most_cuts), keys, order, most_cuts + 1)
+
+
+def split_by_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> Blocks:
+    """Cut every key into blocks of exactly `block_rows`. This costs a numbering, but the cuts follow from the data."""
+    sizes = materialize(rows.groupBy(*keys).agg(F.expr(f"int((count(*) - 1) DIV {block_rows})").alias(LAST_BLOCK)))
+    last_block = sizes.agg(F.max(LAST_BLOCK)).first()[0]
+    if not last_block:
+        return single_blocks(rows, keys, order)
+    ranked = with_row_number(rows, keys, order, BLOCK, first=0)
+    placed = lookup(ranked.withColumn(BLOCK, F.expr(f"int({BLOCK} DIV {block_rows})")), sizes, keys)
+    return Blocks(placed, keys, order, last_block + 1)
 
 
 def _choose_cuts(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:

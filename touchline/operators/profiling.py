@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.operators.history import MATCH_ORDER, with_result
 from touchline.operators.joins import lookup
 from touchline.schemas import FEATURES, MATCH_COLUMNS
+from touchline.settings import SHUFFLE_PARTITIONS
 
 # The least number of rows that a match history must have to be worth modelling.
 MIN_HISTORY_ROWS = 10_000
@@ -53,8 +54,13 @@ def check_entry_requirements(results: DataFrame, min_rows: int = MIN_HISTORY_ROW
 
 def repeated_results(results: DataFrame) -> DataFrame:
     """The rows that equal one with a lesser `seq` in all other columns, with that `first_seq` and the group's size."""
-    groups = results.groupBy(*MATCH_COLUMNS).agg(F.min("seq").alias("first_seq"), F.count("*").alias("group_rows"))
-    members = lookup(results, groups.where(F.col("group_rows") > 1), MATCH_COLUMNS, "inner")
+    # Each group is dealt into salted parts, which learn its totals and are then joined back part by part.
+    parts, group = [*MATCH_COLUMNS, "salt"], Window.partitionBy(*MATCH_COLUMNS)
+    salted = results.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SHUFFLE_PARTITIONS.get(results.sparkSession))))
+    totals = salted.groupBy(parts).agg(
+        F.min(F.min("seq")).over(group).alias("first_seq"), F.sum(F.count("*")).over(group).alias("group_rows")
+    )
+    members = lookup(salted, totals.where(F.col("group_rows") > 1), parts, "inner")
     return members.where(F.col("seq") != F.col("first_seq")).select("seq", "first_seq", "group_rows")
 
 

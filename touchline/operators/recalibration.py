@@ -2,7 +2,8 @@
 
 MLlib fits one isotonic map per job. A forecast log needs one per model and outcome, so they are fitted as groups of
 a single job. Pooling adjacent violators gives the same fit in any order, which lets a long curve be pooled block by
-block before the few steps that remain are pooled across the blocks.
+block before the few steps that remain are pooled across the blocks, a bounded number of blocks at a time. The rates
+of the steps are distinct fractions, so n rows leave at most about n^(2/3) of them.
 """
 
 from datetime import date
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.measures import ratio_or_zero
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, normalised, one_vs_rest
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.ordered import BLOCK, split_into_blocks, with_search_position
 from touchline.sources.scratch import materialize
 
 _CURVE = ("model_name", "outcome")
-_STEPS = "model_name string, outcome string, low double, high double, rows bigint, hits bigint"
+_STEPS = f"model_name string, outcome string, {BLOCK} int, low double, high double, rows bigint, hits bigint"
+_BLOCKS_PER_MERGE = 64
 
 
 def fit_isotonic_steps(scored: DataFrame) -> DataFrame:
@@ -29,8 +31,13 @@ def fit_isotonic_steps(scored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.count_if("happened").alias("hits"))
     )
     blocks = split_into_blocks(materialize(points).withColumn("high", F.col("low")), _CURVE, ["low"])
-    steps = blocks.rows.groupBy(*_CURVE, BLOCK).applyInArrow(_pool_adjacent_violators, _STEPS)
-    return steps.groupBy(*_CURVE).applyInArrow(_pool_adjacent_violators, _STEPS) if blocks.any_split else steps
+    steps, remaining = blocks.rows, blocks.most_blocks
+    while True:
+        steps = steps.groupBy(*_CURVE, BLOCK).applyInArrow(_pool_adjacent_violators, _STEPS)
+        if remaining == 1:
+            return steps.drop(BLOCK)
+        steps = steps.withColumn(BLOCK, (F.col(BLOCK) / _BLOCKS_PER_MERGE).cast("int"))
+        remaining = -(-remaining // _BLOCKS_PER_MERGE)
 
 
 def _pool_adjacent_violators(steps: pa.Table) -> pa.Table:
@@ -46,7 +53,7 @@ def _pool_adjacent_violators(steps: pa.Table) -> pa.Table:
             low, rows, hits = last_low, rows + last_rows, hits + last_hits
             pooled.pop()
         pooled.append((low, high, rows, hits))
-    curve = {key: pa.repeat(steps[key][0], len(pooled)) for key in _CURVE}
+    curve = {key: pa.repeat(steps[key][0], len(pooled)) for key in (*_CURVE, BLOCK)}
     return pa.table(curve | {name: list(values) for name, values in zip(names, zip(*pooled))})
 
 
@@ -67,7 +74,7 @@ def apply_isotonic_steps(forecasts: DataFrame, steps: DataFrame) -> DataFrame:
     maps = materialize(knots.groupBy("model_name").agg(*coordinates))
     longest = maps.agg(F.max(F.greatest(*(F.size(f"x_{outcome}") for outcome in OUTCOMES)))).first()[0] or 0
 
-    mapped = lookup(forecasts, maps, ["model_name"], "inner")
+    mapped = lookup(forecasts, broadcast_if_small(maps), ["model_name"], "inner")
     for outcome in OUTCOMES:
         x, y, probability = (F.col(f"{prefix}_{outcome}") for prefix in "xyp")
         mapped = with_search_position(mapped, "passed", x, probability, longest)
