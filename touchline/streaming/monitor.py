@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.outcomes import HOME_WIN, is_result, is_right
 from touchline.operators.evaluation import final_forecasts, score_forecasts
 from touchline.operators.history import played_matches
+from touchline.operators.joins import Selection
 from touchline.schemas import FORECASTS
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Table, TableStore
@@ -19,8 +20,8 @@ _SUMS = ("n_matches", "right", "home_wins", "loss")
 _EXACT = "decimal(38, 20)"
 
 _TABLES = {
-    "forecasts": Table(FORECASTS, ["model_name", "seq"]),
-    "outcomes": Table("seq bigint, match_date date, result string"),
+    "forecasts": Table(FORECASTS, ["seq", "model_name"]),
+    "outcomes": Table("seq bigint, match_date date, result string", order=["seq"]),
     "sums": Table(
         f"model_name string, month_start date, n_matches bigint, right bigint, home_wins bigint, loss {_EXACT}", _MONTH
     ),
@@ -57,10 +58,8 @@ def start_monitor(
 
 
 def _rescore(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
-    touched = batch.select("seq").distinct()
-    old_forecasts, old_outcomes = (
-        materialize(store.read(table).join(touched, "seq", "left_semi")) for table in ("forecasts", "outcomes")
-    )
+    touched = Selection(batch, "seq")
+    old_forecasts, old_outcomes = (materialize(touched.of(store.read(table))) for table in ("forecasts", "outcomes"))
     outcomes = batch.where(F.col("result").isNotNull()).select(old_outcomes.columns)
     forecasts = materialize(final_forecasts(old_forecasts.unionByName(batch.select(FORECASTS.names))))
 

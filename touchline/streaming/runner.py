@@ -9,6 +9,14 @@ from touchline.sources.scratch import scratch_folder, scratch_scope
 from touchline.sources.store import TableStore
 from touchline.sources.versions import write_tables
 
+# Unless the session says otherwise, stream state lives in RocksDB, where it can outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], interval: str | None = None
@@ -26,6 +34,8 @@ def start_batches(
             handle(write_tables(spark, scratch_folder(spark, "batch"), {"rows": batch})["rows"], f"batch-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    for key, value in _STATE_ON_DISK.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

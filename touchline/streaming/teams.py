@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.changes import DELETED
 from touchline.operators.form import last_matches, summarise_form
 from touchline.operators.history import team_series, valid_matches
-from touchline.operators.joins import lookup
+from touchline.operators.joins import Selection, lookup
 from touchline.operators.scoring import TEAM_DAY, last_scoring_days, scorer_tallies, sum_tallies, summarise_scoring
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Table, TableStore
@@ -32,7 +32,8 @@ _SCORING_TABLES = {
         ["team"],
     ),
     "tallies": Table(
-        "match_date date, team string, scorer string, goals bigint, pen_goals bigint", [*TEAM_DAY, "scorer"]
+        "match_date date, team string, scorer string, goals bigint, pen_goals bigint",
+        ["team", "match_date", "scorer"],
     ),
 }
 
@@ -48,7 +49,7 @@ def start_form(results: DataFrame, output_dir: str, interval: str | None = None)
 
 def _advance_form(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
     arrived = team_series(valid_matches(batch))
-    stored = _of_same_teams(store.read("window"), arrived).drop("recency")
+    stored = Selection(arrived, "team").of(store.read("window")).drop("recency")
     window = materialize(last_matches(stored.union(arrived.select(stored.columns))))
     return {"form": summarise_form(window), "window": window}
 
@@ -65,14 +66,10 @@ def start_scoring(goals: DataFrame, output_dir: str, interval: str | None = None
 def _advance_scoring(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
     """Tallies are kept per scorer, so a player whose goals of one day arrive in two batches counts once."""
     arrived = scorer_tallies(batch).withColumn("is_stored", F.lit(False))
-    stored = _of_same_teams(store.read("tallies"), batch).withColumn("is_stored", F.lit(True))
+    stored = Selection(batch, "team").of(store.read("tallies")).withColumn("is_stored", F.lit(True))
     per_scorer = stored.unionByName(arrived).groupBy(*TEAM_DAY, "scorer")
     sums = (F.sum(name).alias(name) for name in ("goals", "pen_goals"))
     tallies = materialize(per_scorer.agg(*sums, F.max("is_stored").alias("is_stored")))
     days = materialize(last_scoring_days(sum_tallies(tallies)))
     marked = lookup(tallies, days.select(*TEAM_DAY, F.lit(False).alias(DELETED)), TEAM_DAY).fillna({DELETED: True})
     return {"profiles": summarise_scoring(days), "tallies": marked.where(F.col("is_stored") | ~F.col(DELETED))}
-
-
-def _of_same_teams(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return lookup(stored, arrived.select("team").distinct(), ["team"], "left_semi")
