@@ -1,21 +1,24 @@
+import os
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, input_frame, match
+from tests.support import assert_same_rows, final_plan, input_frame, match
 from touchline.operators import replay
 from touchline.operators.elo import (
     SERVING_RULES,
-    EloRules,
     current_ratings,
     estimate_ratings,
     final_ratings,
     rate_matches,
+    rate_variants,
 )
+from touchline.operators.replay import EloRules
 from touchline.queries.history import read_valid_matches
-from touchline.queries.ratings import approx_elo_ratings
+from touchline.queries.ratings import approx_elo_ratings, elo_parameter_sweep
 from touchline.settings import MIN_BLOCK_ROWS, REPLAY_SLICE_ROWS
+from touchline.sources.scratch import materialize
 
 PRE_MATCH = ["seq", "home_elo_pre", "away_elo_pre"]
 
@@ -47,10 +50,27 @@ def test_ratings_follow_the_rules(spark, odd_data, rules):
     assert_same_rows(rate_matches(matches, rules).select(PRE_MATCH), one_by_one(matches, rules))
 
 
-def test_a_pool_cut_into_a_few_slices_is_rated_exactly(spark, configure, odd_data):
+def test_a_few_slices_are_each_read_and_played_once_under_all_rules(spark, configure, odd_data, monkeypatch):
     configure({REPLAY_SLICE_ROWS.key: 50})
-    matches = read_valid_matches(spark, odd_data)
-    assert_same_rows(rate_matches(matches).select(PRE_MATCH), one_by_one(matches))
+    matches, rules = read_valid_matches(spark, odd_data), [EloRules(), EloRules(12, 0, 1000, 0.0)]
+    play, folders_read = replay.Replay._play, []
+
+    def recorded_play(self, games, *others):
+        (folder,) = {os.path.dirname(file) for (file,) in games.select(F.input_file_name()).collect()}
+        folders_read.append(folder)
+        assert "PartitionFilters: [isnotnull(_manner" in final_plan(games)
+        return play(self, games, *others)
+
+    monkeypatch.setattr(replay.Replay, "_play", recorded_play)
+    rated = rate_variants(matches, rules)
+    for variant, own in enumerate(rules):
+        assert_same_rows(rated.where(F.col("variant") == variant).select(PRE_MATCH), one_by_one(matches, own))
+    assert len(set(folders_read)) == len(folders_read) > 3
+
+
+def test_the_settings_of_a_sweep_share_one_shuffle(spark, small_data):
+    plan = final_plan(elo_parameter_sweep(spark, small_data))
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and "Generate" not in plan
 
 
 def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure, caplog):
@@ -70,8 +90,9 @@ def test_continuing_from_saved_ratings_equals_one_replay(spark, configure, odd_d
     configure({REPLAY_SLICE_ROWS.key: slice_rows})
     assert_same_rows(current_ratings(matches), whole)
     saved = current_ratings(matches.where(~is_later))
-    continued = final_ratings(rate_matches(matches.where(is_later), ratings=saved), continuing=saved)
-    assert_same_rows(saved.join(continued, "team", "left_anti").union(continued), whole)
+    continued = final_ratings(rate_matches(matches.where(is_later), ratings=saved))
+    both = saved.union(continued).groupBy("team")
+    assert_same_rows(both.agg(F.max_by("elo", "last_date"), F.sum("n_matches"), F.max("last_date")), whole)
     assert sum(row.elo for row in whole) == pytest.approx(1500 * len(whole))
 
 
@@ -82,14 +103,21 @@ def test_separate_ladders_are_sliced_separately(spark, configure, odd_data):
     assert_same_rows(rate_matches(matches, by=["neutral"]).select(PRE_MATCH), expected)
 
 
-def test_the_estimate_is_close_and_improves_with_sweeps(spark, configure, medium_data):
-    configure({MIN_BLOCK_ROWS.key: 500})
+def test_the_estimate_keeps_near_its_tolerance_and_ignores_the_layout(spark, configure, medium_data):
     matches = read_valid_matches(spark, medium_data)
-    gaps = {seq: home - away for seq, home, away in one_by_one(matches)}
+    exact = {seq: ratings for seq, *ratings in one_by_one(matches)}
+
+    def estimate(files):
+        configure({"spark.sql.shuffle.partitions": files + 1, MIN_BLOCK_ROWS.key: 300 * files})
+        stored = materialize(matches.repartition(files))
+        return sorted(estimate_ratings(stored, slice_rows=200).select(PRE_MATCH).collect())
+
+    rows = estimate(files=3)
+    assert rows == estimate(files=4) and [row.seq for row in rows] == sorted(exact)
+    errors = [abs(found - wanted) for seq, *ratings in rows for found, wanted in zip(ratings, exact[seq])]
+    assert 1e-6 < max(errors) < 2
 
-    def mean_error(estimate):
-        rows = estimate.collect()
-        assert sorted(row.seq for row in rows) == sorted(gaps)
-        return sum(abs(row.elo_diff - gaps[row.seq]) for row in rows) / len(rows)
 
-    assert 0 < mean_error(approx_elo_ratings(spark, medium_data)) < 1 < mean_error(estimate_ratings(matches, sweeps=1))
+def test_the_estimate_of_short_pools_is_exact(spark, odd_data):
+    exact = one_by_one(read_valid_matches(spark, odd_data))
+    assert_same_rows(approx_elo_ratings(spark, odd_data).select(PRE_MATCH), exact)

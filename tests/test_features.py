@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, input_frame, match, write_data_folder
 from touchline.operators.features import training_rows, with_features
 from touchline.operators.history import with_match_id
+from touchline.operators.recipe import Recipe
 from touchline.operators.snapshot import build_snapshot, rounded_for_serving, team_values
 from touchline.operators.splits import CALIB, CORE, TEST, Cutoffs, EmptySplitError, TimeSplit
 from touchline.plans.training import write_training_table
@@ -70,7 +71,7 @@ def test_neither_a_match_nor_later_days_reach_its_features(spark, matches, goals
 
 
 def test_the_form_window_leaves_the_scoring_window_alone(matches, goals):
-    last = with_features(matches, goals, form_window=2).where("seq = 6").first()
+    last = with_features(matches, goals, Recipe(form_window=2)).where("seq = 6").first()
     assert side_values(last, "away")[1:] == pytest.approx((0, 0, 2, 0.2, 0.6))
 
 
@@ -107,7 +108,7 @@ def test_the_snapshot_counts_an_unplayed_match_as_a_home_loss(matches, goals):
 
 
 def test_a_snapshot_as_in_training_equals_the_features_of_one_more_match(spark, matches, goals):
-    values = {row.team: tuple(row)[1:] for row in team_values(matches, goals, as_in_training=True).collect()}
+    values = {row.team: tuple(row)[1:] for row in team_values(matches, goals, Recipe(as_in_training=True)).collect()}
     extended = input_frame(spark, "match_results", [*MATCHES, match(7, "2019-01-01", "A", "C")])
     next_match = with_features(extended, goals).where("seq = 7").first()
     assert_same_rows([values["A"], values["C"]], [side_values(next_match, side) for side in ("home", "away")])

@@ -4,16 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import NOON, UNTOUCHED
-from tests.support import assert_matches_sql, assert_same_rows, input_frame, match, stopping_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, input_frame, match, run_sql, stopping_at_commit
+from touchline.concurrency import run_steps
+from touchline.operators.changes import apply_changes
 from touchline.operators.features import training_rows
 from touchline.operators.history import valid_matches
+from touchline.operators.recipe import Recipe
 from touchline.operators.snapshot import build_snapshot
-from touchline.operators.updates import updated_results
-from touchline.plans.corrections import StoredHistory, merge_updates, upsert_snapshot
-from touchline.plans.incremental import StoredTrainingTable
+from touchline.operators.updates import winning_updates
+from touchline.plans.corrections import upsert_snapshot
+from touchline.plans.history import StoredHistory, merge_updates
+from touchline.plans.incremental import Ledger
 from touchline.plans.serving import load_snapshot, save_snapshot
-from touchline.queries.maintenance import MERGED_HISTORY_SQL, STORED_TRAINING_ROWS_SQL
+from touchline.queries.maintenance import (
+    MERGED_HISTORY_SQL,
+    STORED_TRAINING_ROWS_SQL,
+    TEAM_REPORT_SQL,
+    incremental_refresh,
+)
 from touchline.sources.tables import read_tables
+from touchline.sources.versions import read_published
 
 
 @pytest.fixture
@@ -21,6 +31,17 @@ def inputs(spark, odd_data):
     return read_tables(spark, odd_data, "match_results", "result_updates", "goalscorers")
 
 
+def corrected(results, updates):
+    return apply_changes(results, winning_updates(updates), ["seq"])
+
+
+def assert_equals_rebuild(ledger, history, goals, recipe=Recipe()):
+    matches = valid_matches(history)
+    assert_same_rows(ledger.history().drop("last_update_id"), history)
+    assert_same_rows(ledger.rows(), training_rows(matches, goals, recipe).select(ledger.rows().columns))
+    assert_same_rows(ledger.snapshot(), build_snapshot(matches, goals, recipe))
+
+
 def test_merging_newest_first_with_a_stop_and_a_rerun(spark, inputs, odd_data, output_dir):
     results, updates, _ = inputs
     halfway = merge_updates(results, updates.where(F.hour("changed_at") >= 14), output_dir).collect()
@@ -37,7 +58,7 @@ def test_appending_with_a_stop_and_a_rerun(spark, inputs, odd_data, output_dir):
     results, _, goals = inputs
 
     def deliver(name, period):
-        StoredTrainingTable(spark, output_dir).append(name, results.where(period), goals.where(period))
+        Ledger(spark, output_dir).add(name, results.where(period), goals.where(period), later_days_only=True)
 
     deliver("early", "year(match_date) < 2000")
     with stopping_at_commit("middle"):
@@ -47,29 +68,80 @@ def test_appending_with_a_stop_and_a_rerun(spark, inputs, odd_data, output_dir):
     with pytest.raises(ValueError, match="restate instead"):
         deliver("overlapping", "year(match_date) >= 2016")
     deliver("late", "year(match_date) > 2016")
-    assert_matches_sql(StoredTrainingTable(spark, output_dir).rows(), odd_data, STORED_TRAINING_ROWS_SQL)
+    rows = Ledger(spark, output_dir).rows().drop("home_team", "away_team")
+    assert_matches_sql(rows, odd_data, STORED_TRAINING_ROWS_SQL)
 
 
 def test_a_restated_table_can_be_restated_again_and_extended(spark, inputs, output_dir):
     results, updates, goals = inputs
     is_new = F.coalesce(F.year("match_date") >= 2025, F.lit(False))
     updates = updates.where(~is_new).join(results.where(is_new), "seq", "left_anti")
-    table = StoredTrainingTable(spark, output_dir, form_window=12)
-    table.append("history", results.where(~is_new), goals.where(~is_new))
-    with stopping_at_commit("restatement", after=True):
-        table.restate(results.where(~is_new), updates, goals.where(~is_new))
-    table.restate(results.where(~is_new), updates, goals.where(~is_new))
-    table.append("season", results.where(is_new), goals.where(is_new))
+    recipe = Recipe(k=20, home_advantage=100, initial_rating=1000, form_window=12, scoring_window=3)
+    Ledger(spark, output_dir, recipe).start_from(results.where(~is_new), goals.where(~is_new))
+    ledger = Ledger(spark, output_dir)
+    with stopping_at_commit("corrections", after=True):
+        ledger.correct(updates)
+    ledger.correct(updates)
+    ledger.add("season", results.where(is_new), goals.where(is_new), later_days_only=True)
+    assert_equals_rebuild(ledger, corrected(results, updates), goals, recipe)
+    with pytest.raises(ValueError, match="were built under"):
+        Ledger(spark, output_dir, Recipe())
+
+
+@pytest.mark.parametrize(("order", "as_in_training"), [((0, 1), False), ((1, 0), True)])
+def test_separate_deliveries_add_up_in_either_order(spark, inputs, output_dir, order, as_in_training):
+    results, updates, goals = inputs
+    recipe = Recipe(as_in_training=as_in_training)
+    deliveries = [updates.where(F.col("update_id") % 2 == half) for half in order]
+    ledger = Ledger(spark, output_dir, recipe)
 
-    rebuilt = training_rows(valid_matches(updated_results(results, updates)), goals, form_window=12)
-    assert_same_rows(table.rows(), rebuilt.select(table.rows().columns))
+    def restate():
+        ledger.start_from(results, goals)
+        for delivery in deliveries:
+            ledger.correct(delivery)
+
+    def upsert():
+        save_snapshot(build_snapshot(valid_matches(results), goals, recipe), output_dir, recipe)
+        for delivery in deliveries:
+            upsert_snapshot(results, delivery, goals, output_dir)
+
+    run_steps(spark, restate, upsert)
+    assert_equals_rebuild(ledger, corrected(results, updates), goals, recipe)
+    assert_same_rows(load_snapshot(spark, output_dir), ledger.snapshot())
+
+
+def test_an_old_match_in_a_pool_of_its_own_rewrites_nothing_else(spark, inputs, output_dir):
+    results, _, goals = inputs
+    late = input_frame(spark, "result_updates", [(1, NOON, 99_999, False, *match(0, "1800-01-01", "P", "Q")[1:])])
+    ledger = Ledger(spark, output_dir)
+    ledger.start_from(results, goals)
+    before = [table.collect() for table in (ledger.history(), ledger.snapshot(), ledger.rows())]
+    with stopping_at_commit("corrections"):
+        ledger.correct(late)
+    for table, rows in zip((ledger.history(), ledger.snapshot(), ledger.rows()), before):
+        assert_same_rows(table, rows)
+
+    ledger.correct(late)
+    for table in ("rows", "rated_matches"):
+        assert {row.seq for row in read_published(spark, ledger.path, table).collect()} == {99_999}
+    assert {row.team for row in read_published(spark, ledger.path, "snapshot").collect()} == {"P", "Q"}
+    assert_same_rows(ledger.rows().withColumn("match_id", F.col("match_id") - 1), before[-1])
+
+
+def test_each_monthly_report_equals_a_rebuild_from_the_updates_so_far(spark, small_data):
+    expected = []
+    for (month,) in run_sql(small_data, "SELECT DISTINCT date_trunc('month', changed_at)::DATE FROM result_updates")[1]:
+        so_far = f"FROM main.result_updates WHERE date_trunc('month', changed_at) <= '{month}'"
+        _, rows = run_sql(small_data, f"WITH result_updates AS ({so_far}) FROM ({TEAM_REPORT_SQL})")
+        expected += [(month, *row) for row in rows]
+    assert_same_rows(incremental_refresh(spark, small_data), expected)
 
 
 def test_a_snapshot_upsert_is_atomic_and_leaves_other_pools_alone(spark, inputs, output_dir):
     results, updates, goals = inputs
     marked = F.when(F.col("team").isin(UNTOUCHED), -1.0).otherwise(F.col("elo"))
     old = save_snapshot(build_snapshot(valid_matches(results), goals).withColumn("elo", marked), output_dir)
-    with stopping_at_commit("upsert"):
+    with stopping_at_commit("-upsert-of-"):
         upsert_snapshot(results, updates, goals, output_dir)
     assert_same_rows(load_snapshot(spark, output_dir), old)
 

@@ -3,15 +3,16 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.form import FORM_WINDOW
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs
-from touchline.plans import corrections, ingest, modelling, reports, serving, training
-from touchline.plans.incremental import StoredTrainingTable
+from touchline.plans import corrections, history, ingest, modelling, reports, serving, staleness, training, tuning
+from touchline.plans.incremental import Ledger
 from touchline.plans.refresh import refresh_all
 from touchline.session import build_session
 from touchline.sources.formats import read_keyed_snapshot
@@ -36,9 +37,13 @@ _OPTIONS = {
     "--away": {"required": True, "help": "exact name of the away team"},
     "--neutral": {"action": "store_true", "help": "the match is on neutral ground"},
     "--delivery": {"required": True, "help": "name of the delivery; one that is already stored is skipped"},
-    "--form-window": {"type": int, "default": FORM_WINDOW, "help": "matches that make up form (%(default)s)"},
+    "--k": {"type": float, "help": f"Elo's update factor ({DEFAULT_RECIPE.k:g})"},
+    "--home-advantage": {"type": float, "help": f"rating bonus of the home side ({DEFAULT_RECIPE.home_advantage:g})"},
+    "--initial-rating": {"type": float, "help": f"rating of a new team ({DEFAULT_RECIPE.initial_rating:g})"},
+    "--form-window": {"type": int, "help": f"matches that make up form ({DEFAULT_RECIPE.form_window})"},
+    "--scoring-window": {"type": int, "help": f"matches in the scoring profile ({DEFAULT_RECIPE.scoring_window})"},
     "--drop-unplayed": {"action": "store_true", "help": "leave out matches without a score"},
-    "--as-in-training": {"action": "store_true", "help": "compute the served values by the rules of training"},
+    "--as-in-training": {"action": "store_true", "default": None, "help": "serve values by the rules of training"},
     "--cutoff": {"type": date.fromisoformat, "default": DEFAULT_CUTOFFS.test, "help": "first test day (%(default)s)"},
     "--calibration-cutoff": {
         "type": date.fromisoformat,
@@ -50,6 +55,7 @@ _OPTIONS = {
     "--interval": {"help": "time between batches, such as '1 minute'; without it, stop when the input is used up"},
 }
 _CUTOFFS = ("--cutoff", "--calibration-cutoff")
+_RECIPE = ("--k", "--home-advantage", "--initial-rating", "--form-window", "--scoring-window")
 _STREAM = ("--landing", "--files-per-batch", "--interval")
 
 _JOBS: dict[Job, Sequence[str]] = {}
@@ -69,6 +75,20 @@ def _cutoffs(args: argparse.Namespace) -> Cutoffs:
     return Cutoffs(calibration=args.calibration_cutoff, test=args.cutoff)
 
 
+def _given_settings(args: argparse.Namespace) -> dict:
+    given = {field.name: getattr(args, field.name, None) for field in fields(Recipe)}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _recipe(args: argparse.Namespace) -> Recipe:
+    return Recipe(**_given_settings(args))
+
+
+def _recipe_if_given(args: argparse.Namespace) -> Recipe | None:
+    """None leaves stored tables to the recipe that they were built under."""
+    return _recipe(args) if _given_settings(args) else None
+
+
 def _feeds(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list[DataFrame]:
     return [read_feed(spark, f"{args.landing}/{table}", table, args.files_per_batch) for table in tables]
 
@@ -103,18 +123,25 @@ def parse_requests(spark, args):
     return reports.write_parsed_requests(spark, args.input, args.output)
 
 
-@_job("--input", "--form-window", "--drop-unplayed")
+@_job("--input", *_RECIPE, "--drop-unplayed")
 def training_table(spark, args):
     """Write the labelled feature table as CSV."""
     return training.write_training_table(
-        spark, args.input, args.output, args.form_window, drop_unplayed=args.drop_unplayed
+        spark, args.input, args.output, _recipe(args), drop_unplayed=args.drop_unplayed
     )
 
 
-@_job("--results", "--goals", "--form-window")
+@_job("--input", *_RECIPE, "--as-in-training", "--cutoff")
+def tune_features(spark, args):
+    """Write the feature table and the snapshot under the best rating settings, or under those given."""
+    recipe, _ = tuning.refresh_features(spark, args.input, args.output, args.cutoff, **_given_settings(args))
+    return recipe.to_json()
+
+
+@_job("--results", "--goals", *_RECIPE)
 def training_table_from_csv(spark, args):
     """Go from CSV deliveries to the feature CSV in one job."""
-    return training.write_training_table_from_folders(spark, args.results, args.goals, args.output, args.form_window)
+    return training.write_training_table_from_folders(spark, args.results, args.goals, args.output, _recipe(args))
 
 
 @_job("--input", *_CUTOFFS)
@@ -135,10 +162,10 @@ def diagnostics(spark, args):
     return modelling.diagnose_models(spark, args.input, args.output, _cutoffs(args))
 
 
-@_job("--input", "--as-in-training")
+@_job("--input", *_RECIPE, "--as-in-training")
 def snapshot(spark, args):
     """Save every team's current rating, form and scoring profile for serving."""
-    return serving.write_team_snapshot(spark, args.input, args.output, args.as_in_training)
+    return serving.write_team_snapshot(spark, args.input, args.output, _recipe(args))
 
 
 @_job("--json")
@@ -178,10 +205,22 @@ def tournament_lookup(spark, args):
     return serving.write_tournament_lookup(spark, args.input, args.output)
 
 
+@_job("--input")
+def title_odds(spark, args):
+    """Give each tournament's entrants their chances in a seeded knockout."""
+    return serving.write_title_odds(spark, args.input, args.output)
+
+
+@_job("--input", *_CUTOFFS)
+def serving_backtest(spark, args):
+    """Measure what an ageing snapshot would have cost in the test years."""
+    return staleness.backtest_serving(spark, args.input, args.output, _cutoffs(args))
+
+
 @_job("--input")
 def merge_updates(spark, args):
     """Merge result updates into the stored history."""
-    return corrections.merge_updates(*read_tables(spark, args.input, "match_results", "result_updates"), args.output)
+    return history.merge_updates(*read_tables(spark, args.input, "match_results", "result_updates"), args.output)
 
 
 @_job("--input")
@@ -191,26 +230,26 @@ def upsert_snapshot(spark, args):
     return corrections.upsert_snapshot(*inputs, args.output)
 
 
-@_job("--input", "--delivery", "--form-window")
+@_job("--input", "--delivery", *_RECIPE, "--as-in-training")
 def append_features(spark, args):
-    """Add a delivery of later matches and goals to the stored training table."""
-    table = StoredTrainingTable(spark, args.output, args.form_window)
-    table.append(args.delivery, *read_tables(spark, args.input, "match_results", "goalscorers"))
-    return table.rows()
+    """Add a delivery of later matches and goals to the stored history, training table and snapshot."""
+    ledger = Ledger(spark, args.output, _recipe_if_given(args))
+    ledger.add(args.delivery, *read_tables(spark, args.input, "match_results", "goalscorers"), later_days_only=True)
+    return ledger.rows()
 
 
-@_job("--input", "--form-window")
+@_job("--input")
 def restate_features(spark, args):
-    """Carry result updates through the stored training table."""
-    table = StoredTrainingTable(spark, args.output, args.form_window)
-    table.restate(*read_tables(spark, args.input, "match_results", "result_updates", "goalscorers"))
-    return table.rows()
+    """Carry one delivery of result_updates through the tables that append-features has stored."""
+    ledger = Ledger(spark, args.output)
+    ledger.correct(read_table(spark, args.input, "result_updates"))
+    return ledger.rows()
 
 
 @_job("--input", *_STREAM)
 def stream_history(spark, args):
     """Keep the stored history, which starts as the input's, current from arriving result_updates."""
-    corrections.StoredHistory(spark, args.output).start_from(read_table(spark, args.input, "match_results"))
+    history.StoredHistory(spark, args.output).start_from(read_table(spark, args.input, "match_results"))
     start_history_updates(*_feeds(spark, args, "result_updates"), args.output, args.interval).awaitTermination()
 
 

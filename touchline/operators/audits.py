@@ -7,6 +7,7 @@ from touchline.operators.history import team_series
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import drop_overlap, with_overlap
 from touchline.operators.pools import find_pools
+from touchline.operators.recipe import Recipe
 from touchline.operators.scoring import SCORING_WINDOW, TEAM_DAY, placed_goals
 from touchline.operators.snapshot import team_values
 from touchline.schemas import SCORING_VALUES
@@ -52,7 +53,7 @@ def same_day_leaks(matches: DataFrame, goals: DataFrame, window: int = SCORING_W
 def serving_skew(matches: DataFrame, goals: DataFrame) -> DataFrame:
     """Per team, the unrounded values that are served beside those that training would compute for its next match."""
     pools, compared = find_pools(matches), ("elo", *SCORING_VALUES)
-    train = team_values(matches, goals, as_in_training=True, pools=pools).alias("train")
+    train = team_values(matches, goals, Recipe(as_in_training=True), pools).alias("train")
     serve = team_values(matches, goals, pools=pools).alias("serve")
     return train.join(serve, "team").select(
         "team", *(F.col(f"{use}.{value}").alias(f"{use}_{value}") for value in compared for use in ("train", "serve"))

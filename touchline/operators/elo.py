@@ -1,32 +1,20 @@
 """Elo ratings (Elo, "The Rating of Chessplayers, Past and Present", 1978) with a home advantage."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.history import MATCH_ORDER, per_side
-from touchline.operators.ordered import single_blocks, split_into_blocks
+from touchline.operators.components import connected_components
+from touchline.operators.history import MATCH_ORDER
+from touchline.operators.joins import lookup
+from touchline.operators.ordered import Blocks, single_blocks, split_by_rank, split_into_blocks
 from touchline.operators.pools import find_pools, with_pool
-from touchline.operators.replay import GAME_TERMS, Replay
+from touchline.operators.replay import VARIANT, EloRules, Replay, rating_moves
+from touchline.schemas import SIDES
 from touchline.settings import REPLAY_SLICE_ROWS
 from touchline.sources.scratch import materialize
 
-
-@dataclass(frozen=True, eq=False)
-class EloRules:
-    """How results move ratings. The margin and the tournament play no part, and ratings never decay.
-
-    A rule given as a column may differ from match to match.
-    """
-
-    k: float | Column = 30.0
-    home_advantage: float | Column = 65.0
-    initial: float = 1500.0
-    unplayed_score: float | Column = 0.5
-
-
 # Features count a match without a score as a draw; the served snapshot counts it as a home loss.
 TRAINING_RULES = EloRules()
 SERVING_RULES = EloRules(unplayed_score=0.0)
@@ -49,84 +37,68 @@ def rate_matches(
     `by` keeps a separate ladder for each group. `ratings` (`team`, `elo`) continues from an earlier state. `pools`
     saves finding them again where the caller already has.
     """
-    return _with_changes(_exact_replay(matches, rules, by, ratings, pools).rated_games())
+    ratings = None if ratings is None else ratings.withColumn(VARIANT, F.lit(0))
+    return rate_variants(matches, [rules], by=by, ratings=ratings, pools=pools).drop(VARIANT)
+
+
+def rate_variants(
+    matches: DataFrame,
+    rules: Sequence[EloRules],
+    *,
+    by: Sequence[str] = (),
+    ratings: DataFrame | None = None,
+    pools: DataFrame | None = None,
+) -> DataFrame:
+    """`rate_matches` under several rules with one shuffle. Rows and `ratings` number theirs as `variant`."""
+    return _with_gap(Replay(_slices(matches, by, pools), rules, ratings).rated_games())
 
 
 def current_ratings(
     matches: DataFrame, rules: EloRules = TRAINING_RULES, *, by: Sequence[str] = (), pools: DataFrame | None = None
 ) -> DataFrame:
     """Each team's unrounded `elo` after all the matches, with its `n_matches` and `last_date`."""
-    return _exact_replay(matches, rules, by, None, pools).closing_ratings().drop("pool")
+    return Replay(_slices(matches, by, pools), [rules]).closing_ratings().drop("pool", VARIANT)
 
 
-def estimate_ratings(matches: DataFrame, rules: EloRules = TRAINING_RULES, sweeps: int = 3) -> DataFrame:
-    """Like `rate_matches`, but in a fixed number of fully parallel passes, however the teams are linked.
+def estimate_ratings(
+    matches: DataFrame, rules: EloRules = TRAINING_RULES, slice_rows: int = 500_000, tolerance: float = 1.0
+) -> DataFrame:
+    """Like `rate_matches`, but no part of a long pool waits for another, at an error of about `tolerance` points.
 
-    Every pool that would hold up the cluster is cut into time slices, and only `sweeps` corrections are handed from
-    slice to slice. All other pools are exact, and so are the first `sweeps + 1` slices of a cut one. The gap between
-    two teams that meet settles much sooner than the level of their whole region, so `elo_diff` and `expected_home`
-    are closer than the ratings themselves.
+    Every pool is cut after each `slice_rows` of its matches, and all slices are played at once until no team's opening
+    rating would move by more than the tolerance. The result depends on the matches and these two numbers only. A
+    pool's first slice starts from the true ratings, and so is exact.
     """
-    if sweeps < 1:
-        raise ValueError(f"at least one sweep is needed, not {sweeps}")
-    games = materialize(with_pool(_with_terms(matches, rules), find_pools(matches)))
-    slices = split_into_blocks(games, ["pool"], MATCH_ORDER)
-    return _with_changes(Replay(slices, rules.initial, max_sweeps=sweeps).rated_games())
-
-
-def _exact_replay(
-    matches: DataFrame, rules: EloRules, by: Sequence[str], ratings: DataFrame | None, pools: DataFrame | None
-) -> Replay:
-    pools = find_pools(matches) if pools is None else pools
-    games, ladder = with_pool(_with_terms(matches, rules), pools), [*by, "pool"]
-    slice_rows = REPLAY_SLICE_ROWS.get(matches.sparkSession)
-    if matches.count() > slice_rows and _longest_ladder(matches, pools, by) > slice_rows:
-        slices = split_into_blocks(materialize(games), ladder, MATCH_ORDER, block_rows=slice_rows)
-    else:
-        slices = single_blocks(games, ladder, MATCH_ORDER)
-    return Replay(slices, rules.initial, ratings)
-
-
-def _longest_ladder(matches: DataFrame, pools: DataFrame, by: Sequence[str]) -> int:
-    hosted = with_pool(matches.groupBy(*by, "home_team").count(), pools)
-    return hosted.groupBy(*by, "pool").agg(F.sum("count").alias("matches")).agg(F.max("matches")).first()[0] or 0
+    if slice_rows < 1 or tolerance <= 0:
+        raise ValueError("a slice needs at least one match, and the tolerance must be positive")
+    slices = split_by_rank(with_pool(matches, find_pools(matches)), ["pool"], MATCH_ORDER, slice_rows)
+    return _with_gap(Replay(slices, [rules], tolerance=tolerance).rated_games()).drop(VARIANT)
 
 
-def _with_terms(matches: DataFrame, rules: EloRules) -> DataFrame:
-    margin = F.col("home_score").cast("long") - F.col("away_score")
-    terms = {
-        "_k": F.lit(rules.k),
-        "_bonus": F.when(F.col("neutral"), 0).otherwise(rules.home_advantage),
-        "_score": F.coalesce((F.signum(margin) + 1) / 2, F.lit(rules.unplayed_score)),
-    }
-    return matches.withColumns({name: terms[name].cast("double") for name in GAME_TERMS})
-
-
-def _with_changes(played: DataFrame) -> DataFrame:
-    return played.withColumns(
-        {
-            "elo_diff": F.col("home_elo_pre") - F.col("away_elo_pre"),
-            "elo_change": F.col("_k") * (F.col("_score") - F.col("expected_home")),
-        }
-    ).drop("pool", *GAME_TERMS)
-
+def _slices(matches: DataFrame, by: Sequence[str], pools: DataFrame | None) -> Blocks:
+    games, ladder = _with_ladder_pool(matches, by, pools), [*by, "pool"]
+    slice_rows = REPLAY_SLICE_ROWS.get(matches.sparkSession)
+    if matches.count() > slice_rows and not games.groupBy(ladder).count().where(F.col("count") > slice_rows).isEmpty():
+        return split_into_blocks(materialize(games), ladder, MATCH_ORDER, block_rows=slice_rows)
+    return single_blocks(games, ladder, MATCH_ORDER)
 
-def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Two rows per rated match: each `team` with its rating before (`elo_pre`) and after (`elo_post`)."""
 
-    def view(own: str, _other: str) -> dict[str, Column]:
-        before, change = F.col(f"{own}_elo_pre"), F.col("elo_change")
-        return {"elo_pre": before, "elo_post": before + change if own == "home" else before - change}
+def _with_ladder_pool(matches: DataFrame, by: Sequence[str], pools: DataFrame | None) -> DataFrame:
+    """Each group of `by` has pools of its own. Should two of its hashed entrants collide, two pools share a task."""
+    if pools is not None or not by:
+        return with_pool(matches, find_pools(matches) if pools is None else pools)
+    entrants = {f"_{side}": F.xxhash64(*by, f"{side}_team") for side in SIDES}
+    pools = connected_components(matches.withColumns(entrants), *entrants).toDF("_home", "pool")
+    return lookup(matches.withColumns(entrants), pools, ["_home"]).drop(*entrants)
 
-    return per_side(rated, [*MATCH_ORDER, *keep], view)
 
+def _with_gap(played: DataFrame) -> DataFrame:
+    return played.withColumn("elo_diff", F.col("home_elo_pre") - F.col("away_elo_pre")).drop("pool")
 
-def final_ratings(rated: DataFrame, by: Sequence[str] = (), continuing: DataFrame | None = None) -> DataFrame:
-    """Each team's unrounded `elo` after its last rated match in each group, with `n_matches` and `last_date`.
 
-    If the replay was `continuing` from earlier ratings, their `n_matches` are counted in.
-    """
-    ratings = (
+def final_ratings(rated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each team's unrounded `elo` after its last rated match in each group, with `n_matches` and `last_date`."""
+    return (
         rating_moves(rated, by)
         .groupBy(*by, "team")
         .agg(
@@ -135,8 +107,3 @@ def final_ratings(rated: DataFrame, by: Sequence[str] = (), continuing: DataFram
             F.max("match_date").alias("last_date"),
         )
     )
-    if continuing is None:
-        return ratings
-    before = continuing.select("team", F.col("n_matches").alias("n_earlier"))
-    played = F.col("n_matches") + F.coalesce("n_earlier", F.lit(0))
-    return ratings.join(before, "team", "left").withColumn("n_matches", played).drop("n_earlier")

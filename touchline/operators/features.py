@@ -1,38 +1,19 @@
 """The fifteen pre-match features. Each is built only from matches that come before the one it describes."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_steps
-from touchline.operators.elo import final_ratings, rate_matches
-from touchline.operators.form import FORM_WINDOW, form_before, last_matches
+from touchline.operators.elo import rate_matches
+from touchline.operators.form import form_before
 from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
 from touchline.operators.ordered import drop_overlap, with_overlap
-from touchline.operators.scoring import (
-    DAY_TOTALS,
-    SCORING_WINDOW,
-    TEAM_DAY,
-    day_totals,
-    scoring_before,
-    with_day_totals,
-)
+from touchline.operators.pools import find_pools
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
+from touchline.operators.scoring import day_totals, scoring_before, with_day_totals
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES
 
-_SERIES_COLUMNS = ("team", *TEAM_ORDER, "gf", "ga", "points")
-
-
-@dataclass(frozen=True)
-class TeamState:
-    """All that later features need to know of earlier history.
-
-    `ratings` has one row per team, as from `final_ratings`. `recent` has each team's last matches by `recency`,
-    with the goal totals of their days.
-    """
-
-    ratings: DataFrame
-    recent: DataFrame
+SERIES_COLUMNS = ("team", *TEAM_ORDER, "gf", "ga", "points")
 
 
 def with_matchup_features(sides: DataFrame) -> DataFrame:
@@ -46,29 +27,22 @@ def with_matchup_features(sides: DataFrame) -> DataFrame:
     )
 
 
-def with_features(
-    matches: DataFrame,
-    goals: DataFrame,
-    form_window: int = FORM_WINDOW,
-    *,
-    earlier: TeamState | None = None,
-    pools: DataFrame | None = None,
-) -> DataFrame:
-    """Add the features to valid matches, which may continue from an `earlier` state. Form is null at a debut.
-
-    Form and scoring share one shuffle and one sort of the team series.
-    """
-    if form_window < 1:
-        raise ValueError(f"the form window must cover at least one match, not {form_window}")
-    series, totals = _series_and_totals(matches, goals, earlier)
-    rated, (series, in_order) = run_steps(
+def with_features(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
+    """Add the features to valid matches. Form is null at a debut."""
+    rated, sides = run_steps(
         matches.sparkSession,
-        lambda: rate_matches(matches, ratings=earlier.ratings if earlier else None, pools=pools),
-        lambda: with_overlap(series, ["team"], TEAM_ORDER, max(form_window, SCORING_WINDOW)),
+        lambda: rate_matches(matches, recipe.training_rules),
+        lambda: form_and_scoring(team_series(matches), day_totals(goals), recipe),
     )
-    windows = form_before(in_order, form_window) | scoring_before(in_order, SCORING_WINDOW)
+    return with_matchup_features(rated.join(sides, "seq"))
+
+
+def form_and_scoring(series: DataFrame, totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per `seq`, both sides' form and scoring profile, which share one shuffle and one sort of the team series."""
+    series, in_order = with_overlap(series.select(*SERIES_COLUMNS), ["team"], TEAM_ORDER, recipe.reach)
+    windows = form_before(in_order, recipe.form_window) | scoring_before(in_order, recipe.scoring_window)
     sides = drop_overlap(with_day_totals(series, totals).withColumns(windows))
-    return with_matchup_features(rated.join(pivot_sides(sides, FORM_VALUES + SCORING_VALUES), "seq"))
+    return pivot_sides(sides, FORM_VALUES + SCORING_VALUES)
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
@@ -77,33 +51,19 @@ def complete_rows(featured: DataFrame) -> DataFrame:
     return featured.dropna(subset=list(FEATURES)).select(*described_by, *FEATURES)
 
 
-def training_rows(matches: DataFrame, goals: DataFrame, form_window: int = FORM_WINDOW) -> DataFrame:
+def training_rows(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """Labelled, numbered matches with complete features. Debuts drop out last, so they still shape later rows.
 
-    Numbers and features are computed from the few columns they need. A match's text is shuffled once, to join them.
+    Features are computed from the few columns they need, and the number travels through the replay with them. A
+    match's text is shuffled once, to join them.
     """
-    numbers, features = run_steps(
+    pools, numbered, sides = run_steps(
         matches.sparkSession,
-        lambda: with_match_id(matches).select("seq", "match_id"),
-        lambda: with_features(matches.select(*FIXTURE_AND_SCORE), goals, form_window).select("seq", *FEATURES),
-    )
-    return complete_rows(with_result(matches.drop("match_id")).join(numbers, "seq").join(features, "seq"))
-
-
-def state_after(
-    featured: DataFrame, goals: DataFrame, form_window: int = FORM_WINDOW, earlier: TeamState | None = None
-) -> TeamState:
-    """The state to continue from after the matches that `with_features` returned for the same arguments."""
-    ratings = final_ratings(featured, continuing=earlier.ratings if earlier else None)
-    series, totals = _series_and_totals(featured, goals, earlier)
-    return TeamState(ratings, with_day_totals(last_matches(series, max(form_window, SCORING_WINDOW)), totals))
-
-
-def _series_and_totals(matches: DataFrame, goals: DataFrame, earlier: TeamState | None) -> tuple[DataFrame, DataFrame]:
-    series, totals = team_series(matches).select(*_SERIES_COLUMNS), day_totals(goals)
-    if earlier is None:
-        return series, totals
-    return (
-        series.unionByName(earlier.recent.select(*_SERIES_COLUMNS)),
-        totals.unionByName(earlier.recent.select(*TEAM_DAY, *DAY_TOTALS).distinct()),
+        lambda: find_pools(matches),
+        lambda: with_match_id(matches).select(*FIXTURE_AND_SCORE, "match_id"),
+        lambda: form_and_scoring(team_series(matches), day_totals(goals), recipe),
     )
+    rated = rate_matches(numbered, recipe.training_rules, pools=pools)
+    ratings = rated.select("seq", "match_id", "home_elo_pre", "away_elo_pre")
+    labelled = with_result(matches.drop("match_id"))
+    return complete_rows(with_matchup_features(labelled.join(ratings, "seq").join(sides, "seq")))

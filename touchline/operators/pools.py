@@ -21,12 +21,6 @@ def with_pool(matches: DataFrame, pools: DataFrame) -> DataFrame:
     return lookup(matches, pools, {"home_team": "team"}, "inner")
 
 
-def pools_containing(pools: DataFrame, teams: DataFrame) -> DataFrame:
-    """All members of the pools in which any of the teams plays."""
-    touched = pools.join(teams, "team", "left_semi").select("pool").distinct()
-    return lookup(pools, touched, ["pool"], "left_semi")
-
-
 def describe_pools(matches: DataFrame) -> DataFrame:
     """Every team's pool, with the pool's numbers of teams and of matches."""
     pools = find_pools(matches)

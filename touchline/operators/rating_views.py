@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.measures import outcome_shares
 from touchline.functions.outcomes import DRAW, HOME_WIN, is_played, is_result
-from touchline.operators.elo import EloRules, final_ratings, rate_matches
+from touchline.operators.elo import final_ratings, rate_variants
 from touchline.operators.history import teams_of, with_result
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import top_rows
+from touchline.operators.replay import VARIANT, EloRules
 from touchline.schemas import SIDES
 from touchline.sources.scratch import materialize
 
@@ -78,17 +79,16 @@ def sweep_rules(
 ) -> DataFrame:
     """For each update factor and home advantage, Elo's mean squared error before and from the cutoff.
 
-    Every setting is a ladder of its own in one shared replay, so all settings run side by side.
+    The matches are shuffled and sorted once, and each task plays them under all the settings.
     """
-    setting = ["k", "home_advantage"]
-    pairs = product(factors, home_advantages)
-    settings = F.inline(F.array(*(F.struct(*map(F.lit, pair)) for pair in pairs))).alias(*setting)
-    rules = EloRules(k=F.col("k"), home_advantage=F.col("home_advantage"))
-    played = with_result(rate_matches(matches.select("*", settings), rules, by=setting).where(is_played()))
+    settings = list(product(factors, home_advantages))
+    played = with_result(rate_variants(matches, [EloRules(*setting) for setting in settings]).where(is_played()))
     score = F.when(is_result(HOME_WIN), 1.0).when(is_result(DRAW), 0.5).otherwise(0.0)
     error = (score - F.col("expected_home")) ** 2
-    errors = played.groupBy(setting).agg(
+    errors = played.groupBy(VARIANT).agg(
         F.avg(F.when(F.col("match_date") < cutoff, error)).alias("train_error"),
         F.avg(F.when(F.col("match_date") >= cutoff, error)).alias("test_error"),
     )
-    return matches.sparkSession.range(1).select(settings).join(errors, setting, "left")
+    numbered = [(variant, *setting) for variant, setting in enumerate(settings)]
+    tried = matches.sparkSession.createDataFrame(numbered, f"{VARIANT} int, k int, home_advantage int")
+    return tried.join(errors, VARIANT, "left").drop(VARIANT)

@@ -2,22 +2,22 @@
 
 Each update reads the ratings that earlier matches left behind, so no window or aggregate can express it. Separate
 ladders (rating pools, for example) are simply played by separate tasks. A ladder that is too long for one task is
-cut into time slices, which are all played at once from guessed opening ratings. A sweep then hands every team's
-closing rating on to its next slice, and the slices whose openings moved are played again, until all of them agree.
-This is multiple shooting (Nievergelt, "Parallel methods for integrating ordinary differential equations", 1964).
+cut into time slices. A few slices are played in turn, each exactly once. Many are all played at once from guessed
+opening ratings. A sweep then hands every team's closing rating on to its next slice, and the slices whose openings
+moved are played again, until all of them agree. This is multiple shooting (Nievergelt, "Parallel methods for
+integrating ordinary differential equations", 1964).
 
 Every sweep settles at least the earliest unsettled slice, so it ends with the sequential answer in any case. Because
 Elo forgets its starting point, it normally ends much sooner: the number of sweeps follows the number of matches that
 an ordinary team plays, not the number of slices.
-
-A game is a row with `home_team`, `away_team`, the match order and the three `GAME_TERMS`.
 """
 
 import logging
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from touchline.operators.history import MATCH_ORDER, teams_of
+from touchline.operators.history import MATCH_ORDER, per_side, teams_of
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import BLOCK, LAST_BLOCK, Blocks
+from touchline.schemas import FIXTURE_AND_SCORE
+from touchline.settings import SHUFFLE_PARTITIONS
 from touchline.sources.scratch import discard, materialize
 
 _log = logging.getLogger(__name__)
 
-# The update factor, the rating bonus of the home side and the home side's score between 0 and 1.
-GAME_TERMS = ("_k", "_bonus", "_score")
-RATING_COLUMNS = ("home_elo_pre", "away_elo_pre", "expected_home")
+# The position of a row's rules among those of the replay.
+VARIANT = "variant"
+RATING_COLUMNS = ("home_elo_pre", "away_elo_pre", "expected_home", "elo_change")
 
-_GAME_COLUMNS = (*MATCH_ORDER, "home_team", "away_team", *GAME_TERMS)
-_STANDING = "team string, opening double, closing double, memory double, n_matches bigint, last_date date"
+_STANDING = f"{VARIANT} int, team string, opening double, elo double, memory double, n_matches bigint, last_date date"
 
 # A lead of this many points makes a side ten times as likely to win as to lose.
 ELO_SCALE = 400.0
@@ -46,118 +47,167 @@ ELO_SCALE = 400.0
 # Openings agree once they differ by less than this many points, which is near the rounding error of a replay.
 _AGREEMENT = 1e-10
 
-# Up to this many slices settle one per sweep whatever is guessed, so playing ahead of the first would be wasted.
+# Up to this many slices would settle one per sweep whatever is guessed, so playing ahead would be wasted.
 _FEW_SLICES = 32
 
 
+@dataclass(frozen=True)
+class EloRules:
+    """How results move ratings. The margin and the tournament play no part, and ratings never decay."""
+
+    k: float = 30.0
+    home_advantage: float = 65.0
+    initial: float = 1500.0
+    unplayed_score: float = 0.5
+
+
 class Replay:
-    """Games that are keyed by ladder and split into time slices, with the rating at which each team opens each slice.
+    """Valid matches, keyed by ladder and split into time slices, to be played under each of several rules.
 
-    Creating a replay runs the sweeps, if any are needed. Teams start from their `elo` in `ratings`, or else from
-    `initial`. `max_sweeps` stops before the slices agree, which gives an estimate.
+    The matches are shuffled and sorted once for all rules. Teams start from their `elo` for the `VARIANT` in
+    `ratings`, or else from the initial rating. With a `tolerance`, all slices are played at once and the sweeps end
+    when no opening would move by more than that many points, which gives an estimate.
     """
 
-    def __init__(self, games: Blocks, initial: float, ratings: DataFrame | None = None, max_sweeps: int | None = None):
+    def __init__(
+        self, games: Blocks, rules: Sequence[EloRules], ratings: DataFrame | None = None, tolerance: float | None = None
+    ):
+        self._games, self._rules, self._ratings = games, list(rules), ratings
         self._ladder = list(games.keys)
-        self._slice = [*games.keys, BLOCK, LAST_BLOCK]
-        self._initial = initial
-        self._games = games.rows
-        self._openings = self._first_guess(ratings)
-        if games.any_split:
-            is_sliced = F.col(LAST_BLOCK) > 0
-            settled = self._settle(self._games.where(is_sliced), self._openings.where(is_sliced), max_sweeps)
-            self._openings = self._openings.where(~is_sliced).unionByName(settled)
+        self._slice = [*games.keys, BLOCK]
+        self._team = [*games.keys, VARIANT, "team"]
+        self._agreement, self._few_slices = (_AGREEMENT, _FEW_SLICES) if tolerance is None else (tolerance, 1)
 
     def rated_games(self) -> DataFrame:
-        """The games with their `RATING_COLUMNS`."""
-        fields = [*self._games.schema, *_doubles(RATING_COLUMNS)]
-        return self._play(self._games, self._openings, _PlayedSlice.rated_games, fields).drop(BLOCK, LAST_BLOCK)
+        """The games once per `VARIANT`, with their `RATING_COLUMNS`."""
+        return self._report(self._rated, _standings_from_games).drop(BLOCK)
 
     def closing_ratings(self) -> DataFrame:
-        """Per ladder and team, its last `elo`, `n_matches` and `last_date`. No game has to leave its task for this."""
-        per_team = self._standings(self._games, self._openings).groupBy(*self._ladder, "team")
-        return per_team.agg(
-            F.max_by("closing", BLOCK).alias("elo"),
-            F.sum("n_matches").alias("n_matches"),
-            F.max("last_date").alias("last_date"),
+        """Per ladder, variant and team, its last `elo`, `n_matches` and `last_date`. No game has to leave its task."""
+        return (
+            self._report(self._standings, lambda standings, _: standings)
+            .groupBy(self._team)
+            .agg(
+                F.max_by("elo", BLOCK).alias("elo"),
+                F.sum("n_matches").alias("n_matches"),
+                F.max("last_date").alias("last_date"),
+            )
         )
 
-    def _first_guess(self, ratings: DataFrame | None) -> DataFrame:
+    def _report(self, play: Callable, closings: Callable) -> DataFrame:
+        """`play(games, openings)` for all slices. `closings(its result, keys)` is each team's `elo` after a slice."""
+        rows, slices = self._games.rows, F.col(LAST_BLOCK) + 1
+        if not self._games.any_split:
+            return play(rows.drop(LAST_BLOCK), self._first_guess(rows))
+
+        # With a folder per manner of play and slice number, every step reads just the slices that it plays.
+        manner = F.when(slices == 1, "whole").when(slices <= self._few_slices, "in_turn").otherwise("at_once")
+        gathered = rows.withColumn("_manner", manner).drop(LAST_BLOCK).hint("rebalance", *self._slice)
+        stored = materialize(gathered, folders_by=["_manner", BLOCK])
+        reports = []
+        for name, last_block in stored.groupBy("_manner").agg(F.max(BLOCK)).collect():
+            games = stored.where(F.col("_manner") == name).drop("_manner")
+            if name == "in_turn":
+                reports += self._play_in_turn(games, last_block, play, closings)
+            else:
+                reports.append(play(games, self._first_guess(games) if name == "whole" else self._settle(games)))
+        return reduce(DataFrame.unionByName, reports)
+
+    def _first_guess(self, games: DataFrame) -> DataFrame:
         """Let teams open every slice with their starting rating. A team without an opening has the initial one."""
-        entrants = teams_of(self._games, self._slice)
-        if ratings is None:
-            return entrants.withColumn("opening", F.lit(self._initial)).limit(0)
-        return lookup(entrants, ratings.select("team", F.col("elo").alias("opening")), ["team"], "inner")
-
-    def _settle(self, games: DataFrame, openings: DataFrame, max_sweeps: int | None) -> DataFrame:
+        entrants = teams_of(games, self._slice)
+        if self._ratings is None:
+            return entrants.withColumns({VARIANT: F.lit(0), "opening": F.lit(0.0)}).limit(0)
+        starting = self._ratings.select("team", VARIANT, F.col("elo").alias("opening"))
+        return lookup(entrants, starting, ["team"], "inner")
+
+    def _play_in_turn(self, games: DataFrame, last_block: int, play: Callable, closings: Callable) -> list[DataFrame]:
+        """Play the first slice of every ladder, then the second, and so on, keeping each report as it is made."""
+        reports = []
+        latest = materialize(self._first_guess(games).select(*self._team, "opening").distinct())
+        for block in range(last_block + 1):
+            due = games.where(F.col(BLOCK) == block)
+            openings = lookup(teams_of(due, self._slice), latest, [*self._ladder, "team"], "inner")
+            reports.append(materialize(play(due, openings)))
+            if block < last_block:
+                moved = closings(reports[-1], self._ladder).select(*self._team, F.col("elo").alias("opening"))
+                spent, latest = latest, materialize(lookup(latest, moved, self._team, "left_anti").union(moved))
+                discard(spent)
+        discard(latest)
+        return reports
+
+    def _settle(self, games: DataFrame) -> DataFrame:
         """Sweep until every team opens each slice with the rating with which it closed its previous one."""
-        games = materialize(games.select(*self._slice, *_GAME_COLUMNS))
-        corrected = materialize(self._with_correction(self._standings(games, openings)))
-        sweeps = 1
-        while sweeps != max_sweeps and not corrected.where(_affects_later_slices()).isEmpty():
-            _log.info("slices still disagree after sweep %d", sweeps)
-            # There is at most one row per slice, and `split_into_blocks` bounds their number.
-            due = F.broadcast(self._due_slices(corrected, until_settled=max_sweeps is None))
-            again = (rows.join(due, self._slice, "left_semi") for rows in (games, self._new_openings(corrected)))
-            kept = corrected.join(due, self._slice, "left_anti").drop("correction")
-            previous = corrected
+        corrected = materialize(self._with_correction(self._standings(games, self._first_guess(games))))
+        while True:
+            openings = corrected.select(*self._slice, "team", VARIANT, F.expr("opening + correction").alias("opening"))
+            moved = corrected.where(F.abs("correction") > self._agreement).select(self._slice).distinct()
+            blocks = moved.agg(F.collect_set(BLOCK)).first()[0]
+            if not blocks:
+                return openings
+            _log.info("sweeping %d slices of the longest ladders again", len(blocks))
+            due, previous = materialize(moved), corrected
+            again = (lookup(rows, due, self._slice, "left_semi") for rows in (games.where(_is_block(blocks)), openings))
+            kept = lookup(corrected, due, self._slice, "left_anti").drop("correction")
             corrected = materialize(self._with_correction(kept.unionByName(self._standings(*again))))
-            discard(previous)
-            sweeps += 1
-        discard(games)
-        return self._new_openings(corrected)
-
-    def _new_openings(self, corrected: DataFrame) -> DataFrame:
-        return corrected.select(*self._slice, "team", (F.col("opening") + F.col("correction")).alias("opening"))
-
-    def _due_slices(self, corrected: DataFrame, until_settled: bool) -> DataFrame:
-        """The slices to play again: those whose openings moved, or just the first of them in a short ladder."""
-        moved = corrected.where(_affects_later_slices()).select(self._slice).distinct()
-        if not until_settled:
-            return moved
-        moved = moved.withColumn("first", F.min(BLOCK).over(Window.partitionBy(*self._ladder)))
-        return moved.where((F.col(BLOCK) == F.col("first")) | (F.col(LAST_BLOCK) >= _FEW_SLICES)).drop("first")
+            discard(due, previous)
+
+    def _rated(self, games: DataFrame, openings: DataFrame) -> DataFrame:
+        fields = [*games.schema, *StructType.fromDDL(f"{VARIANT} int"), *_doubles(RATING_COLUMNS)]
+        return self._play(games, openings, _Slice.rated_games, fields)
 
     def _standings(self, games: DataFrame, openings: DataFrame) -> DataFrame:
         """Play the slices, and keep only where each team stood at the start and at the end of each."""
-        games = games.select(*self._slice, *_GAME_COLUMNS)
+        games = games.select(*dict.fromkeys([*self._slice, *FIXTURE_AND_SCORE]))
         fields = [*games.select(self._slice).schema, *StructType.fromDDL(_STANDING)]
-        return self._play(games, openings, partial(_PlayedSlice.standings, keys=self._slice), fields)
+        return self._play(games, openings, partial(_Slice.standings, keys=self._slice), fields)
 
     def _with_correction(self, standings: DataFrame) -> DataFrame:
         """Add what each opening lacks: the gap to the previous closing, and the change still to come in that."""
-        team = [*self._ladder, "team"]
-        slices = Window.partitionBy(*team).orderBy(BLOCK)
+        slices = Window.partitionBy(*self._team).orderBy(BLOCK)
         linked = standings.withColumns(
             {
-                "gap": F.coalesce(F.lag("closing").over(slices) - F.col("opening"), F.lit(0.0)),
+                "gap": F.coalesce(F.lag("elo").over(slices) - F.col("opening"), F.lit(0.0)),
                 "carried": F.lag("memory", default=0.0).over(slices),
             }
         )
         schema = StructType([*standings.schema, *_doubles(["correction"])])
-        return linked.sortWithinPartitions(*team, BLOCK).mapInArrow(_accumulate_corrections, schema)
-
-    def _play(
-        self,
-        games: DataFrame,
-        openings: DataFrame,
-        report: Callable[["_PlayedSlice"], pa.Table],
-        fields: Sequence[StructField],
-    ) -> DataFrame:
-        """Play every slice in a task from its openings, and return the `report` on each, which has the `fields`."""
-        initial = self._initial
+        return linked.sortWithinPartitions(*self._team, BLOCK).mapInArrow(_accumulate_corrections, schema)
+
+    def _play(self, games: DataFrame, openings: DataFrame, report: Callable, fields: list[StructField]) -> DataFrame:
+        """Play every slice in a task, and return the `report` on it under each of the rules, which has the `fields`."""
+        rules = self._rules
 
         def play_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
-            return report(_PlayedSlice(slice_games, slice_openings, initial))
+            prepared = _Slice(slice_games, slice_openings)
+            return pa.concat_tables(report(prepared, variant, own) for variant, own in enumerate(rules))
 
+        if self._games.any_split:
+            # A slice is costly for its size, so Spark must not merge partitions that merely look small.
+            games = games.repartition(SHUFFLE_PARTITIONS.get(games.sparkSession), *self._slice)
         # Renaming gives the openings columns of their own, although they descend from the games.
         grouped_openings = openings.toDF(*openings.columns).groupBy(self._slice)
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
         return games.groupBy(self._slice).cogroup(grouped_openings).applyInArrow(play_slice, schema)
 
 
-def _affects_later_slices() -> Column:
-    return (F.abs("correction") > _AGREEMENT) & (F.col(BLOCK) < F.col(LAST_BLOCK))
+def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Two rows per rated match: each `team` with its rating before (`elo_pre`) and after (`elo_post`)."""
+
+    def view(own: str, _other: str) -> dict[str, Column]:
+        before, change = F.col(f"{own}_elo_pre"), F.col("elo_change")
+        return {"elo_pre": before, "elo_post": before + change if own == "home" else before - change}
+
+    return per_side(rated, [*MATCH_ORDER, *keep], view)
+
+
+def _standings_from_games(rated: DataFrame, ladder: Sequence[str]) -> DataFrame:
+    per_team = rating_moves(rated, [*ladder, VARIANT]).groupBy(*ladder, VARIANT, "team")
+    return per_team.agg(F.max_by("elo_post", F.struct(*MATCH_ORDER)).alias("elo"))
+
+
+def _is_block(blocks: Sequence[int]) -> Column:
+    return F.expr(f"{BLOCK} IN ({', '.join(map(str, blocks))})")
 
 
 def _doubles(names: Sequence[str]) -> list[StructField]:
@@ -175,47 +225,56 @@ def _accumulate_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.drop_columns(["gap", "carried"]).append_column("correction", pa.array(corrections, pa.float64()))
 
 
-class _PlayedSlice:
-    """One slice played in order inside a task. Teams are numbered so that ratings can live in a list."""
+class _Slice:
+    """One slice in order inside a task. Teams are numbered so that ratings can live in a list."""
 
-    def __init__(self, games: pa.Table, openings: pa.Table, initial: float):
-        self.games = games.sort_by([(column, "ascending") for column in MATCH_ORDER])
+    def __init__(self, games: pa.Table, openings: pa.Table):
+        self.games, self.openings = games.sort_by([(column, "ascending") for column in MATCH_ORDER]), openings
         hosts, guests = self.games["home_team"], self.games["away_team"]
         self.teams = pc.unique(pa.chunked_array(hosts.chunks + guests.chunks))
         self.hosts, self.guests = (pc.index_in(names, self.teams).to_numpy() for names in (hosts, guests))
-        self.opening = np.full(len(self.teams), float(initial))
-        if openings.num_rows:
-            self.opening[pc.index_in(openings["team"], self.teams).to_numpy()] = openings["opening"].to_numpy()
-        self.closing, self.log = self._play()
+        home_goals, away_goals = (self.games[name].to_numpy().astype(float) for name in ("home_score", "away_score"))
+        self.scores = (np.sign(home_goals - away_goals) + 1) / 2
+
+    def _opening(self, variant: int, rules: EloRules) -> np.ndarray:
+        opening = np.full(len(self.teams), float(rules.initial))
+        if self.openings.num_rows:
+            given = self.openings.filter(pc.equal(self.openings[VARIANT], variant))
+            opening[pc.index_in(given["team"], self.teams).to_numpy()] = given["opening"].to_numpy()
+        return opening
 
-    def _play(self) -> tuple[list[float], dict[str, np.ndarray]]:
+    def _play(self, opening: np.ndarray, rules: EloRules) -> tuple[list[float], dict[str, np.ndarray]]:
         """The teams' ratings after the last game, and the `RATING_COLUMNS` of every game."""
-        rating, log = self.opening.tolist(), array("d")
-        terms = (self.games[name].to_numpy() for name in GAME_TERMS)
-        for host, guest, k, bonus, score in zip(*map(memoryview, (self.hosts, self.guests, *terms))):
+        rating, log, k = opening.tolist(), array("d"), float(rules.k)
+        bonuses = np.where(self.games["neutral"].to_numpy(), 0.0, float(rules.home_advantage))
+        scores = np.nan_to_num(self.scores, nan=rules.unplayed_score)
+        for host, guest, bonus, score in zip(*map(memoryview, (self.hosts, self.guests, bonuses, scores))):
             home, away = rating[host], rating[guest]
             expected = 1.0 / (1.0 + 10.0 ** ((away - home - bonus) / ELO_SCALE))
-            log.fromlist([home, away, expected])
             transfer = k * (score - expected)
+            log.fromlist([home, away, expected, transfer])
             rating[host], rating[guest] = home + transfer, away - transfer
         return rating, dict(zip(RATING_COLUMNS, np.frombuffer(log).reshape(-1, len(RATING_COLUMNS)).T))
 
-    def rated_games(self) -> pa.Table:
-        return pa.table(dict(zip(self.games.column_names, self.games.columns)) | self.log)
+    def rated_games(self, variant: int, rules: EloRules) -> pa.Table:
+        _, log = self._play(self._opening(variant, rules), rules)
+        columns = dict(zip(self.games.column_names, self.games.columns))
+        return pa.table(columns | {VARIANT: np.full(len(self.games), variant, np.int32)} | log)
 
-    def standings(self, keys: Sequence[str]) -> pa.Table:
-        """Per team, its opening and closing, and its `memory`: how much of a change in one shows in the other."""
-        expected = self.log["expected_home"]
-        slope = self.games["_k"].to_numpy() * math.log(10) / ELO_SCALE * expected * (1 - expected)
-        size = len(self.teams)
+    def standings(self, variant: int, rules: EloRules, keys: Sequence[str]) -> pa.Table:
+        """Per team, its `opening` and closing `elo`, and as `memory` how far a change in one moves the other."""
+        opening, size = self._opening(variant, rules), len(self.teams)
+        closing, log = self._play(opening, rules)
+        slope = rules.k * math.log(10) / ELO_SCALE * log["expected_home"] * (1 - log["expected_home"])
         memory, last_game = np.ones(size), np.zeros(size, dtype=np.int64)
         for side in (self.hosts, self.guests):
             np.multiply.at(memory, side, np.clip(1 - slope, 0, 1))
             np.maximum.at(last_game, side, np.arange(len(side)))
         values = {
+            VARIANT: np.full(size, variant, np.int32),
             "team": self.teams,
-            "opening": self.opening,
-            "closing": self.closing,
+            "opening": opening,
+            "elo": closing,
             "memory": memory,
             "n_matches": np.bincount(np.concatenate([self.hosts, self.guests])),
             "last_date": self.games["match_date"].take(last_game),

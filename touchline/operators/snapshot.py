@@ -1,16 +1,26 @@
 """The team snapshot: six current values per team, from which fixtures are predicted without replaying history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.changes import side_by_side
-from touchline.operators.elo import SERVING_RULES, TRAINING_RULES, current_ratings
-from touchline.operators.form import FORM_WINDOW, current_form
-from touchline.operators.joins import lookup
-from touchline.operators.pools import find_pools, pools_containing
-from touchline.operators.scoring import COLD_START, current_scoring, next_match_scoring
+from touchline.operators.elo import SERVING_RULES, current_ratings, final_ratings, rate_matches
+from touchline.operators.form import FORM_WINDOW, current_form, last_matches, summarise_form
+from touchline.operators.history import TEAM_ORDER, team_series
+from touchline.operators.ordered import last_rows, latest_per_key
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
+from touchline.operators.scoring import (
+    COLD_START,
+    SCORING_WINDOW,
+    current_scoring,
+    day_totals,
+    last_scoring_days,
+    next_match_scoring,
+    summarise_scoring,
+)
 from touchline.schemas import FORM_VALUES, SCORING_VALUES, SNAPSHOT_VALUES
-from touchline.sources.scratch import materialize
 
 # Decimal places of the served values.
 ELO_DECIMALS = 1
@@ -18,25 +28,20 @@ OTHER_DECIMALS = 3
 
 
 def team_values(
-    matches: DataFrame,
-    goals: DataFrame,
-    form_window: int = FORM_WINDOW,
-    *,
-    as_in_training: bool = False,
-    pools: DataFrame | None = None,
+    matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE, pools: DataFrame | None = None
 ) -> DataFrame:
-    """The unrounded rating, form and scoring profile of every team in the valid matches.
+    """The unrounded rating, form and scoring profile of every team in the valid matches."""
+    window = recipe.scoring_window
+    scoring = next_match_scoring(matches, goals, window) if recipe.as_in_training else current_scoring(goals, window)
+    ratings = current_ratings(matches, recipe.serving_rules, pools=pools)
+    return assemble_values(ratings, current_form(matches, recipe.form_window), scoring)
 
-    Served values differ from training features in two ways: a match without a score is a home loss rather than a
-    draw, and scoring covers the last days with recorded goals rather than the last matches. `as_in_training`
-    removes both differences.
-    """
-    rules = TRAINING_RULES if as_in_training else SERVING_RULES
-    ratings = current_ratings(matches, rules, pools=pools)
-    scoring = next_match_scoring(matches, goals) if as_in_training else current_scoring(goals)
+
+def assemble_values(ratings: DataFrame, form: DataFrame, scoring: DataFrame) -> DataFrame:
+    """One row per rated team. A team without recorded goals has the scoring profile of a newcomer."""
     return (
         ratings.select("team", "elo")
-        .join(current_form(matches, form_window).select("team", *FORM_VALUES), "team", "left")
+        .join(form.select("team", *FORM_VALUES), "team", "left")
         .join(scoring.select("team", *SCORING_VALUES), "team", "left")
         .fillna(COLD_START)
     )
@@ -49,22 +54,31 @@ def rounded_for_serving(values: DataFrame) -> DataFrame:
     )
 
 
-def build_snapshot(
-    matches: DataFrame, goals: DataFrame, form_window: int = FORM_WINDOW, *, as_in_training: bool = False
-) -> DataFrame:
-    return rounded_for_serving(team_values(matches, goals, form_window, as_in_training=as_in_training))
+def build_snapshot(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
+    return rounded_for_serving(team_values(matches, goals, recipe))
 
 
-def refresh_snapshot(snapshot: DataFrame, matches: DataFrame, goals: DataFrame, touched: DataFrame) -> DataFrame:
-    """The snapshot for a changed history, given the `touched` teams that play or played in a changed match.
+def new_year_snapshots(matches: DataFrame, goals: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each `team` and `year` asked about, its entry in the snapshot of all that is dated before that year.
 
-    Only their pools are replayed. A touched team that has no valid match left drops out.
+    `team` becomes a struct of both, and a team without an earlier match has no row. One replay serves all years:
+    history is cut down to what each team's last rows of each year are, and only those meet the years asked about.
     """
-    pools = materialize(pools_containing(find_pools(matches), touched))
-    affected_matches = lookup(matches, pools, {"home_team": "team"}, "left_semi")
-    affected_goals = lookup(goals, pools, ["team"], "left_semi")
-    renewed = rounded_for_serving(team_values(affected_matches, affected_goals, pools=pools))
-    return snapshot.join(touched.union(pools.select("team")), "team", "left_anti").unionByName(renewed)
+    # Nothing is asked about the time before the first year, so all of it can count as a single year.
+    period = F.greatest(F.year("match_date"), F.lit(asked.agg(F.min("year") - 1).first()[0]))
+
+    def per_period(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+        return last_rows(rows.withColumn("period", period), ["team", "period"], order, count, "recency")
+
+    def known_by_then(rows: DataFrame) -> DataFrame:
+        earlier = rows.join(asked, "team").where(F.col("period") < F.col("year"))
+        return earlier.withColumn("team", F.struct("team", "year"))
+
+    rated = rate_matches(matches, SERVING_RULES).withColumn("period", period)
+    ratings = latest_per_key(known_by_then(final_ratings(rated, ["period"])), ["team"], ["period"])
+    recent = last_matches(known_by_then(per_period(team_series(matches), TEAM_ORDER, FORM_WINDOW)))
+    days = last_scoring_days(known_by_then(per_period(day_totals(goals), ["match_date"], SCORING_WINDOW)))
+    return rounded_for_serving(assemble_values(ratings, summarise_form(recent), summarise_scoring(days)))
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:

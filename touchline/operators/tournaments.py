@@ -1,12 +1,16 @@
-"""Who last entered each tournament, and the fixtures that a draw among them could produce."""
+"""Who last entered each tournament, the fixtures that a draw among them could produce, and who would win it."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.outcomes import PROBABILITIES
+from touchline.operators.fixtures import with_answers
 from touchline.operators.history import teams_of
 from touchline.operators.joins import lookup
+from touchline.operators.ordered import with_row_number
 from touchline.settings import SHUFFLE_PARTITIONS
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import discard, materialize
 
 # The tournament name of matches outside any competition.
 FRIENDLY = "Friendly"
@@ -25,8 +29,10 @@ def possible_fixtures(entrants: DataFrame, snapshot: DataFrame, tile_teams: int
     The pairs are the result, so their number cannot be reduced, but no task has to produce all of a tournament's:
     entrants are dealt into groups of about `tile_teams`, and each pair of groups is joined on its own.
     """
-    states = snapshot.select("team", F.struct(*snapshot.columns).alias("state"))
-    entrants = materialize(lookup(entrants, states, ["team"], "inner"))
+    return _pair_up(materialize(lookup(entrants, snapshot, ["team"], "inner")), tile_teams)
+
+
+def _pair_up(entrants: DataFrame, tile_teams: int) -> DataFrame:
     groups = entrants.groupBy("tournament").agg(F.ceil(F.count("*") / tile_teams).alias("groups"))
     dealt = lookup(entrants, groups, ["tournament"])
     tile = ["tournament", "home_group", "away_group"]
@@ -36,10 +42,52 @@ def possible_fixtures(entrants: DataFrame, snapshot: DataFrame, tile_teams: int
         return dealt.select(
             "tournament",
             F.col("team").alias(f"{own}_team"),
-            F.col("state").alias(own),
+            F.struct(entrants.drop("tournament").columns).alias(own),
             F.pmod(F.xxhash64("team"), "groups").alias(f"{own}_group"),
             F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias(f"{other}_group"),
         ).repartition(SHUFFLE_PARTITIONS.get(dealt.sparkSession), *tile)
 
     pairs = as_side("home", "away").join(as_side("away", "home"), tile).drop("home_group", "away_group")
     return pairs.where(F.col("home_team") != F.col("away_team")).withColumn("neutral", F.lit(True))
+
+
+def title_odds(entrants: DataFrame, snapshot: DataFrame, model: Transformer, tile_teams: int = 500) -> DataFrame:
+    """Each entrant's `seed` by rating, and its chances of reaching the final and of winning a seeded knockout.
+
+    In a round of m slots, slot i meets slot m + 1 - i. The better seed is the home side on neutral ground, and a draw
+    is a toss-up. The chances are exact, not simulated: any two entrants can meet in just one round, and a team gets
+    through a round with its chance against each possible opponent, weighted by that opponent's chance of being there.
+    """
+    rated = materialize(lookup(entrants, snapshot, ["team"], "inner").withColumn("weakness", -F.col("elo")))
+    seeded = materialize(with_row_number(rated, ["tournament"], ["weakness", "team"], "seed"))
+    answers = with_answers(_pair_up(seeded, tile_teams).where(F.col("home.seed") < F.col("away.seed")), model)
+    advances = (F.col("p_home_win") + F.col("p_draw") / 2) / sum(map(F.col, PROBABILITIES))
+    views = (
+        F.struct(F.col(f"{own}.seed").alias("seed"), F.col(f"{other}.seed").alias("rival"), chance.alias("chance"))
+        for own, other, chance in (("home", "away", advances), ("away", "home", 1 - advances))
+    )
+    meeting = _rounds_before_final(F.col("home.seed"), F.col("away.seed")).alias("round")
+    ties = materialize(answers.select("tournament", meeting, F.inline(F.array(*views))), folders_by=["round"])
+
+    alive = materialize(seeded.select("tournament", "team", "seed", "elo", F.lit(1.0).alias("p_title")))
+    for rounds_left in range(ties.agg(F.max("round")).first()[0] or 0, -1, -1):
+        rivals = alive.select("tournament", F.col("seed").alias("rival"), "p_title")
+        faced = lookup(ties.where(F.col("round") == rounds_left), rivals, ["tournament", "rival"])
+        through = faced.groupBy("tournament", "seed").agg(F.sum(F.col("chance") * F.col("p_title")).alias("through"))
+        # `least` skips the null of a team with a bye, and caps a sum that rounding has taken above 1.
+        onward = {"p_final": F.col("p_title"), "p_title": F.col("p_title") * F.least("through", F.lit(1.0))}
+        spent = alive
+        alive = materialize(alive.join(through, ["tournament", "seed"], "left").withColumns(onward).drop("through"))
+        discard(spent)
+    discard(rated, seeded, ties)
+    return alive.select("tournament", "team", F.col("seed").cast("int"), "elo", "p_final", "p_title")
+
+
+def _rounds_before_final(one: Column, other: Column) -> Column:
+    """When two seeds would meet.
+
+    Each round drops the top bit of a slot's Gray code. They meet in the one that drops the lowest bit of difference.
+    """
+    apart = (one - 1).bitwiseXOR(other - 1)
+    gray = apart.bitwiseXOR(F.shiftright(apart, 1))
+    return F.bit_count(gray.bitwiseAND(-gray) - 1)

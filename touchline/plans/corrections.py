@@ -1,64 +1,28 @@
-"""Carrying new, corrected and withdrawn results into the stored history and the served snapshot."""
+"""Carrying deliveries of result updates into the served snapshot. They add up, whatever their order."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from touchline.operators.changes import DELETED
-from touchline.operators.history import valid_matches
-from touchline.operators.snapshot import compare_snapshots, refresh_snapshot
-from touchline.operators.updates import touched_teams, updated_results, winning_updates
-from touchline.plans.serving import load_snapshot, save_snapshot
-from touchline.schemas import FIXTURE_AND_SCORE, MATCH_RESULTS
-from touchline.sources.scratch import materialize, scratch_scope
-from touchline.sources.store import Table, TableStore
+from touchline.operators.changes import apply_changes
+from touchline.operators.snapshot import compare_snapshots
+from touchline.plans.incremental import Ledger
+from touchline.plans.serving import SNAPSHOT_OUTPUT, load_snapshot, save_snapshot
+from touchline.sources.formats import read_recipe
+from touchline.sources.versions import VersionedFolder
 
-_HISTORY_TABLES = {
-    "matches": Table(StructType([*MATCH_RESULTS, StructField("last_update_id", LongType())]), ["seq"]),
-    "applied": Table("seq bigint, changed_at timestamp_ntz, update_id bigint", ["seq"]),
-}
+_UPSERT_OF = "upsert-of-"
 
 
-class StoredHistory:
-    """A copy of the match history that takes updates in any order and any number of times.
+def upsert_snapshot(results: DataFrame, updates: DataFrame, goals: DataFrame, output_dir: str) -> DataFrame:
+    """Carry a delivery into the served snapshot under its own recipe, and return how each team's entry changed.
 
-    Beside the matches it keeps the stamp of the last update applied to each `seq`, withdrawals included, so that an
-    older update can never undo a newer one. A merge reads only those stamps and never the history itself.
+    The first delivery after the snapshot was built stores the state behind it, from the `results` and `goals` that it
+    was built from. Later ones work on that state.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
-        self._store = TableStore(spark, f"{output_dir}/history", _HISTORY_TABLES)
-
-    def start_from(self, results: DataFrame) -> None:
-        """Store the first copy, unless there is one."""
-        if not self._store.has_commit():
-            self._store.replace(matches=results.withColumn("last_update_id", F.lit(None)))
-
-    def merge(self, updates: DataFrame) -> None:
-        with scratch_scope(self._spark):
-            changes = materialize(winning_updates(updates, applied=self._store.read("applied")))
-            if not changes.isEmpty():
-                self._store.commit("merge", matches=changes, applied=changes.drop(DELETED))
-
-    def matches(self) -> DataFrame:
-        return self._store.read("matches")
-
-
-def merge_updates(results: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
-    """Merge updates into the stored history, which starts as `results`, and return its rows."""
-    history = StoredHistory(results.sparkSession, output_dir)
-    history.start_from(results)
-    history.merge(updates)
-    return history.matches()
-
-
-def upsert_snapshot(results: DataFrame, updates: DataFrame, goals: DataFrame, output_dir: str) -> DataFrame:
-    """Bring the saved snapshot in line with the updated results, and return how each team's entry changed."""
     spark = results.sparkSession
-    old = load_snapshot(spark, output_dir)
-    with scratch_scope(spark):
-        matches = materialize(valid_matches(updated_results(results, updates)).select(*FIXTURE_AND_SCORE))
-        touched = materialize(touched_teams(results, updates))
-        new = save_snapshot(refresh_snapshot(old, matches, goals, touched), output_dir, "upsert")
+    old, version = load_snapshot(spark, output_dir), VersionedFolder(spark, f"{output_dir}/{SNAPSHOT_OUTPUT}").latest()
+    lineage = version.tag if version.tag.startswith(_UPSERT_OF) else f"{_UPSERT_OF}{version.number}"
+    ledger = Ledger(spark, f"{output_dir}/snapshot_state/{lineage}", read_recipe(spark, version), with_rows=False)
+    ledger.start_from(results, goals)
+    ledger.correct(updates)
+    new = save_snapshot(apply_changes(old, ledger.snapshot_revisions(), ["team"]), output_dir, ledger.recipe, lineage)
     return compare_snapshots(old, new)

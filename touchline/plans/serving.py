@@ -19,12 +19,13 @@ from touchline.operators.fixtures import (
 )
 from touchline.operators.history import valid_matches
 from touchline.operators.ordered import with_row_number
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.snapshot import build_snapshot
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, TimeSplit
-from touchline.operators.tournaments import latest_entrants, possible_fixtures
+from touchline.operators.tournaments import latest_entrants, possible_fixtures, title_odds
 from touchline.plans.training import read_examples
 from touchline.schemas import FIXTURES
-from touchline.sources.formats import read_snapshot, write_snapshot
+from touchline.sources.formats import read_snapshot, write_recipe, write_snapshot
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.versions import VersionedFolder, publish, write_tables
@@ -44,11 +45,12 @@ def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{version.path}/pipeline")
 
 
-def save_snapshot(snapshot: DataFrame, output_dir: str, tag: str = "run") -> DataFrame:
-    """Replace the served snapshot, and return it as read back."""
+def save_snapshot(snapshot: DataFrame, output_dir: str, recipe: Recipe = DEFAULT_RECIPE, tag: str = "run") -> DataFrame:
+    """Replace the served snapshot by one built under the recipe, and return it as read back."""
     spark = snapshot.sparkSession
     with VersionedFolder(spark, f"{output_dir}/{SNAPSHOT_OUTPUT}").new_version(tag) as folder:
         write_snapshot(snapshot, f"{folder}/teams")
+        write_recipe(spark, recipe, folder)
     return load_snapshot(spark, output_dir)
 
 
@@ -58,12 +60,12 @@ def load_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def write_team_snapshot(
-    spark: SparkSession, input_dir: str, output_dir: str, as_in_training: bool = False, tag: str = "run"
+    spark: SparkSession, input_dir: str, output_dir: str, recipe: Recipe = DEFAULT_RECIPE, tag: str = "run"
 ) -> DataFrame:
     """Replay the whole history into each team's current values and save them for serving."""
     matches = valid_matches(read_table(spark, input_dir, "match_results"))
-    snapshot = build_snapshot(matches, read_table(spark, input_dir, "goalscorers"), as_in_training=as_in_training)
-    return save_snapshot(snapshot, output_dir, tag)
+    snapshot = build_snapshot(matches, read_table(spark, input_dir, "goalscorers"), recipe)
+    return save_snapshot(snapshot, output_dir, recipe, tag)
 
 
 def prepare_serving(
@@ -122,3 +124,10 @@ def write_tournament_lookup(spark: SparkSession, input_dir: str, output_dir: str
     answers = with_answers(possible_fixtures(entrants, load_snapshot(spark, output_dir)), load_model(spark, output_dir))
     table = answers.select("tournament", "home_team", "away_team", "home_elo", "away_elo", *PROBABILITIES)
     return publish(spark, f"{output_dir}/tournament_matchups", {"predictions": table})["predictions"]
+
+
+def write_title_odds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Publish each entrant's chances in a seeded knockout of its tournament, from the saved model and snapshot."""
+    entrants = latest_entrants(valid_matches(read_table(spark, input_dir, "match_results")))
+    odds = title_odds(entrants, load_snapshot(spark, output_dir), load_model(spark, output_dir))
+    return publish(spark, f"{output_dir}/title_odds", {"odds": odds})["odds"]

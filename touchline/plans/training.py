@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.concurrency import run_steps
 from touchline.functions.outcomes import is_played
 from touchline.operators.features import complete_rows, training_rows, with_features
-from touchline.operators.form import FORM_WINDOW
 from touchline.operators.history import invalid_matches, valid_matches, with_result
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_splits
 from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
-from touchline.sources.formats import read_csv, write_csv
+from touchline.sources.formats import read_csv, write_csv, write_recipe
 from touchline.sources.scratch import in_few_files, materialize
 from touchline.sources.tables import read_tables
 from touchline.sources.versions import VersionedFolder
@@ -33,7 +33,7 @@ def write_training_table(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    form_window: int = FORM_WINDOW,
+    recipe: Recipe = DEFAULT_RECIPE,
     *,
     drop_unplayed: bool = False,
     tag: str = "run",
@@ -48,9 +48,10 @@ def write_training_table(
     with VersionedFolder(spark, f"{output_dir}/{TRAINING_OUTPUT}").new_version(tag) as folder:
         run_steps(
             spark,
-            lambda: write_csv(training_rows(matches, goals, form_window), f"{folder}/features"),
+            lambda: write_csv(training_rows(matches, goals, recipe), f"{folder}/features"),
             lambda: in_few_files(invalid_matches(results)).write.parquet(f"{folder}/invalid_matches"),
         )
+        write_recipe(spark, recipe, folder)
     return read_training_table(spark, output_dir)
 
 
@@ -60,7 +61,7 @@ def read_training_table(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def write_training_table_from_lines(
-    result_lines: DataFrame, goal_lines: DataFrame, output_dir: str, form_window: int = FORM_WINDOW
+    result_lines: DataFrame, goal_lines: DataFrame, output_dir: str, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
     """Load both kinds of delivered lines and replace the feature CSV built from all that has been accepted."""
     matches, goals = run_steps(
@@ -68,21 +69,22 @@ def write_training_table_from_lines(
         lambda: RESULT_FILES.load_lines(result_lines, output_dir),
         lambda: GOAL_FILES.load_lines(goal_lines, output_dir),
     )
-    return _write_delivered_features(matches, goals, output_dir, form_window)
+    return _write_delivered_features(matches, goals, output_dir, recipe)
 
 
 def write_training_table_from_folders(
-    spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str, form_window: int = FORM_WINDOW
+    spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
     """`write_training_table_from_lines` for two folders of CSV files."""
-    return _write_delivered_features(*load_folders(spark, results_dir, goals_dir, output_dir), output_dir, form_window)
+    return _write_delivered_features(*load_folders(spark, results_dir, goals_dir, output_dir), output_dir, recipe)
 
 
-def _write_delivered_features(matches: DataFrame, goals: DataFrame, output_dir: str, form_window: int) -> DataFrame:
+def _write_delivered_features(matches: DataFrame, goals: DataFrame, output_dir: str, recipe: Recipe) -> DataFrame:
     spark = matches.sparkSession
-    rows = training_rows(materialize(with_delivery_seq(matches)), goals, form_window).drop("seq")
+    rows = training_rows(materialize(with_delivery_seq(matches)), goals, recipe).drop("seq")
     with VersionedFolder(spark, f"{output_dir}/delivered_training_table").new_version() as folder:
         write_csv(rows, f"{folder}/features")
+        write_recipe(spark, recipe, folder)
     return read_csv(spark, f"{folder}/features", rows.schema)
 
 

@@ -1,6 +1,7 @@
 """Pre-match features, the training table and its splits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.features import with_features
 from touchline.operators.form import pre_match_form
@@ -9,6 +10,7 @@ from touchline.operators.profiling import feature_percentiles, measure_drift
 from touchline.operators.scoring import day_totals, pre_match_scoring
 from touchline.operators.splits import DEFAULT_CUTOFFS, TEST, class_weights
 from touchline.plans.training import read_examples, write_splits, write_training_table
+from touchline.plans.tuning import refresh_features
 from touchline.queries.history import (
     LABELLED_HISTORY_SQL,
     TEAM_MATCH_SERIES_SQL,
@@ -161,3 +163,10 @@ GROUP BY feature
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven approximate percentiles of every feature, to show its spread and its extremes."""
     return feature_percentiles(read_examples(spark, data_dir))
+
+
+def tuned_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table, saved with a snapshot, under the rating settings that predict the training years best."""
+    recipe, rows = refresh_features(spark, data_dir, scratch_folder(spark))
+    chosen = (F.lit(getattr(recipe, name)).cast("int").alias(name) for name in ("k", "home_advantage"))
+    return rows.select("seq", *chosen, "match_id", "match_date", "result", *FEATURES)

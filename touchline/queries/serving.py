@@ -12,8 +12,10 @@ from touchline.plans.serving import (
     read_prediction_documents,
     write_predictions,
     write_team_snapshot,
+    write_title_odds,
     write_tournament_lookup,
 )
+from touchline.plans.staleness import backtest_serving
 from touchline.queries.features import TEAM_DAY_GOALS_SQL
 from touchline.queries.history import TEAM_MATCH_SERIES_SQL, read_valid_matches
 from touchline.queries.ratings import REPLAYED_SIDES_SQL, STANDARD_GAMES_SQL
@@ -147,3 +149,15 @@ def tournament_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark)
     prepare_serving(spark, data_dir, output_dir)
     return write_tournament_lookup(spark, data_dir, output_dir)
+
+
+def tournament_title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entrant's chances of reaching the final and of winning, if its tournament were a seeded knockout."""
+    output_dir = scratch_folder(spark)
+    prepare_serving(spark, data_dir, output_dir)
+    return write_title_odds(spark, data_dir, output_dir)
+
+
+def serving_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage and quality in each test year with fresh features, a yearly snapshot and one that is never renewed."""
+    return backtest_serving(spark, data_dir, scratch_folder(spark))

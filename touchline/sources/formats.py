@@ -1,4 +1,4 @@
-"""The two text formats that other tools consume: the feature table as CSV and the team snapshot as JSON."""
+"""The text formats that other tools consume: the feature table as CSV, and the team snapshot and recipe as JSON."""
 
 from uuid import uuid4
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
+from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.schemas import SNAPSHOT, SNAPSHOT_VALUES
+from touchline.sources.filesystem import read_text, write_text
+from touchline.sources.versions import Version
 
+_RECIPE_FILE = "recipe.json"
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
@@ -38,3 +42,14 @@ def read_keyed_snapshot(spark: SparkSession, path: str) -> DataFrame:
     teams = F.from_json("value", MapType(StringType(), values), {"mode": "FAILFAST"})
     entries = spark.read.text(path, wholetext=True).select(F.explode(teams).alias("team", "state"))
     return entries.select("team", *(F.nanvl(f"state.{name}", F.lit(None)).alias(name) for name in SNAPSHOT_VALUES))
+
+
+def write_recipe(spark: SparkSession, recipe: Recipe, folder: str) -> None:
+    write_text(spark, f"{folder}/{_RECIPE_FILE}", recipe.to_json())
+
+
+def read_recipe(spark: SparkSession, version: Version) -> Recipe:
+    """The recipe saved with a version of an output; the default one if it has none."""
+    if _RECIPE_FILE not in version.contents:
+        return DEFAULT_RECIPE
+    return Recipe.from_json(read_text(spark, f"{version.path}/{_RECIPE_FILE}"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.plans.corrections import StoredHistory
+from touchline.plans.history import StoredHistory
 from touchline.streaming.runner import start_batches
 
 

@@ -1,70 +1,32 @@
 """Elo ratings, kept current from a stream of results in which older matches may arrive late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from touchline.operators.elo import final_ratings, rate_matches, rating_moves
-from touchline.operators.history import MATCH_ORDER, invalid_matches, valid_matches
-from touchline.operators.joins import lookup
-from touchline.operators.pools import find_pools, with_pool
-from touchline.schemas import FIXTURE_AND_SCORE, MATCH_RESULTS, TEAM_RATINGS
-from touchline.sources.scratch import materialize
+from touchline.operators.elo import TRAINING_RULES
+from touchline.operators.history import invalid_matches, valid_matches
+from touchline.plans.rerating import RATING_TABLES, rerate
+from touchline.schemas import MATCH_RESULTS, TEAM_RATINGS
 from touchline.sources.store import Table, TableStore
 from touchline.streaming.runner import start_commits
 
-_TABLES = {
-    "ratings": Table(TEAM_RATINGS, ["team"]),
-    "rated_matches": Table(
-        "seq bigint, match_date date, home_team string, away_team string, home_score int, away_score int, "
-        "neutral boolean, home_elo_pre double, away_elo_pre double, elo_change double",
-        ["seq"],
-    ),
-    "invalid_matches": Table(StructType([*MATCH_RESULTS, StructField("reason", StringType())])),
-}
+_TABLES = {**RATING_TABLES, "invalid_matches": Table(StructType([*MATCH_RESULTS, StructField("reason", StringType())]))}
 
 
 def open_ratings(spark: SparkSession, output_dir: str) -> TableStore:
-    """The tables `ratings`, `rated_matches` and `invalid_matches`."""
+    """The tables `ratings`, `rated_matches`, `pools` and `invalid_matches`."""
     return TableStore(spark, f"{output_dir}/live_ratings", _TABLES)
 
 
+def read_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
+    return open_ratings(spark, output_dir).read("ratings").select(TEAM_RATINGS.names)
+
+
 def start_ratings(results: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Each batch replays only the pools of its own matches, from the earliest day on which it has one there."""
     return start_commits(results, open_ratings(results.sparkSession, output_dir), _rate_batch, interval)
 
 
 def _rate_batch(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
-    """Wind each touched pool back to its earliest new match and play on from there.
-
-    Every stored match keeps the ratings from before it, so winding back is a lookup. When results arrive in order
-    nothing is undone, and only the batch itself is played.
-    """
-    arrived = valid_matches(batch).select(*FIXTURE_AND_SCORE)
-    first_day = arrived.agg(F.min("match_date")).first()[0]
-    if first_day is None:
-        return {"invalid_matches": invalid_matches(batch)}
-
-    since = materialize(store.read("rated_matches").where(F.col("match_date") >= first_day))
-    pools = find_pools(arrived.union(since.select(*FIXTURE_AND_SCORE)))
-    starts = with_pool(arrived, pools).groupBy("pool").agg(F.min(F.struct(*MATCH_ORDER)).alias("start"))
-    undone = lookup(with_pool(since, pools), starts, ["pool"], "inner").where(F.struct(*MATCH_ORDER) > F.col("start"))
-
-    rewound = materialize(_wind_back(store.read("ratings").join(pools, "team", "left_semi"), undone))
-    rated = materialize(rate_matches(arrived.union(undone.select(*FIXTURE_AND_SCORE)), ratings=rewound, pools=pools))
-    return {
-        "ratings": final_ratings(rated, continuing=rewound),
-        "rated_matches": rated,
-        "invalid_matches": invalid_matches(batch),
-    }
-
-
-def _wind_back(ratings: DataFrame, undone: DataFrame) -> DataFrame:
-    """Each team's rating and number of matches before the first of its undone matches."""
-    per_team = rating_moves(undone).groupBy("team")
-    undo = per_team.agg(F.min_by("elo_pre", F.struct(*MATCH_ORDER)).alias("before"), F.count("*").alias("undone"))
-    return ratings.join(undo, "team", "left").select(
-        "team",
-        F.coalesce("before", "elo").alias("elo"),
-        (F.col("n_matches") - F.coalesce("undone", F.lit(0))).alias("n_matches"),
-    )
+    return rerate(store, [TRAINING_RULES], valid_matches(batch)).changes | {"invalid_matches": invalid_matches(batch)}
