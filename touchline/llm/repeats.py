@@ -25,7 +25,6 @@ from touchline.llm.arrays import (
     binary_array,
     flat_bytes,
     in_longer_run,
-    list_array,
     offsets_of,
     opens_run,
     slices,
@@ -68,13 +67,14 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
         raise ValueError(f"a window must hold at least one byte, not {window}")
     texts = docs.select(row_key(), text_or_empty().cast("binary").alias("data"), F.lit(1).cast("long").alias("copies"))
     repeats = _repeats(texts, window, min(_ANCHOR_BYTES, (window + 1) // 2))
-    marked = texts.join(repeats, "row_key", "left").select(F.col("row_key.id").alias("doc_id"), "data", "spans")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    spans = F.coalesce("spans", F.array()).alias("spans")
+    marked = texts.join(repeats, "row_key", "left").select(F.col("row_key.id").alias("doc_id"), "data", spans)
+    schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     return marked.mapInArrow(_remove, schema)
 
 
 def _repeats(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """A stored table of `row_key` and the `spans` that repeated windows cover, for texts with a number of `copies`."""
+    """A stored table of `row_key` and the maximal `spans` of repeated windows, for texts with numbers of `copies`."""
     all_places = store(texts.mapInArrow(partial(_places, window, gram), _PLACES))
     anchors = all_places.groupBy("anchor").agg(F.sum("copies").alias("uses"))
     places = store(lookup(all_places, anchors.where(F.col("uses") > 1), ["anchor"], "left_semi"))
@@ -95,11 +95,19 @@ def _repeats(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     within = found.select(*_SEGMENT, F.col("start").alias("first"), F.col("end").alias("last"))
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
-    repeats = store(lookup(places, within, _SEGMENT, "inner").groupBy("row_key").agg(F.collect_set(span).alias("spans")))
+    per_text = lookup(places, within, _SEGMENT, "inner").groupBy("row_key")
+    repeats = store(per_text.agg(let(F.sort_array(F.collect_set(span)), _maximal_spans).alias("spans")))
     discard(places, segments)
     return repeats
 
 
+def _maximal_spans(spans: Column) -> Column:
+    """Join the spans that overlap or touch. They cover different windows, so their ends ascend with their starts."""
+    opening = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > F.get(spans, i - 1)["end"]))
+    closing = F.filter(spans, lambda span, i: (i == F.size(spans) - 1) | (F.get(spans, i + 1)["start"] > span["end"]))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
+
+
 def _places(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "data"):
         raw, offsets = flat_bytes(part["data"])
@@ -211,24 +219,16 @@ def _merge(shards: pa.Table, window: int) -> pa.Table:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each text's overlapping and touching spans, and cut them out."""
     for part in slices(batches, "data"):
         raw, offsets = flat_bytes(part["data"])
-        text = pc.list_parent_indices(part["spans"]).to_numpy()
-        starts, ends = (field.to_numpy() + offsets[text] for field in part["spans"].flatten().flatten())
-        order = np.argsort(starts)
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
-        opens = opens_run(text)
-        opens[1:] |= starts[1:] > ends[:-1]
-        text, starts, ends = text[opens], starts[opens], ends[np.roll(opens, -1)]
-        span_offsets = np.searchsorted(text, np.arange(len(part) + 1))
-        spans = pa.StructArray.from_arrays([starts - offsets[text], ends - offsets[text]], ["start", "end"])
+        counts = pc.list_value_length(part["spans"]).to_numpy()
+        starts, ends = (edge.to_numpy() + np.repeat(offsets[:-1], counts) for edge in part["spans"].flatten().flatten())
         kept = np.frombuffer(raw, np.uint8)[~_covered(starts, ends, len(raw))]
         yield pa.record_batch(
             {
                 "doc_id": part["doc_id"],
                 "n_bytes": np.diff(offsets),
-                "spans": list_array(spans, span_offsets),
-                "kept": binary_array(kept, offsets - offsets_of(ends - starts)[span_offsets]),
+                "spans": part["spans"],
+                "kept": binary_array(kept, offsets - offsets_of(ends - starts)[offsets_of(counts)]),
             }
         )
