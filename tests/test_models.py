@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import QUICK_LINEUP, assert_same_rows
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES
-from touchline.models.classifiers import Logistic
+from touchline.models.classifiers import Forest, Logistic, predict
 from touchline.models.experiments import ablate, assess, backtest, search_settings
 from touchline.models.importance import permutation_importance, shuffled_variants
 from touchline.models.lineup import (
@@ -22,7 +22,6 @@ from touchline.models.lineup import (
     CALIBRATED,
     DEFAULT_LINEUP,
     FOREST,
-    predict,
     score_models,
 )
 from touchline.operators.evaluation import model_quality
@@ -56,7 +55,7 @@ def test_models_beat_the_baseline_and_balancing_finds_draws(scored):
         assert quality[name].naive_accuracy + 0.1 < quality[name].accuracy < 0.75
     assert quality[BALANCED].accuracy > 0.5
     assert quality[BALANCED].draw_recall > 0.2 > quality[BOOSTED].draw_recall
-    assert all(quality[name].log_loss < math.log(3) for name in (FOREST, BOOSTED, BALANCED))
+    assert all(quality[name].log_loss < math.log(3) for name in ALL_MODELS)
 
 
 def test_probabilities_add_up_and_the_likeliest_outcome_is_called(scored, split):
@@ -74,6 +73,17 @@ def test_the_forest_has_300_trees_in_different_groves(models):
     assert len({tuple(grove.featureImportances) for grove in groves}) == len(groves)
 
 
+def test_the_forest_grows_leaves_down_to_single_rows(models, split):
+    nodes = sum(stage.totalNumNodes for stage in models[FOREST].stages if stage.hasParam("numTrees"))
+    leaves_per_tree = nodes / 2 / 300
+    assert leaves_per_tree > max(1000, split.size(CORE, CALIB) / 10)
+
+
+def test_voting_grove_by_grove_equals_the_whole_forest(split):
+    forest, train, test = Forest(trees=10, max_depth=3, max_grove_trees=1), split.period(CALIB), split.period(TEST)
+    assert_same_rows(forest.vote(train, test), predict(forest.fit(train), test))
+
+
 def test_calibration_is_monotone_and_reproduces_the_outcome_shares(models, split):
     maps = [stage for stage in models[CALIBRATED].stages if isinstance(stage, IsotonicRegressionModel)]
     assert len(maps) == 3 and all(np.all(np.diff(stage.predictions.toArray()) >= 0) for stage in maps)

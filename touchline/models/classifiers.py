@@ -6,22 +6,24 @@ Each learns from rows with a unique `seq`, a `result` and the feature columns.
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
 from touchline.functions.measures import share
-from touchline.functions.outcomes import OUTCOMES, is_result
-from touchline.models.stages import OutcomeCall, OutcomeScores, score_column, working_column
+from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result
+from touchline.models.stages import FillGaps, OutcomeCall, OutcomeScores, known_value, score_column, working_column
 from touchline.operators.splits import EmptySplitError, class_weights
 from touchline.schemas import FEATURES
 from touchline.settings import SHUFFLE_PARTITIONS
-from touchline.sources.scratch import materialize, shared_folder
+from touchline.sources.scratch import discard, materialize, shared_folder
 
 SEED = 42
 
@@ -31,6 +33,10 @@ _VECTOR = working_column("features")
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 2_000_000
 
+# The groves that grow at the same time, and the nodes that one may reach. A single tree is never limited.
+_GROVES_AT_ONCE = 8
+_GROVE_NODES = 1_000_000
+
 
 def _fit_classifier(classifier: ProbabilisticClassifier, rows: DataFrame, label: Column, output: str) -> Transformer:
     """Fit an MLlib classifier that adds nothing but its vector of probabilities, in the `output` column."""
@@ -45,6 +51,15 @@ def _class_index() -> Column:
     return index.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}})
 
 
+def _call() -> OutcomeCall:
+    return OutcomeCall({outcome: score_column(outcome) for outcome in OUTCOMES})
+
+
+def predict(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Each labelled row's `seq` and `result`, with the model's probabilities and prediction."""
+    return model.transform(rows).select("seq", "result", *PROBABILITIES, "prediction")
+
+
 @dataclass(frozen=True)
 class Learner(ABC):
     """The settings of a model. `balanced` weights the rows so that every outcome has the same say."""
@@ -54,24 +69,28 @@ class Learner(ABC):
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit the model. A feature that is null when the model is applied takes its mean over these rows."""
-        spark, size = rows.sparkSession, rows.count()
+        assembly, examples, size = self._prepare(rows)
+        return PipelineModel([*assembly.stages, *self._fit_scorers(examples, size), _call()])
+
+    def _prepare(self, rows: DataFrame) -> tuple[PipelineModel, DataFrame, int]:
+        """The stages that assemble the feature vector, the stored examples to learn from, and their number."""
+        spark = rows.sparkSession
+        size, *means = rows.agg(F.count("*"), *(F.avg(known_value(name)) for name in self.features)).first()
         if not size:
             raise EmptySplitError("there are no rows to fit a model on")
         # MLlib checkpoints its own iterations, provided that the context has a folder for it.
         shared_folder(spark)
 
         filled = [working_column("filled", name) for name in self.features]
-        imputer = Imputer(inputCols=list(self.features), outputCols=filled).fit(rows)
-        assembler = VectorAssembler(inputCols=filled, outputCol=_VECTOR)
-        examples = assembler.transform(imputer.transform(self._weighted(rows)))
-        examples = examples.select("seq", "result", "weight", _VECTOR)
+        fill_gaps = FillGaps(dict(zip(self.features, means)))
+        assembly = PipelineModel([fill_gaps, VectorAssembler(inputCols=filled, outputCol=_VECTOR)])
+        examples = assembly.transform(self._weighted(rows)).select("seq", "result", "weight", _VECTOR)
 
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
         partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), SHUFFLE_PARTITIONS.get(spark))
         partitions = max(partitions, math.ceil(size / _MAX_PARTITION_ROWS), 2)
         examples = examples.repartition(partitions, "seq").sortWithinPartitions("seq")
-        call = OutcomeCall({outcome: score_column(outcome) for outcome in OUTCOMES})
-        return PipelineModel([imputer, assembler, *self._fit_scorers(examples.checkpoint()), call])
+        return assembly, examples.checkpoint(), size
 
     def _weighted(self, rows: DataFrame) -> DataFrame:
         if not self.balanced:
@@ -80,7 +99,7 @@ class Learner(ABC):
         return rows.join(F.broadcast(class_weights(rows).select("result", "weight")), "result")
 
     @abstractmethod
-    def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
+    def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
         """Fit the stages that lead from the feature vector to each outcome's `score_column`."""
 
 
@@ -89,7 +108,8 @@ class Boosting(Learner):
     """Gradient-boosted trees. MLlib boosts two classes only, so each outcome is boosted against the rest.
 
     A random `holdout_share` of the rows is kept aside, and boosting stops once an iteration lowers the loss on them
-    by less than the fraction `tolerance`.
+    by less than the fraction `tolerance`. If the rows are so few that none or all are kept aside, all of them are
+    learnt from and every iteration runs.
     """
 
     max_iterations: int = 400
@@ -101,9 +121,9 @@ class Boosting(Learner):
     holdout_share: float = 0.1
     tolerance: float = 1e-4
 
-    def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
+    def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
         examples = examples.withColumn("held_out", F.rand(self.seed) < self.holdout_share)
-        can_stop_early = examples.select("held_out").distinct().count() == 2
+        can_stop_early = not any(examples.where(F.col("held_out") == side).isEmpty() for side in (True, False))
 
         def fit_against_rest(outcome: str) -> Transformer:
             booster = GBTClassifier(
@@ -127,40 +147,64 @@ class Boosting(Learner):
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest, grown as equal groves side by side, which MLlib does several times faster than all at once.
+    """A random forest whose trees grow until their depth runs out or their leaves are pure, down to single rows.
 
-    Every leaf holds at least `min_leaf_share` of the rows. That bounds the size of the model, which is sent to every
-    executor, however much data it learns from.
+    It is grown as equal groves side by side, which MLlib does several times faster than all at once. Such a forest has
+    millions of nodes, so `fit` needs a large heap on large data; `vote` never holds more than a few groves.
     """
 
     trees: int = 300
     max_depth: int = 18
     seed: int = SEED
-    min_leaf_rows: int = 20
-    min_leaf_share: float = 0.001
+    min_leaf_rows: int = 1
+    max_bins: int = 64
     max_grove_trees: int = 20
 
-    def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
-        grove_trees = max(size for size in range(1, self.max_grove_trees + 1) if self.trees % size == 0)
-
-        def grow(grove: int) -> Transformer:
-            forest = RandomForestClassifier(
-                numTrees=grove_trees,
-                maxDepth=self.max_depth,
-                # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
-                seed=self.seed + grove * 2**32,
-                featureSubsetStrategy="sqrt",
-                minInstancesPerNode=self.min_leaf_rows,
-                minWeightFractionPerNode=self.min_leaf_share,
-                cacheNodeIds=True,
-            )
-            return _fit_classifier(forest, examples, _class_index(), working_column("votes", grove))
-
-        groves = run_together(examples.sparkSession, grow, range(self.trees // grove_trees))
+    def vote(self, rows: DataFrame, test: DataFrame) -> DataFrame:
+        """`predict(self.fit(rows), test)`, with each grove let go once the test rows have its votes."""
+        assembly, examples, size = self._prepare(rows)
+        grove_trees, scores = self._grove_trees(size), [score_column(outcome) for outcome in OUTCOMES]
+        groves = range(self.trees // grove_trees)
+        tally = materialize(assembly.transform(test).select("seq", "result", _VECTOR, *map(F.lit(0.0).alias, scores)))
+
+        def ballot(grove: int) -> DataFrame:
+            voted = self._grow(examples, grove, grove_trees).transform(tally)
+            return materialize(voted.select("seq", vector_to_array(working_column("votes", grove)).alias("votes")))
+
+        for first in groves[::_GROVES_AT_ONCE]:
+            ballots = run_together(rows.sparkSession, ballot, groves[first : first + _GROVES_AT_ONCE]).values()
+            sums = F.array(*(F.sum(F.col("votes")[index]) for index in range(len(scores)))).alias("votes")
+            counted = tally.join(reduce(DataFrame.union, ballots).groupBy("seq").agg(sums), "seq")
+            added = {name: F.col(name) + F.col("votes")[index] for index, name in enumerate(scores)}
+            spent, tally = tally, materialize(counted.withColumns(added).drop("votes"))
+            discard(spent, *ballots)
+        return predict(_call(), tally)
+
+    def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
+        trees = self._grove_trees(size)
+        grow = partial(self._grow, examples, trees=trees)
+        groves = run_together(examples.sparkSession, grow, range(self.trees // trees))
         votes = [working_column("votes", grove) for grove in groves]
         scores = OutcomeScores({outcome: dict.fromkeys(votes, index) for index, outcome in enumerate(OUTCOMES)})
         return [*groves.values(), scores]
 
+    def _grove_trees(self, size: int) -> int:
+        most = min(self.max_grove_trees, _GROVE_NODES // min(2 ** (self.max_depth + 1), size))
+        return max((trees for trees in range(1, most + 1) if self.trees % trees == 0), default=1)
+
+    def _grow(self, examples: DataFrame, grove: int, trees: int) -> Transformer:
+        forest = RandomForestClassifier(
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
+            seed=self.seed + grove * 2**32,
+            featureSubsetStrategy="sqrt",
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            cacheNodeIds=True,
+        )
+        return _fit_classifier(forest, examples, _class_index(), working_column("votes", grove))
+
 
 @dataclass(frozen=True)
 class Logistic(Learner):
@@ -168,7 +212,7 @@ class Logistic(Learner):
 
     features: tuple[str, ...] = ("elo_diff", "is_neutral")
 
-    def _fit_scorers(self, examples: DataFrame) -> list[Transformer]:
+    def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
         votes = working_column("votes")
         regression = LogisticRegression(family="multinomial", regParam=0.0, tol=1e-8)
         scores = OutcomeScores({outcome: {votes: index} for index, outcome in enumerate(OUTCOMES)})

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
-from touchline.functions.outcomes import PROBABILITIES, log_loss
-from touchline.models.classifiers import Boosting, Forest, calibrate
+from touchline.functions.outcomes import log_loss
+from touchline.models.classifiers import Boosting, Forest, calibrate, predict
 from touchline.operators.splits import CALIB, CORE, TimeSplit
 
 FOREST = "random_forest"
@@ -44,12 +44,11 @@ class Lineup:
 DEFAULT_LINEUP = Lineup()
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Each labelled row's `seq` and `result`, with the model's probabilities and prediction."""
-    return model.transform(rows).select("seq", "result", *PROBABILITIES, "prediction")
+def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    return as_scored({name: predict(model, rows) for name, model in models.items()})
 
 
-def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    """The models' predictions as the scored rows that the evaluation reports take."""
-    predictions = (predict(model, rows).withColumn("model_name", F.lit(name)) for name, model in models.items())
-    return reduce(DataFrame.union, predictions).withColumn("loss", log_loss())
+def as_scored(predictions: Mapping[str, DataFrame]) -> DataFrame:
+    """The predictions of several models as the scored rows that the evaluation reports take."""
+    named = (rows.withColumn("model_name", F.lit(name)) for name, rows in predictions.items())
+    return reduce(DataFrame.union, named).withColumn("loss", log_loss())

@@ -1,10 +1,10 @@
-"""The two pipeline stages that turn MLlib's vectors into named outcome columns."""
+"""The pipeline stages around MLlib's own: filling gaps before them, and naming the outcomes after them."""
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import likeliest_outcome, normalised
@@ -17,10 +17,30 @@ def working_column(*parts: object) -> str:
     return _WORKING_PREFIX + "_".join(map(str, parts))
 
 
+def known_value(feature: str) -> Column:
+    return F.nanvl(F.col(feature).cast("double"), F.lit(None))
+
+
 def score_column(outcome: str) -> str:
     return working_column("score", outcome)
 
 
+class FillGaps(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Copies each feature to a working column, with its mean in place of null and NaN."""
+
+    means = Param(Params._dummy(), "means", "per feature, its mean over the training rows")
+
+    def __init__(self, means: dict[str, float] | None = None):
+        super().__init__()
+        self._set(means=means)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        means = self.getOrDefault(self.means)
+        return dataset.withColumns(
+            {working_column("filled", name): F.coalesce(known_value(name), F.lit(means[name])) for name in means}
+        )
+
+
 class OutcomeScores(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Gives each outcome one score: the mean of the vector elements that speak for it."""
 
