@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_the_files_hold_what_is_left(spark, medium_
     assert all(row == raw[doc_id] for doc_id, row in mixed.items())
     assert len({row.text for row in distinct.values()}) == len(distinct)
     items = read_corpus_table(spark, medium_data, "benchmark").collect()
-    assert clean.keys() == {doc_id for doc_id, row in distinct.items() if all(item.text not in row.text for item in items)}
+    leaking = {doc_id for doc_id, row in distinct.items() if any(item.text in row.text for item in items)}
+    assert clean.keys() == distinct.keys() - leaking
 
     configure({corpus_pipeline.TOKEN_FOLDER: output_dir})
     assert_same_rows(corpus_pipeline.run(spark, medium_data), results[-1])

@@ -10,7 +10,13 @@ from tests.llm.documents import ascii_lower, frame, odd_rows, prose, words
 from tests.support import assert_same_rows
 from touchline.llm import jaccard_join
 from touchline.llm.corpus import read_corpus_table
-from touchline.llm.jaccard_join import TILE_SHINGLES, bitmap, drop_near_duplicates, near_duplicate_groups, overlap_bounds
+from touchline.llm.jaccard_join import (
+    TILE_SHINGLES,
+    bitmap,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    overlap_bounds,
+)
 from touchline.llm.queries import near_duplicates
 
 

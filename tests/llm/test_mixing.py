@@ -26,7 +26,8 @@ def tokens_by(sample, margin, weight):
 
 
 def test_expected_and_drawn_tokens_meet_all_margins(spark, rows):
-    targets = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"en": 2, "de": 1, None: 1}, "topic": dict.fromkeys(range(8), 1)}
+    targets = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"en": 2, "de": 1, None: 1}}
+    targets["topic"] = dict.fromkeys(range(8), 1)
     sample = sample_mixture(frame(spark, rows), Mixture(targets=targets, token_share=0.4)).collect()
     budget = 0.4 * sum(row.tokens for row in sample)
     assert all(0 < row.probability <= 1 and row.tokens == len(rows[row.doc_id][1].split()) for row in sample)

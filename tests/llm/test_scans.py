@@ -42,10 +42,12 @@ PERSONAL_RULES = {
 }
 FRAGMENTS = [
     *" \n:=\"'._-+@()😀é0159aF",
-    *("token", "PassWd", "api_key", "ſecret", "token=", "AKIA", "Q7W8E9R1", "0123abcd9876", "a@b.c", "x.y", "1.2.", "255"),
-    *("256", "0000000000007", "4111 1111 ", "1111-1111", "4111111111111111", "+1 (555) ", "555-0100", "10.0.0.1"),
+    *("token", "PassWd", "api_key", "ſecret", "token=", "AKIA", "Q7W8E9R1", "0123abcd9876"),
+    *("a@b.c", "x.y", "1.2.", "255", "256", "0000000000007"),
+    *("4111 1111 ", "1111-1111", "4111111111111111", "+1 (555) ", "555-0100", "10.0.0.1"),
 ]
 SCANS = [(scan_secrets, SECRET_RULES), (scan_personal_data, PERSONAL_RULES)]
+QUERIES = [(secret_findings, SECRET_RULES), (personal_data_findings, PERSONAL_RULES)]
 
 
 def brute_force(text, rules):
@@ -60,7 +62,7 @@ def brute_force(text, rules):
 
 def spans_of(spark, scan, texts, **options):
     found = scan(frame(spark, list(enumerate(texts))), **options).sort("doc_id").collect()
-    return [[(span.kind, text[span.start : span.end], span.score) for span in row.spans] for text, row in zip(texts, found)]
+    return [[(kind, texts[number][start:end], score) for kind, start, end, score in spans] for number, spans in found]
 
 
 @pytest.mark.parametrize(("scan", "rules"), SCANS)
@@ -74,16 +76,17 @@ def test_rule_spans_equal_plain_regular_expressions(spark, scan, rules):
     assert_same_rows([(row.doc_id, [span[:3] for span in row.spans if span.kind in rules]) for row in found], expected)
 
 
-@pytest.mark.parametrize("scan", [scan_secrets, scan_personal_data])
-def test_long_runs_take_neither_stack_nor_quadratic_time(spark, scan):
-    texts = ["7" * 300_000, "7 " * 150_000, "z" * 300_000 + "@", "a@" + "b." * 150_000, "Word_" * 60_000, "+" + "1." * 150_000]
-    kinds = [{span[0] for span in spans} for spans in spans_of(spark, scan, texts)]
-    nothing = set()
-    assert kinds == ([{"hex"}, *[nothing] * 5] if scan is scan_secrets else [*[nothing] * 3, {"email"}, nothing, {"ip"}])
+@pytest.mark.parametrize(
+    ("scan", "expected"), [(scan_secrets, {"7": {"hex"}}), (scan_personal_data, {"b.": {"email"}, "1.": {"ip"}})]
+)
+def test_long_runs_take_neither_stack_nor_quadratic_time(spark, scan, expected):
+    runs = {"7": "{}", "7 ": "{}", "z": "{}@", "b.": "a@{}", "Word_": "{}", "1.": "+{}"}
+    found = spans_of(spark, scan, [form.format(unit * (300_000 // len(unit))) for unit, form in runs.items()])
+    assert {unit: {span[0] for span in spans} for unit, spans in zip(runs, found) if spans} == expected
     assert scan(frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("query", "rules"), [(secret_findings, SECRET_RULES), (personal_data_findings, PERSONAL_RULES)])
+@pytest.mark.parametrize(("query", "rules"), QUERIES)
 def test_queries_digest_the_rule_spans_without_python_or_shuffle(spark, medium_data, query, rules):
     expected = []
     for doc in read_corpus_table(spark, medium_data).collect():
@@ -110,7 +113,7 @@ def test_incremental_entropy_equals_recounting_each_window(spark):
 
 def test_random_strings_of_each_class_are_found_by_entropy(spark):
     draw = random.Random(3)
-    alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    alphabets = [string.digits + letters for letters in ("ABCDEF", string.ascii_lowercase, string.ascii_letters + "+/")]
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(200)]
     found = spans_of(spark, scan_secrets, [f"use {key} here" for key in keys])
     caught = [("entropy", key) in [span[:2] for span in spans] for key, spans in zip(keys, found)]

@@ -26,7 +26,8 @@ FRAGMENTS = [
     *("  ", "\n\n", "'ll", "'re", "<|endoftext|>", "<|startoftext|>", "<|eNDOFTEXt|>", "the", "10", "antidisestablish"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=20)
-ROWS = [*odd_rows(), (1, "It's  <|endoftext|>\n\nthey'll 3.14 " * 3), (2, "x" * 5000), (3, " a" * 1024), (4, " a" * 1025)]
+ROWS = [*odd_rows(), (1, "It's  <|endoftext|>\n\nthey'll 3.14 " * 3), (2, "x" * 5000)]
+ROWS += [(count, " a" * count) for count in (1024, 1025)]
 
 
 @cache
@@ -71,7 +72,8 @@ def expected_counts(rows):
 
 @pytest.mark.parametrize("survey_docs", [0, 100])
 def test_counts_do_not_depend_on_the_broadcast_table(spark, survey_docs):
-    assert_same_rows(count_tokens(frame(spark, ROWS), COUNTING_TOKENIZER, survey_docs=survey_docs), expected_counts(ROWS))
+    counts = count_tokens(frame(spark, ROWS), COUNTING_TOKENIZER, survey_docs=survey_docs)
+    assert_same_rows(counts, expected_counts(ROWS))
 
 
 def test_the_count_query_is_exact_and_shuffles_nothing(spark, small_data):

@@ -31,7 +31,7 @@ def transform_shards(symbols: np.ndarray, rows: np.ndarray, strings: np.ndarray)
 
 
 def _rank_suffixes(keys: np.ndarray) -> np.ndarray:
-    """Rank by prefix doubling, sorting again only the suffixes that are still tied. Each string ends in a unique key."""
+    """Rank by prefix doubling, sorting again only the suffixes still tied. Each string ends in a unique key."""
     ranks = np.empty(len(keys), np.int64)
     suffixes = rows = np.arange(len(keys))
     sorted_by = 1
@@ -60,7 +60,7 @@ class ShardMerge:
         has_symbol[heads + np.repeat(shard_bounds[:-1], strings)] = False
         is_filled[empty_suffixes] = False
 
-        # Last-to-first mapping: within a shard, the rows that follow a symbol are in the order of those that open with it.
+        # Last-to-first mapping: in a shard, the rows after a symbol are in the order of those that open with it.
         self._letters = np.unique(transforms, return_inverse=True)[1]
         in_order = np.flatnonzero(has_symbol)
         for key in (self._letters, owners(np.diff(shard_bounds))):

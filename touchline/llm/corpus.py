@@ -36,7 +36,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A key by which results find their way back to a text, even if ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("hash")).alias("row_key")
+    fields = F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("hash")
+    return F.struct(*fields).alias("row_key")
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

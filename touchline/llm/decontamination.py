@@ -79,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """`find_leaks` per input row: `doc_id`, `contaminated`, `n_items`, and the best covered `item_id` and `coverage`."""
+    """`find_leaks` per input row: `doc_id`, `contaminated`, `n_items`, and the `item_id` of most `coverage`."""
     best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
     per_document = find_leaks(docs, benchmark, rules).groupBy("doc_id")
     leaks = per_document.agg(F.count("*").alias("n_items"), best, F.max("coverage").alias("coverage"))

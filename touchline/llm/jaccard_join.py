@@ -160,8 +160,8 @@ def _tiles(seats: DataFrame) -> DataFrame:
     def strip(side: Column, count: str) -> Column:
         return F.when(side, F.pmod(F.xxhash64("set_id"), count)).otherwise(F.col("facing"))
 
-    tile = F.xxhash64("meeting", strip(host, "host_strips"), strip(~host, "guest_strips"))
-    return attended.withColumn("facing", F.explode(facing)).select(tile.alias("tile"), "set_id", "size", "group", "host")
+    tile = F.xxhash64("meeting", strip(host, "host_strips"), strip(~host, "guest_strips")).alias("tile")
+    return attended.withColumn("facing", F.explode(facing)).select(tile, "set_id", "size", "group", "host")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -175,19 +175,20 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, {"group": "node"}).withColumn("group", F.coalesce("component", "group")).drop("component")
+    followed = lookup(rows, components, {"group": "node"})
+    return followed.withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
 def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         hashes, offsets = shingle_sets(part["text"], width)
         bitmaps = [bitmap(own) for own in np.split(hashes, offsets[1:-1])]
-        signed = pa.record_batch({"set_id": part["set_id"], "bitmap": bitmaps, "shingles": binary_array(hashes, offsets)})
-        yield signed.filter(pc.equal(part["digest"], set_digests(hashes, offsets)))
+        signed = {"set_id": part["set_id"], "bitmap": bitmaps, "shingles": binary_array(hashes, offsets)}
+        yield pa.record_batch(signed).filter(pc.equal(part["digest"], set_digests(hashes, offsets)))
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """A power of two of bits, in proportion to the set. Folding its halves together gives the bitmap of half the size."""
+    """A power of two of bits, in proportion to the set. Folded in half, it is the bitmap of half the size."""
     bits = max(2 ** (len(shingles) * _BITS_PER_SHINGLE - 1).bit_length(), 128)
     return np.packbits(np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
@@ -197,7 +198,8 @@ def overlap_bounds(bitmaps: list[bytes], sizes: np.ndarray, hosts: np.ndarray, g
     words = min(map(len, bitmaps)) // 8
     folded = np.array([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, words)) for own in bitmaps])
     differing = np.bitwise_count(folded[hosts, None] ^ folded[guests]).sum(axis=2, dtype=np.int64)
-    return np.minimum((sizes[hosts, None] + sizes[guests] - differing) // 2, np.minimum.outer(sizes[hosts], sizes[guests]))
+    smaller = np.minimum.outer(sizes[hosts], sizes[guests])
+    return np.minimum((sizes[hosts, None] + sizes[guests] - differing) // 2, smaller)
 
 
 def _reaches(threshold: Fraction, overlap: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:

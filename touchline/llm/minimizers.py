@@ -17,7 +17,7 @@ _CHUNK = 2**15
 
 
 class Segments(NamedTuple):
-    """Per segment: its `text`, its byte range in all texts together, its `anchor` and the bytes that `lead` up to it."""
+    """Per segment: its `text`, its byte range among all texts, its `anchor` and the bytes that `lead` up to it."""
 
     text: np.ndarray
     start: np.ndarray

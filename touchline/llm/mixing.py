@@ -145,7 +145,8 @@ def _level_targets(cells: DataFrame, margin: str, level: str, mixture: Mixture,
     multiple = 0.0
     while True:
         exhausted = F.col("supply") <= multiple * F.col("weight")
-        given, open_weight = levels.agg(F.sum(F.when(exhausted, F.col("supply"))), F.sum(F.when(~exhausted, weight))).first()
+        totals = F.sum(F.when(exhausted, F.col("supply"))), F.sum(F.when(~exhausted, F.col("weight")))
+        given, open_weight = levels.agg(*totals).first()
         needed = (budget - (given or 0)) / open_weight if open_weight else multiple
         if needed <= multiple * (1 + 1e-12):
             return levels.select(level, F.least("supply", multiple * F.col("weight")).alias(f"{level}_target"))

@@ -104,7 +104,9 @@ DETECTORS = (
         "email mail contact write courriel correo",
         marker="@",
     ),
-    Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.5, "ip address host server client login", _is_address),
+    Detector(
+        "ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.5, "ip address host server client login", _is_address
+    ),
     Detector("card", r"[0-9](?:[ -]?[0-9]){13,}+", 0.7, "card credit debit visa karte carte tarjeta", _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, _PHONE_WORDS, _is_phone, marker="+"),
     Detector(

@@ -176,7 +176,8 @@ def _normal_equations(labelled: DataFrame, fourier_map: FourierMap, mean_label:
     sums = labelled.coalesce(parts).mapInArrow(add_rows, "sums binary").withColumn("part", F.spark_partition_id())
     while parts > _SUMS_PER_MERGE:
         parts = -(-parts // _SUMS_PER_MERGE)
-        sums = sums.withColumn("part", F.col("part") % parts).groupBy("part").applyInArrow(merge, "part int, sums binary")
+        siblings = sums.withColumn("part", F.col("part") % parts).groupBy("part")
+        sums = siblings.applyInArrow(merge, "part int, sums binary")
     return total(sums.toArrow())
 
 

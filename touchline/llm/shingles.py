@@ -41,6 +41,7 @@ _BLOCK_BYTES = 4 * 2**20
 _RANGE_BITS = 24
 _MOST_KEY_BITS = 49
 _MEMBER = "row_key struct<id: long, hash: long>, size long, digest binary"
+_BLOCK = f"members array<struct<{_MEMBER}>>, entries binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,7 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     least_bits = _RANGE_BITS + (2 * SHUFFLE_PARTITIONS.get(texts.sparkSession)).bit_length()
     key_bits = min(max(text_bytes.bit_length() + 2, least_bits), _MOST_KEY_BITS)
 
-    packed = texts.mapInArrow(partial(_pack_blocks, width, key_bits), f"members array<struct<{_MEMBER}>>, entries binary")
+    packed = texts.mapInArrow(partial(_pack_blocks, width, key_bits), _BLOCK)
     blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.select("block", "entries").mapInArrow(_ask, "key_range long, block long, uses binary")
     answers = questions.groupBy("key_range").applyInArrow(_answer, "key_range long, block long, ranks binary")
@@ -88,7 +89,7 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
 
 
 def _pack_blocks(width: int, key_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block. Its entries are its sorted pairs of key and member, as differences, one byte plane at a time."""
+    """One row per block. Its entries are the differences of its sorted pairs of key and member, in byte planes."""
     for part in slices(batches, "text", _BLOCK_BYTES):
         hashes, offsets = shingle_sets(part["text"], width)
         sizes, member_bits = np.diff(offsets), (len(part) - 1).bit_length()

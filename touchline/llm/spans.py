@@ -93,4 +93,5 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 
 def listing(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
