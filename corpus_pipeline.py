@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading the Parquet table of the one before. Returns the last one's rows."""
+    """Apply the stages to `documents`, each reading the Parquet table of the one before, and return the last."""
     docs = read_corpus_table(spark, sf_dir)
     spent = []
     for _, stage in STAGES:
