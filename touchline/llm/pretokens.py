@@ -142,7 +142,7 @@ class PieceEncoder:
         if not words:
             return self._encode_each(words)
         joined = _WORD_SEPARATOR.join([*words, ""])
-        ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         is_separator = ids == ids[-1]
         return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
