@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.documents import frame, odd_rows, prose
 from tests.support import assert_same_rows
+from touchline.llm import repeats
 from touchline.llm.bwt import ShardMerge, transform_shards
 from touchline.llm.corpus import read_corpus_table
 from touchline.llm.minimizers import cut_segments
@@ -87,6 +89,14 @@ def test_short_windows_over_two_letters(spark, window):
     assert_same_rows(found_rows(remove_repeats(frame(spark, rows), window)), brute_force(rows, window))
 
 
+def test_a_long_periodic_text_takes_a_few_rows_and_not_one_per_byte(spark):
+    rows = [(1, "<" + "a" * 2_000_000 + ">"), (2, "word " * 400_000)]
+    batch = pa.record_batch({"row_key": [1, 2], "data": [text.encode() for _, text in rows], "copies": [1, 1]})
+    assert sum(map(len, repeats._places(200, 48, [batch]))) < 20
+    expected = [(1, 2_000_002, [(1, 2_000_001)], b"<>"), (2, 2_000_000, [(0, 2_000_000)], b"")]
+    assert_same_rows(found_rows(remove_repeats(frame(spark, rows))), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert_same_rows(found_rows(remove_repeats(frame(spark, rows))), brute_force(rows, 200))

@@ -15,6 +15,8 @@ CORPUS_TABLES = {
     "benchmark": "item_id bigint, text string",
 }
 
+ROW_KEY = "row_key struct<id: long, hash: long>"
+
 # A row may hold megabytes here. Parquet's defaults would buffer a hundred of them before looking at their size.
 WIDE_ROWS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 

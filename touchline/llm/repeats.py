@@ -31,8 +31,8 @@ from touchline.llm.arrays import (
     true_runs,
 )
 from touchline.llm.bwt import ShardMerge, transform_shards
-from touchline.llm.corpus import row_key, store, text_or_empty
-from touchline.llm.minimizers import cut_segments
+from touchline.llm.corpus import ROW_KEY, row_key, store, text_or_empty
+from touchline.llm.minimizers import Segments, cut_segments
 from touchline.llm.spans import let
 from touchline.operators.joins import lookup
 from touchline.settings import SHUFFLE_PARTITIONS, Setting
@@ -45,7 +45,7 @@ _ANCHOR_BYTES = 48
 _BUCKET_BYTES = 2**20
 _SHARDING_BYTES = 2 * 2**20
 _SEGMENT = ["anchor", "digest"]
-_PLACES = "row_key struct<id: long, hash: long>, copies long, start int, length int, lead int, anchor long, digest long"
+_PLACES = f"{ROW_KEY}, copies long, start int, stretch int, length int, lead int, anchor long, digest long"
 # What a shard records about each of its strings. `padding` is the number of bytes that align it with the symbols.
 _STRING = np.dtype(
     [("anchor", "<i8"), ("digest", "<i8"), ("length", "<i4"), ("head", "<i4"), ("padding", "u1"), ("has_copies", "?")]
@@ -94,7 +94,7 @@ def _repeats(texts: DataFrame, window: int, gram: int) -> DataFrame:
         found = found.union(refined.select("row_key.*", F.inline("spans")))
 
     within = found.select(*_SEGMENT, F.col("start").alias("first"), F.col("end").alias("last"))
-    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
+    span = F.struct(F.expr("start + first").alias("start"), F.expr("start + stretch + last").alias("end"))
     per_text = lookup(places, within, _SEGMENT, "inner").groupBy("row_key")
     repeats = store(per_text.agg(let(F.sort_array(F.collect_set(span)), _maximal_spans).alias("spans")))
     discard(places, segments)
@@ -109,19 +109,24 @@ def _maximal_spans(spans: Column) -> Column:
 
 
 def _places(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per segment, or per run of identical ones in periodic text, whose last starts `stretch` bytes later."""
     for part in slices(batches, "data"):
         raw, offsets = flat_bytes(part["data"])
-        cut = cut_segments(raw, offsets, window, gram)
-        digests = (xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(cut.start.tolist(), cut.end.tolist()))
+        every = cut_segments(raw, offsets, window, gram)
+        contents = (raw[start:end] for start, end in zip(memoryview(every.start), memoryview(every.end)))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+        firsts = np.flatnonzero(opens_run(every.text, every.anchor, digests))
+        cut, counts = Segments(*(field[firsts] for field in every)), np.diff(firsts, append=len(digests))
         yield pa.record_batch(
             {
                 "row_key": part["row_key"].take(cut.text),
-                "copies": part["copies"].take(cut.text),
+                "copies": part["copies"].to_numpy()[cut.text] * counts,
                 "start": (cut.start - offsets[cut.text]).astype(np.int32),
+                "stretch": (every.start[firsts + counts - 1] - cut.start).astype(np.int32),
                 "length": (cut.end - cut.start).astype(np.int32),
                 "lead": cut.lead.astype(np.int32),
                 "anchor": cut.anchor,
-                "digest": np.fromiter(digests, np.uint64).view(np.int64),
+                "digest": digests[firsts],
             }
         )
 
