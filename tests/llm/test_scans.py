@@ -106,6 +106,7 @@ def test_incremental_entropy_equals_recounting_each_window(spark):
 
     draw = random.Random(2)
     texts = ["".join(draw.choices("ab01Z+/"[: draw.randint(1, 7)], k=draw.randint(1, 60))) for _ in range(200)]
+    texts += ["", *("a" * lead + "0123456789+/" + "a" * 4000 for lead in (4084, 4085, 4095, 4096))]
     peaks = [max((entropy(text[i : i + 12]) for i in range(len(text) - 11)), default=None) for text in texts]
     found = frame(spark, list(enumerate(texts))).select("doc_id", peak_entropy(F.col("text"), 12))
     assert_same_rows(found, list(enumerate(peaks)))

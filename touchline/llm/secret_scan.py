@@ -21,6 +21,8 @@ _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
 _HEX_STRING = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 _CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+# A longer candidate is measured in overlapping pieces, so that it is never held as an array of characters.
+_PIECE_CHARS = 4096
 
 
 @dataclass(frozen=True)
@@ -131,5 +133,11 @@ def peak_entropy(value: Column, window: int) -> Column:
         start = state(F.lit("\0" * 128), F.lit(0.0), F.lit(None).cast("double"))
         return F.aggregate(F.transform(codes, lambda _, i: i), start, step)["least"]
 
-    least_total = let(F.transform(F.split(value, ""), lambda character: F.ascii(character)), slide)
-    return F.log2(F.lit(window)) - least_total / window
+    def least_total(raw: Column) -> Column:
+        def of_piece(first: Column) -> Column:
+            piece = F.substr(raw, first + 1, F.lit(_PIECE_CHARS + window - 1)).cast("string")
+            return let(F.transform(F.split(piece, ""), lambda character: F.ascii(character)), slide)
+
+        return F.array_min(F.transform(F.sequence(F.lit(0), F.length(raw), F.lit(_PIECE_CHARS)), of_piece))
+
+    return F.log2(F.lit(window)) - let(value.cast("binary"), least_total) / window
