@@ -16,15 +16,18 @@ from touchline.llm.jaccard_join import (
     drop_near_duplicates,
     near_duplicate_groups,
     overlap_bounds,
+    similar_pairs,
 )
 from touchline.llm.queries import near_duplicates
 
 
+def shingles(text, width=5):
+    found = re.findall(r"[^ \t-\r]+", ascii_lower(text))
+    return frozenset(tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, min(len(found), 1))))
+
+
 def brute_force(rows, width=5, threshold=Fraction(3, 4)):
-    sets = []
-    for _, text in rows:
-        found = re.findall(r"[^ \t-\r]+", ascii_lower(text))
-        sets.append({tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, min(len(found), 1)))})
+    sets = [shingles(text, width) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -60,6 +63,15 @@ def test_groups_equal_comparing_all_pairs(spark, configure, width, threshold, ti
     assert_same_rows(found, brute_force(rows, width, Fraction(threshold)))
 
 
+def test_the_pairs_are_all_links_between_different_sets(spark):
+    rows = families("pairs")
+    named = {shingles(text): doc_id for doc_id, text in reversed(rows) if text}
+    scored = ((*sorted([named[a], named[b]]), len(a & b) / len(a | b)) for a, b in combinations(named, 2))
+    pairs, members = similar_pairs(frame(spark, rows))
+    assert_same_rows(pairs, [pair for pair in scored if pair[2] >= 0.75])
+    assert_same_rows(members, [(doc_id, named.get(shingles(text), doc_id)) for doc_id, text in rows])
+
+
 def test_one_row_of_each_group_stays_and_exactly_the_threshold_links(spark):
     tied, below = words("tie", 44), words("below", 45)
     rows = [(1, " ".join(tied)), (2, " ".join(tied[:34])), (3, " ".join(below)), (4, " ".join(below[:34]))]

@@ -12,6 +12,7 @@ most near copies. Then only sets of different groups are compared, so a large gr
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binary_array, slices
 from touchline.llm.corpus import row_key, store, text_or_empty
-from touchline.llm.shingles import index_sets, set_digests, shingle_sets
+from touchline.llm.shingles import first_row, index_sets, set_digests, shingle_sets
 from touchline.operators.components import connected_components, contract, expand
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import top_rows
@@ -36,6 +37,18 @@ _SET_OVERHEAD = 512
 _BITS_PER_SHINGLE = 4
 _SIGNATURES = "set_id long, bitmap binary, shingles binary"
 _PAIR = ["a", "b", "group_a", "group_b"]
+_LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The stored tables of `index_sets` and `_circles`, and the bitmap and shingles of every set in a circle."""
+
+    threshold: Fraction
+    members: DataFrame
+    sets: DataFrame
+    circles: DataFrame
+    signatures: DataFrame
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -65,8 +78,28 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return unrepeated.join(later, "row_key", "left_anti").select("document.*")
 
 
-def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Every row's `row_key` and `size`, with the `first_row` and `group_size` of its group."""
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
+    """The links behind `near_duplicate_groups` between representatives, and each row's `doc_id` and `representative`.
+
+    The least id represents all documents with the same set. A link has `doc_a`, `doc_b` and their `similarity`. Where
+    only the groups matter, they are much cheaper, since n near copies have about n * n / 2 links.
+    """
+    index = _build_index(docs, width, threshold)
+    seats = index.circles.withColumns({"meeting": F.col("pivot"), "group": F.col("set_id")})
+    links = store(_links(seats.where("host").union(seats.withColumn("host", F.lit(False))), index, every_link=True))
+    discard(index.circles, index.signatures)
+    names = index.sets.select("set_id", "digest", F.col("row_key.id").alias("representative"))
+    for end in "ab":
+        links = lookup(links, names.select("set_id", F.col("representative").alias(f"id_{end}")), {end: "set_id"})
+    ids = F.array_sort(F.array("id_a", "id_b"))
+    members = lookup(index.members, names, ["digest"]).select("row_key.id", F.coalesce("representative", "row_key.id"))
+    return (
+        links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "similarity"),
+        members.toDF("doc_id", "representative"),
+    )
+
+
+def _build_index(docs: DataFrame, width: int, similarity: float) -> _Index:
     threshold = Fraction(similarity).limit_denominator(10**6)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
@@ -74,20 +107,21 @@ def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     members, sets = index_sets(texts, width, threshold)
     circles = store(_circles(sets, threshold))
     wanted = sets.join(circles.select("set_id").distinct(), "set_id").select("row_key", "set_id", "digest")
-    sign = partial(_sign, width)
-    signatures = store(texts.join(wanted, "row_key").mapInArrow(sign, _SIGNATURES).dropDuplicates(["set_id"]))
-
-    pivot_links = store(_links(_against_pivots(circles), signatures, threshold))
-    first_groups = _components(pivot_links)
-    other_links = store(_links(_across_groups(circles, first_groups), signatures, threshold))
-    merged_groups = _components(other_links)
-    grouped = _regroup(_regroup(sets.withColumn("group", F.col("set_id")), first_groups), merged_groups)
-    first_row = F.min_by("row_key", F.struct(F.col("row_key.id").isNull(), "row_key")).alias("first_row")
-    groups = grouped.groupBy("group").agg(first_row, F.sum("copies").alias("group_size"))
+    signed = texts.join(wanted, "row_key").mapInArrow(partial(_sign, width), _SIGNATURES)
+    return _Index(threshold, members, sets, circles, store(signed.dropDuplicates(["set_id"])))
+
+
+def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Every row's `row_key` and `size`, with the `first_row` and `group_size` of its group."""
+    index = _build_index(docs, width, similarity)
+    first_groups = _components(_links(_against_pivots(index.circles), index))
+    merged_groups = _components(_links(_across_groups(index.circles, first_groups), index))
+    grouped = _regroup(_regroup(index.sets.withColumn("group", F.col("set_id")), first_groups), merged_groups)
+    groups = grouped.groupBy("group").agg(first_row().alias("first_row"), F.sum("copies").alias("group_size"))
     by_digest = store(lookup(grouped, groups, ["group"]).select("digest", "first_row", "group_size"))
-    discard(sets, circles, signatures, pivot_links, other_links, first_groups, merged_groups)
+    discard(index.sets, index.circles, index.signatures, first_groups, merged_groups)
     alone = {"first_row": F.coalesce("first_row", "row_key"), "group_size": F.coalesce("group_size", F.lit(1))}
-    return lookup(members, by_digest, ["digest"]).withColumns(alone)
+    return lookup(index.members, by_digest, ["digest"]).withColumns(alone)
 
 
 def _circles(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -128,8 +162,9 @@ def _across_groups(circles: DataFrame, groups: DataFrame) -> DataFrame:
     return divided.select("set_id", "size", "group", F.inline(roles)).where("taken")
 
 
-def _links(seats: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+def _links(seats: DataFrame, index: _Index, every_link: bool = False) -> DataFrame:
     """Links `a`, `b` between groups, enough to connect every similar host and guest of the same `meeting`."""
+    signatures, threshold = index.signatures, index.threshold
     signed = lookup(_tiles(seats), signatures.select("set_id", "bitmap"), ["set_id"], "inner")
     seat = F.struct("set_id", "size", "group", "host", "bitmap")
     tiles = signed.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
@@ -143,7 +178,7 @@ def _links(seats: DataFrame, signatures: DataFrame, threshold: Fraction) -> Data
     filled = lookup(needed, signatures.select("set_id", "shingles"), ["set_id"], "inner").groupBy("tile")
     contents = F.collect_list(F.struct("set_id", "shingles")).alias("sets")
     checked = filled.agg(F.first("pairs", ignorenulls=True).alias("pairs"), contents)
-    return checked.mapInArrow(partial(_intersect, threshold), "a long, b long")
+    return checked.mapInArrow(partial(_intersect, threshold, every_link), "a long, b long, similarity double")
 
 
 def _tiles(seats: DataFrame) -> DataFrame:
@@ -166,11 +201,12 @@ def _tiles(seats: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """A stored table of `node` and `component`. Most links form stars around their least node, which collapse first."""
+    links = store(links.select("a", "b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("least"))
     merge = store(ends.groupBy("node").agg(F.min("least").alias("merged_into")))
     between_stars = connected_components(contract(links, merge), "a", "b")
     components = store(expand(between_stars, merge))
-    discard(merge, between_stars)
+    discard(links, merge, between_stars)
     return components
 
 
@@ -221,14 +257,15 @@ def _bound_overlaps(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch(list(np.concatenate(found, axis=1)), ["tile", *_PAIR])
 
 
-def _intersect(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _intersect(threshold: Fraction, every_link: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        links = [link for tile in zip(batch["pairs"], batch["sets"]) for link in _tile_links(threshold, *tile)]
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        tiles = zip(batch["pairs"], batch["sets"])
+        links = [link for pairs, sets in tiles for link in _tile_links(pairs, sets, threshold, every_link)]
+        yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
 
 
-def _tile_links(threshold: Fraction, pairs: pa.ListScalar, sets: pa.ListScalar) -> Iterator[tuple[int, int]]:
-    """Check a tile's pairs exactly, but for those whose groups its earlier links have already connected."""
+def _tile_links(pairs: pa.ListScalar, sets: pa.ListScalar, threshold: Fraction, every_link: bool) -> Iterator[tuple]:
+    """Check a tile's pairs exactly. Unless every link is wanted, skip those that its earlier links have connected."""
     ids, contents = (field.to_pylist() for field in sets.values.flatten())
     shingles = {set_id: np.frombuffer(content, np.uint64) for set_id, content in zip(ids, contents)}
     merged_into: dict[int, int] = {}
@@ -244,5 +281,6 @@ def _tile_links(threshold: Fraction, pairs: pa.ListScalar, sets: pa.ListScalar)
             one, other = shingles[a], shingles[b]
             overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
             if _reaches(threshold, overlap, len(one) + len(other)):
-                merged_into[greater] = lesser
-                yield lesser, greater
+                yield lesser, greater, overlap / (len(one) + len(other) - overlap)
+                if not every_link:
+                    merged_into[greater] = lesser

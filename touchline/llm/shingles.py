@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import (
@@ -33,14 +33,14 @@ from touchline.llm.arrays import (
     sorted_distinct,
     stable_order,
 )
-from touchline.llm.corpus import store
+from touchline.llm.corpus import ROW_KEY, store
 from touchline.settings import SHUFFLE_PARTITIONS
 from touchline.sources.scratch import discard
 
 _BLOCK_BYTES = 4 * 2**20
 _RANGE_BITS = 24
 _MOST_KEY_BITS = 49
-_MEMBER = "row_key struct<id: long, hash: long>, size long, digest binary"
+_MEMBER = f"{ROW_KEY}, size long, digest binary"
 _BLOCK = f"members array<struct<{_MEMBER}>>, entries binary"
 
 
@@ -61,6 +61,11 @@ def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])], pa.binary())
 
 
+def first_row() -> Column:
+    """The `row_key` with the least id of a group, where a null id comes last."""
+    return F.min_by("row_key", F.struct(F.col("row_key.id").isNull(), "row_key"))
+
+
 def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Two stored tables about rows with `row_key` and `text`.
 
@@ -80,8 +85,8 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     prefixes = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, replies: _prefixes(block, replies, threshold), f"{_MEMBER}, host_keys long, prefix array<long>"
     )
-    first_row = F.min_by("row_key", F.struct(F.col("row_key.id").isNull(), "row_key")).alias("row_key")
-    distinct = prefixes.groupBy("digest", "size", "host_keys", "prefix").agg(first_row, F.count("*").alias("copies"))
+    copies = prefixes.groupBy("digest", "size", "host_keys", "prefix")
+    distinct = copies.agg(first_row().alias("row_key"), F.count("*").alias("copies"))
     sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     members = store(blocks.select(F.inline("members")))
     discard(blocks)
