@@ -174,7 +174,7 @@ def _normal_equations(labelled: DataFrame, fourier_map: FourierMap, mean_label:
         return pa.table({"part": rows["part"][:1], "sums": [total(rows).tobytes()]})
 
     sums = labelled.coalesce(parts).mapInArrow(add_rows, "sums binary").withColumn("part", F.spark_partition_id())
-    while parts > _SUMS_PER_MERGE:
+    while parts > 1:
         parts = -(-parts // _SUMS_PER_MERGE)
         siblings = sums.withColumn("part", F.col("part") % parts).groupBy("part")
         sums = siblings.applyInArrow(merge, "part int, sums binary")
