@@ -14,7 +14,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
