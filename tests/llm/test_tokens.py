@@ -22,7 +22,7 @@ from touchline.llm.token_counts import count_tokens
 from touchline.llm.token_files import read_token_files, write_token_files
 
 FRAGMENTS = [
-    *"aJsté0 \n\t'.<|=_\x00\x1c\x85\xa0 　̸́̌ΣİЖ漢😀²٣",
+    *"aJStéÀßÿ×÷0 \r\n\t'.<|=_\x00\x1c\x85\xa0 　̸́̌ΣİЖ漢😀²٣",
     *("  ", "\n\n", "'ll", "'re", "<|endoftext|>", "<|startoftext|>", "<|eNDOFTEXt|>", "the", "10", "antidisestablish"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=20)

@@ -6,6 +6,7 @@ Most pre-tokens recur, and looking one up is far cheaper than encoding it again.
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterable
 from pathlib import Path
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from touchline.llm.arrays import binary_array, chain, flat_bytes, low_bytes, mix, octets, offsets_of, ranges
 
@@ -33,8 +35,17 @@ _BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": Tru
 
 # The bytes that end a character beyond ASCII in UTF-8, but never one that is white space.
 _WIDE_NON_SPACE = set(range(0x80, 0xC0)) - {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+
+# Pieces without digits that do not end in white space. A digit next to one of them is a pre-token of its own.
+_PLAIN_WORDS = r"^(\s*[\pL\pP])+$"
 _WORD_SEPARATOR = "0"
 
+# The letters of Latin-1, which normalising leaves as they are. In UTF-8, those beyond ASCII share their first byte.
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_LATIN_LEAD = 0xC3
+_TIMES_AND_DIVIDED = list("×÷".encode()[1::2])
+_FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\r", b"   "))
+
 
 def read_tokenizer(path: str) -> str:
     """The definition in a `tokenizers` JSON file. A relative path is taken from the folder in `TOKENIZER_DIR`."""
@@ -44,11 +55,12 @@ def read_tokenizer(path: str) -> str:
 class Pretokens:
     """Texts cut into pieces. Text `i` has the pieces `offsets[i]:offsets[i + 1]`."""
 
-    def __init__(self, texts: pa.Array, cuts: np.ndarray):
-        raw, text_offsets = flat_bytes(texts)
-        data = np.frombuffer(raw, np.uint8)
+    def __init__(self, raw: bytes, text_offsets: np.ndarray, cuts: np.ndarray):
+        data = np.frombuffer(raw, np.uint8).astype(np.uint16)
+        accented = np.flatnonzero(data == _LATIN_LEAD) + 1
+        data[accented[~np.isin(data[accented], _TIMES_AND_DIVIDED)]] = ord("a")
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_bound[1:-1] = cuts.take(data[:-1] << 8 | data[1:])
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound)
         self.pieces = binary_array(raw, bounds)
@@ -104,32 +116,53 @@ class PieceTable:
 
 
 class PieceEncoder:
-    """A tokenizer without truncation and padding, and the byte pairs between which its input may be cut."""
+    """A tokenizer without truncation and padding. Unless its design is known, it gets each text as a single piece."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _safe_cuts(json.loads(definition))
+        parsed = json.loads(definition)
+        self._steps = _known_steps(parsed)
+        self._specials = [token["content"].encode() for token in parsed["added_tokens"]]
+        self._cuts = _safe_cuts(self._specials) & bool(self._steps)
+        # From the fastest way of encoding to the slowest, the pieces for which each is right.
+        self._routes = {}
+        if self._steps == _WORD_STEPS and self._tokenizer.model.end_of_word_suffix:
+            self._routes[f"^ *{_LATIN_LETTER}+$"] = _LatinWords(self._tokenizer).encode
+        if self._steps:
+            self._routes[_PLAIN_WORDS] = self._encode_words
+        self._routes[""] = self._encode_each
 
     def id_count(self) -> int:
         return max(self._tokenizer.get_vocab().values()) + 1
 
     def cut(self, texts: pa.Array) -> Pretokens:
-        return Pretokens(texts, self._cuts)
+        raw, offsets = flat_bytes(texts)
+        return Pretokens(self._folded(raw) if self._steps == _WORD_STEPS else raw, offsets, self._cuts)
+
+    def _folded(self, raw: bytes) -> bytes:
+        """Lower A-Z and turn line breaks into spaces, as the tokenizer will, so that more pieces are equal."""
+        data, folded = np.frombuffer(raw, np.uint8), bytearray(raw.translate(_FOLDED))
+        # Whether a letter composes with a following mark can depend on its case.
+        before_marks = np.flatnonzero(data[1:] > _LATIN_LEAD)
+        np.frombuffer(folded, np.uint8)[before_marks] = data[before_marks]
+        return bytes(folded) if all(folded.count(special) == raw.count(special) for special in self._specials) else raw
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces back to back, and how many each piece has."""
         pieces = pieces.cast(pa.string())
-        is_word = pc.match_substring_regex(pieces, r"^ ?\pL+$").to_numpy(zero_copy_only=False) & self._cuts.any()
-        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
         strings, counts = pieces.to_numpy(zero_copy_only=False), np.zeros(len(pieces), np.int64)
-        word_ids, counts[words] = self._encode_words(strings[words].tolist())
-        other_ids, counts[others] = self._encode_each(strings[others].tolist())
+        waiting, encoded = np.arange(len(pieces)), []
+        for pattern, encode in self._routes.items():
+            suits = pc.match_substring_regex(pieces.take(waiting), pattern).to_numpy(zero_copy_only=False)
+            chosen, waiting = waiting[suits], waiting[~suits]
+            own_ids, counts[chosen] = encode(strings[chosen].tolist())
+            encoded.append((chosen, own_ids))
         offsets = offsets_of(counts)
         ids = np.empty(offsets[-1], np.uint32)
-        ids[ranges(offsets[words], counts[words])] = word_ids
-        ids[ranges(offsets[others], counts[others])] = other_ids
+        for chosen, own_ids in encoded:
+            ids[ranges(offsets[chosen], counts[chosen])] = own_ids
         return ids, counts
 
     def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,15 +171,34 @@ class PieceEncoder:
         return np.array(encoding.ids, np.uint32), counts
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode runs of letters as one text, which halves the cost. A digit between them is a token of its own."""
-        if not words:
-            return self._encode_each(words)
-        joined = _WORD_SEPARATOR.join([*words, ""])
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        is_separator = ids == ids[-1]
+        """Encode plain words as one text with separators, at about half the cost of encoding each."""
+        ids = _ids(self._tokenizer, _WORD_SEPARATOR.join([*words, ""]))
+        is_separator = ids == ids[-1:]
         return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
 
+class _LatinWords:
+    """Gives single words straight to the merges of a word BPE tokenizer, spelt as its earlier steps would have."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._merges = Tokenizer(tokenizer.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
+            for letter in re.findall(_LATIN_LETTER, bytes(range(256)).decode("latin-1"))
+        }
+        suffix = tokenizer.model.end_of_word_suffix
+        self._last_ids = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = _ids(self._merges, " ".join(words).translate(self._spelling))
+        return ids, np.diff(np.flatnonzero(np.isin(ids, self._last_ids, kind="table")), prepend=-1)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 def worker_state(shared: Broadcast, cache_bits: int, value_type: np.dtype) -> tuple[PieceEncoder, PieceTable]:
     """The encoder for the `definition` in a broadcast dictionary, and a cache, both made once per Python worker.
 
@@ -158,15 +210,12 @@ def worker_state(shared: Broadcast, cache_bits: int, value_type: np.dtype) -> tu
     return state["encoder"], state["cache"]
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
+def _safe_cuts(specials: list[bytes]) -> np.ndarray:
     """For every two bytes, whether a pre-token ends between them whatever stands around them.
 
-    Only ASCII decides, so the cuts hold for every version of Unicode; the tokenizer cuts the rest of a piece itself.
-    A tokenizer of another design gets no cuts, and so encodes each text whole.
+    Only Latin-1 decides, so the cuts hold for every version of Unicode; the tokenizer cuts the rest itself.
     """
     cuts = np.zeros((256, 256), bool)
-    if not _is_cuttable(definition):
-        return cuts
 
     def allow(before: Iterable[int], after: Iterable[int]) -> None:
         cuts[np.ix_(list(before), list(after))] = True
@@ -174,7 +223,6 @@ def _safe_cuts(definition: dict) -> np.ndarray:
     letters, digits, marks, spaces = (
         kind.encode() for kind in (string.ascii_letters, string.digits, string.punctuation, string.whitespace)
     )
-    specials = [token["content"].encode() for token in definition["added_tokens"]]
     allow(letters, digits + marks + spaces)
     allow(digits, letters + marks + spaces)
     allow(marks, digits + spaces)
@@ -185,12 +233,16 @@ def _safe_cuts(definition: dict) -> np.ndarray:
     return cuts
 
 
-def _is_cuttable(definition: dict) -> bool:
+def _known_steps(definition: dict) -> list[dict] | None:
+    """The steps before the merges, if they are of a known design and all added tokens are plain markers."""
     steps = []
     for stage, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if definition[stage]:
             steps += definition[stage].get(members, [definition[stage]])
     steps = [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
     options = ("single_word", "lstrip", "rstrip", "normalized")
-    reaching = any(token[option] for token in definition["added_tokens"] for option in options)
-    return steps in (_BYTE_STEPS, _WORD_STEPS) and not reaching and not definition["model"].get("dropout")
+    is_unusual = definition["model"].get("dropout") or any(
+        any(map(token.get, options)) or not re.fullmatch("<[a-z|/_]+>", token["content"])
+        for token in definition["added_tokens"]
+    )
+    return steps if steps in (_BYTE_STEPS, _WORD_STEPS) and not is_unusual else None
