@@ -9,7 +9,7 @@ import pytest
 from tests.llm.documents import ascii_lower, frame, odd_rows, prose, words
 from tests.support import assert_same_rows
 from touchline.llm import jaccard_join
-from touchline.llm.corpus import read_corpus_table
+from touchline.llm.corpus import read_corpus_table, row_key
 from touchline.llm.jaccard_join import (
     TILE_SHINGLES,
     bitmap,
@@ -19,6 +19,7 @@ from touchline.llm.jaccard_join import (
     similar_pairs,
 )
 from touchline.llm.queries import near_duplicates
+from touchline.llm.shingles import RANGE_QUESTIONS, index_sets
 
 
 def shingles(text, width=5):
@@ -108,6 +109,17 @@ def test_a_large_group_and_a_common_passage_take_linear_work(spark, monkeypatch)
     assert sum(comparisons) < 10 * len(rows)
 
 
+@pytest.mark.parametrize("limit", [2, 6])
+def test_salting_crowded_key_ranges_changes_no_prefix(spark, configure, limit):
+    rows = [(n, f"a very common passage {prose(n % 5, 2)} {prose(n % 9, 1)}") for n in range(21)]
+    texts = frame(spark, rows, partitions=7).select(row_key(), "text")
+    _, plain = index_sets(texts, 2, Fraction(1, 10))
+    configure({RANGE_QUESTIONS.key: str(limit)})
+    _, salted = index_sets(texts, 2, Fraction(1, 10))
+    assert plain.count() > 15
+    assert_same_rows(salted.drop("set_id"), plain.drop("set_id"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     assert_same_rows(near_duplicate_groups(frame(spark, rows)), brute_force(rows))

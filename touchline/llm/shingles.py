@@ -34,14 +34,20 @@ from touchline.llm.arrays import (
     stable_order,
 )
 from touchline.llm.corpus import ROW_KEY, store
-from touchline.settings import SHUFFLE_PARTITIONS
+from touchline.operators.joins import lookup
+from touchline.settings import SHUFFLE_PARTITIONS, Setting
 from touchline.sources.scratch import discard
 
+# Every block asks about a very common shingle. A key range with more questions than this is salted.
+RANGE_QUESTIONS = Setting("spark.touchline.rangeQuestions", 2**20)
+
 _BLOCK_BYTES = 4 * 2**20
 _RANGE_BITS = 24
 _MOST_KEY_BITS = 49
 _MEMBER = f"{ROW_KEY}, size long, digest binary"
 _BLOCK = f"members array<struct<{_MEMBER}>>, entries binary"
+_ANSWER = "key_range long, block long, ranks binary"
+_POOLED = "key_range long, salt long, uses binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +87,7 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     packed = texts.mapInArrow(partial(_pack_blocks, width, key_bits), _BLOCK)
     blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.select("block", "entries").mapInArrow(_ask, "key_range long, block long, uses binary")
-    answers = questions.groupBy("key_range").applyInArrow(_answer, "key_range long, block long, ranks binary")
+    answers, spent = _answers(questions, blocks.count())
     prefixes = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, replies: _prefixes(block, replies, threshold), f"{_MEMBER}, host_keys long, prefix array<long>"
     )
@@ -89,10 +95,32 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     distinct = copies.agg(first_row().alias("row_key"), F.count("*").alias("copies"))
     sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     members = store(blocks.select(F.inline("members")))
-    discard(blocks)
+    discard(blocks, *spent)
     return members, sets
 
 
+def _answers(questions: DataFrame, blocks: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The reply to every question, and the stored tables that the replies are read from.
+
+    In a crowded key range, each salt pools its questions into one and relays the reply, so all get the same ranks.
+    """
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key_range").applyInArrow(_answer, _ANSWER)
+
+    limit = RANGE_QUESTIONS.get(questions.sparkSession)
+    if blocks <= limit:
+        return directly(questions), []
+    crowded = store(questions.groupBy("key_range").agg(F.ceil(F.count("*") / limit).alias("salts")).where("salts > 1"))
+    salt = F.pmod(F.xxhash64("block"), "salts")
+    salted = store(lookup(questions, crowded, ["key_range"], "inner").withColumn("salt", salt).drop("salts"))
+    by_salt = salted.groupBy("key_range", "salt")
+    pooled = by_salt.applyInArrow(_pool, _POOLED)
+    replies = pooled.groupBy("key_range").applyInArrow(_answer_pooled, f"{_POOLED}, ranks binary")
+    relayed = by_salt.cogroup(replies.groupBy("key_range", "salt")).applyInArrow(_relay, _ANSWER)
+    return directly(lookup(questions, crowded, ["key_range"], "left_anti")).union(relayed), [crowded, salted]
+
+
 def _pack_blocks(width: int, key_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block. Its entries are the differences of its sorted pairs of key and member, in byte planes."""
     for part in slices(batches, "text", _BLOCK_BYTES):
@@ -130,15 +158,46 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _tally(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For entries of a key and its uses: their order by key, where each key starts in that order, and its total."""
+    use_bits = 8 * entries.itemsize - _RANGE_BITS
+    order = stable_order(entries >> use_bits)
+    entries = entries[order]
+    firsts = np.flatnonzero(opens_run(entries >> use_bits))
+    return order, firsts, np.add.reduceat(entries & (2**use_bits - 1), firsts, dtype=np.uint64)
+
+
+def _ranks(questions: pa.Table, entry_type: type) -> pa.Array:
     """For each key asked about, a rank that grows with the logarithm of its uses and is 0 for a single one."""
     raw, offsets = flat_bytes(questions["uses"])
-    packed = np.frombuffer(raw, np.uint32)
-    order = stable_order(packed >> 8)
-    firsts = np.flatnonzero(opens_run(packed[order] >> 8))
-    totals = np.add.reduceat(packed[order] & 255, firsts, dtype=np.int64)
-    ranks = np.empty(len(packed), np.uint8)
+    entries = np.frombuffer(raw, entry_type)
+    order, firsts, totals = _tally(entries)
+    ranks = np.empty(len(entries), np.uint8)
     ranks[order] = np.repeat(np.minimum(8 * np.log2(totals), 255).astype(np.uint8), np.diff(firsts, append=len(order)))
+    return binary_array(ranks, offsets // entries.itemsize)
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    return questions.select(["key_range", "block"]).append_column("ranks", _ranks(questions, np.uint32))
+
+
+def _pool(questions: pa.Table) -> pa.Table:
+    """One question for all of a salt. Its entries take 64 bits, which leaves room for any sum of uses."""
+    entries = np.frombuffer(flat_bytes(questions["uses"])[0], np.uint32)
+    order, firsts, totals = _tally(entries)
+    pooled = (entries[order[firsts]] >> 8).astype(np.uint64) << (64 - _RANGE_BITS) | totals
+    return questions.select(["key_range", "salt"]).slice(0, 1).append_column("uses", pa.array([pooled.tobytes()]))
+
+
+def _answer_pooled(questions: pa.Table) -> pa.Table:
+    return questions.append_column("ranks", _ranks(questions, np.uint64))
+
+
+def _relay(questions: pa.Table, reply: pa.Table) -> pa.Table:
+    raw, offsets = flat_bytes(questions["uses"])
+    keys = np.frombuffer(reply["uses"][0].as_py(), np.uint64) >> (64 - _RANGE_BITS)
+    places = np.searchsorted(keys, np.frombuffer(raw, np.uint32) >> 8)
+    ranks = np.frombuffer(reply["ranks"][0].as_py(), np.uint8)[places]
     return questions.select(["key_range", "block"]).append_column("ranks", binary_array(ranks, offsets // 4))
 
 
