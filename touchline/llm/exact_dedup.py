@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, slices
 from touchline.llm.corpus import id_and_text, store
+from touchline.settings import SHUFFLE_PARTITIONS
 
 _LOCAL_BYTES = 16 * 2**20
+_LEAST_SALTS = 64
 _SALT_GROUP = ["digest", "salt", "variant"]
 
 
@@ -26,16 +28,21 @@ def sha256_hex(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
-def find_exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256_hex) -> DataFrame:
+def find_exact_copies(
+    docs: DataFrame, salts: int | None = None, digest: Callable[[Column], Column] = sha256_hex
+) -> DataFrame:
     """Group the texts that are equal after lower-casing A-Z, and keep the row with the largest id of each group.
 
     Returns one row per input row: `doc_id`, `keep_id` (the id of the row that stays), `group_size`, `kept` and the
-    `digest` of the normalised text in UTF-8.
+    `digest` of the normalised text in UTF-8. By default there is a salt for every three shuffle partitions, so that a
+    text which fills a third of the corpus comes to a task's even share per salt.
 
     A null text equals the empty text, and texts of any length are compared whole. A null id ranks below all others.
     Repeated rows each count towards the group's size, and exactly one row per group is kept even if ids tie. An empty
     table gives an empty result. Other columns are ignored.
     """
+    if salts is None:
+        salts = max(SHUFFLE_PARTITIONS.get(docs.sparkSession) // 3, _LEAST_SALTS)
     if salts < 1:
         raise ValueError(f"salts must be at least 1, not {salts}")
     local = id_and_text(docs).mapInArrow(_merge_locally, "content binary, members array<long>")
