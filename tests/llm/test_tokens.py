@@ -18,7 +18,7 @@ from touchline.llm.corpus import read_corpus_table
 from touchline.llm.pretokens import PieceEncoder, PieceTable, piece_keys, read_tokenizer
 from touchline.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, token_counts, token_file_index
 from touchline.llm.rans import CHECKPOINT_IDS, CorruptBlockError, RansCodec, scale_frequencies
-from touchline.llm.token_counts import count_tokens
+from touchline.llm.token_counts import count_tokens, frequent_pieces
 from touchline.llm.token_files import read_token_files, write_token_files
 
 FRAGMENTS = [
@@ -70,12 +70,19 @@ def expected_counts(rows):
     return [(*row, row[2] > 1024) for row in counts]
 
 
-@pytest.mark.parametrize("survey_docs", [0, 100])
-def test_counts_do_not_depend_on_the_broadcast_table(spark, survey_docs):
-    counts = count_tokens(frame(spark, ROWS), COUNTING_TOKENIZER, survey_docs=survey_docs)
+@pytest.mark.parametrize("table_size", [0, 100])
+def test_counts_do_not_depend_on_the_broadcast_table(spark, table_size):
+    counts = count_tokens(frame(spark, ROWS), COUNTING_TOKENIZER, table_size=table_size)
     assert_same_rows(counts, expected_counts(ROWS))
 
 
+def test_frequent_pieces_are_counted_over_all_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10"})
+    texts = spark.range(0, 30_000, numPartitions=10).selectExpr("concat(' often often seldom ', id) AS text")
+    leaders = frequent_pieces(texts, read_tokenizer(COUNTING_TOKENIZER), 2)
+    assert leaders.to_pydict() == {"piece": [b" often", b" seldom"], "uses": [60_000, 30_000]}
+
+
 def test_the_count_query_is_exact_and_shuffles_nothing(spark, small_data):
     counts = token_counts(spark, small_data)
     assert_same_rows(counts, expected_counts(read_corpus_table(spark, small_data).select("doc_id", "text").collect()))

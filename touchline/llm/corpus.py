@@ -1,8 +1,9 @@
 """The corpus tables, and the steps on documents that several operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ ROW_KEY = "row_key struct<id: long, hash: long>"
 WIDE_ROWS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUMMARIES_PER_MERGE = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -49,6 +51,20 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
+def merge_in_tree(summaries: DataFrame, parts: int, merge: Callable[[pa.Table], pa.Table]) -> pa.Table:
+    """Fetch the one row that is left of at most `parts` partitions with a row each, when a few are merged at a time."""
+
+    def merge_siblings(rows: pa.Table) -> pa.Table:
+        return merge(rows).append_column("part", rows["part"][:1])
+
+    summaries = summaries.withColumn("part", F.spark_partition_id())
+    while parts > 1:
+        parts = -(-parts // _SUMMARIES_PER_MERGE)
+        siblings = summaries.withColumn("part", F.col("part") % parts)
+        summaries = siblings.groupBy("part").applyInArrow(merge_siblings, siblings.schema)
+    return summaries.drop("part").toArrow()
+
+
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` for steps about as large as the corpus.
 

@@ -64,7 +64,6 @@ class Pretokens:
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound)
         self.pieces = binary_array(raw, bounds)
-        self.keys = _keys(raw, bounds)
         self.offsets = np.searchsorted(bounds, text_offsets)
 
     def distinct(self, chosen: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -74,11 +73,8 @@ class Pretokens:
 
 
 def piece_keys(pieces: pa.Array) -> np.ndarray:
-    return _keys(*flat_bytes(pieces))
-
-
-def _keys(raw: bytes, bounds: np.ndarray) -> np.ndarray:
     """Two numbers per piece that spell out its bytes and its length. All longer pieces share one length."""
+    raw, bounds = flat_bytes(pieces)
     eights, starts, lengths = octets(raw), bounds[:-1], np.minimum(np.diff(bounds), KEY_BYTES + 1)
     keys = np.empty((len(starts), 2), np.uint64)
     keys[:, 0] = low_bytes(eights[starts], lengths)

@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import list_array, slices, text_slices
-from touchline.llm.corpus import id_and_text, store, text_or_empty
+from touchline.llm.corpus import id_and_text, merge_in_tree, store, text_or_empty
 from touchline.llm.text_statistics import STATISTICS, text_statistics
 from touchline.sources.scratch import discard
 
 _FOLDS = 3
 _ROWS_PER_SUM = 50_000
 _ROWS_PER_PRODUCT = 2048
-_SUMS_PER_MERGE = 8
 _SCORE_STEPS = 500
 # A statistic that hardly varies in the corpus is not blown up to unit spread, and none counts for more than this
 # many spreads, so that one odd figure cannot carry a text out of the reach of the kernel.
@@ -170,15 +169,8 @@ def _normal_equations(labelled: DataFrame, fourier_map: FourierMap, mean_label:
     def total(rows: pa.Table) -> np.ndarray:
         return sum(np.frombuffer(sums).reshape(shape) for sums in rows["sums"].to_pylist())
 
-    def merge(rows: pa.Table) -> pa.Table:
-        return pa.table({"part": rows["part"][:1], "sums": [total(rows).tobytes()]})
-
-    sums = labelled.coalesce(parts).mapInArrow(add_rows, "sums binary").withColumn("part", F.spark_partition_id())
-    while parts > 1:
-        parts = -(-parts // _SUMS_PER_MERGE)
-        siblings = sums.withColumn("part", F.col("part") % parts).groupBy("part")
-        sums = siblings.applyInArrow(merge, "part int, sums binary")
-    return total(sums.toArrow())
+    sums = labelled.coalesce(parts).mapInArrow(add_rows, "sums binary")
+    return total(merge_in_tree(sums, parts, lambda rows: pa.table({"sums": [total(rows).tobytes()]})))
 
 
 def _solve(sums: np.ndarray, penalty: float) -> np.ndarray:

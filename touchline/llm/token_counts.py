@@ -3,6 +3,9 @@
 The first tier is a compact table of the most frequent pre-tokens, broadcast once. The second is a cache in each
 Python worker, which the tokenizer fills as other pre-tokens turn up. Neither changes a count: they only decide how
 seldom the tokenizer has to run.
+
+The frequent pre-tokens are found in a pass over all texts. Nothing is shuffled by pre-token: each task keeps a list of
+its leaders, and only these lists, one bounded row per task, are merged.
 """
 
 from collections.abc import Iterator
@@ -15,30 +18,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import offsets_of, slices
-from touchline.llm.corpus import id_and_text
+from touchline.llm.arrays import list_array, offsets_of, slices
+from touchline.llm.corpus import id_and_text, merge_in_tree
 from touchline.llm.pretokens import KEY_BYTES, PieceEncoder, PieceTable, piece_keys, read_tokenizer, worker_state
+from touchline.settings import SHUFFLE_PARTITIONS
 
 # The broadcast table takes 17 bytes a slot, 4.5 MB in all, and a worker's cache 71 MB, whatever the corpus.
 _TABLE_BITS = 18
 _CACHE_BITS = 22
-_FREQUENT_PIECES = 2**17
-_SURVEY_TASKS = 4
+_TALLY_BYTES = 4 * 2**20
 _TALLY = pa.schema({"piece": pa.binary(), "uses": pa.int64()})
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, survey_docs: int = 10_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, table_size: int = 2**16) -> DataFrame:
     """Count the tokens of every whole text exactly as the tokenizer would, adding no special tokens.
 
     Returns one row per input row: `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and `over_limit` if there are more than
-    `limit`. The pre-tokens for the broadcast table are picked from about `survey_docs` documents; this affects speed
-    only.
+    `limit`. The broadcast table is filled with the `table_size` most frequent pre-tokens; this affects speed only.
 
     A null or empty text has no bytes and no tokens, and long texts are never truncated. Null and repeated ids are
     passed through. An empty table gives an empty result. Other columns are ignored.
     """
+    if not 0 <= table_size <= 2**_TABLE_BITS:
+        raise ValueError(f"the table holds 0 to {2**_TABLE_BITS} pre-tokens, not {table_size}")
     texts, definition = id_and_text(docs), read_tokenizer(tokenizer_path)
-    frequent = _frequent_pieces(texts, definition, survey_docs)
+    frequent = frequent_pieces(texts, definition, table_size)["piece"].combine_chunks()
     table = PieceTable.empty(_TABLE_BITS, np.uint8)
     table.put(piece_keys(frequent), PieceEncoder(definition).encode(frequent)[1])
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": (table.keys, table.values)})
@@ -46,25 +50,36 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, survey
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def _frequent_pieces(texts: DataFrame, definition: str, survey_docs: int) -> pa.Array:
-    """The short pre-tokens worth a slot, most frequent first. A fixed number of tasks each report a bounded list."""
+def frequent_pieces(texts: DataFrame, definition: str, size: int) -> pa.Table:
+    """Up to `size` short pre-tokens of all texts as `piece` and `uses`, most frequent first.
+
+    Uses are exact for the pieces that never dropped out of a list of leaders, and too low for the others.
+    """
+
+    def most_used(*tallies: pa.Table) -> pa.Table:
+        totals = pa.concat_tables(tallies).group_by("piece", use_threads=False).aggregate([("uses", "sum")])
+        return totals.rename_columns(_TALLY.names).sort_by([("uses", "descending")]).slice(0, size)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, leaders = PieceEncoder(definition), _TALLY.empty_table()
-        for part in slices(batches, "text", 4 * 2**20):
+        encoder, leaders = worker_state(shared, 0, np.uint8)[0], _TALLY.empty_table()
+        for part in slices(batches, "text", _TALLY_BYTES):
             uses = pa.table(pc.value_counts(encoder.cut(part["text"]).pieces).flatten(), schema=_TALLY)
-            short = uses.filter(pc.less_equal(pc.binary_length(uses["piece"]), KEY_BYTES))
-            leaders = _most_used(pa.concat_tables([leaders, short]))
-        yield from leaders.to_batches()
+            leaders = most_used(leaders, uses.filter(pc.less_equal(pc.binary_length(uses["piece"]), KEY_BYTES)))
+        yield from _as_row(leaders).to_batches()
+
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
+    parts = SHUFFLE_PARTITIONS.get(texts.sparkSession)
+    lists = texts.select("text").coalesce(parts).mapInArrow(tally, "leaders array<struct<piece: binary, uses: long>>")
+    return _as_tally(merge_in_tree(lists, parts, lambda rows: _as_row(most_used(_as_tally(rows)))))
+
 
-    share = min(survey_docs / max(texts.count(), 1), 1.0)
-    tallies = texts.sample(share, seed=1).repartition(_SURVEY_TASKS).mapInArrow(tally, "piece binary, uses long")
-    return _most_used(tallies.toArrow())["piece"].combine_chunks()
+def _as_row(tally: pa.Table) -> pa.Table:
+    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in tally.columns], _TALLY.names)
+    return pa.table({"leaders": list_array(entries, [0, len(tally)])})
 
 
-def _most_used(tallies: pa.Table) -> pa.Table:
-    totals = tallies.group_by("piece", use_threads=False).aggregate([("uses", "sum")]).rename_columns(_TALLY.names)
-    return totals.sort_by([("uses", "descending")]).slice(0, _FREQUENT_PIECES)
+def _as_tally(rows: pa.Table) -> pa.Table:
+    return pa.table(rows["leaders"].combine_chunks().flatten().flatten(), schema=_TALLY)
 
 
 def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +87,10 @@ def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     frequent = PieceTable(*shared.value["table"])
     for part in slices(batches, "text"):
         pretokens = encoder.cut(part["text"])
-        lengths, rare = frequent.get(pretokens.keys)
+        keys = piece_keys(pretokens.pieces)
+        lengths, rare = frequent.get(keys)
         lengths = lengths.astype(np.int64)
-        lengths[rare], unseen = cache.get(pretokens.keys[rare])
+        lengths[rare], unseen = cache.get(keys[rare])
         new_pieces, which = pretokens.distinct(rare[unseen])
         _, new_lengths = encoder.encode(new_pieces)
         cache.put(piece_keys(new_pieces), new_lengths)

@@ -95,7 +95,7 @@ def _tokenise(
 def _token_ids(texts: pa.Array, encoder: PieceEncoder, cache: PieceTable) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts back to back, and their offsets. Only pre-tokens that are not cached are encoded."""
     pretokens = encoder.cut(texts)
-    entries, unseen = cache.get(pretokens.keys)
+    entries, unseen = cache.get(piece_keys(pretokens.pieces))
     new_pieces, which = pretokens.distinct(unseen)
     new_ids, new_counts = encoder.encode(new_pieces)
     new_firsts = offsets_of(new_counts)[:-1]
