@@ -4,6 +4,9 @@ Items and documents are read twice: as templates with typed slots, and word for
 lost the capitals that mark names. Windows of either reading are joined by hash. Windows that place an item at the
 same offset in a document form an alignment, and it counts only if its slots are consistent: each value of the item
 is replaced by one value throughout, and no two values by the same one.
+
+Documents that hold the same benchmark windows at the same distances have the same evidence, and only one of them is
+aligned. A group of copies, or a phrase that many documents and many items share, is thus never expanded into pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,8 +23,10 @@ from touchline.llm.arrays import hash_windows, list_array, offsets_of, slices
 from touchline.llm.corpus import id_and_text, store, text_or_empty, without_ids
 from touchline.llm.templates import LITERAL, Canonicaliser, Reading
 from touchline.operators.joins import lookup
+from touchline.sources.scratch import discard
 
 _WINDOWS = "owner long, templated boolean, hash long, position long, width int, tokens long, slots array<long>"
+_WINDOW_KEY = ["templated", "width", "hash"]
 
 # The filter that spares most document windows the join has at most 2**28 bits, 34 MB. Beyond a million benchmark
 # windows it lets more through, which the join then rejects.
@@ -52,14 +57,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Null and empty texts on either side match nothing, and long texts are searched whole. Rows that share an id, null
     included, are judged as one document or item. If either table is empty, so is the result. Other columns are ignored.
     """
+    suspects, leaks = _judge(docs, benchmark, rules)
+    return lookup(suspects, leaks, ["evidence"], "inner").drop("evidence")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """`find_leaks` per input row: `doc_id`, `contaminated`, `n_items`, and the `item_id` of most `coverage`."""
+    suspects, leaks = _judge(docs, benchmark, rules)
+    best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
+    verdicts = leaks.groupBy("evidence").agg(F.count("*").alias("n_items"), best, F.max("coverage").alias("coverage"))
+    guilty = lookup(suspects, verdicts, ["evidence"], "inner")
+    flagged = lookup(id_and_text(docs).select("doc_id"), guilty, ["doc_id"]).fillna({"n_items": 0, "coverage": 0.0})
+    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The documents in which `find_leaks` finds nothing, with all their columns."""
+    suspects, leaks = _judge(docs, benchmark, rules)
+    return without_ids(docs, lookup(suspects, leaks.select("evidence").distinct(), ["evidence"], "left_semi"))
+
+
+def _judge(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the `evidence` of each `doc_id` that has any, and the items that each evidence leaks."""
     canonicaliser = Canonicaliser()
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     wanted = store(items.mapInArrow(partial(_item_windows, canonicaliser, rules), _WINDOWS))
     count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
     probe = partial(_document_windows, canonicaliser, rules, widths, _bloom_filter(wanted, count))
-    found = id_and_text(docs).mapInArrow(probe, _WINDOWS).alias("doc")
-    hits = found.join(wanted.alias("item"), ["templated", "width", "hash"]).select(
-        F.col("doc.owner").alias("doc_id"),
+    likely = id_and_text(docs).mapInArrow(probe, _WINDOWS)
+    found = store(lookup(likely, wanted.select(_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi"))
+    suspects = store(_evidence(found))
+    representatives = suspects.groupBy("evidence").agg(F.min("doc_id").alias("owner"))
+    leaks = store(_align(lookup(found, representatives, ["owner"], "inner"), wanted, rules))
+    discard(wanted, found)
+    return suspects, leaks
+
+
+def _evidence(found: DataFrame) -> DataFrame:
+    """Per `doc_id`, a hash of its windows, their slots and their distances from its first one of the same reading."""
+    reading = ["owner", "templated"]
+    placed = lookup(found, found.groupBy(reading).agg(F.min("position").alias("first")), reading)
+    window = F.xxhash64(*_WINDOW_KEY, F.col("position") - F.col("first"), "slots").cast("decimal(38)")
+    return placed.groupBy(F.col("owner").alias("doc_id")).agg(F.xxhash64(F.sum(window)).alias("evidence"))
+
+
+def _align(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
+    hits = found.alias("doc").join(wanted.alias("item"), _WINDOW_KEY).select(
+        "evidence",
         F.col("item.owner").alias("item_id"),
         "templated",
         "item.tokens",
@@ -67,29 +111,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         F.sequence("item.position", F.col("item.position") + F.col("width") - 1).alias("covered"),
         F.arrays_zip(F.col("item.slots").alias("old"), F.col("doc.slots").alias("new")).alias("fills"),
     )
-    reading = ["doc_id", "item_id", "templated", "tokens"]
+    reading = ["evidence", "item_id", "templated", "tokens"]
     alignments = hits.groupBy(*reading, "offset").agg(_union("covered"), _union("fills"))
     consistent = alignments.where(_one_to_one(F.col("fills")))
     overlaps = consistent.groupBy(*reading).agg(_union("covered"), _union("fills"))
     matched, coverage = F.size("covered").cast("long"), F.size("covered") / F.col("tokens")
     changed = F.size(F.array_distinct(F.filter("fills", lambda fill: fill["old"] != fill["new"])["old"])).cast("long")
-    evidence = F.struct(coverage.alias("coverage"), matched.alias("matched_tokens"), changed.alias("changed_slots"))
+    measures = F.struct(coverage.alias("coverage"), matched.alias("matched_tokens"), changed.alias("changed_slots"))
     leaks = overlaps.where((matched >= rules.least_tokens) | (coverage >= rules.least_share))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(evidence).alias("best")).select("doc_id", "item_id", "best.*")
-
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """`find_leaks` per input row: `doc_id`, `contaminated`, `n_items`, and the `item_id` of most `coverage`."""
-    best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
-    per_document = find_leaks(docs, benchmark, rules).groupBy("doc_id")
-    leaks = per_document.agg(F.count("*").alias("n_items"), best, F.max("coverage").alias("coverage"))
-    flagged = lookup(id_and_text(docs).select("doc_id"), leaks, ["doc_id"]).fillna({"n_items": 0, "coverage": 0.0})
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents in which `find_leaks` finds nothing, with all their columns."""
-    return without_ids(docs, find_leaks(docs, benchmark, rules))
+    best = leaks.groupBy("evidence", "item_id").agg(F.max(measures).alias("best"))
+    return best.select("evidence", "item_id", "best.*")
 
 
 def _union(arrays: str) -> Column:
