@@ -51,8 +51,8 @@ def write_data_folder(folder, tables):
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
