@@ -14,6 +14,8 @@ CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 ROW_KEY = "row_key struct<id: long, hash: long>"
@@ -33,6 +35,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of anything but ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with null texts made empty."""
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
