@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from touchline.llm.corpus import read_corpus_table
 from touchline.llm.decontamination import flag_contaminated
 from touchline.llm.exact_dedup import find_exact_copies
+from touchline.llm.filter_audit import (
+    audit_filters,
+    capitals_above,
+    distinct_words_below,
+    fewer_words_than,
+    holds_pattern,
+)
 from touchline.llm.jaccard_join import near_duplicate_groups
 from touchline.llm.mixing import sample_mixture
 from touchline.llm.personal_data import CORE_KINDS, scan_personal_data
@@ -110,3 +117,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each order: A short, B repetitive, C shouting, D symbols, E copies."""
+    filters = {
+        "A": fewer_words_than(100),
+        "B": distinct_words_below(80),
+        "C": capitals_above(10),
+        "D": holds_pattern("[#$%&*|]"),
+    }
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, filters, copy_filter="E", part="lang")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+cells AS (
+    SELECT part, failed, count(*) AS n, count(*) FILTER (quality = 1) AS good, count(*) FILTER (toxic = 1) AS bad
+    FROM judged LEFT JOIN labels USING (doc_id)
+    GROUP BY part, failed),
+fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step
+          FROM (SELECT *, unnest((SELECT list(filter_order) FROM orders WHERE len(filter_order) = 5)) AS filter_order
+                FROM cells))),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(fails OR gone, 0, n))::BIGINT AS kept, sum(if(fails AND NOT gone, n, 0))::BIGINT AS removed,
+           sum(if(fails AND gone, n, 0))::BIGINT AS redundant, sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(fails AND NOT gone, good, 0))::BIGINT AS good_lost,
+           sum(if(fails AND NOT gone, bad, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY part, filter_order, step, letter)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""
