@@ -1,203 +1,121 @@
 """Finding benchmark items in a corpus, even after their numbers, names and units have been changed.
 
 Items and documents are read twice: as templates with typed slots, and word for word, which also holds when a copy has
-lost the capitals that mark names. Windows of either reading are joined by hash. Windows that place an item at the
-same offset in a document form an alignment, and it counts only if its slots are consistent: each value of the item
-is replaced by one value throughout, and no two values by the same one.
-
-Documents that hold the same benchmark windows at the same distances have the same evidence, and only one of them is
-aligned. A group of copies, or a phrase that many documents and many items share, is thus never expanded into pairs.
+lost the capitals that mark names. Windows of either reading are joined by hash (`touchline.llm.leak_windows`). Windows
+that place an item at the same offset in a document form an alignment, and it counts only if its slots are consistent:
+each value of the item is replaced by one value throughout, and no two values by the same one.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import hash_windows, list_array, offsets_of, slices
-from touchline.llm.corpus import id_and_text, store, text_or_empty, without_ids
-from touchline.llm.templates import LITERAL, Canonicaliser, Reading
+from touchline.llm.corpus import id_and_text, store, without_ids
+from touchline.llm.leak_windows import Windowing, document_windows, item_forms, wanted_windows
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import discard
 
-_WINDOWS = "owner long, templated boolean, hash long, position long, width int, tokens long, slots array<long>"
-_WINDOW_KEY = ["templated", "width", "hash"]
-
-# The filter that spares most document windows the join has at most 2**28 bits, 34 MB. Beyond a million benchmark
-# windows it lets more through, which the join then rejects.
-_FILTER_BITS = 28
-_FILTER_BITS_PER_WINDOW = 256
-
 
 @dataclass(frozen=True)
-class LeakRules:
-    """A document leaks an item if windows cover `least_tokens` of the item's tokens, or `least_share` of them.
+class LeakRules(Windowing):
+    """A document matches an item if it holds `least_tokens` of the item's own tokens, or `least_share` of them.
 
-    An item with fewer tokens than a `window` must occur whole and word for word. One with fewer than `shortest_item`
-    is an everyday phrase and no evidence. A template window counts only if at least half of it is literal.
+    Tokens of a phrase that many items share are not an item's own. An item with fewer own tokens than a window has to
+    occur whole, word for word or as a template.
+
+    A match is a leak unless it is *faint*: shorter than `shortest_leak` tokens, or with fewer than `least_words` that
+    are neither numbers nor names. Chance explains those, so they are reported but condemn no document.
     """
 
-    window: int = 8
     least_tokens: int = 13
     least_share: float = 0.8
-    shortest_item: int = 5
+    shortest_leak: int = 5
+    least_words: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per document and item of the benchmark (`item_id`, `text`) that it leaks.
+    """One row per document and item of the benchmark (`item_id`, `text`) that it matches.
 
-    The columns are `doc_id`, `item_id`, `matched_tokens`, their share of the item as `coverage`, and `changed_slots`,
-    the number of the item's values that the document replaces by others.
+    The columns are `doc_id`, `item_id`, whether the match is `faint`, `matched_tokens`, their share of those that could
+    match as `coverage`, and `changed_slots`, the number of the item's values that the document replaces by others.
 
-    Null and empty texts on either side match nothing, and long texts are searched whole. Rows that share an id, null
-    included, are judged as one document or item. If either table is empty, so is the result. Other columns are ignored.
+    Null texts and those without a letter, digit or unit match nothing on either side, and long texts are searched
+    whole. Rows that share an id, null included, are judged as one document or item. If either table is empty, so is the
+    result. Other columns are ignored.
     """
-    suspects, leaks = _judge(docs, benchmark, rules)
-    return lookup(suspects, leaks, ["evidence"], "inner").drop("evidence")
+    forms, matches = _match(docs, benchmark, rules)
+    replaced = F.filter("fills", lambda fill: F.col("values")[fill["slot"].cast("int")] != fill["value"])
+    changed = F.size(F.array_distinct(replaced["slot"])).cast("long").alias("changed_slots")
+    measures = F.struct((~F.col("faint")).alias("leaks"), "coverage", "matched_tokens", changed, "faint")
+    per_item = lookup(matches, forms.select("form", "item_id", "values"), ["form"], "inner").groupBy("doc_id", "item_id")
+    best = per_item.agg(F.max(measures).alias("best"))
+    return best.select("doc_id", "item_id", "best.faint", "best.matched_tokens", "best.coverage", "best.changed_slots")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """`find_leaks` per input row: `doc_id`, `contaminated`, `n_items`, and the `item_id` of most `coverage`."""
-    suspects, leaks = _judge(docs, benchmark, rules)
-    best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
-    verdicts = leaks.groupBy("evidence").agg(F.count("*").alias("n_items"), best, F.max("coverage").alias("coverage"))
-    guilty = lookup(suspects, verdicts, ["evidence"], "inner")
-    flagged = lookup(id_and_text(docs).select("doc_id"), guilty, ["doc_id"]).fillna({"n_items": 0, "coverage": 0.0})
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
-
+    """`find_leaks` per input row, without ever listing the many items that one template may stand for.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents in which `find_leaks` finds nothing, with all their columns."""
-    suspects, leaks = _judge(docs, benchmark, rules)
-    return without_ids(docs, lookup(suspects, leaks.select("evidence").distinct(), ["evidence"], "left_semi"))
-
-
-def _judge(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
-    """Two stored tables: the `evidence` of each `doc_id` that has any, and the items that each evidence leaks."""
-    canonicaliser = Canonicaliser()
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    wanted = store(items.mapInArrow(partial(_item_windows, canonicaliser, rules), _WINDOWS))
-    count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
-    probe = partial(_document_windows, canonicaliser, rules, widths, _bloom_filter(wanted, count))
-    likely = id_and_text(docs).mapInArrow(probe, _WINDOWS)
-    found = store(lookup(likely, wanted.select(_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi"))
-    suspects = store(_evidence(found))
-    representatives = suspects.groupBy("evidence").agg(F.min("doc_id").alias("owner"))
-    leaks = store(_align(lookup(found, representatives, ["owner"], "inner"), wanted, rules))
-    discard(wanted, found)
-    return suspects, leaks
-
-
-def _evidence(found: DataFrame) -> DataFrame:
-    """Per `doc_id`, a hash of its windows, their slots and their distances from its first one of the same reading."""
-    reading = ["owner", "templated"]
-    placed = lookup(found, found.groupBy(reading).agg(F.min("position").alias("first")), reading)
-    window = F.xxhash64(*_WINDOW_KEY, F.col("position") - F.col("first"), "slots").cast("decimal(38)")
-    return placed.groupBy(F.col("owner").alias("doc_id")).agg(F.xxhash64(F.sum(window)).alias("evidence"))
-
-
-def _align(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
-    hits = found.alias("doc").join(wanted.alias("item"), _WINDOW_KEY).select(
-        "evidence",
-        F.col("item.owner").alias("item_id"),
-        "templated",
-        "item.tokens",
-        (F.col("doc.position") - F.col("item.position")).alias("offset"),
-        F.sequence("item.position", F.col("item.position") + F.col("width") - 1).alias("covered"),
-        F.arrays_zip(F.col("item.slots").alias("old"), F.col("doc.slots").alias("new")).alias("fills"),
+    The columns are `doc_id`, `contaminated`, the `n_items` that it leaks, the `item_id` of most `coverage` among them,
+    and the `n_faint` items that it matches faintly. Ties go to a word-for-word match, and then to the least id.
+    """
+    forms, matches = _match(docs, benchmark, rules)
+    groups = forms.groupBy("form", "family", "templated").agg(F.count("*").alias("items"), F.min("item_id").alias("id"))
+    leaks = ~F.col("faint")
+
+    def items(condition: Column) -> Column:
+        """A template's items include those of its family that match word for word."""
+        readings = (F.col("templated"), ~F.col("templated"))
+        return F.greatest(*(F.sum(F.when(condition & reading, F.col("items")).otherwise(0)) for reading in readings))
+
+    best = F.min(F.when(leaks, F.struct(-F.col("coverage"), "templated", "id", "coverage"))).alias("best")
+    families = lookup(matches, groups, ["form"], "inner").groupBy("doc_id", "family")
+    counted = families.agg(items(leaks).alias("leaked"), items(F.lit(True)).alias("matched"), best).groupBy("doc_id")
+    verdicts = counted.agg(
+        F.sum("leaked").alias("n_items"), F.expr("sum(matched - leaked)").alias("n_faint"), F.min("best").alias("best")
+    )
+    flagged = lookup(id_and_text(docs).select("doc_id"), verdicts, ["doc_id"]).fillna(0, ["n_items", "n_faint"])
+    return flagged.select(
+        "doc_id",
+        (F.col("n_items") > 0).alias("contaminated"),
+        "n_items",
+        F.col("best.id").alias("item_id"),
+        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
+        "n_faint",
     )
-    reading = ["evidence", "item_id", "templated", "tokens"]
-    alignments = hits.groupBy(*reading, "offset").agg(_union("covered"), _union("fills"))
-    consistent = alignments.where(_one_to_one(F.col("fills")))
-    overlaps = consistent.groupBy(*reading).agg(_union("covered"), _union("fills"))
-    matched, coverage = F.size("covered").cast("long"), F.size("covered") / F.col("tokens")
-    changed = F.size(F.array_distinct(F.filter("fills", lambda fill: fill["old"] != fill["new"])["old"])).cast("long")
-    measures = F.struct(coverage.alias("coverage"), matched.alias("matched_tokens"), changed.alias("changed_slots"))
-    leaks = overlaps.where((matched >= rules.least_tokens) | (coverage >= rules.least_share))
-    best = leaks.groupBy("evidence", "item_id").agg(F.max(measures).alias("best"))
-    return best.select("evidence", "item_id", "best.*")
 
 
-def _union(arrays: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays))).alias(arrays)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The documents in which `find_leaks` finds nothing or only faint matches, with all their columns."""
+    _, matches = _match(docs, benchmark, rules)
+    return without_ids(docs, matches.where(~F.col("faint")))
 
 
-def _one_to_one(fills: Column) -> Column:
-    old, new = (F.size(F.array_distinct(fills[side])) for side in ("old", "new"))
-    return (old == F.size(fills)) & (new == F.size(fills))
-
-
-def _item_windows(
-    canonicaliser: Canonicaliser, rules: LeakRules, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        literal, template = canonicaliser.read(part["text"])
-        for reading, templated in ((literal, False), (template, True)):
-            hashes = hash_windows(reading.shapes(), rules.window)
-            yield _windows(part["item_id"], reading, templated, rules.window, hashes, np.arange(len(hashes)))
-        for width in range(rules.shortest_item, rules.window):
-            whole_items = literal.offsets[:-1][np.diff(literal.offsets) == width]
-            yield _windows(part["item_id"], literal, False, width, hash_windows(literal.values, width), whole_items)
-
-
-def _document_windows(
-    canonicaliser: Canonicaliser,
-    rules: LeakRules,
-    widths: Sequence[int],
-    bloom_filter: Broadcast,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        literal, template = canonicaliser.read(part["text"])
-        for reading, templated, width in [(template, True, rules.window), *((literal, False, n) for n in widths)]:
-            hashes = hash_windows(reading.shapes() if templated else reading.values, width)
-            yield _windows(part["doc_id"], reading, templated, width, hashes, _passing(bloom_filter.value, hashes))
-
-
-def _windows(
-    ids: pa.Array, reading: Reading, templated: bool, width: int, hashes: np.ndarray, starts: np.ndarray
-) -> pa.RecordBatch:
-    """Rows for the windows at these starts that lie within one text and are at least half literal."""
-    text = np.searchsorted(reading.offsets, starts, "right") - 1
-    tokens = starts[:, None] + np.arange(width)
-    is_slot = reading.kinds[tokens] != LITERAL
-    usable = (starts + width <= reading.offsets[text + 1]) & (2 * is_slot.sum(axis=1) <= width)
-    starts, text, tokens, is_slot = starts[usable], text[usable], tokens[usable], is_slot[usable]
-    return pa.record_batch(
-        {
-            "owner": ids.take(text),
-            "templated": np.full(len(starts), templated),
-            "hash": hashes[starts].view(np.int64),
-            "position": starts - reading.offsets[text],
-            "width": np.full(len(starts), width, np.int32),
-            "tokens": np.diff(reading.offsets)[text],
-            "slots": list_array(reading.values[tokens[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1))),
-        }
-    )
+def _match(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the `item_forms`, and the forms that each `doc_id` matches."""
+    forms = item_forms(benchmark, rules)
+    wanted = wanted_windows(forms, rules)
+    matches = store(_align(lookup(document_windows(docs, wanted, rules), wanted, ["key"], "inner"), rules))
+    discard(wanted)
+    return forms, matches
 
 
-def _bloom_filter(windows: DataFrame, count: int) -> Broadcast:
-    """Set two bits per window, addressed by the halves of its hash. Only the filter's own words are collected."""
-    bits = int(np.clip((count * _FILTER_BITS_PER_WINDOW).bit_length(), 6, _FILTER_BITS))
-    halves = windows.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("half"))
-    word = F.shiftright(F.col("half").bitwiseAND(2**bits - 1), 6).alias("word")
-    filled = halves.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(half & 63))")).alias("bits")).toArrow()
-    words = np.zeros(2 ** (bits - 6), np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return windows.sparkSession.sparkContext.broadcast(words)
+def _align(hits: DataFrame, rules: LeakRules) -> DataFrame:
+    hits = hits.withColumn("fills", F.arrays_zip(F.col("slots").alias("slot"), F.col("fills").alias("value")))
+    match, evidence = ["doc_id", "form", "tokens"], [_union(name) for name in ("covered", "words", "fills")]
+    alignments = hits.groupBy(*match, F.col("start") - F.col("position")).agg(*evidence)
+    overlaps = alignments.where(_one_to_one(F.col("fills"))).groupBy(*match).agg(*evidence)
+    matched, coverage = F.size("covered").cast("long"), F.size("covered") / F.col("tokens")
+    faint = (matched < rules.shortest_leak) | (F.size("words") < rules.least_words)
+    return overlaps.where((matched >= rules.least_tokens) | (coverage >= rules.least_share)).select(
+        "doc_id", "form", "fills", faint.alias("faint"), matched.alias("matched_tokens"), coverage.alias("coverage")
+    )
 
 
-def _passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of the hashes whose two bits are both set."""
+def _union(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays))).alias(arrays)
 
-    def is_set(half: np.ndarray) -> np.ndarray:
-        return (words.take((half >> 6) & (len(words) - 1)) >> (half & 63)) & 1 == 1
 
-    hashes = hashes.view(np.int64)
-    passed_first = np.flatnonzero(is_set(hashes))
-    return passed_first[is_set(hashes[passed_first] >> 32)]
+def _one_to_one(fills: Column) -> Column:
+    slots, values = (F.size(F.array_distinct(fills[side])) for side in ("slot", "value"))
+    return (slots == F.size(fills)) & (values == F.size(fills))

@@ -1,10 +1,11 @@
 """Reading texts as templates, in which numbers, names and units are typed slots.
 
 "Tom ran 12 km" and "Mary Ann ran seven miles" are both `NAME ran NUMBER UNIT`. Case and punctuation play no part,
-except that a capital letter marks a name.
+except that a capital letter marks a name and that an arithmetic sign between two numbers is a word.
 """
 
 import unicodedata
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow as pa
 from touchline.llm.arrays import hash_spans, mix, offsets_of
 
 LITERAL, NUMBER, NAME, UNIT, _COMMON = range(5)
-_GAP, _LOWER, _UPPER, _DIGIT, _SINGLE = range(5)
-_LAST_CODE = 0xFFFF
+_GAP, _LOWER, _UPPER, _DIGIT, _SINGLE, _SIGN = range(6)
+# Unicode has no letters, digits or signs beyond its first four planes.
+_LAST_CODE = 0x3FFFF
 _LEXICON_BITS = 16
 
 # Numbers that are written out.
@@ -34,6 +36,7 @@ COMMON_WORDS = """
     a after all an and are as at be before but by calculate can choose compute did do does each every find for from
     given he her his how i if in is it its let no not of on or she so solve suppose that the their then there these
     they this to was we what when where which while who why with write you
+    add convert divide evaluate multiply round simplify sort subtract
     am auf das dem den der die ein eine er es für im ist mit nicht sich sie und von wenn wer wie zu
     au avec combien dans de des du elle est et il la le les par pas pour quel quelle qui si sur un une
     al con cuál cuántos del el en las lo los para por que qué se su una y
@@ -53,12 +56,12 @@ class Reading(NamedTuple):
 
 
 class Canonicaliser:
-    """Holds the character and word tables, about 200 kB, so that they are built once and travel with the tasks."""
+    """Holds the character and word tables, about 1.4 MB, so that they are built once and travel with the tasks."""
 
     def __init__(self) -> None:
         characters = [chr(code) for code in range(_LAST_CODE + 1)]
         self._classes = np.array([_character_class(character) for character in characters], np.uint8)
-        self._folded = np.array([ord(character.upper().lower()[0]) for character in characters], np.uint16)
+        self._folded = np.array([ord(character.upper().lower()[0]) for character in characters], np.uint32)
         units = " ".join(f"{unit} {unit}s" if unit.isalpha() else unit for unit in UNIT_WORDS.split())
         lexicon = {}
         for kind, words in ((UNIT, units), (NUMBER, NUMBER_WORDS), (_COMMON, COMMON_WORDS)):
@@ -96,6 +99,9 @@ class Canonicaliser:
         digits = np.flatnonzero(classes == _DIGIT)
         marks = digits[(classes[digits + 2] == _DIGIT) & np.isin(codes[digits + 1], list(b".,"))] + 1
         classes[marks] = _DIGIT
+        signs = np.flatnonzero(classes == _SIGN)
+        left, right = (classes[signs + side * (1 + (codes[signs + side] == ord(" ")))] for side in (-1, 1))
+        classes[signs] = np.where((left == _DIGIT) & (right == _DIGIT), _SINGLE, _GAP)
 
         groups = classes - (classes == _UPPER)
         changes = np.ones(len(codes), bool)
@@ -103,10 +109,15 @@ class Canonicaliser:
         bounds = np.flatnonzero(changes)
         opening = np.flatnonzero(classes[bounds])
         starts, ends = bounds[opening], bounds[opening + 1]
-        values = hash_spans(self._folded.take(codes, mode="clip").tobytes(), 2 * starts, 2 * ends)
+        values = hash_spans(self._folded.take(codes, mode="clip").tobytes(), 4 * starts, 4 * ends)
         return values, classes, starts, ends, np.searchsorted(starts, offsets_of([len(text) for text in texts]))
 
 
+@cache
+def shared_canonicaliser() -> Canonicaliser:
+    return Canonicaliser()
+
+
 def _character_class(character: str) -> int:
     """Unit signs, and the letters of scripts that are written without spaces, are tokens by themselves."""
     category = unicodedata.category(character)
@@ -116,4 +127,4 @@ def _character_class(character: str) -> int:
         return _DIGIT
     if category[0] in "LM":
         return _UPPER if character.isupper() else _LOWER
-    return _GAP
+    return _SIGN if character in "+-*/^=<>×÷−" else _GAP
