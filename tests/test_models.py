@@ -7,7 +7,6 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import QUICK_LINEUP, assert_same_rows
@@ -85,7 +84,7 @@ def test_voting_grove_by_grove_equals_the_whole_forest(split):
 
 
 def test_calibration_is_monotone_and_reproduces_the_outcome_shares(models, split):
-    maps = [stage for stage in models[CALIBRATED].stages if isinstance(stage, IsotonicRegressionModel)]
+    maps = models[CALIBRATED].stages[0].maps
     assert len(maps) == 3 and all(np.all(np.diff(stage.predictions.toArray()) >= 0) for stage in maps)
     rows = predict(models[CALIBRATED], split.period(CALIB)).toPandas()
     for outcome in OUTCOMES:

@@ -1,10 +1,11 @@
-"""The three kinds of outcome model, and isotonic calibration for any of them.
+"""The outcome models that are made of MLlib's classifiers.
 
 Each learns from rows with a unique `seq`, a `result` and the feature columns.
 """
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,14 +13,20 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
-from touchline.functions.measures import share
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result
-from touchline.models.stages import FillGaps, OutcomeCall, OutcomeScores, known_value, score_column, working_column
+from touchline.models.stages import (
+    FEATURE_VECTOR,
+    FillGaps,
+    OutcomeScores,
+    call_outcome,
+    known_value,
+    score_column,
+    working_column,
+)
 from touchline.operators.splits import EmptySplitError, class_weights
 from touchline.schemas import FEATURES
 from touchline.settings import SHUFFLE_PARTITIONS
@@ -27,8 +34,6 @@ from touchline.sources.scratch import discard, materialize, shared_folder
 
 SEED = 42
 
-_VECTOR = working_column("features")
-
 # A tree learner runs one job per level, so small partitions cost more in scheduling than they gain.
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 2_000_000
@@ -40,19 +45,22 @@ _GROVE_NODES = 1_000_000
 
 def _fit_classifier(classifier: ProbabilisticClassifier, rows: DataFrame, label: Column, output: str) -> Transformer:
     """Fit an MLlib classifier that adds nothing but its vector of probabilities, in the `output` column."""
-    classifier.setFeaturesCol(_VECTOR).setWeightCol("weight")
-    classifier.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
+    if classifier.hasParam("weightCol"):
+        classifier.setWeightCol("weight")
+    classifier.setFeaturesCol(FEATURE_VECTOR).setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
     return classifier.fit(rows.select("*", label))
 
 
-def _class_index() -> Column:
-    """The label as its index in `OUTCOMES`, declared to have three classes even if the rows lack one."""
-    index = F.array_position(F.lit(list(OUTCOMES)), F.col("result")) - 1.0
-    return index.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}})
+def _fit_three_classes(classifier: ProbabilisticClassifier, examples: DataFrame) -> list[Transformer]:
+    votes = working_column("votes")
+    scores = OutcomeScores({outcome: {votes: index} for index, outcome in enumerate(OUTCOMES)})
+    return [_fit_classifier(classifier, examples, class_index(), votes), scores]
 
 
-def _call() -> OutcomeCall:
-    return OutcomeCall({outcome: score_column(outcome) for outcome in OUTCOMES})
+def class_index(classes: Sequence[str] = OUTCOMES) -> Column:
+    """The `label`: the index of the result, declared to have three classes even if the rows lack one."""
+    index = F.array_position(F.lit(list(classes)), F.col("result")) - 1.0
+    return index.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(classes)}})
 
 
 def predict(model: Transformer, rows: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ class Learner(ABC):
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit the model. A feature that is null when the model is applied takes its mean over these rows."""
         assembly, examples, size = self._prepare(rows)
-        return PipelineModel([*assembly.stages, *self._fit_scorers(examples, size), _call()])
+        return PipelineModel([*assembly.stages, *self._fit_scorers(examples, size), call_outcome()])
 
     def _prepare(self, rows: DataFrame) -> tuple[PipelineModel, DataFrame, int]:
         """The stages that assemble the feature vector, the stored examples to learn from, and their number."""
@@ -83,8 +91,8 @@ class Learner(ABC):
 
         filled = [working_column("filled", name) for name in self.features]
         fill_gaps = FillGaps(dict(zip(self.features, means)))
-        assembly = PipelineModel([fill_gaps, VectorAssembler(inputCols=filled, outputCol=_VECTOR)])
-        examples = assembly.transform(self._weighted(rows)).select("seq", "result", "weight", _VECTOR)
+        assembly = PipelineModel([fill_gaps, VectorAssembler(inputCols=filled, outputCol=FEATURE_VECTOR)])
+        examples = assembly.transform(self._weighted(rows)).select("seq", "result", "weight", FEATURE_VECTOR)
 
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
         partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), SHUFFLE_PARTITIONS.get(spark))
@@ -165,7 +173,8 @@ class Forest(Learner):
         assembly, examples, size = self._prepare(rows)
         grove_trees, scores = self._grove_trees(size), [score_column(outcome) for outcome in OUTCOMES]
         groves = range(self.trees // grove_trees)
-        tally = materialize(assembly.transform(test).select("seq", "result", _VECTOR, *map(F.lit(0.0).alias, scores)))
+        no_votes = map(F.lit(0.0).alias, scores)
+        tally = materialize(assembly.transform(test).select("seq", "result", FEATURE_VECTOR, *no_votes))
 
         def ballot(grove: int) -> DataFrame:
             voted = self._grow(examples, grove, grove_trees).transform(tally)
@@ -178,7 +187,7 @@ class Forest(Learner):
             added = {name: F.col(name) + F.col("votes")[index] for index, name in enumerate(scores)}
             spent, tally = tally, materialize(counted.withColumns(added).drop("votes"))
             discard(spent, *ballots)
-        return predict(_call(), tally)
+        return predict(call_outcome(), tally)
 
     def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
         trees = self._grove_trees(size)
@@ -203,7 +212,7 @@ class Forest(Learner):
             maxBins=self.max_bins,
             cacheNodeIds=True,
         )
-        return _fit_classifier(forest, examples, _class_index(), working_column("votes", grove))
+        return _fit_classifier(forest, examples, class_index(), working_column("votes", grove))
 
 
 @dataclass(frozen=True)
@@ -213,26 +222,16 @@ class Logistic(Learner):
     features: tuple[str, ...] = ("elo_diff", "is_neutral")
 
     def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
-        votes = working_column("votes")
-        regression = LogisticRegression(family="multinomial", regParam=0.0, tol=1e-8)
-        scores = OutcomeScores({outcome: {votes: index} for index, outcome in enumerate(OUTCOMES)})
-        return [_fit_classifier(regression, examples, _class_index(), votes), scores]
+        return _fit_three_classes(LogisticRegression(family="multinomial", regParam=0.0, tol=1e-8), examples)
 
 
-def calibrate(model: PipelineModel, rows: DataFrame) -> PipelineModel:
-    """Extend a fitted model, which stays as it is, by an isotonic map from each outcome's score to its frequency.
+@dataclass(frozen=True, kw_only=True)
+class Supplied(Learner):
+    """Any MLlib classifier that gives probabilities for three classes, with its own settings but these columns."""
 
-    The rows must be ones that the model has not learnt from.
-    """
-    scorers = model.stages[:-1]
-    scores = materialize(PipelineModel(scorers).transform(rows).select("result", *map(score_column, OUTCOMES)))
-    calibrated = {outcome: working_column("calibrated", outcome) for outcome in OUTCOMES}
-
-    def fit_map(outcome: str) -> Transformer:
-        # MLlib sends equal scores to one task, and trees give many rows the same one, so they are summed up first.
-        score = score_column(outcome)
-        points = scores.groupBy(score).agg(share(is_result(outcome)).alias("label"), F.count("*").alias("weight"))
-        return IsotonicRegression(featuresCol=score, weightCol="weight", predictionCol=calibrated[outcome]).fit(points)
-
-    maps = run_together(rows.sparkSession, fit_map, OUTCOMES)
-    return PipelineModel([*scorers, *maps.values(), OutcomeCall(calibrated)])
+    classifier: ProbabilisticClassifier
+
+    def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
+        if self.balanced and not self.classifier.hasParam("weightCol"):
+            raise ValueError(f"{self.classifier.uid} takes no weights, so it cannot be balanced")
+        return _fit_three_classes(self.classifier.copy(), examples)

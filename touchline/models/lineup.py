@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
 from touchline.functions.outcomes import log_loss
-from touchline.models.classifiers import Boosting, Forest, calibrate, predict
+from touchline.models.classifiers import Boosting, Forest, predict
+from touchline.models.joint_boosting import JointBoosting
+from touchline.models.supplied import calibrate
 from touchline.operators.splits import CALIB, CORE, TimeSplit
 
 FOREST = "random_forest"
@@ -27,7 +29,7 @@ class Lineup:
     """The settings behind the four models. The calibrated one is the model that is served."""
 
     forest: Forest = Forest()
-    boosting: Boosting = Boosting()
+    boosting: Boosting | JointBoosting = Boosting()
 
     def fit(self, name: str, split: TimeSplit) -> PipelineModel:
         """Fit one model on the rows before the test period."""

@@ -7,9 +7,11 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import likeliest_outcome, normalised
+from touchline.functions.outcomes import OUTCOMES, likeliest_outcome, normalised
 
 _WORKING_PREFIX = "_model_"
+_SCORE_PREFIX = f"{_WORKING_PREFIX}score_"
+FEATURE_VECTOR = f"{_WORKING_PREFIX}features"
 
 
 def working_column(*parts: object) -> str:
@@ -22,7 +24,7 @@ def known_value(feature: str) -> Column:
 
 
 def score_column(outcome: str) -> str:
-    return working_column("score", outcome)
+    return _SCORE_PREFIX + outcome
 
 
 class FillGaps(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -45,15 +47,17 @@ class OutcomeScores(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Gives each outcome one score: the mean of the vector elements that speak for it."""
 
     sources = Param(Params._dummy(), "sources", "per outcome, the element to take from each vector column")
+    prefix = Param(Params._dummy(), "prefix", "what precedes the outcome in the name of its score")
 
-    def __init__(self, sources: dict[str, dict[str, int]] | None = None):
+    def __init__(self, sources: dict[str, dict[str, int]] | None = None, prefix: str = _SCORE_PREFIX):
         super().__init__()
-        self._set(sources=sources)
+        self._set(sources=sources, prefix=prefix)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        prefix = self.getOrDefault(self.prefix)
         return dataset.withColumns(
             {
-                score_column(outcome): sum(vector_to_array(name)[index] for name, index in votes.items()) / len(votes)
+                prefix + outcome: sum(vector_to_array(name)[index] for name, index in votes.items()) / len(votes)
                 for outcome, votes in self.getOrDefault(self.sources).items()
             }
         )
@@ -72,3 +76,7 @@ class OutcomeCall(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         scores = {outcome: F.col(name) for outcome, name in self.getOrDefault(self.scores).items()}
         called = dataset.withColumns(normalised(scores)).withColumn("prediction", likeliest_outcome())
         return called.drop(*(name for name in dataset.columns if name.startswith(_WORKING_PREFIX)))
+
+
+def call_outcome() -> OutcomeCall:
+    return OutcomeCall({outcome: score_column(outcome) for outcome in OUTCOMES})

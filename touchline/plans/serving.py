@@ -25,19 +25,30 @@ from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, TimeSplit
 from touchline.operators.tournaments import latest_entrants, possible_fixtures, title_odds
 from touchline.plans.training import read_examples
 from touchline.schemas import FIXTURES
-from touchline.sources.formats import read_snapshot, write_recipe, write_snapshot
+from touchline.sources.formats import (
+    read_snapshot,
+    read_snapshot_members,
+    write_keyed_snapshot,
+    write_recipe,
+    write_snapshot,
+)
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.versions import VersionedFolder, publish, write_tables
 
 MODEL_OUTPUT = "model"
 SNAPSHOT_OUTPUT = "snapshot"
+TEAM_STATE_OUTPUT = "team_state"
 PREDICTIONS_OUTPUT = "predictions"
 
 
-def save_model(spark: SparkSession, model: PipelineModel, output_dir: str, tag: str = "run") -> None:
+def save_model(
+    spark: SparkSession, model: PipelineModel, output_dir: str, tag: str = "run", **reports: DataFrame
+) -> None:
+    """Replace the model, and in the same step any reports that describe it."""
     with VersionedFolder(spark, f"{output_dir}/{MODEL_OUTPUT}").new_version(tag) as folder:
         model.save(f"{folder}/pipeline")
+        write_tables(spark, folder, reports)
 
 
 def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
