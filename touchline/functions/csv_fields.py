@@ -1,4 +1,4 @@
-"""Strict reading of one CSV line.
+"""Strict reading of one CSV line, and writing one that it accepts.
 
 `from_csv` repairs stray quotes, pads short records and accepts loose dates and numbers. Deliveries with such
 faults have to be quarantined rather than guessed at, so fields are taken and checked with regular expressions.
@@ -6,7 +6,7 @@ faults have to be quarantined rather than guessed at, so fields are taken and ch
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, IntegerType
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegerType, StructType
 
 # The ways in which deliveries write a missing value.
 NULL_TEXTS = ("", "NA")
@@ -48,3 +48,16 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if data_type not in _ACCEPTED_TEXT:
         return text.cast(data_type)
     return F.when(text.rlike(_ACCEPTED_TEXT[data_type]), text.try_cast(data_type))
+
+
+def csv_record(schema: StructType) -> Column:
+    """The schema's columns as one record. Null is an empty field, and a field is quoted only if it has to be."""
+
+    def field(name: str, data_type: DataType) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        if data_type in _ACCEPTED_TEXT:
+            return F.upper(text)
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *(field(column.name, column.dataType) for column in schema))

@@ -1,7 +1,7 @@
 """Checking delivered CSV lines. Every line stands on its own, so a broken one never takes others with it.
 
 All checks return one row per non-empty line past the header: the line itself, its typed values, and a `reason`
-that is null if the line is accepted.
+that is null if the line is accepted. A record with quoted line breaks is checked as if it were one line.
 """
 
 from collections.abc import Mapping
@@ -13,17 +13,21 @@ from pyspark.sql.types import StringType, StructType
 from touchline.functions.csv_fields import field_text, is_well_quoted, split_fields, typed_value
 from touchline.operators.history import invalid_reason
 from touchline.operators.joins import lookup
-from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD
+from touchline.schemas import GOALSCORERS, MATCH_RECORD
 
 # Files call every column by its own name, but for this one.
 _HEADER_NAMES = {"match_date": "date"}
 
 
+def header_line(schema: StructType) -> str:
+    return ",".join(_HEADER_NAMES.get(name, name) for name in schema.names)
+
+
 def check_result_lines(lines: DataFrame) -> DataFrame:
     """Check lines of results files, whose nine fields have a fixed order. An accepted line is a valid match."""
     positions = {name: F.lit(position) for position, name in enumerate(MATCH_RECORD.names)}
     records = _read_records(_data_lines(lines), MATCH_RECORD, positions, F.lit(len(positions)))
-    return records.select(*FILE_LINES.names, *MATCH_RECORD.names, F.coalesce("fault", invalid_reason()).alias("reason"))
+    return records.select(*lines.columns, *MATCH_RECORD.names, F.coalesce("fault", invalid_reason()).alias("reason"))
 
 
 def check_named_result_lines(lines: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def _check_by_header(lines: DataFrame, schema: StructType, objection: Column) ->
     records = _read_records(with_header, schema, positions, F.col("header.width"))
     header_fault = F.when(F.col("header").isNull(), "missing_header").when(~F.col("header.is_usable"), "bad_header")
     reason = F.coalesce(header_fault, "fault", objection)
-    return records.select(*FILE_LINES.names, *schema.names, reason.alias("reason"))
+    return records.select(*lines.columns, *schema.names, reason.alias("reason"))
 
 
 def summarise_checks(checked: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.history import MATCH_ORDER, with_result
 from touchline.operators.joins import lookup
@@ -31,6 +32,59 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+class LoadProfile:
+    """A profile of the accepted rows of a load, taken by whichever job first runs over them, at no scan of its own."""
+
+    SCHEMA = "n_rows bigint, n_rejected bigint, first_date date, last_date date, null_rows array<bigint>"
+
+    def __init__(self, record: StructType):
+        self._record, self._observation = record, Observation()
+
+    def observe(self, checked: DataFrame, is_accepted: Column) -> DataFrame:
+        day = F.when(is_accepted, F.col("match_date"))
+        nulls = (F.count_if(is_accepted & F.col(name).isNull()) for name in self._record.names)
+        measures = F.struct(
+            F.count_if(is_accepted).alias("n_rows"),
+            F.count_if(~is_accepted).alias("n_rejected"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.array(*nulls).alias("null_rows"),
+        )
+        return checked.observe(self._observation, F.count("*").alias("checked"), F.to_json(measures).alias("measures"))
+
+    def saw_rows(self) -> bool:
+        return self._observation.get["checked"] > 0
+
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        measures = F.from_json(F.lit(self._observation.get["measures"]), self.SCHEMA)
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(measures)))
+
+
+def combine_load_profiles(profiles: DataFrame, record: StructType) -> DataFrame:
+    """From the rows of any number of loads, `profile_columns` of all that they accepted, beside their totals."""
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    columns = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            total(F.col("n_rows") - F.col("null_rows")[index]).alias("non_null_rows"),
+            total(F.col("null_rows")[index]).alias("null_rows"),
+        )
+        for index, field in enumerate(record)
+    )
+    overview = {
+        "n_rows": total(F.col("n_rows")),
+        "n_rejected": total(F.col("n_rejected")),
+        "first_date": F.min("first_date"),
+        "last_date": F.max("last_date"),
+    }
+    combined = profiles.agg(F.array(*columns).alias("profiles"), *(overview[name].alias(name) for name in overview))
+    return combined.select(F.inline("profiles"), *overview)
+
+
 def check_entry_requirements(results: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
     """One row that sizes up the raw history: it has `passed` with enough rows, no repeats and no empty column."""
 

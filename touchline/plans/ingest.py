@@ -1,20 +1,23 @@
 """Loading delivered CSV files into typed tables, with a quarantine for the lines that cannot be used."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from touchline.concurrency import run_steps
-from touchline.operators.deliveries import check_goal_lines, check_named_result_lines, check_result_lines
+from touchline.functions.csv_fields import csv_record
+from touchline.operators.deliveries import check_goal_lines, check_named_result_lines, check_result_lines, header_line
 from touchline.operators.ordered import with_row_number
-from touchline.schemas import FILE_LINES, GOALSCORERS, MATCH_RECORD, MATCH_RESULTS
+from touchline.operators.profiling import LoadProfile, combine_load_profiles
+from touchline.schemas import GOALSCORERS, MATCH_RECORD, MATCH_RESULTS
 from touchline.sources.scratch import in_few_files, materialize, scratch_scope
+from touchline.sources.single_file import write_single_file
 from touchline.sources.store import Table, TableStore
-from touchline.sources.tables import table_path
-from touchline.sources.text_files import FILE_NAMES, number_new_files, read_lines
+from touchline.sources.tables import read_table, table_path
+from touchline.sources.text_files import FILE_NAMES, number_new_files, read_csv_records, read_lines
 from touchline.sources.versions import VersionedFolder
 
 LINE_KEY = ["file_id", "line_no"]
@@ -22,18 +25,21 @@ LINE_KEY = ["file_id", "line_no"]
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The load of one kind of file. Its store has the tables `accepted`, `quarantine` and `files`."""
+    """The load of one kind of file. Its store has the tables `accepted`, `quarantine`, `files` and `profiles`."""
 
     name: str
     record: StructType
     check_lines: Callable[[DataFrame], DataFrame]
     check_files: Callable[[DataFrame], DataFrame]
+    read_files: Callable[[SparkSession, str, DataFrame], DataFrame] = read_lines
+    place: Sequence[str] = tuple(LINE_KEY)
 
     def open_store(self, spark: SparkSession, output_dir: str) -> TableStore:
         tables = {
-            "accepted": Table(StructType([*(FILE_LINES[name] for name in LINE_KEY), *self.record])),
+            "accepted": Table(StructType([*(StructField(name, LongType()) for name in self.place), *self.record])),
             "quarantine": Table("file_id bigint, line_no bigint, raw_line string, reason string"),
             "files": Table(FILE_NAMES),
+            "profiles": Table(LoadProfile.SCHEMA),
         }
         return TableStore(spark, f"{output_dir}/{self.name}", tables)
 
@@ -49,39 +55,82 @@ class Ingestion:
         store = self.open_store(spark, output_dir)
         with scratch_scope(spark):
             files = materialize(number_new_files(spark, folder, known=store.read("files")))
-            self._commit(store, self.check_files(read_lines(spark, folder, files)), files=files)
+            self._commit(store, self.check_files(self.read_files(spark, folder, files)), files=files)
         return store.read("accepted")
 
+    def report(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """Per column, the nulls of all that has been loaded, beside its count and dates. No loaded row is read."""
+        return combine_load_profiles(self.open_store(spark, output_dir).read("profiles"), self.record)
+
     def _commit(self, store: TableStore, checked: DataFrame, **also: DataFrame) -> None:
-        is_rejected = F.col("reason").isNotNull()
-        with scratch_scope(checked.sparkSession):
-            checked = materialize(checked.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
-            if not checked.isEmpty():
+        spark, is_rejected, profile = checked.sparkSession, F.col("reason").isNotNull(), LoadProfile(self.record)
+        with scratch_scope(spark):
+            checked = checked.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
+            checked = materialize(profile.observe(checked, ~is_rejected))
+            if profile.saw_rows():
                 accepted, quarantine = checked.where(~is_rejected), in_few_files(checked.where(is_rejected))
-                store.commit("load", accepted=accepted, quarantine=quarantine, **also)
+                store.commit("load", accepted=accepted, quarantine=quarantine, profiles=profile.as_row(spark), **also)
 
 
 RESULT_FILES = Ingestion("ingested_results", MATCH_RECORD, check_result_lines, check_named_result_lines)
 GOAL_FILES = Ingestion("ingested_goals", GOALSCORERS, check_goal_lines, check_goal_lines)
 
+# These let quoted fields span lines. The price is that a line cut off inside quotes takes others with it.
+_BY_RECORD = {"read_files": read_csv_records, "place": ("file_id", "record_no", "line_no")}
+MULTILINE_RESULT_FILES = replace(RESULT_FILES, name="multiline_results", **_BY_RECORD)
+MULTILINE_GOAL_FILES = replace(GOAL_FILES, name="multiline_goals", **_BY_RECORD)
+
+
+def _both_kinds(multiline: bool) -> tuple[Ingestion, Ingestion]:
+    return (MULTILINE_RESULT_FILES, MULTILINE_GOAL_FILES) if multiline else (RESULT_FILES, GOAL_FILES)
 
-def load_folders(spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str) -> list[DataFrame]:
+
+def load_folders(
+    spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str, multiline: bool = False
+) -> list[DataFrame]:
     """Load the new files of both kinds, and return all accepted matches and all accepted goals."""
+    results, goals = _both_kinds(multiline)
     return run_steps(
         spark,
-        lambda: RESULT_FILES.load_folder(spark, results_dir, output_dir),
-        lambda: GOAL_FILES.load_folder(spark, goals_dir, output_dir),
+        lambda: results.load_folder(spark, results_dir, output_dir),
+        lambda: goals.load_folder(spark, goals_dir, output_dir),
     )
 
 
+def load_delivered_lines(result_lines: DataFrame, goal_lines: DataFrame, output_dir: str) -> list[DataFrame]:
+    """`load_folders` for files that arrive as tables of lines."""
+    return run_steps(
+        result_lines.sparkSession,
+        lambda: RESULT_FILES.load_lines(result_lines, output_dir),
+        lambda: GOAL_FILES.load_lines(goal_lines, output_dir),
+    )
+
+
+def report_loads(spark: SparkSession, output_dir: str, multiline: bool = False) -> DataFrame:
+    """The profile of all loaded results and goals, by `kind`."""
+    results, goals = (ingestion.report(spark, output_dir) for ingestion in _both_kinds(multiline))
+    return results.select(F.lit("results").alias("kind"), "*").union(goals.select(F.lit("goals"), "*"))
+
+
+def export_results(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Publish the whole history as one results CSV file in `seq` order, and return its path."""
+    results, header = read_table(spark, input_dir, "match_results"), f"{header_line(MATCH_RECORD)}\n"
+    with VersionedFolder(spark, f"{output_dir}/exported_results").new_version() as folder:
+        path = f"{folder}/results.csv"
+        write_single_file(results, csv_record(MATCH_RECORD), ["seq"], path, header)
+    return path
+
+
 def with_delivery_seq(matches: DataFrame) -> DataFrame:
     """Number loaded matches by file and line, so that the order of delivery breaks ties within a day."""
     return with_row_number(matches, [], LINE_KEY, "seq")
 
 
-def write_input_tables(spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str) -> str:
+def write_input_tables(
+    spark: SparkSession, results_dir: str, goals_dir: str, output_dir: str, multiline: bool = False
+) -> str:
     """Turn folders of CSV files into a data folder that the other jobs can read, and return its path."""
-    matches, goals = load_folders(spark, results_dir, goals_dir, output_dir)
+    matches, goals = load_folders(spark, results_dir, goals_dir, output_dir, multiline)
     with VersionedFolder(spark, f"{output_dir}/inputs").new_version() as folder:
         with_delivery_seq(matches).select(MATCH_RESULTS.names).write.parquet(table_path(folder, "match_results"))
         goals.select(GOALSCORERS.names).write.parquet(table_path(folder, "goalscorers"))

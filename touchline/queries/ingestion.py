@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.deliveries import check_goal_lines, check_result_lines, summarise_checks
-from touchline.plans.ingest import GOAL_FILES, RESULT_FILES
+from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_delivered_lines, report_loads
 from touchline.plans.training import write_training_table_from_lines
 from touchline.queries.features import TRAINING_TABLE_SQL
 from touchline.sources.scratch import scratch_folder
@@ -72,6 +72,13 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select(F.lit("results").alias("kind"), "*").union(goals.select(F.lit("goals"), "*"))
 
 
+def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, dates and nulls per column of the loaded results and goals, as measured while they were written."""
+    output_dir = scratch_folder(spark)
+    load_delivered_lines(*read_tables(spark, data_dir, "result_lines", "goal_lines"), output_dir)
+    return report_loads(spark, output_dir)
+
+
 def training_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table built straight from delivered files, as written to CSV and read back."""
     result_lines, goal_lines = read_tables(spark, data_dir, "result_lines", "goal_lines")

@@ -32,4 +32,7 @@ BROADCAST_BYTES = Setting("spark.touchline.broadcastBytes", 32 * 2**20)
 # What an output held up to this many commits ago stays readable. A process removes its own versions from before that.
 KEPT_VERSIONS = Setting("spark.touchline.keptVersions", 100)
 
+# A quoted field that runs on for more than this is taken for a missing quote, and its file is refused.
+MAX_RECORD_BYTES = Setting("spark.touchline.maxRecordBytes", 64 * 2**20)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -6,13 +6,13 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
+def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path as an object of it."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,8 +22,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     # Joined on the Java side, a long listing crosses to Python in one call instead of three per entry.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
-    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listing = java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 

@@ -1,4 +1,4 @@
-"""Folders of delivered text files as tables of numbered lines."""
+"""Folders of delivered text files as tables of numbered lines or records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import with_row_number
 from touchline.schemas import FILE_LINES
+from touchline.sources.records import CSV_RECORDS, join_pieces
 from touchline.sources.scratch import materialize
 
 FILE_NAMES = "file_id bigint, file_name string"
@@ -28,10 +29,7 @@ def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None)
     which that split yields its lines.
     """
     files = number_new_files(spark, folder) if files is None else files
-    # Spark applies a filter on file names to the listing, so files outside the wanted range are not even opened.
-    in_range = F.col("_metadata.file_name").between(*files.agg(F.min("file_name"), F.max("file_name")).first())
-    text = spark.read.text(folder).where(in_range)
-    lines = text.select(
+    lines = _scan(spark, folder, files).select(
         F.col("value").alias("raw_line"),
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -39,3 +37,25 @@ def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None)
     )
     placed = materialize(lookup(lines, files, ["file_name"], "inner").drop("file_name"))
     return with_row_number(placed, ["file_id"], ["file_block_start", "read_order"], "line_no").select(FILE_LINES.names)
+
+
+def read_csv_records(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """`read_lines` for CSV files whose quoted fields may hold line breaks.
+
+    A `raw_line` is a whole record, `line_no` its first line and `record_no` its place, with 0 for the header. Records
+    end in a line feed, with or without a carriage return; inside quotes, every character is kept.
+    """
+    files = number_new_files(spark, folder) if files is None else files
+    records = join_pieces(_scan(spark, folder, files, CSV_RECORDS.separator), CSV_RECORDS)
+    return lookup(records, files, ["file_name"], "inner").select(
+        "file_id",
+        "record_no",
+        F.col("piece_no").alias("line_no"),
+        F.regexp_replace("record", r"\r\z", "").alias("raw_line"),
+    )
+
+
+def _scan(spark: SparkSession, folder: str, files: DataFrame, separator: str | None = None) -> DataFrame:
+    # Spark applies a filter on file names to the listing, so files outside the wanted range are not even opened.
+    in_range = F.col("_metadata.file_name").between(*files.agg(F.min("file_name"), F.max("file_name")).first())
+    return spark.read.text(folder, lineSep=separator).where(in_range)
