@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from tests.support import Match, match
 
@@ -46,6 +46,8 @@ def build_odd_tables(seed=7):
         "fixtures": [(n, *rng.choices(callers_names, k=2), rng.choice([True, False, None])) for n in range(150)],
         "request_log": _requests(rng, callers_names),
         "forecasts": _forecasts(rng, [row.seq for row in results]),
+        "result_feed": _feed(rng, results),
+        "goal_feed": _feed(rng, [(goal_id, *goal) for goal_id, goal in enumerate(goals)]),
     }
 
 
@@ -141,6 +143,16 @@ def _forecasts(rng, seqs):
     return _with_redeliveries(rng, [*rows, (900, NOON, "only once", 2001, 0.2, 0.2, 0.2)])
 
 
+def _feed(rng, rows):
+    """Most rows arrive on their own day, and the others on any day, at its very start or end."""
+
+    def arrival(day):
+        arrives = day if day and rng.random() < 0.7 else rng.choice(DAYS)
+        return datetime.combine(arrives, rng.choice([time.min, time.max]))
+
+    return _with_redeliveries(rng, [(key, arrival(day), day, *others) for key, day, *others in rows])
+
+
 def _with_redeliveries(rng, rows):
     delivered = rows + rng.choices(rows, k=len(rows) // 5)
     rng.shuffle(delivered)

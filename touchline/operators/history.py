@@ -68,7 +68,7 @@ def per_side(matches: DataFrame, keep: Sequence[str], view: Callable[[str, str],
     return matches.select(*keep, F.inline(F.array(*sides)))
 
 
-def team_series(matches: DataFrame) -> DataFrame:
+def team_series(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each match as its two teams saw it: opponent, goals for (`gf`) and against (`ga`), and points."""
 
     def view(own: str, other: str) -> dict[str, Column]:
@@ -82,7 +82,7 @@ def team_series(matches: DataFrame) -> DataFrame:
             "points": match_points(goals_for, goals_against),
         }
 
-    return per_side(matches, MATCH_ORDER, view)
+    return per_side(matches, [*MATCH_ORDER, *keep], view)
 
 
 def pivot_sides(series: DataFrame, values: Sequence[str]) -> DataFrame:

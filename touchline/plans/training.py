@@ -6,14 +6,15 @@ from touchline.concurrency import run_steps
 from touchline.functions.outcomes import is_played
 from touchline.operators.features import complete_rows, training_rows, with_features
 from touchline.operators.history import invalid_matches, valid_matches, with_result
+from touchline.operators.point_in_time import features_as_known
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_splits
-from touchline.plans.ingest import GOAL_FILES, RESULT_FILES, load_folders, with_delivery_seq
+from touchline.plans.ingest import load_delivered_lines, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
 from touchline.sources.formats import read_csv, write_csv, write_recipe
 from touchline.sources.scratch import in_few_files, materialize
 from touchline.sources.tables import read_tables
-from touchline.sources.versions import VersionedFolder
+from touchline.sources.versions import VersionedFolder, publish
 
 TRAINING_OUTPUT = "training_table"
 EXAMPLE_COLUMNS = ("seq", "match_date", "result", *FEATURES)
@@ -64,12 +65,7 @@ def write_training_table_from_lines(
     result_lines: DataFrame, goal_lines: DataFrame, output_dir: str, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
     """Load both kinds of delivered lines and replace the feature CSV built from all that has been accepted."""
-    matches, goals = run_steps(
-        result_lines.sparkSession,
-        lambda: RESULT_FILES.load_lines(result_lines, output_dir),
-        lambda: GOAL_FILES.load_lines(goal_lines, output_dir),
-    )
-    return _write_delivered_features(matches, goals, output_dir, recipe)
+    return _write_delivered_features(*load_delivered_lines(result_lines, goal_lines, output_dir), output_dir, recipe)
 
 
 def write_training_table_from_folders(
@@ -88,6 +84,19 @@ def _write_delivered_features(matches: DataFrame, goals: DataFrame, output_dir:
     return read_csv(spark, f"{folder}/features", rows.schema)
 
 
+def write_features_as_known(
+    spark: SparkSession, input_dir: str, output_dir: str, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
+    """Replace the features built from only what the feeds had delivered before each match, and the invalid matches."""
+    result_feed, goal_feed = read_tables(spark, input_dir, "result_feed", "goal_feed")
+    matches = materialize(valid_matches(result_feed).select(*FIXTURE_AND_SCORE, "arrived_at").distinct())
+    tables = {
+        "features": features_as_known(matches, goal_feed.distinct(), recipe),
+        "invalid_matches": invalid_matches(result_feed).distinct(),
+    }
+    return publish(spark, f"{output_dir}/point_in_time", tables)["features"]
+
+
 def write_splits(spark: SparkSession, input_dir: str, output_dir: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Write the labelled feature rows into one folder per period, and return a summary of what was written."""
     rows = read_examples(spark, input_dir).withColumn("split", cutoffs.split_name())

@@ -9,7 +9,8 @@ from touchline.operators.history import with_result
 from touchline.operators.profiling import feature_percentiles, measure_drift
 from touchline.operators.scoring import day_totals, pre_match_scoring
 from touchline.operators.splits import DEFAULT_CUTOFFS, TEST, class_weights
-from touchline.plans.training import read_examples, write_splits, write_training_table
+from touchline.plans.feature_store import assemble_training_table
+from touchline.plans.training import read_examples, write_features_as_known, write_splits, write_training_table
 from touchline.plans.tuning import refresh_features
 from touchline.queries.history import (
     LABELLED_HISTORY_SQL,
@@ -17,7 +18,7 @@ from touchline.queries.history import (
     VALID_MATCHES_SQL,
     read_valid_matches,
 )
-from touchline.queries.ratings import ELO_PRE_MATCH_SQL
+from touchline.queries.ratings import ELO_PRE_MATCH_SQL, REPLAYED_SIDES_SQL, STANDARD_GAMES_SQL
 from touchline.schemas import FEATURES
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table
@@ -100,6 +101,59 @@ SELECT * FROM ({LABELLED_HISTORY_SQL}) JOIN (FROM ({MATCH_FEATURES_SQL}) WHERE C
 """
 
 
+def stored_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table joined, without a shuffle, from separately stored families of features."""
+    return assemble_training_table(spark, data_dir, scratch_folder(spark))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid match's features from only the results and goals that had been received before its day."""
+    return write_features_as_known(spark, data_dir, scratch_folder(spark))
+
+
+FEATURES_AS_KNOWN_SQL = f"""
+WITH match_results AS (SELECT DISTINCT * EXCLUDE (arrived_at) FROM result_feed),
+arrivals AS (SELECT DISTINCT seq, greatest(match_date, arrived_at::DATE) AS known FROM result_feed),
+goals AS (SELECT DISTINCT *, greatest(match_date, arrived_at::DATE) AS known FROM goal_feed),
+series AS (FROM ({TEAM_MATCH_SERIES_SQL}) JOIN arrivals USING (seq)),
+games AS (
+    SELECT * REPLACE (known AS match_date, place AS seq)
+    FROM (SELECT *, row_number() OVER (ORDER BY match_date, seq) AS place
+          FROM ({STANDARD_GAMES_SQL}) JOIN arrivals USING (seq))),
+ratings AS (SELECT team, match_date, arg_max(elo_post, step) AS elo FROM ({REPLAYED_SIDES_SQL}) GROUP BY ALL),
+seen AS (
+    SELECT series.*, morning,
+           row_number() OVER (PARTITION BY series.team, morning ORDER BY match_no DESC) AS recency
+    FROM (SELECT DISTINCT team, match_date AS morning FROM series) mornings
+    JOIN series ON series.team = mornings.team AND known < morning
+    QUALIFY recency <= 10),
+tallied AS (
+    SELECT seen.team, morning, recency, points, gf, ga, count(goal_id) AS n_goals,
+           count(*) FILTER (penalty) AS pen_goals, count(DISTINCT scorer) AS scorers
+    FROM seen LEFT JOIN goals ON goals.team = seen.team AND goals.match_date = seen.match_date AND goals.known < morning
+    GROUP BY ALL),
+profiles AS (
+    SELECT team, morning AS match_date, avg(points) FILTER (recency <= 5) AS form_points,
+           avg(gf) FILTER (recency <= 5) AS form_gf, avg(ga) FILTER (recency <= 5) AS form_ga,
+           sum(pen_goals) / nullif(sum(n_goals), 0) AS pen_share, avg(scorers) AS diversity
+    FROM tallied
+    GROUP BY team, morning),
+sides AS (
+    SELECT seq, side, coalesce(elo, 1500) AS elo, form_points, form_gf, form_ga,
+           coalesce(pen_share, 0) AS pen_share, coalesce(diversity, 1) AS diversity
+    FROM series LEFT JOIN profiles USING (team, match_date)
+    ASOF LEFT JOIN ratings ON ratings.team = series.team AND series.match_date > ratings.match_date)
+SELECT seq, match_date, result, h.elo AS home_elo_pre, a.elo AS away_elo_pre, h.elo - a.elo AS elo_diff,
+       h.form_points AS home_form_points, a.form_points AS away_form_points,
+       h.form_points - a.form_points AS form_points_diff, h.form_gf AS home_form_gf, a.form_gf AS away_form_gf,
+       h.form_ga AS home_form_ga, a.form_ga AS away_form_ga, h.pen_share AS home_pen_share,
+       a.pen_share AS away_pen_share, h.diversity AS home_scorer_diversity, a.diversity AS away_scorer_diversity,
+       neutral::INT AS is_neutral
+FROM ({VALID_MATCHES_SQL}) JOIN sides h USING (seq) JOIN sides a USING (seq)
+WHERE h.side = 'home' AND a.side = 'away'
+"""
+
+
 def temporal_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, dates and labels of the fitting, calibration and test sets, whose rows are written out."""
     return write_splits(spark, data_dir, scratch_folder(spark))

@@ -62,6 +62,8 @@ SNAPSHOT_VALUES = ("elo", *FORM_VALUES, *SCORING_VALUES)
 MATCH_RECORD = _struct(**_MATCH_FIELDS)
 MATCH_RESULTS = _struct(seq=LongType(), **_MATCH_FIELDS)
 GOALSCORERS = _struct(match_date=DateType(), team=StringType(), scorer=StringType(), penalty=BooleanType())
+RESULT_FEED = _struct(seq=LongType(), arrived_at=TimestampNTZType(), **_MATCH_FIELDS)
+GOAL_FEED = StructType([*_struct(goal_id=LongType(), arrived_at=TimestampNTZType()), *GOALSCORERS])
 FILE_LINES = _struct(file_id=LongType(), line_no=LongType(), raw_line=StringType())
 RESULT_UPDATES = _struct(
     update_id=LongType(), changed_at=TimestampNTZType(), seq=LongType(), withdrawn=BooleanType(), **_MATCH_FIELDS
@@ -90,6 +92,8 @@ TRAINING_TABLE = _struct(
 INPUT_TABLES = {
     "match_results": MATCH_RESULTS,
     "goalscorers": GOALSCORERS,
+    "result_feed": RESULT_FEED,
+    "goal_feed": GOAL_FEED,
     "result_lines": FILE_LINES,
     "goal_lines": FILE_LINES,
     "result_updates": RESULT_UPDATES,
