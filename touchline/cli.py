@@ -7,11 +7,16 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.models.joint_boosting import JointBoosting
+from touchline.models.lineup import DEFAULT_LINEUP, Lineup
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs
 from touchline.plans import corrections, history, ingest, modelling, reports, serving, staleness, training, tuning
+from touchline.plans.custom_models import calibrate_classifiers, trace_boosting
+from touchline.plans.feature_store import assemble_training_table
 from touchline.plans.incremental import Ledger
 from touchline.plans.refresh import refresh_all
 from touchline.session import build_session
@@ -32,6 +37,10 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the results, which all jobs may share"},
     "--results": {"required": True, "help": "results CSV file, or a folder of them"},
     "--goals": {"required": True, "help": "goals CSV file, or a folder of them"},
+    "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--classifier": {"required": True, "help": "class in pyspark.ml.classification, such as DecisionTreeClassifier"},
+    "--params": {"type": json.loads, "default": {}, "help": "its parameters as a JSON object"},
+    "--joint": {"action": "store_true", "help": "boost the three outcomes on one loss, which takes longer"},
     "--json": {"required": True, "help": "file with one JSON object keyed by team"},
     "--home": {"required": True, "help": "exact name of the home team"},
     "--away": {"required": True, "help": "exact name of the away team"},
@@ -75,6 +84,10 @@ def _cutoffs(args: argparse.Namespace) -> Cutoffs:
     return Cutoffs(calibration=args.calibration_cutoff, test=args.cutoff)
 
 
+def _lineup(args: argparse.Namespace) -> Lineup:
+    return Lineup(boosting=JointBoosting()) if args.joint else DEFAULT_LINEUP
+
+
 def _given_settings(args: argparse.Namespace) -> dict:
     given = {field.name: getattr(args, field.name, None) for field in fields(Recipe)}
     return {name: value for name, value in given.items() if value is not None}
@@ -93,10 +106,22 @@ def _feeds(spark: SparkSession, args: argparse.Namespace, *tables: str) -> list[
     return [read_feed(spark, f"{args.landing}/{table}", table, args.files_per_batch) for table in tables]
 
 
-@_job("--results", "--goals")
+@_job("--results", "--goals", "--multiline")
 def load_csv(spark, args):
     """Load CSV deliveries and print the data folder that the other jobs take as --input."""
-    return ingest.write_input_tables(spark, args.results, args.goals, args.output)
+    return ingest.write_input_tables(spark, args.results, args.goals, args.output, args.multiline)
+
+
+@_job("--multiline")
+def load_report(spark, args):
+    """Show the counts, dates and nulls of all that load-csv has loaded."""
+    return ingest.report_loads(spark, args.output, args.multiline)
+
+
+@_job("--input")
+def export_csv(spark, args):
+    """Write the match history as one CSV file and print its path."""
+    return ingest.export_results(spark, args.input, args.output)
 
 
 @_job("--input")
@@ -131,6 +156,18 @@ def training_table(spark, args):
     )
 
 
+@_job("--input", *_RECIPE)
+def point_in_time(spark, args):
+    """Write the features as they could have been computed on each match day, from result_feed and goal_feed."""
+    return training.write_features_as_known(spark, args.input, args.output, _recipe(args))
+
+
+@_job("--input", *_RECIPE)
+def store_features(spark, args):
+    """Store the families of features that a recipe needs and no earlier run has stored."""
+    return assemble_training_table(spark, args.input, args.output, _recipe(args))
+
+
 @_job("--input", *_RECIPE, "--as-in-training", "--cutoff")
 def tune_features(spark, args):
     """Write the feature table and the snapshot under the best rating settings, or under those given."""
@@ -150,16 +187,31 @@ def splits(spark, args):
     return training.write_splits(spark, args.input, args.output, _cutoffs(args))
 
 
-@_job("--input", *_CUTOFFS)
+@_job("--input", *_CUTOFFS, "--joint")
 def compare_models(spark, args):
     """Write the feature table, compare the four models and save the calibrated one."""
-    return modelling.compare_models(spark, args.input, args.output, _cutoffs(args)).metrics
+    return modelling.compare_models(spark, args.input, args.output, _cutoffs(args), _lineup(args)).metrics
 
 
-@_job("--input", *_CUTOFFS)
+@_job("--input", *_CUTOFFS, "--joint")
 def diagnostics(spark, args):
     """Write the four reports that explain the boosted models."""
-    return modelling.diagnose_models(spark, args.input, args.output, _cutoffs(args))
+    return modelling.diagnose_models(spark, args.input, args.output, _cutoffs(args), _lineup(args))
+
+
+@_job("--input", "--classifier", "--params", *_CUTOFFS)
+def calibrate(spark, args):
+    """Train any probabilistic MLlib classifier, calibrate it and save it."""
+    kind = getattr(classification, args.classifier, None)
+    if not (isinstance(kind, type) and issubclass(kind, classification.ProbabilisticClassifier)):
+        raise ValueError(f"{args.classifier} is not a probabilistic classifier of MLlib")
+    return calibrate_classifiers(spark, args.input, args.output, {args.classifier: kind(**args.params)}, _cutoffs(args))
+
+
+@_job("--input", *_CUTOFFS)
+def learning_curve(spark, args):
+    """Trace a joint booster's losses iteration by iteration, and save its best model."""
+    return trace_boosting(spark, args.input, args.output, _cutoffs(args)).orderBy("round_no", ascending=False)
 
 
 @_job("--input", *_RECIPE, "--as-in-training")
@@ -168,16 +220,23 @@ def snapshot(spark, args):
     return serving.write_team_snapshot(spark, args.input, args.output, _recipe(args))
 
 
+@_job("--input", *_RECIPE, "--as-in-training")
+def export_snapshot(spark, args):
+    """Write the snapshot as one JSON object keyed by team and print its path."""
+    serving.write_team_state(spark, args.input, args.output, _recipe(args))
+    return serving.team_state_path(spark, args.output)
+
+
 @_job("--json")
 def import_snapshot(spark, args):
     """Serve a snapshot that was saved elsewhere as one JSON object keyed by team."""
     return serving.save_snapshot(read_keyed_snapshot(spark, args.json), args.output)
 
 
-@_job("--input", *_CUTOFFS)
+@_job("--input", *_CUTOFFS, "--joint")
 def refresh(spark, args):
     """Rebuild features, models, snapshot and diagnostics; a stopped run resumes."""
-    return refresh_all(spark, args.input, args.output, _cutoffs(args))
+    return refresh_all(spark, args.input, args.output, _cutoffs(args), _lineup(args))
 
 
 @_job()

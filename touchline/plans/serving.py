@@ -17,7 +17,7 @@ from touchline.operators.fixtures import (
     screen_fixtures,
     with_answers,
 )
-from touchline.operators.history import valid_matches
+from touchline.operators.history import MATCH_ORDER, team_series, valid_matches
 from touchline.operators.ordered import with_row_number
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.snapshot import build_snapshot
@@ -79,6 +79,27 @@ def write_team_snapshot(
     return save_snapshot(snapshot, output_dir, recipe, tag)
 
 
+def write_team_state(
+    spark: SparkSession, input_dir: str, output_dir: str, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
+    """Replace the snapshot file that a prediction service loads, and return its members as read back.
+
+    Teams are listed in the order in which they first played, the home side first.
+    """
+    matches = valid_matches(read_table(spark, input_dir, "match_results"))
+    snapshot = build_snapshot(matches, read_table(spark, input_dir, "goalscorers"), recipe)
+    debuts = team_series(matches).groupBy("team").agg(F.min(F.struct(*MATCH_ORDER, "is_away")).alias("debut"))
+    with VersionedFolder(spark, f"{output_dir}/{TEAM_STATE_OUTPUT}").new_version() as folder:
+        write_keyed_snapshot(snapshot.join(debuts, "team"), ["debut"], f"{folder}/teams.json")
+        write_recipe(spark, recipe, folder)
+    return read_snapshot_members(spark, team_state_path(spark, output_dir))
+
+
+def team_state_path(spark: SparkSession, output_dir: str) -> str:
+    version = VersionedFolder(spark, f"{output_dir}/{TEAM_STATE_OUTPUT}").latest()
+    return f"{version.path}/teams.json"
+
+
 def prepare_serving(
     spark: SparkSession,
     input_dir: str,

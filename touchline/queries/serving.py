@@ -12,6 +12,7 @@ from touchline.plans.serving import (
     read_prediction_documents,
     write_predictions,
     write_team_snapshot,
+    write_team_state,
     write_title_odds,
     write_tournament_lookup,
 )
@@ -72,6 +73,11 @@ FROM ({SERVED_VALUES_SQL})
 """
 
 
+def export_team_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot as published in one JSON object keyed by team, member by member as read back from that file."""
+    return write_team_state(spark, data_dir, scratch_folder(spark))
+
+
 def team_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that the saved snapshot can serve, in order."""
     output_dir = scratch_folder(spark)

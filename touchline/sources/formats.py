@@ -1,14 +1,16 @@
 """The text formats that other tools consume: the feature table as CSV, and the team snapshot and recipe as JSON."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.schemas import SNAPSHOT, SNAPSHOT_VALUES
 from touchline.sources.filesystem import read_text, write_text
+from touchline.sources.keyed_json import read_keyed_object, write_keyed_object
 from touchline.sources.versions import Version
 
 _RECIPE_FILE = "recipe.json"
@@ -28,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write UTF-8 JSON with one line per team, which unlike one big object can be written and read in parallel."""
+    """Write UTF-8 JSON with one line per team."""
     snapshot.select(SNAPSHOT.names).write.json(path, encoding="UTF-8", ignoreNullFields=False)
 
 
@@ -36,12 +38,19 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT).json(path, mode="FAILFAST")
 
 
+def write_keyed_snapshot(snapshot: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write one file with one JSON object keyed by team, as single-machine tools load it."""
+    write_keyed_object(snapshot, "team", SNAPSHOT_VALUES, order, path)
+
+
+def read_snapshot_members(spark: SparkSession, path: str) -> DataFrame:
+    """The teams of such a file, each with its `member_no` and the text of its `entry`. NaN is read as null."""
+    members = read_keyed_object(spark, path, "team", StructType([SNAPSHOT[name] for name in SNAPSHOT_VALUES]))
+    return members.withColumns({name: F.nanvl(name, F.lit(None)) for name in SNAPSHOT_VALUES})
+
+
 def read_keyed_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Import snapshot files that each hold one JSON object keyed by team, as single-machine tools save them."""
-    values = StructType([SNAPSHOT[name] for name in SNAPSHOT_VALUES])
-    teams = F.from_json("value", MapType(StringType(), values), {"mode": "FAILFAST"})
-    entries = spark.read.text(path, wholetext=True).select(F.explode(teams).alias("team", "state"))
-    return entries.select("team", *(F.nanvl(f"state.{name}", F.lit(None)).alias(name) for name in SNAPSHOT_VALUES))
+    return read_snapshot_members(spark, path).select(SNAPSHOT.names)
 
 
 def write_recipe(spark: SparkSession, recipe: Recipe, folder: str) -> None:
