@@ -1,5 +1,7 @@
 import os
+import random
 from collections import defaultdict
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +120,23 @@ def test_the_estimate_keeps_near_its_tolerance_and_ignores_the_layout(spark, con
     assert 1e-6 < max(errors) < 2
 
 
+def test_teams_that_play_often_are_rated_in_one_pass_within_the_estimated_error(spark, monkeypatch):
+    monkeypatch.delattr(replay.Replay, "_settle")
+    draw = random.Random(3)
+
+    def goals(strength):
+        return draw.randint(0, 2 + strength // 3)
+
+    pairings = (draw.sample(range(12), 2) for _ in range(12_000))
+    rows = [match(n, "2020-01-01", f"T{a}", f"T{b}", goals(a), goals(b)) for n, (a, b) in enumerate(pairings)]
+    matches = input_frame(spark, "match_results", [*rows, match(-1, "2020-01-01", "Short", "Pool")])
+    exact, errors = {seq: home - away for seq, home, away in one_by_one(matches)}, defaultdict(list)
+    for row in estimate_ratings(matches, slice_rows=2000).collect():
+        errors[row.estimated_error].append(abs(row.elo_diff - exact.pop(row.seq)))
+    assert not exact and len(errors[0]) == 2001 and max(errors.pop(0)) < 1e-9
+    assert len(errors) == 5 and all(0 < mean(own) < estimate < 1 and max(own) < 1 for estimate, own in errors.items())
+
+
 def test_the_estimate_of_short_pools_is_exact(spark, odd_data):
     exact = one_by_one(read_valid_matches(spark, odd_data))
     assert_same_rows(approx_elo_ratings(spark, odd_data).select(PRE_MATCH), exact)

@@ -1,6 +1,8 @@
 """Elo ratings (Elo, "The Rating of Chessplayers, Past and Present", 1978) with a home advantage."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from touchline.operators.components import connected_components
 from touchline.operators.history import MATCH_ORDER
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import Blocks, single_blocks, split_by_rank, split_into_blocks
+from touchline.operators.ordered import PLACE, Blocks, single_blocks, split_by_rank, split_into_blocks
 from touchline.operators.pools import find_pools, with_pool
 from touchline.operators.replay import VARIANT, EloRules, Replay, rating_moves
+from touchline.operators.warm_up import ERROR, rate_with_warm_up
 from touchline.schemas import SIDES
 from touchline.settings import REPLAY_SLICE_ROWS
 from touchline.sources.scratch import materialize
@@ -61,18 +64,31 @@ def current_ratings(
 
 
 def estimate_ratings(
-    matches: DataFrame, rules: EloRules = TRAINING_RULES, slice_rows: int = 500_000, tolerance: float = 1.0
+    matches: DataFrame,
+    rules: EloRules = TRAINING_RULES,
+    slice_rows: int = 500_000,
+    tolerance: float = 1.0,
+    warm_up_share: float = 0.5,
 ) -> DataFrame:
-    """Like `rate_matches`, but no part of a long pool waits for another, at an error of about `tolerance` points.
+    """Like `rate_matches`, but no part of a long pool waits for another, at an `estimated_error` in points.
 
-    Every pool is cut after each `slice_rows` of its matches, and all slices are played at once until no team's opening
-    rating would move by more than the tolerance. The result depends on the matches and these two numbers only. A
-    pool's first slice starts from the true ratings, and so is exact.
+    Every pool is cut after each `slice_rows` of its matches, and all slices are played at once, each after a warm-up on
+    that share of the one before. One pass is enough where teams play often. A pool whose estimated error exceeds the
+    tolerance is swept instead, until no team's opening rating would move by more than that. The result depends on the
+    matches and these numbers only. A pool's first slice starts from the true ratings, and so is exact.
     """
-    if slice_rows < 1 or tolerance <= 0:
-        raise ValueError("a slice needs at least one match, and the tolerance must be positive")
+    if slice_rows < 1 or tolerance <= 0 or not 0 < warm_up_share <= 1:
+        raise ValueError("a slice needs a match, the tolerance must be positive, and a warm-up is at most one slice")
     slices = split_by_rank(with_pool(matches, find_pools(matches)), ["pool"], MATCH_ORDER, slice_rows)
-    return _with_gap(Replay(slices, [rules], tolerance=tolerance).rated_games()).drop(VARIANT)
+    if not slices.any_split:
+        return _with_gap(Replay(slices, [rules]).rated_games().drop(VARIANT).withColumn(ERROR, F.lit(0.0)))
+    rated, errors = rate_with_warm_up(slices, slice_rows, math.ceil(warm_up_share * slice_rows), rules)
+    unsettled = materialize(errors.where(F.col(ERROR) > tolerance).select("pool"))
+    if not unsettled.isEmpty():
+        again = replace(slices, rows=lookup(slices.rows.drop(PLACE), unsettled, ["pool"], "left_semi"))
+        swept = Replay(again, [rules], tolerance=tolerance).rated_games().drop(VARIANT)
+        rated = lookup(rated, unsettled, ["pool"], "left_anti").unionByName(swept.withColumn(ERROR, F.lit(tolerance)))
+    return _with_gap(rated)
 
 
 def _slices(matches: DataFrame, by: Sequence[str], pools: DataFrame | None) -> Blocks:

@@ -21,6 +21,7 @@ from touchline.sources.scratch import discard, in_few_files, materialize
 
 BLOCK = "_block"
 LAST_BLOCK = "_last_block"
+PLACE = "_place"
 _IS_OVERLAP = "_is_overlap"
 
 # Blocks grow once the data would need more than this many. The sample is limited to twice as many blocks' worth,
@@ -82,14 +83,17 @@ def split_into_blocks(
 
 
 def split_by_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> Blocks:
-    """Cut every key into blocks of exactly `block_rows`. This costs a numbering, but the cuts follow from the data."""
+    """Cut every key into blocks of exactly `block_rows`. This costs a numbering, but the cuts follow from the data.
+
+    If any key is cut, the rows also get their `PLACE` in their block, from 0.
+    """
     sizes = materialize(rows.groupBy(*keys).agg(F.expr(f"int((count(*) - 1) DIV {block_rows})").alias(LAST_BLOCK)))
     last_block = sizes.agg(F.max(LAST_BLOCK)).first()[0]
     if not last_block:
         return single_blocks(rows, keys, order)
-    ranked = with_row_number(rows, keys, order, BLOCK, first=0)
-    placed = lookup(ranked.withColumn(BLOCK, F.expr(f"int({BLOCK} DIV {block_rows})")), sizes, keys)
-    return Blocks(placed, keys, order, last_block + 1)
+    ranked = with_row_number(rows, keys, order, PLACE, first=0)
+    cut = ranked.withColumns({BLOCK: F.expr(f"int({PLACE} DIV {block_rows})"), PLACE: F.col(PLACE) % block_rows})
+    return Blocks(lookup(cut, sizes, keys), keys, order, last_block + 1)
 
 
 def _choose_cuts(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:

@@ -8,6 +8,7 @@ from touchline.operators.pools import describe_pools
 from touchline.operators.rating_views import outcomes_by_gap, sweep_rules, year_end_rankings
 from touchline.operators.replay import rating_moves
 from touchline.operators.splits import DEFAULT_CUTOFFS
+from touchline.operators.warm_up import ERROR
 from touchline.plans.reports import write_rating_history
 from touchline.queries.history import TEAM_MATCH_SERIES_SQL, VALID_MATCHES_SQL, read_valid_matches
 from touchline.sources.scratch import scratch_folder
@@ -64,7 +65,7 @@ ELO_PRE_MATCH_SQL = f"SELECT seq, home_elo_pre, away_elo_pre, elo_diff, expected
 
 def approx_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of `elo_pre_match` to about a point, for when one pool is too long to wait for the exact replay."""
-    return estimate_ratings(read_valid_matches(spark, data_dir)).select(*_PRE_MATCH_COLUMNS)
+    return estimate_ratings(read_valid_matches(spark, data_dir)).select(*_PRE_MATCH_COLUMNS, ERROR)
 
 
 def elo_update(spark: SparkSession, data_dir: str) -> DataFrame:
