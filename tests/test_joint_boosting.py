@@ -1,4 +1,4 @@
-"""The joint booster: iterations worked out by hand, its curve, and its quality beside the one-against-the-rest model."""
+"""The joint booster: iterations worked out by hand, its curve, and its quality beside separate boosters."""
 
 import math
 
@@ -37,7 +37,8 @@ def traced(spark, medium_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def grounds(spark):
     rows = [(ground, OUTCOMES[outcome]) for (ground, outcome), count in np.ndenumerate(COUNTS) for _ in range(count)]
-    return spark.createDataFrame([(seq, *row) for seq, row in enumerate(rows)], "seq long, is_neutral int, result string")
+    numbered = [(seq, *row) for seq, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "seq long, is_neutral int, result string")
 
 
 def by_ground(grounds, iterations):

@@ -96,8 +96,8 @@ class CalibratedClassifier(Estimator, _CalibrationParams, MLReadable, MLWritable
 class CalibratedClassifierModel(Model, _CalibrationParams, MLReadable, MLWritable):
     """The frozen `classifier` and one of the `maps` per class, linear between their points and constant beyond them.
 
-    The classifier's own columns stay. `outputCol` is the vector of mapped probabilities divided by their sum, with equal
-    shares if that is zero. `predictionCol`, unless empty, becomes the index of the first greatest.
+    The classifier's own columns stay. `outputCol` is the vector of mapped probabilities divided by their sum, with
+    equal shares if that is zero. `predictionCol`, unless empty, becomes the index of the first greatest.
     """
 
     def __init__(self, classifier: Transformer, *maps: IsotonicRegressionModel):

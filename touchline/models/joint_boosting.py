@@ -93,7 +93,7 @@ class JointBoosting(Learner):
         while len(iterations) < min(self.max_iterations, _best([held_out for _, held_out in losses]) + self.patience):
             trees = list(run_together(rows.sparkSession, partial(self._grow, rows), OUTCOMES).values())
             iterations.append([export_tree(tree, cuts, self.learning_rate) for tree in trees])
-            moved = (f"margin_{name} + double({self.learning_rate}) * step_{name} AS margin_{name}" for name in OUTCOMES)
+            moved = (f"margin_{own} + double({self.learning_rate}) * step_{own} AS margin_{own}" for own in OUTCOMES)
             advanced = PipelineModel(trees).transform(rows).selectExpr("held_out", "result", "weight", "bins", *moved)
             spent, (rows, new_losses) = rows, _store_with_losses(advanced)
             losses.append(new_losses)
@@ -147,14 +147,14 @@ def _binned(examples: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     values, bins = ([f"{kind}_{index}" for index in range(len(cuts))] for kind in ("value", "bin"))
     spread = examples.withColumns({name: vector_to_array(FEATURE_VECTOR)[index] for index, name in enumerate(values)})
     binner = Bucketizer(splitsArray=[[-math.inf, *own, math.inf] for own in cuts], inputCols=values, outputCols=bins)
-    return binner.transform(spread).select("held_out", "result", "weight", array_to_vector(F.array(*bins)).alias("bins"))
+    vector = array_to_vector(F.array(*bins)).alias("bins")
+    return binner.transform(spread).select("held_out", "result", "weight", vector)
 
 
 def _store_with_losses(rows: DataFrame) -> tuple[DataFrame, tuple[float, float | None]]:
     """Store rows with their probabilities. The same pass measures the training and the validation loss."""
-    softmax = (
-        f"1 / ({' + '.join(f'exp(margin_{other} - margin_{own})' for other in OUTCOMES)}) AS p_{own}" for own in OUTCOMES
-    )
+    rivals = {own: " + ".join(f"exp(margin_{other} - margin_{own})" for other in OUTCOMES) for own in OUTCOMES}
+    softmax = (f"1 / ({odds}) AS p_{own}" for own, odds in rivals.items())
     means = (
         F.expr(f"try_divide(sum(if({side}, weight * loss, 0)), sum(if({side}, weight, 0)))").alias(name)
         for name, side in (("train", "NOT held_out"), ("validation", "held_out"))

@@ -39,7 +39,9 @@ def calibrate(model: Transformer, rows: DataFrame, keep_raw: bool = False) -> Pi
     """
     scorer, raw, classes = _class_scores(model)
     label, calibrated = working_column("label"), working_column("calibrated")
-    calibrator = CalibratedClassifier(scorer, labelCol=label, probabilityCol=raw, outputCol=calibrated, predictionCol="")
+    calibrator = CalibratedClassifier(
+        scorer, labelCol=label, probabilityCol=raw, outputCol=calibrated, predictionCol=""
+    )
 
     def named(vector: str, **options: str) -> OutcomeScores:
         return OutcomeScores({outcome: {vector: classes.index(outcome)} for outcome in OUTCOMES}, **options)
