@@ -8,20 +8,19 @@ The frequent pre-tokens are found in a pass over all texts. Nothing is shuffled
 its leaders, and only these lists, one bounded row per task, are merged.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import list_array, offsets_of, slices
+from touchline.llm.arrays import list_array, offsets_of, slices, text_slices
 from touchline.llm.corpus import id_and_text, merge_in_tree
 from touchline.llm.pretokens import KEY_BYTES, PieceEncoder, PieceTable, piece_keys, read_tokenizer, worker_state
-from touchline.settings import SHUFFLE_PARTITIONS
 
 # The broadcast table takes 17 bytes a slot, 4.5 MB in all, and a worker's cache 71 MB, whatever the corpus.
 _TABLE_BITS = 18
@@ -39,15 +38,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, table_
     A null or empty text has no bytes and no tokens, and long texts are never truncated. Null and repeated ids are
     passed through. An empty table gives an empty result. Other columns are ignored.
     """
+    texts = id_and_text(docs)
+    n_bytes, n_tokens = F.octet_length("text").cast("long"), token_counter(texts, tokenizer_path, table_size)("text")
+    counts = texts.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_counter(texts: DataFrame, tokenizer_path: str, table_size: int = 2**16) -> Callable[[Column | str], Column]:
+    """A function from a non-null text to its number of tokens. A table of size 0 spares the pass over the `texts`."""
     if not 0 <= table_size <= 2**_TABLE_BITS:
         raise ValueError(f"the table holds 0 to {2**_TABLE_BITS} pre-tokens, not {table_size}")
-    texts, definition = id_and_text(docs), read_tokenizer(tokenizer_path)
-    frequent = frequent_pieces(texts, definition, table_size)["piece"].combine_chunks()
-    table = PieceTable.empty(_TABLE_BITS, np.uint8)
-    table.put(piece_keys(frequent), PieceEncoder(definition).encode(frequent)[1])
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": (table.keys, table.values)})
-    counts = texts.mapInArrow(partial(_count, shared), "doc_id long, n_bytes long, n_tokens long")
-    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+    definition, table = read_tokenizer(tokenizer_path), PieceTable.empty(_TABLE_BITS, np.uint8)
+    if table_size:
+        frequent = frequent_pieces(texts, definition, table_size)["piece"].combine_chunks()
+        table.put(piece_keys(frequent), PieceEncoder(definition).encode(frequent)[1])
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition, "table": (table.keys, table.values)})
+
+    @F.arrow_udf("long")
+    def token_count(values: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *map(partial(_count, shared), text_slices(values))]))
+
+    # Marked so, the function is not copied into every expression that uses its result.
+    return token_count.asNondeterministic()
 
 
 def frequent_pieces(texts: DataFrame, definition: str, size: int) -> pa.Table:
@@ -68,8 +80,8 @@ def frequent_pieces(texts: DataFrame, definition: str, size: int) -> pa.Table:
         yield from _as_row(leaders).to_batches()
 
     shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
-    parts = SHUFFLE_PARTITIONS.get(texts.sparkSession)
-    lists = texts.select("text").coalesce(parts).mapInArrow(tally, "leaders array<struct<piece: binary, uses: long>>")
+    parts = texts.select("text").rdd.getNumPartitions()
+    lists = texts.select("text").mapInArrow(tally, "leaders array<struct<piece: binary, uses: long>>")
     return _as_tally(merge_in_tree(lists, parts, lambda rows: _as_row(most_used(_as_tally(rows)))))
 
 
@@ -82,23 +94,15 @@ def _as_tally(rows: pa.Table) -> pa.Table:
     return pa.table(rows["leaders"].combine_chunks().flatten().flatten(), schema=_TALLY)
 
 
-def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(shared: Broadcast, texts: pa.Array) -> np.ndarray:
     encoder, cache = worker_state(shared, _CACHE_BITS, np.uint8)
-    frequent = PieceTable(*shared.value["table"])
-    for part in slices(batches, "text"):
-        pretokens = encoder.cut(part["text"])
-        keys = piece_keys(pretokens.pieces)
-        lengths, rare = frequent.get(keys)
-        lengths = lengths.astype(np.int64)
-        lengths[rare], unseen = cache.get(keys[rare])
-        new_pieces, which = pretokens.distinct(rare[unseen])
-        _, new_lengths = encoder.encode(new_pieces)
-        cache.put(piece_keys(new_pieces), new_lengths)
-        lengths[rare[unseen]] = new_lengths[which]
-        yield pa.record_batch(
-            {
-                "doc_id": part["doc_id"],
-                "n_bytes": pc.binary_length(part["text"]).cast(pa.int64()),
-                "n_tokens": np.diff(offsets_of(lengths)[pretokens.offsets]),
-            }
-        )
+    pretokens = encoder.cut(texts)
+    keys = piece_keys(pretokens.pieces)
+    lengths, rare = PieceTable(*shared.value["table"]).get(keys)
+    lengths = lengths.astype(np.int64)
+    lengths[rare], unseen = cache.get(keys[rare])
+    new_pieces, which = pretokens.distinct(rare[unseen])
+    _, new_lengths = encoder.encode(new_pieces)
+    cache.put(piece_keys(new_pieces), new_lengths)
+    lengths[rare[unseen]] = new_lengths[which]
+    return np.diff(offsets_of(lengths)[pretokens.offsets])
