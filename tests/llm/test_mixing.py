@@ -1,11 +1,16 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.documents import frame, odd_rows, prose
+from tests.llm.documents import frame, odd_rows, prose, words
 from tests.support import assert_same_rows
-from touchline.llm.mixing import LOCAL_CELLS, Mixture, mix_documents, sample_mixture
+from touchline.llm.corpus import TRAINING_TOKENIZER
+from touchline.llm.mixing import LOCAL_CELLS, Mixture, UnmetTargetsWarning, mix_documents, rake, sample_mixture
+from touchline.llm.pretokens import read_tokenizer
 from touchline.llm.queries import mixture_sample
 
 
@@ -25,12 +30,27 @@ def tokens_by(sample, margin, weight):
     return totals
 
 
+def solved_probabilities(sample, targets, budget):
+    """Raking ends at one factor per level. Here the factors are found all at once, by Newton's method."""
+    levels = [(margin, level) for margin, weights in targets.items() for level in weights]
+    member = np.array([[row[margin] == level for margin, level in levels] for row in sample], float)
+    wanted = [budget * targets[margin][level] / sum(targets[margin].values()) for margin, level in levels]
+    factors = np.zeros(len(levels))
+    for _ in range(100):
+        drawn = np.array([row.tokens for row in sample]) * np.minimum(np.exp(member @ factors), 1)
+        factors += np.linalg.lstsq(member.T * drawn @ member, wanted - drawn @ member, rcond=1e-10)[0]
+    return np.minimum(np.exp(member @ factors), 1)
+
+
 def test_expected_and_drawn_tokens_meet_all_margins(spark, rows):
     targets = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"en": 2, "de": 1, None: 1}}
     targets["topic"] = dict.fromkeys(range(8), 1)
-    sample = sample_mixture(frame(spark, rows), Mixture(targets=targets, token_share=0.4)).collect()
-    budget = 0.4 * sum(row.tokens for row in sample)
-    assert all(0 < row.probability <= 1 and row.tokens == len(rows[row.doc_id][1].split()) for row in sample)
+    docs = frame(spark, rows).withColumn("topic", F.col("doc_id") % 8)
+    sample = sample_mixture(docs, Mixture(targets=targets, token_share=0.4)).collect()
+    budget, tokenizer = 0.4 * sum(row.tokens for row in sample), Tokenizer.from_str(read_tokenizer(TRAINING_TOKENIZER))
+    assert all(row.tokens == len(tokenizer.encode(rows[row.doc_id][1], add_special_tokens=False)) for row in sample)
+    assert all(row.targets_met and row.topic == row.doc_id % 8 for row in sample)
+    assert [row.probability for row in sample] == pytest.approx(solved_probabilities(sample, targets, budget), abs=1e-5)
     for margin, weights in targets.items():
         wanted = {level: budget * weight / sum(weights.values()) for level, weight in weights.items()}
         assert tokens_by(sample, margin, lambda row: row.probability) == pytest.approx(wanted, rel=1e-4)
@@ -40,10 +60,35 @@ def test_expected_and_drawn_tokens_meet_all_margins(spark, rows):
 def test_a_scarce_level_gives_all_and_an_unlisted_one_nothing(spark):
     rows = [(n, "w " * size, "en", source) for n, (source, size) in enumerate(zip("abcd", (10, 200, 400, 390)))]
     mixture = Mixture(["source"], {"source": {"a": 5, "b": 1, "c": 2, "absent": 9}}, token_share=0.31)
-    found = sample_mixture(frame(spark, rows), mixture).select("source", "probability")
+    with pytest.warns(UnmetTargetsWarning):
+        found = sample_mixture(frame(spark, rows), mixture).select("source", "probability")
     assert_same_rows(found, [("a", 1.0), ("b", 0.5), ("c", 0.5), ("d", 0.0)])
 
 
+def test_margins_that_contradict_each_other_are_reported(spark):
+    cells = spark.createDataFrame([("a", "en", 1000), ("b", "de", 1000)], "source string, lang string, tokens long")
+    mixture = Mixture(["source", "lang"], {"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}})
+    with pytest.warns(UnmetTargetsWarning, match="source '.' gets .00 tokens instead of .00"):
+        raking = rake(cells, mixture)
+    expected = [("a", 900.0, 100.0, False), ("b", 100.0, 900.0, False), ("en", 100.0, 100.0, True)]
+    assert_same_rows(raking.report.drop("margin", "supply"), [*expected, ("de", 900.0, 900.0, True)])
+    assert not raking.met
+
+
+def test_planted_topics_are_recovered_across_languages_and_layouts(spark):
+    draw, planted, rows = random.Random(1), [], []
+    vocabulary = {name: words(name, 400 if name in ("en", "de") else 100) for name in ("en", "de", *range(8))}
+    for doc_id in range(3000):
+        planted += draw.choices(range(8), [8, 4, 2, 2, 2, 1, 1, 1])
+        lang, length = draw.choice(["en", "de"]), draw.randint(30, 90)
+        text = " ".join(draw.choices(vocabulary[lang], k=length) + draw.choices(vocabulary[planted[-1]], k=length))
+        rows.append((doc_id, text, lang, "web"))
+    sample, again = (sample_mixture(frame(spark, rows, parts).drop("topic")).collect() for parts in (1, 5))
+    pairs = Counter((planted[row.doc_id], row.topic) for row in sample).most_common(8)
+    assert all(len(set(side)) == 8 for side in zip(*dict(pairs))) and sum(dict(pairs).values()) > 0.98 * len(rows)
+    assert_same_rows(sample, again)
+
+
 def test_raking_by_joins_and_other_partitions_draw_the_same(spark, rows, configure):
     mixture = Mixture(["source", "lang"], max_sweeps=2)
     in_memory = sample_mixture(frame(spark, rows, 1), mixture).collect()
@@ -51,24 +96,29 @@ def test_raking_by_joins_and_other_partitions_draw_the_same(spark, rows, configu
     assert_same_rows(sample_mixture(frame(spark, rows, 5), mixture), in_memory)
 
 
+@pytest.mark.filterwarnings("ignore:the targets cannot all be met")
 def test_odd_rows_are_drawn_like_any_other_and_keep_their_columns(spark, rows):
-    docs = frame(spark, [*rows[:50], *odd_rows()])
+    docs = frame(spark, [*rows[:50], *odd_rows()]).withColumnRenamed("topic", "_sketch")
     sample, mixed = sample_mixture(docs).collect(), mix_documents(docs)
     assert len(sample) == 50 + len(odd_rows()) and all(0 <= row.probability <= 1 for row in sample)
     assert len({row for row in sample if row.doc_id == -6}) == 1
     assert mixed.columns == docs.columns
-    assert_same_rows(mixed.select("doc_id", "topic"), [(row.doc_id, "junk") for row in sample if row.sampled])
+    assert_same_rows(mixed.select("doc_id", "tokens"), [(row.doc_id, "junk") for row in sample if row.sampled])
 
 
 def test_tables_without_tokens(spark):
-    assert mix_documents(frame(spark, [])).collect() == []
-    assert [row.probability for row in sample_mixture(frame(spark, [(1, None), (2, "")])).collect()] == [0.5, 0.5]
+    assert mix_documents(frame(spark, []).drop("topic")).collect() == []
+    blank = sample_mixture(frame(spark, [(1, None), (2, "")]).drop("topic"))
+    assert [(row.topic, row.probability) for row in blank.collect()] == [(0, 0.5), (0, 0.5)]
 
 
 def test_the_query_flattens_every_margin(spark, medium_data):
     sample = mixture_sample(spark, medium_data).collect()
     for margin in ("source", "lang", "topic"):
         supply = tokens_by(sample, margin, lambda row: 1)
-        scale = 0.5 * supply.total() / sum(tokens**0.5 for tokens in supply.values())
-        wanted = {level: scale * tokens**0.5 for level, tokens in supply.items()}
+        scale = 1.0
+        for _ in range(50):
+            wanted = {level: min(scale * tokens**0.5, tokens) for level, tokens in supply.items()}
+            scale *= 0.5 * supply.total() / sum(wanted.values())
         assert tokens_by(sample, margin, lambda row: row.probability) == pytest.approx(wanted, rel=1e-3)
+    assert all(row.targets_met for row in sample)

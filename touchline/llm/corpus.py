@@ -18,6 +18,9 @@ CORPUS_TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# The tokenizer of the model to be trained, as a file in `TOKENIZER_DIR`.
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+
 ROW_KEY = "row_key struct<id: long, hash: long>"
 
 # A row may hold megabytes here. Parquet's defaults would buffer a hundred of them before looking at their size.

@@ -6,6 +6,7 @@ all agree. A weight is the probability of drawing a cell's documents, so it coun
 and what a scarce cell cannot supply comes from the other cells of its level.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import Words, hash_spans, owners, text_slices
-from touchline.llm.corpus import store, text_or_empty
+from touchline.llm.corpus import TRAINING_TOKENIZER, id_and_text, store, text_or_empty
+from touchline.llm.token_counts import token_counter
+from touchline.llm.topics import fit_topics, topic_features
 from touchline.operators.joins import lookup
 from touchline.settings import Setting
 from touchline.sources.scratch import discard
@@ -23,12 +25,14 @@ from touchline.sources.scratch import discard
 # Up to this many cells, about 10 MB, are raked in memory and broadcast. More are raked by joins, to the same result.
 LOCAL_CELLS = Setting("spark.touchline.localMixtureCells", 200_000)
 
-TOPICS = 8
-_SHORTEST_CONTENT_WORD = 5
 # Weights stay within these bounds, so that targets which contradict each other cannot drive them to 0 or infinity.
 _LEAST_WEIGHT, _GREATEST_WEIGHT = 1e-100, 1e100
 
 
+class UnmetTargetsWarning(UserWarning):
+    """The corpus cannot give the shares that a mixture asks for. Turn this into an error to stop such a run."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Draw `token_share` of all tokens, divided among the levels of each margin by `targets`.
@@ -36,7 +40,10 @@ class Mixture:
     Targets are relative weights, such as `{"lang": {"en": 2, "de": 1}}`; levels that they leave out get nothing. A
     margin without targets is flattened: its levels get their own tokens to the power of `smoothing`. A level that
     has less than its target gives all it has, and the others make up for it in proportion. Raking ends when no
-    probability moves by `tolerance` in a sweep, or after `max_sweeps` if the targets cannot all be met.
+    probability moves by `tolerance` in a sweep, or after `max_sweeps` if the targets cannot all be met. A level whose
+    expected tokens then miss its target by more than the share `slack` is unmet.
+
+    Tokens are those of the `tokenizer`. Documents without a `topic` column are clustered into `topics`.
     """
 
     margins: Sequence[str] = ("source", "lang", "topic")
@@ -46,6 +53,9 @@ class Mixture:
     tolerance: float = 1e-6
     max_sweeps: int = 200
     seed: int = 0
+    slack: float = 0.01
+    tokenizer: str = TRAINING_TOKENIZER
+    topics: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.token_share <= 1:
@@ -54,78 +64,102 @@ class Mixture:
             raise ValueError("a mixture needs margins, and targets only for those")
         if any(weight < 0 for weights in self.targets.values() for weight in weights.values()):
             raise ValueError("a target weight cannot be negative")
+        if self.topics < 1:
+            raise ValueError(f"a corpus has at least one topic, not {self.topics}")
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Per input row: `doc_id`, the margins, its `tokens`, the `probability` of its cell and whether it was `sampled`.
-
-    Margins are columns of the documents, except for `topic`, which like `tokens` comes from `text_profile`. To mix by
-    your own topics or token counts, call `fit_probabilities` and `draw`.
+@dataclass(frozen=True)
+class Raking:
+    """The `probabilities` of the cells, and whether all targets are `met`.
 
-    Null is a level like any other. A null or empty text has no tokens and is drawn with its cell's probability, and
-    long texts count whole. The draw follows a hash of the id, so rows that share an id and a cell, null ids included,
-    share their fate. An empty table gives an empty result. Other columns, even `topic` and `tokens`, are ignored.
+    The `report` has a row per `margin` and `level` with its `supply`, `target` and `expected` tokens, and if it is
+    `met`.
     """
-    profiles = store(_profiles(docs, mixture).drop("_document"))
-    return draw(profiles, fit_probabilities(profiles, mixture), mixture)
 
+    probabilities: DataFrame
+    report: DataFrame
+    met: bool
 
-def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The documents that `sample_mixture` draws, with all their columns."""
-    profiles = _profiles(docs, mixture)
-    return draw(profiles, fit_probabilities(profiles, mixture), mixture).where("sampled").select("_document.*")
 
+def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """Per input row: `doc_id`, the margins, `tokens`, its cell's `probability`, `sampled`, and `targets_met` overall.
 
-def text_profile(text: Column) -> Column:
-    """A struct of a non-null text's `tokens`, counted as words between white space, and its `topic`.
+    Margins are columns of the documents; only `topic` may be missing, and then comes from a model of all texts. Unmet
+    targets also give an `UnmetTargetsWarning`. To see all levels, or to mix by your own counts, call `rake` and `draw`.
 
-    The vocabulary of content words is hashed into `TOPICS` parts, and a text's topic is the part that it draws on
-    most, the lowest on ties. This stands in for topic labels where a corpus has none.
+    Null is a level like any other. A null or empty text has no tokens and is drawn with its cell's probability, and
+    long texts count whole. The draw follows a hash of the id, so rows that share an id and a cell, null ids included,
+    share their fate. An empty table gives an empty result. Other columns, even `tokens`, are ignored.
     """
-
-    @F.arrow_udf("struct<tokens: long, topic: int>")
-    def profile(texts: pa.Array) -> pa.Array:
-        tokens, topics = np.concatenate([np.empty((2, 0), np.int64), *map(_profile, text_slices(texts))], axis=1)
-        return pa.StructArray.from_arrays([tokens, topics.astype(np.int32)], ["tokens", "topic"])
-
-    # Marked so, the function is not copied into the filters and join keys that use its result.
-    return profile.asNondeterministic()(text)
-
-
-def _profile(texts: pa.Array) -> np.ndarray:
-    words = Words(texts)
-    content = np.flatnonzero(words.ends - words.starts >= _SHORTEST_CONTENT_WORD)
-    parts = hash_spans(words.raw.lower(), words.starts[content], words.ends[content]).view(np.int64) % TOPICS
-    votes = np.bincount(owners(words.counts)[content] * TOPICS + parts, minlength=len(texts) * TOPICS)
-    return np.array([words.counts, votes.reshape(-1, TOPICS).argmax(axis=1)])
-
-
-def _profiles(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    given = ["doc_id", *(margin for margin in mixture.margins if margin != "topic")]
-    profiled = docs.select(*given, text_profile(text_or_empty()).alias("_profile"), F.struct("*").alias("_document"))
-    return profiled.select(*given, "_profile.topic", "_profile.tokens", "_document")
+    profiles = _profiles(docs, mixture)
+    return draw(profiles, rake(profiles, mixture), mixture)
 
 
-def fit_probabilities(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """From rows with the margins and `tokens`, the `probability` of each cell, in the form that `draw` takes."""
-    levels = _levels(mixture)
+def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """The documents that `sample_mixture` draws, with all their columns. Each is measured once and none is shuffled."""
+    profiles = _profiles(docs, mixture, F.struct("*").alias("_document"))
+    return draw(profiles, rake(profiles, mixture), mixture).where("sampled").select("_document.*")
+
+
+def _profiles(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
+    """`doc_id`, the margins, `tokens` and the carried columns, from a table stored in one pass over the texts."""
+    needs_topics = "topic" in mixture.margins and "topic" not in docs.columns
+    given = [margin for margin in mixture.margins if margin != "topic" or not needs_topics]
+    tokens = token_counter(id_and_text(docs), mixture.tokenizer, table_size=0)(text_or_empty()).alias("tokens")
+    if not needs_topics:
+        return store(docs.select("doc_id", *given, tokens, *carried))
+    features = topic_features(text_or_empty(), F.col("lang") if "lang" in docs.columns else F.lit(""))
+    stored = store(docs.select("doc_id", *given, tokens, *carried, *features))
+    topic = fit_topics(stored, mixture.topics, mixture.seed).topic().alias("topic")
+    return stored.select("doc_id", *given, topic, "tokens", *docs.select(*carried).columns)
+
+
+def rake(rows: DataFrame, mixture: Mixture = Mixture()) -> Raking:
+    """Fit the probabilities for rows with the margins and `tokens`, and warn if they leave a target unmet."""
+    spark, levels = rows.sparkSession, _levels(mixture)
     supply = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("supply")
     cells = store(rows.groupBy(*mixture.margins).agg(supply).withColumns(levels))
     count, tokens = cells.agg(F.count("*"), F.coalesce(F.sum("supply"), F.lit(0.0))).first()
-    table = cells.select(*levels, "supply")
+    table = cells
     for margin, level in zip(mixture.margins, levels):
         table = lookup(table, _level_targets(cells, margin, level, mixture, tokens * mixture.token_share), [level])
-    if count > LOCAL_CELLS.get(rows.sparkSession):
-        return _rake_by_joins(table, list(levels), mixture)
-    return F.broadcast(rows.sparkSession.createDataFrame(_rake(table.toArrow(), list(levels), mixture)))
-
-
-def draw(rows: DataFrame, probabilities: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows with their `probability`, and `sampled` decided by the seed and `doc_id` alone."""
+    table = store(table)
+    discard(cells)
+    numbers = table.drop(*mixture.margins)
+    if count > LOCAL_CELLS.get(spark):
+        probabilities = _rake_by_joins(numbers, list(levels), mixture)
+    else:
+        probabilities = F.broadcast(spark.createDataFrame(_rake(numbers.toArrow(), list(levels), mixture)))
+
+    report = _report(table.join(probabilities, list(levels)), mixture)
+    worst = report.where("NOT met").orderBy(F.abs(F.col("expected") - F.col("target")).desc()).first()
+    if worst:
+        miss = f"{worst.margin} {worst.level!r} gets {worst.expected:.0f} tokens instead of {worst.target:.0f}"
+        warnings.warn(f"the targets cannot all be met: {miss}", UnmetTargetsWarning, stacklevel=2)
+    return Raking(probabilities, report, met=not worst)
+
+
+def draw(rows: DataFrame, raking: Raking, mixture: Mixture = Mixture()) -> DataFrame:
+    """The rows with their `probability`, `sampled` decided by the seed and `doc_id` alone, and `targets_met`."""
     levels = _levels(mixture)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / 2.0**53
-    joined = rows.withColumns(levels).join(probabilities, list(levels))
-    return joined.select(*rows.columns, "probability", (lot < F.col("probability")).alias("sampled"))
+    joined = rows.withColumns(levels).join(raking.probabilities, list(levels)).select(*rows.columns, "probability")
+    return joined.withColumns({"sampled": lot < F.col("probability"), "targets_met": F.lit(raking.met)})
+
+
+def _report(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    sides = (
+        F.struct(
+            F.lit(margin).alias("margin"),
+            F.col(margin).cast("string").alias("level"),
+            F.col(f"{level}_asked").alias("target"),
+        )
+        for margin, level in zip(mixture.margins, _levels(mixture))
+    )
+    per_level = cells.select("supply", "probability", F.inline(F.array(*sides))).groupBy("margin", "level", "target")
+    totals = per_level.agg(F.sum("supply").alias("supply"), F.expr("sum(supply * probability)").alias("expected"))
+    met = F.abs(F.col("expected") - F.col("target")) <= mixture.slack * F.col("target")
+    return totals.select("margin", "level", "supply", "target", "expected", met.alias("met"))
 
 
 def _levels(mixture: Mixture) -> dict[str, Column]:
@@ -134,13 +168,17 @@ def _levels(mixture: Mixture) -> dict[str, Column]:
 
 
 def _level_targets(cells: DataFrame, margin: str, level: str, mixture: Mixture, budget: float) -> DataFrame:
-    """The tokens wanted of each level: a common multiple of its weight, but no more than it has."""
-    weight = F.pow("supply", mixture.smoothing)
+    """The `_target` of each level: a common multiple of its weight, but no more than it has.
+
+    `_asked` is the same for a flattened margin, and otherwise the level's stated share whether it has that or not.
+    """
+    weight, stated = F.pow("supply", mixture.smoothing), F.lit(None)
     if margin in mixture.targets:
         weight = F.when(F.lit(False), 0.0)
         for value, wanted in mixture.targets[margin].items():
             weight = weight.when(F.col(margin).eqNullSafe(value), float(wanted))
         weight = weight.otherwise(0.0)
+        stated = F.try_divide(budget * F.col("weight"), F.lit(sum(mixture.targets[margin].values())))
     levels = cells.groupBy(margin, level).agg(F.sum("supply").alias("supply")).withColumn("weight", weight)
     multiple = 0.0
     while True:
@@ -149,7 +187,9 @@ def _level_targets(cells: DataFrame, margin: str, level: str, mixture: Mixture,
         given, open_weight = levels.agg(*totals).first()
         needed = (budget - (given or 0)) / open_weight if open_weight else multiple
         if needed <= multiple * (1 + 1e-12):
-            return levels.select(level, F.least("supply", multiple * F.col("weight")).alias(f"{level}_target"))
+            target = F.least("supply", multiple * F.col("weight"))
+            asked = F.coalesce(stated, target)
+            return levels.select(level, target.alias(f"{level}_target"), asked.alias(f"{level}_asked"))
         multiple = needed
 
 

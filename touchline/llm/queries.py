@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import read_corpus_table
+from touchline.llm.corpus import TRAINING_TOKENIZER, read_corpus_table
 from touchline.llm.decontamination import flag_contaminated
 from touchline.llm.exact_dedup import find_exact_copies
 from touchline.llm.filter_audit import (
@@ -27,7 +27,6 @@ from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.sources.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
-TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 EXACT_COPIES_SQL = """
