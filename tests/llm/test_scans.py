@@ -5,6 +5,7 @@ import random
 import re
 import string
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.documents import frame, odd_rows
 from tests.support import assert_same_rows, final_plan
 from touchline.llm.corpus import read_corpus_table
-from touchline.llm.personal_data import scan_personal_data
+from touchline.llm.personal_data import DETECTORS, IBAN_COUNTRIES, scan_personal_data
 from touchline.llm.queries import personal_data_findings, secret_findings
 from touchline.llm.secret_scan import peak_entropy, scan_secrets
 
@@ -60,6 +61,59 @@ def brute_force(text, rules):
     return sorted(found, key=lambda span: span[1])
 
 
+def entropy(window):
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+
+def looks_random(match):
+    value = match[0]
+    harmless = (
+        r"[0-9]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]*([A-Z][a-z]{2,})+[0-9]{0,4}"
+        r"|.*(?i:abcdefgh|01234567|example|placeholder|changeme|dummy|redacted|xxxxxx).*"
+    )
+    is_words = all(re.fullmatch("([A-Z]?[a-z]+|[A-Z]+)?[0-9]{0,4}", word) for word in re.split("[/_-]", value))
+    classes = {"[0-9a-f]+|[0-9A-F]+": 3.0, "([0-9a-z]+|[0-9A-Z]+)=*": 3.55, ".*": 3.8}
+    bits = next(bits for pattern, bits in classes.items() if re.fullmatch(pattern, value))
+    peak = max(entropy(value[start : start + 20]) for start in range(len(value) - 19))
+    return peak >= bits and not is_words and not re.fullmatch(harmless, value)
+
+
+def is_vouched_for(kind, match):
+    around = f"{match.string[: match.start()][-40:]} {match.string[match.end() :][:40]}"
+    (detector,), words = (own for own in DETECTORS if own.kind == kind), set(re.findall(r"\w+", around.lower()))
+    doubting = "version build release invoice order serial isbn sku tracking example dummy"
+    return words & set(detector.supporting_words.split()) and not words & set(doubting.split())
+
+
+def leaves_one(match):
+    account = match[0].replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+ACCOUNT_FORMS = (
+    f"{code}[0-9]{{2}}( ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items() for code in codes.split()
+)
+ADDED_RULES = {
+    secret_findings: {"entropy": (r"[A-Za-z0-9+/_-]{20,}={0,2}", looks_random)},
+    personal_data_findings: {
+        "iban": (f"(?<![A-Za-z0-9])({'|'.join(ACCOUNT_FORMS)})(?![A-Za-z0-9])", leaves_one),
+        "ssn": (
+            r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?[0-9])",
+            partial(is_vouched_for, "ssn"),
+        ),
+        "localphone": (
+            r"(?<![0-9+])(?<![0-9+][ .(-])(?<![0-9+][ .(-]{2})(\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])"
+            r"[0-9]{3}[ .-][0-9]{4}(?!-?[0-9])",
+            partial(is_vouched_for, "localphone"),
+        ),
+    },
+}
+
+
+def listed(spans):
+    return ",".join(":".join(map(str, span)) for span in spans)
+
+
 def spans_of(spark, scan, texts, **options):
     found = scan(frame(spark, list(enumerate(texts))), **options).sort("doc_id").collect()
     return [[(kind, texts[number][start:end], score) for kind, start, end, score in spans] for number, spans in found]
@@ -91,19 +145,29 @@ def test_queries_digest_the_rule_spans_without_python_or_shuffle(spark, medium_d
     expected = []
     for doc in read_corpus_table(spark, medium_data).collect():
         spans = brute_force(doc.text, rules)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = Counter(span[0] for span in spans)
-        expected.append((doc.doc_id, *(counts[kind] for kind in rules), sha256(listed.encode()).hexdigest()))
+        counts, every_span = Counter(span[0] for span in spans), brute_force(doc.text, rules | ADDED_RULES[query])
+        digest = sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc.doc_id, *(counts[kind] for kind in rules), digest, listed(every_span)))
     findings = query(spark, medium_data)
     assert findings.columns == ["doc_id", *(f"n_{kind}" for kind in rules), "base_sha256", "spans"]
-    assert_same_rows(findings.drop("spans"), expected)
+    assert_same_rows(findings, expected)
     assert not re.search("Exchange|Python|Arrow", final_plan(findings))
 
 
-def test_incremental_entropy_equals_recounting_each_window(spark):
-    def entropy(window):
-        return -sum(count / 12 * math.log2(count / 12) for count in Counter(window).values())
+@pytest.mark.parametrize(("query", "rules"), QUERIES)
+def test_added_spans_equal_a_plain_search_in_crowded_texts(spark, tmp_path, query, rules):
+    draw = random.Random(5)
+    pieces = ["SSN:", "call", "order", "BIC", "100", "é😀", "some plain words", "123-45-6789", "666-45-6789"]
+    pieces += ["(212) 555-0100", "BE68 5390 0754 7034", "BE69 5390 0754 7034", "AT611904300234573201", "10.0.0.1"]
+    pieces += ["k9Zp2Xw7Lm4Vb8Rt1Yc6Hn3==", "QuickBrownFoxJumpsOverLazyDog", "9f6c14b74d08e89b42d3a456", "212.555.0100"]
+    rows = [(n, draw.choice([" ", ", "]).join(draw.choices(pieces, k=15))) for n in range(500)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, listed(brute_force(text, rules | ADDED_RULES[query]))) for doc_id, text in rows]
+    assert all(any(kind in spans for _, spans in expected) for kind in ADDED_RULES[query])
+    assert_same_rows(query(spark, str(tmp_path)).select("doc_id", "spans"), expected)
 
+
+def test_incremental_entropy_equals_recounting_each_window(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices("ab01Z+/"[: draw.randint(1, 7)], k=draw.randint(1, 60))) for _ in range(200)]
     texts += ["", *("a" * lead + "0123456789+/" + "a" * 4000 for lead in (4084, 4085, 4095, 4096))]
@@ -139,6 +203,10 @@ def test_checksums_confirm_and_context_scores(spark):
     cases = {
         "Pay GB82 WEST 1234 5698 7654 32 today": [("iban", "GB82 WEST 1234 5698 7654 32", 0.8)],
         "IBAN: DE89370400440532013000.": [("iban", "DE89370400440532013000", 1.0)],
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": [("iban", "BE68 5390 0754 7034", 1.0)],
+        "IBAN ES91 2100 0418 4502 0005 1332 EUR": [("iban", "ES91 2100 0418 4502 0005 1332", 1.0)],
+        "IBAN: AT611904300234573201 100 euros": [("iban", "AT611904300234573201", 1.0)],
+        "SSN: 123-45-6789, 234-56-7890": [("ssn", "123-45-6789", 0.6), ("ssn", "234-56-7890", 0.6)],
         "IBAN: DE88370400440532013000.": [],
         "4111 1111 1111 1111": [("card", "4111 1111 1111 1111", 0.7)],
         "my credit 4111 1111 1111 1111": [("card", "4111 1111 1111 1111", 1.0)],

@@ -17,11 +17,34 @@ from touchline.llm.spans import find_spans, in_text_order, let
 # Spans of these kinds are reported whatever their score.
 CORE_KINDS = ("email", "ip", "card", "phone")
 
+CONTEXT_CHARS = 40
 _SUPPORT = 0.3
 _DOUBT = 0.3
 # Words that suggest a number identifies a thing and not a person.
 _DOUBTING_WORDS = "version build release invoice order serial isbn sku tracking example dummy"
 
+# The number of characters in an IBAN, and the countries whose accounts have that many.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -91,7 +114,17 @@ class Detector:
             bounded = F.round(F.greatest(F.least(raw, F.lit(1.0)), F.lit(0.0)), 2)
             return F.when(self.confirm(match["value"]), let(bounded, lambda final: F.when(final >= least_score, final)))
 
-        return F.when(text.contains(self.marker), find_spans(text, self.kind, self.pattern, score)).otherwise(F.array())
+        found = find_spans(text, self.kind, self.pattern, score, CONTEXT_CHARS)
+        return F.when(text.contains(self.marker), found).otherwise(F.array())
+
+
+def _account_pattern() -> str:
+    """An account ends at its country's length, so that a code or amount after it is left out. Others go by form."""
+    countries = {size: codes.replace(" ", "|") for size, codes in IBAN_COUNTRIES.items()}
+    by_length = (f"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in countries.items())
+    unlisted = f"(?<!(?:{'|'.join(countries.values())})..)"
+    by_form = unlisted + "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{'|'.join([*by_length, by_form])})(?![A-Za-z0-9])"
 
 
 _PHONE_WORDS = "phone telephone tel mobile cell call fax telefon téléphone teléfono"
@@ -109,13 +142,7 @@ DETECTORS = (
     ),
     Detector("card", r"[0-9](?:[ -]?[0-9]){13,}+", 0.7, "card credit debit visa karte carte tarjeta", _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, _PHONE_WORDS, _is_phone, marker="+"),
-    Detector(
-        "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        0.8,
-        "iban account bank transfer konto compte cuenta",
-        _is_account,
-    ),
+    Detector("iban", _account_pattern(), 0.8, "iban account bank transfer konto compte cuenta", _is_account),
     Detector(
         "ssn",
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",

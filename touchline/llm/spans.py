@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 40
 _SUM_CHUNK = 256
 
 
@@ -17,25 +16,39 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
-    Each is a struct of its `value`, its `start` and the text `before` and `after` it, which reaches `CONTEXT_CHARS`
-    or up to the neighbouring match. Positions are sums of the lengths of the matches and of the gaps between them,
-    since searching or cutting a long text once per match would take quadratic time.
+    Each is a struct of its `value`, its `start` and, if asked for, the `context` characters `before` and `after` it.
+    All of these are put together from the matches and the gaps between them, since searching or cutting a long text
+    once per match would take quadratic time.
     """
+    reach = F.lit(context)
+
+    def surroundings(values: Column, gaps: Column, i: Column) -> list[Column]:
+        """Add neighbouring matches and their gaps for as long as the text is too short."""
+
+        def further_back(known: Column, j: Column) -> Column:
+            longer = F.right(F.concat(F.right(gaps[j], reach), F.right(values[j], reach), known), reach)
+            return F.when((j >= 0) & (F.length(known) < reach), longer).otherwise(known)
+
+        def further_on(known: Column, j: Column) -> Column:
+            longer = F.left(F.concat(known, F.left(values[j], reach), F.left(gaps[j + 1], reach)), reach)
+            return F.when((j < F.size(values)) & (F.length(known) < reach), longer).otherwise(known)
+
+        earlier = F.sequence(i - 1, F.greatest(i - reach, F.lit(-1)))
+        later = F.sequence(i + 1, F.least(i + reach, F.size(values)))
+        return [
+            F.aggregate(earlier, F.right(gaps[i], reach), further_back).alias("before"),
+            F.aggregate(later, F.left(gaps[i + 1], reach), further_on).alias("after"),
+        ]
 
     def locate(values: Column, gaps: Column) -> Column:
-        ends = _running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                values[i].alias("value"),
-                (end - F.length(values[i])).alias("start"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+        def match(end: Column, i: Column) -> Column:
+            around = surroundings(values, gaps, i) if context else []
+            return F.struct(values[i].alias("value"), (end - F.length(values[i])).alias("start"), *around)
+
+        return F.transform(_running_sums(F.transform(values, lambda own, i: F.length(gaps[i]) + F.length(own))), match)
 
     def if_any(values: Column) -> Column:
         located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
@@ -68,7 +81,7 @@ def _last(values: Column) -> Column:
     return F.element_at(values, -1)
 
 
-def find_spans(text: Column, kind: str, pattern: str, score: Callable[[Column], Column]) -> Column:
+def find_spans(text: Column, kind: str, pattern: str, score: Callable[[Column], Column], context: int = 0) -> Column:
     """The spans of those `matches` that get a score other than null."""
 
     def span(match: Column) -> Column:
@@ -76,7 +89,7 @@ def find_spans(text: Column, kind: str, pattern: str, score: Callable[[Column],
         scored = score(match).cast("double")
         return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), scored.alias("score"))
 
-    return F.filter(F.transform(matches(text, pattern), span), lambda found: found["score"].isNotNull())
+    return F.filter(F.transform(matches(text, pattern, context), span), lambda found: found["score"].isNotNull())
 
 
 def in_text_order(span_lists: Sequence[Column]) -> Column:
