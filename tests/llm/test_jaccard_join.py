@@ -1,14 +1,17 @@
 import random
 import re
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.documents import ascii_lower, frame, odd_rows, prose, words
 from tests.support import assert_same_rows
 from touchline.llm import jaccard_join
+from touchline.llm import shingles as counting
 from touchline.llm.corpus import read_corpus_table, row_key
 from touchline.llm.jaccard_join import (
     TILE_SHINGLES,
@@ -19,7 +22,7 @@ from touchline.llm.jaccard_join import (
     similar_pairs,
 )
 from touchline.llm.queries import near_duplicates
-from touchline.llm.shingles import RANGE_QUESTIONS, index_sets
+from touchline.llm.shingles import DIRECT_RANGES, index_sets
 
 
 def shingles(text, width=5):
@@ -109,15 +112,24 @@ def test_a_large_group_and_a_common_passage_take_linear_work(spark, monkeypatch)
     assert sum(comparisons) < 10 * len(rows)
 
 
-@pytest.mark.parametrize("limit", [2, 6])
-def test_salting_crowded_key_ranges_changes_no_prefix(spark, configure, limit):
-    rows = [(n, f"a very common passage {prose(n % 5, 2)} {prose(n % 9, 1)}") for n in range(21)]
-    texts = frame(spark, rows, partitions=7).select(row_key(), "text")
-    _, plain = index_sets(texts, 2, Fraction(1, 10))
-    configure({RANGE_QUESTIONS.key: str(limit)})
-    _, salted = index_sets(texts, 2, Fraction(1, 10))
-    assert plain.count() > 15
-    assert_same_rows(salted.drop("set_id"), plain.drop("set_id"))
+def test_asking_through_cohorts_gives_the_same_prefixes(spark, configure):
+    rows = [(n, f"a very common passage {prose(n % 5, 20)} {prose(n % 9, 10)} {prose(n, 3)}") for n in range(60)]
+    texts = frame(spark, rows, partitions=20).select(row_key(), "text")
+    _, direct = index_sets(texts, 2, Fraction(1, 10))
+    configure({DIRECT_RANGES.key: "1"})
+    _, relayed = index_sets(texts, 2, Fraction(1, 10))
+    assert direct.count() == 60
+    assert_same_rows(relayed.drop("set_id"), direct.drop("set_id"))
+
+
+def test_questions_stay_packed_at_the_widest_keys(spark, monkeypatch):
+    texts = frame(spark, [(n, prose(n, 50_000)) for n in range(8)], 1).select(row_key(), "text")
+    blocks = texts.mapInArrow(partial(counting._pack_blocks, 5, 49), counting._BLOCK)
+    map_in_arrow, asked = type(blocks).mapInArrow, []
+    monkeypatch.setattr(type(blocks), "mapInArrow", lambda *call: asked.append(map_in_arrow(*call)) or asked[-1])
+    counting._answers(blocks.withColumn("block", F.lit(0).cast("long")), 49)
+    rows, keys = asked[0].agg(F.count("*"), F.sum(F.length("uses") / 8)).first()
+    assert rows <= 8192 and keys > 390_000
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])

@@ -7,6 +7,10 @@ without meeting any other, and passages that many documents share come last and
 Shingles are counted over the whole corpus. Each block of documents asks for the counts of its distinct keys in one
 packed row per key range, and gets a byte per key in reply, so a common shingle costs one entry per block. A key is
 the leading bits of a shingle's hash. Shingles that share a key look more common than they are, which loses no pair.
+
+Key ranges multiply with the corpus while blocks keep their size, so rows would thin out to a key each. In a large
+corpus a block therefore asks by coarse range, and a cohort of blocks pools its questions and passes them on by key
+range.
 """
 
 from collections.abc import Iterator
@@ -34,20 +38,20 @@ from touchline.llm.arrays import (
     stable_order,
 )
 from touchline.llm.corpus import ROW_KEY, store
-from touchline.operators.joins import lookup
 from touchline.settings import SHUFFLE_PARTITIONS, Setting
 from touchline.sources.scratch import discard
 
-# Every block asks about a very common shingle. A key range with more questions than this is salted.
-RANGE_QUESTIONS = Setting("spark.touchline.rangeQuestions", 2**20)
+# Blocks ask up to this many key ranges directly, which covers about 32 GB of text.
+DIRECT_RANGES = Setting("spark.touchline.directKeyRanges", 2**13)
 
 _BLOCK_BYTES = 4 * 2**20
 _RANGE_BITS = 24
 _MOST_KEY_BITS = 49
 _MEMBER = f"{ROW_KEY}, size long, digest binary"
 _BLOCK = f"members array<struct<{_MEMBER}>>, entries binary"
+_QUESTION = "key_range long, block long, uses binary"
 _ANSWER = "key_range long, block long, ranks binary"
-_POOLED = "key_range long, salt long, uses binary"
+_POOLED = "key_range long, cohort long, fine_range long"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,39 +90,34 @@ def index_sets(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
 
     packed = texts.mapInArrow(partial(_pack_blocks, width, key_bits), _BLOCK)
     blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
-    questions = blocks.select("block", "entries").mapInArrow(_ask, "key_range long, block long, uses binary")
-    answers, spent = _answers(questions, blocks.count())
-    prefixes = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    prefixes = blocks.groupBy("block").cogroup(_answers(blocks, key_bits).groupBy("block")).applyInArrow(
         lambda block, replies: _prefixes(block, replies, threshold), f"{_MEMBER}, host_keys long, prefix array<long>"
     )
     copies = prefixes.groupBy("digest", "size", "host_keys", "prefix")
     distinct = copies.agg(first_row().alias("row_key"), F.count("*").alias("copies"))
     sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     members = store(blocks.select(F.inline("members")))
-    discard(blocks, *spent)
+    discard(blocks)
     return members, sets
 
 
-def _answers(questions: DataFrame, blocks: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The reply to every question, and the stored tables that the replies are read from.
+def _answers(blocks: DataFrame, key_bits: int) -> DataFrame:
+    """The ranks of every block's keys, in one row per range by which it asked.
 
-    In a crowded key range, each salt pools its questions into one and relays the reply, so all get the same ranks.
+    With cohorts, the bits that tell the key ranges apart are shared between the two hops. A cohort has as many blocks
+    as there are coarse ranges, so that it brings a block's worth of keys to each.
     """
-
-    def directly(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key_range").applyInArrow(_answer, _ANSWER)
-
-    limit = RANGE_QUESTIONS.get(questions.sparkSession)
-    if blocks <= limit:
-        return directly(questions), []
-    crowded = store(questions.groupBy("key_range").agg(F.ceil(F.count("*") / limit).alias("salts")).where("salts > 1"))
-    salt = F.pmod(F.xxhash64("block"), "salts")
-    salted = store(lookup(questions, crowded, ["key_range"], "inner").withColumn("salt", salt).drop("salts"))
-    by_salt = salted.groupBy("key_range", "salt")
-    pooled = by_salt.applyInArrow(_pool, _POOLED)
-    replies = pooled.groupBy("key_range").applyInArrow(_answer_pooled, f"{_POOLED}, ranks binary")
-    relayed = by_salt.cogroup(replies.groupBy("key_range", "salt")).applyInArrow(_relay, _ANSWER)
-    return directly(lookup(questions, crowded, ["key_range"], "left_anti")).union(relayed), [crowded, salted]
+    entries, range_bits = blocks.select("block", "entries"), key_bits - _RANGE_BITS
+    if 2**range_bits <= DIRECT_RANGES.get(blocks.sparkSession):
+        questions = entries.mapInArrow(partial(_ask, _RANGE_BITS, np.uint32), _QUESTION)
+        return questions.groupBy("key_range").applyInArrow(_answer, _ANSWER)
+    fine_bits = range_bits // 2
+    cohort = F.pmod(F.xxhash64("block"), F.lit(1 + (blocks.count() >> (range_bits - fine_bits))))
+    questions = entries.mapInArrow(partial(_ask, _RANGE_BITS + fine_bits, np.uint64), _QUESTION)
+    cohorts = questions.withColumn("cohort", cohort).groupBy("key_range", "cohort")
+    pooled = cohorts.applyInArrow(_pool, f"{_POOLED}, uses binary")
+    replies = pooled.groupBy("fine_range").applyInArrow(_answer_pooled, f"{_POOLED}, ranks binary")
+    return cohorts.cogroup(replies.groupBy("key_range", "cohort")).applyInArrow(_relay, _ANSWER)
 
 
 def _pack_blocks(width: int, key_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,18 +143,20 @@ def _unpack(entries: bytes) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> member_bits, pairs & (2**member_bits - 1)
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and key range, 32 bits for each distinct key: its place in the range, and its uses up to 255."""
+def _ask(low_bits: int, entry_type: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and range of keys that differ in their `low_bits` only, an entry for each key with its uses up to 255."""
     for batch in batches:
         for block, entries in zip(batch["block"].to_pylist(), batch["entries"]):
             keys, _ = _unpack(entries.as_py())
             firsts = np.flatnonzero(opens_run(keys))
             keys, uses = keys[firsts], np.minimum(np.diff(firsts, append=len(keys)), 255)
-            bounds = np.flatnonzero(opens_run(keys >> _RANGE_BITS))
-            packed = binary_array((keys << 8 | uses).astype(np.uint32), np.append(bounds, len(keys)))
-            yield pa.record_batch(
-                {"key_range": keys[bounds] >> _RANGE_BITS, "block": np.full(len(bounds), block), "uses": packed}
-            )
+            key_ranges, packed = _by_range(keys >> low_bits, (keys << 8 | uses).astype(entry_type))
+            yield pa.record_batch({"key_range": key_ranges, "block": np.full(len(packed), block), "uses": packed})
+
+
+def _by_range(key_ranges: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    bounds = np.flatnonzero(opens_run(key_ranges))
+    return key_ranges[bounds], binary_array(entries, np.append(bounds, len(entries)))
 
 
 def _tally(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,23 +183,24 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _pool(questions: pa.Table) -> pa.Table:
-    """One question for all of a salt. Its entries take 64 bits, which leaves room for any sum of uses."""
-    entries = np.frombuffer(flat_bytes(questions["uses"])[0], np.uint32)
-    order, firsts, totals = _tally(entries)
-    pooled = (entries[order[firsts]] >> 8).astype(np.uint64) << (64 - _RANGE_BITS) | totals
-    return questions.select(["key_range", "salt"]).slice(0, 1).append_column("uses", pa.array([pooled.tobytes()]))
+    """One question per key range for a whole cohort. Its entries take 64 bits, which leaves room for any sum of uses."""
+    entries = np.sort(np.frombuffer(flat_bytes(questions["uses"])[0], np.int64))
+    firsts = np.flatnonzero(opens_run(entries >> 8))
+    keys, totals = entries[firsts] >> 8, np.add.reduceat(entries & 255, firsts)
+    fine_ranges, packed = _by_range(keys >> _RANGE_BITS, keys << (64 - _RANGE_BITS) | totals)
+    asker = {name: pa.repeat(questions[name][0], len(packed)) for name in ("key_range", "cohort")}
+    return pa.table(asker | {"fine_range": fine_ranges, "uses": packed})
 
 
 def _answer_pooled(questions: pa.Table) -> pa.Table:
-    return questions.append_column("ranks", _ranks(questions, np.uint64))
+    return questions.drop_columns("uses").append_column("ranks", _ranks(questions, np.uint64))
 
 
-def _relay(questions: pa.Table, reply: pa.Table) -> pa.Table:
+def _relay(questions: pa.Table, replies: pa.Table) -> pa.Table:
     raw, offsets = flat_bytes(questions["uses"])
-    keys = np.frombuffer(reply["uses"][0].as_py(), np.uint64) >> (64 - _RANGE_BITS)
-    places = np.searchsorted(keys, np.frombuffer(raw, np.uint32) >> 8)
-    ranks = np.frombuffer(reply["ranks"][0].as_py(), np.uint8)[places]
-    return questions.select(["key_range", "block"]).append_column("ranks", binary_array(ranks, offsets // 4))
+    _, places = np.unique(np.frombuffer(raw, np.int64) >> 8, return_inverse=True)
+    ranks = np.frombuffer(flat_bytes(replies.sort_by("fine_range")["ranks"])[0], np.uint8)[places]
+    return questions.select(["key_range", "block"]).append_column("ranks", binary_array(ranks, offsets // 8))
 
 
 def _prefixes(block: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Table:
