@@ -1,9 +1,10 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.documents import frame, odd_rows
+from tests.llm.documents import frame, odd_rows, prose
 from tests.support import assert_same_rows
 from touchline.llm.corpus import read_corpus_table
+from touchline.llm.mixing import sample_mixture
 from touchline.llm.token_files import read_token_files
 
 
@@ -33,8 +34,25 @@ def test_every_stage_takes_effect_and_the_files_hold_what_is_left(spark, medium_
     assert_same_rows(read_token_files(spark, output_dir, with_ids=False), results[-1])
 
 
-@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
-def test_odd_and_empty_tables_pass_through_all_stages(spark, small_data, tmp_path, rows):
-    *_, mixed, encoded = run_stages(spark, frame(spark, rows), small_data, tmp_path)
-    assert bool(mixed) == bool(rows)
-    assert_same_rows([row[:1] for row in encoded], [row[:1] for row in mixed])
+def test_an_empty_table_passes_through_all_stages(spark, small_data, tmp_path):
+    assert not any(run_stages(spark, frame(spark, []).drop("topic"), small_data, tmp_path))
+
+
+@pytest.mark.filterwarnings("ignore:the targets cannot all be met")
+def test_each_stage_drops_exactly_its_own_odd_rows(spark, small_data, tmp_path):
+    item = read_corpus_table(spark, small_data, "benchmark").first().text
+    rows = [*odd_rows(), (-8, item), (-9, prose("no id", 60))]
+    _, good, distinct, clean, mixed, encoded = run_stages(spark, frame(spark, rows).drop("topic"), small_data, tmp_path)
+
+    def assert_ids(kept, ids):
+        assert_same_rows([row[:1] for row in kept], [(doc_id,) for doc_id in ids])
+
+    # No row has a label, so all score 0.5 and stay. The repeat of -6 and the copy of -9 without an id are duplicates.
+    assert_ids(good, [doc_id for doc_id, _ in rows])
+    survivors = [-1, -2, -3, -4, -5, -6, -7, -7, None, 2**62, -9]
+    assert_ids(distinct, [*survivors, -8])
+    assert_ids(clean, survivors)
+    drawn = sample_mixture(spark.read.parquet(f"{tmp_path}/decontamination")).where("sampled").collect()
+    for kept in (mixed, encoded):
+        assert_ids(kept, [row.doc_id for row in drawn])
+    assert drawn

@@ -49,6 +49,32 @@ def test_partition_sums_give_the_ridge_solution_for_a_gaussian_kernel(spark, lab
     assert np.abs(features @ features.T - kernel).mean() < 0.06
 
 
+def test_scores_equal_a_plain_cross_validated_and_calibrated_fit(spark):
+    targets = np.array([(n % 3 > 0) != (n % 7 == 0) for n in range(90)], float)
+    labels, ridge = labels_of(spark, list(enumerate(map(int, targets)))), quality.KernelRidge()
+    folds = np.array([fold for _, fold in sorted(labels.select("doc_id", F.pmod(F.xxhash64("doc_id"), 3)).collect())])
+    inputs, random = text_statistics(pa.array([text for _, text in ROWS])), np.random.default_rng(ridge.seed)
+    points = np.clip((inputs - inputs.mean(axis=0)) / np.maximum(inputs.std(axis=0), 0.05), -4, 4)
+    angles = points @ random.normal(0, 1 / ridge.bandwidth, (len(STATISTICS), ridge.features))
+    features = np.cos(angles + random.uniform(0, 2 * np.pi, ridge.features))
+    kernel = 2 / ridge.features * features @ features.T
+
+    def ridge_scores(known):
+        penalised = kernel[np.ix_(known, known)] + ridge.penalty * np.eye(len(known))
+        return kernel[:, known] @ np.linalg.solve(penalised, targets[known] - targets.mean())
+
+    unseen = np.clip([ridge_scores(np.flatnonzero(folds != fold))[n] for n, fold in enumerate(folds)], -1, 1)
+    steps = np.floor(unseen * 500)
+    levels = np.unique(steps)
+    rates = [
+        max(min(targets[(low <= steps) & (steps <= high)].mean() for high in levels[k:]) for low in levels[: k + 1])
+        for k in range(len(levels))
+    ]
+    expected = np.interp(ridge_scores(np.arange(90)), [unseen[steps == level].mean() for level in levels], rates)
+    scores = sorted(quality.score_quality(frame(spark, ROWS), labels).collect())
+    assert [row.score for row in scores] == pytest.approx(expected, abs=1e-6) and len(set(rates)) > 2
+
+
 def test_isotonic_curve_pools_violators_by_weight():
     _, rates = quality.isotonic_curve(np.arange(5), np.array([0.1, 0.6, 0.8, 0.2, 0.9]), np.array([1, 1, 1, 2, 1]))
     assert rates == pytest.approx([0.1, 0.45, 0.45, 0.45, 0.9])

@@ -71,11 +71,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`, that with the least id, with all its columns."""
-    later = _group_rows(docs, width, threshold).where(F.col("row_key") != F.col("first_row"))
-    keyed = docs.select(row_key(), F.struct("*").alias("document"))
-    unrepeated = top_rows(keyed, ["row_key"], [F.col("row_key")], 1, "place")
-    return unrepeated.join(later, "row_key", "left_anti").select("document.*")
+    """Exactly one row of each of the `near_duplicate_groups`, that with the least id, with all its columns.
+
+    Only rows that repeat both id and text cannot be told apart by key, and only those are regrouped to pick one.
+    """
+    grouped = _group_rows(docs, width, threshold).groupBy("row_key", F.expr("row_key = first_row").alias("is_first"))
+    surplus = store(grouped.count().where("NOT is_first OR count > 1"))
+    keyed, repeated = docs.select(row_key(), F.struct("*").alias("document")), surplus.where("is_first")
+    kept = keyed.join(surplus, "row_key", "left_anti")
+    if not repeated.isEmpty():
+        copies = keyed.join(repeated, "row_key", "left_semi")
+        kept = kept.union(top_rows(copies, ["row_key"], [F.col("row_key")], 1, "place").drop("place"))
+    return kept.select("document.*")
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:

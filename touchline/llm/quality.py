@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import list_array, slices, text_slices
-from touchline.llm.corpus import id_and_text, merge_in_tree, store, text_or_empty
+from touchline.llm.arrays import list_array, text_slices
+from touchline.llm.corpus import merge_in_tree, store, text_or_empty
 from touchline.llm.text_statistics import STATISTICS, text_statistics
 from touchline.sources.scratch import discard
 
@@ -74,15 +74,6 @@ class QualityModel:
 
         return quality(statistics)
 
-    def score_text(self, text: Column) -> Column:
-        """The probability of label 1, from a non-null text."""
-
-        @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *(self.predict(text_statistics(part)) for part in text_slices(texts))]))
-
-        return quality(text)
-
 
 def score_quality(docs: DataFrame, labels: DataFrame, ridge: KernelRidge = KernelRidge()) -> DataFrame:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1) and score every text: `doc_id`, `score` and `predicted`.
@@ -100,22 +91,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, ridge: KernelRidge = Kerne
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, ridge: KernelRidge = KernelRidge()) -> DataFrame:
-    """The documents that `score_quality` predicts to be good, with all their columns. No text is shuffled."""
-    statistics = document_statistics(docs)
-    model = fit_quality_model(statistics, labels, ridge)
-    discard(statistics)
-    return docs.where(model.score_text(text_or_empty()) >= 0.5)
+    """The documents that `score_quality` predicts to be good, with all their columns.
+
+    They are stored beside their statistics, so that each is measured once and none is shuffled.
+    """
+    measured = document_statistics(docs, F.struct("*").alias("document"))
+    model = fit_quality_model(measured.drop("document"), labels, ridge)
+    return measured.where(model.score_statistics(F.col("statistics")) >= 0.5).select("document.*")
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """A stored table of `doc_id` and the `statistics` of the text."""
+def document_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
+    """A stored table of `doc_id`, the `statistics` of the text, and any carried columns."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            rows = list_array(text_statistics(part["text"]).ravel(), np.arange(len(part) + 1) * len(STATISTICS))
-            yield pa.record_batch({"doc_id": part["doc_id"], "statistics": rows})
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        values = np.concatenate([[], *(text_statistics(part).ravel() for part in text_slices(texts))])
+        return list_array(values, np.arange(len(texts) + 1) * len(STATISTICS))
 
-    return store(id_and_text(docs).mapInArrow(measure, "doc_id long, statistics array<double>"))
+    return store(docs.select(F.col("doc_id").cast("long"), measure(text_or_empty()).alias("statistics"), *carried))
 
 
 def fit_quality_model(statistics: DataFrame, labels: DataFrame, ridge: KernelRidge = KernelRidge()) -> QualityModel:
