@@ -57,11 +57,10 @@ def run_every_order(rows, labels):
 
 def test_the_folds_equal_running_every_order(spark):
     draw, words = random.Random(4), ["ab", "cd", "ef", "gh", "ij", "klmno", "É", "P", "#"]
-    rows = [
-        (n, " ".join(draw.choices(words, k=draw.randint(0, 6))), draw.choice(["en", "de", "", None])) for n in range(500)
-    ]
+    langs, ids = ["en", "de", "", None], [None, *range(-7, 750)]
+    rows = [(n, " ".join(draw.choices(words, k=draw.randint(0, 6))), draw.choice(langs)) for n in range(500)]
     rows += [*((n, "ab cd ef gh", "fr") for n in range(500, 750)), (499, "ab cd ef gh", "en"), *odd_rows()]
-    labels = [(draw.choice([None, *range(-7, 750)]), draw.choice([0, 1, None]), draw.choice([0, 1])) for _ in range(600)]
+    labels = [(draw.choice(ids), draw.choice([0, 1, None]), draw.choice([0, 1])) for _ in range(600)]
     found = audit_filters(frame(spark, rows), spark.createDataFrame(labels, LABELS), FILTERS, copy_filter="E")
     assert_same_rows(found, run_every_order(rows, labels))
 

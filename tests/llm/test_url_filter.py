@@ -67,8 +67,8 @@ def test_only_visible_vouched_for_links_to_other_hosts_are_edges(spark):
         <script>write('<a href="//script.test">')</script>"""
     unclosed = "<a " * 200_000 + linking_to("last.test") + "<!--" * 200_000
     pages = pages_of(spark, [(1, "https://own.test/", html), (2, "http://long.test", unclosed), (3, None, html)])
-    expected = [("own.test", "one.test", 1.0), ("own.test", "two.test", 1 + math.log(2)), ("long.test", "last.test", 1.0)]
-    assert_same_rows(host_edges(page_links(pages)), expected)
+    expected = [("own.test", "one.test", 1.0), ("own.test", "two.test", 1 + math.log(2))]
+    assert_same_rows(host_edges(page_links(pages)), [*expected, ("long.test", "last.test", 1.0)])
 
 
 def test_both_walks_reach_the_solution_of_their_linear_system(spark):

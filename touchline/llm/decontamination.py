@@ -48,8 +48,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     replaced = F.filter("fills", lambda fill: F.col("values")[fill["slot"].cast("int")] != fill["value"])
     changed = F.size(F.array_distinct(replaced["slot"])).cast("long").alias("changed_slots")
     measures = F.struct((~F.col("faint")).alias("leaks"), "coverage", "matched_tokens", changed, "faint")
-    per_item = lookup(matches, forms.select("form", "item_id", "values"), ["form"], "inner").groupBy("doc_id", "item_id")
-    best = per_item.agg(F.max(measures).alias("best"))
+    per_item = lookup(matches, forms.select("form", "item_id", "values"), ["form"], "inner")
+    best = per_item.groupBy("doc_id", "item_id").agg(F.max(measures).alias("best"))
     return best.select("doc_id", "item_id", "best.faint", "best.matched_tokens", "best.coverage", "best.changed_slots")
 
 

@@ -92,8 +92,9 @@ def wanted_windows(forms: DataFrame, windowing: Windowing) -> DataFrame:
 
 
 def document_windows(docs: DataFrame, wanted: DataFrame, windowing: Windowing) -> DataFrame:
-    """`doc_id`, `key`, `start` and the slots' `fills` for every wanted window of the documents, and for a few others."""
-    probes = wanted.select(F.explode("probes").alias("hash"), F.when(F.col("is_span"), F.size("covered")).alias("width"))
+    """`doc_id`, `key`, `start` and the slots' `fills` for every wanted window of the documents, and a few others."""
+    span_width = F.when(F.col("is_span"), F.size("covered")).alias("width")
+    probes = wanted.select(F.explode("probes").alias("hash"), span_width)
     count, widths = probes.agg(F.count("*"), F.collect_set("width")).first()
     search = partial(_search, shared_canonicaliser(), windowing.window, frozenset(widths), _bloom_filter(probes, count))
     found = _keyed(id_and_text(docs).mapInArrow(search, _FOUND))

@@ -2,7 +2,8 @@
 
 Conversations are cut into blocks of a few turns and grouped by the digests of their successive blocks. A block that
 begins unlike all its siblings is a plain chain of nodes and is never taken apart. Only siblings that begin alike and
-then diverge are regrouped turn by turn. Either way the result is a set of segments: runs of turns with the same members.
+then diverge are regrouped turn by turn. Either way the result is a set of segments: runs of turns with the same
+members.
 
 A prefix is known by the sum of 96-bit hashes of its turns and their depths. Being a sum, it needs no task to hold a
 whole conversation, and a node has the same digest whether it is reached by a block or turn by turn. Texts are read once
@@ -122,7 +123,8 @@ def _root(endings: DataFrame) -> DataFrame:
 def _nodes(segments: DataFrame) -> DataFrame:
     """Spell the segments out. Only those with several members can fork or save anything, or have another's id."""
     children = segments.groupBy(F.col("parent").alias("end")).agg(F.count("*").alias("children"))
-    linked = store(lookup(segments.withColumn("end", F.element_at("path", -1)), children, ["end"]).fillna(0, "children"))
+    ended = segments.withColumn("end", F.element_at("path", -1))
+    linked = store(lookup(ended, children, ["end"]).fillna(0, "children"))
     discard(segments)
     shared = linked.where(F.col("n_convs") > 1)
     own_forks = F.greatest(F.col("children") - 1, F.lit(0)).alias("forks")

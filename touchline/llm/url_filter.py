@@ -54,9 +54,9 @@ def filter_urls(
     `rule` and its host's verdict; a host that no seed reaches, or with as much trust as distrust, is allowed.
 
     A null URL or one without `://` has an empty host and path, takes no part in the graph and is allowed. Null or empty
-    `html` has no links, and long URLs and pages are read whole. Each input row gets one output row, so null and repeated
-    ids are passed through and repeated pages count repeatedly. An empty table gives an empty result. Other columns are
-    ignored.
+    `html` has no links, and long URLs and pages are read whole. Each input row gets one output row, so null and
+    repeated ids are passed through and repeated pages count repeatedly. An empty table gives an empty result. Other
+    columns are ignored.
     """
     ruled = store(apply_rules(pages, rules))
     shares = (share(F.col("verdict").eqNullSafe(verdict)).alias(name) for name, verdict in zip(WALKS, (ALLOW, BLOCK)))
@@ -79,7 +79,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """A stored table of the `rules` for each `host` that has any. A list grows with the rules and not with the pages."""
+    """A stored table of the `rules` for each `host` that has any. A list grows with the rules, not with the pages."""
     as_url = F.concat(F.lit("://"), "rule")
     entry = F.struct(F.length("rule").alias("length"), "verdict", "rule", url_path(as_url).alias("prefix"))
     known = rules.where(F.col("verdict").isin(ALLOW, BLOCK))
