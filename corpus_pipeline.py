@@ -2,6 +2,8 @@
 
 Every stage takes the documents that the one before it kept. Run it as `python corpus_pipeline.py DATA OUTPUT`, or with
 `spark-submit`, where the data folder holds the tables `documents`, `labels` and `benchmark`.
+
+No stage removes secrets or personal data: whatever a kept document holds reaches the token files.
 """
 
 import argparse
@@ -22,27 +24,49 @@ TOKEN_FOLDER = "spark.touchline.tokenFolder"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null texts are judged as empty ones."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null texts are judged as empty ones, long texts whole and repeated rows each. A score of exactly 0.5 stays, as does
+    everything if no document has a label. An empty table stays empty, and other columns pass through.
+    """
     return keep_good_documents(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Texts without words form no groups."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form no groups and stay, and long texts count whole. A similarity of exactly 0.75 links. A null
+    id comes last, and of rows with the same id and text one stays. An empty table stays empty, and other columns pass
+    through.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.75)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item, together with any rows that share their id."""
+    """Drop the documents that leak a benchmark item, together with any rows that share their id.
+
+    Null ids count as one id. Null and empty texts leak nothing, long texts are searched whole, and a match too faint
+    to tell from chance drops nothing. An empty table stays empty, and other columns pass through.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with flatter shares of sources, languages and topics. Null is a level of its own."""
+    """Draw half of the tokens, with flatter shares of sources, languages and topics.
+
+    Tokens are those that `encode` will write, of whole texts. Null is a level of its own, null and empty texts are
+    drawn like the rest of their cell, and repeated rows share their fate. An empty table stays empty. Other columns
+    pass through, and one named `topic` is used in place of a topic model.
+    """
     return mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each row's place in them as read back. A null text is just the end id."""
+    """Write the token files, and return each row's place in them as read back.
+
+    A null or empty text is just the end id, long texts are written whole, and every row is written, whatever its id. An
+    empty table gives an empty index. Other columns are ignored.
+    """
     return publish_tokens(docs, spark.conf.get(TOKEN_FOLDER, None) or scratch_folder(spark, "tokens"))
 
 
