@@ -144,7 +144,7 @@ def _unpack(entries: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(low_bits: int, entry_type: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and range of keys that differ in their `low_bits` only, an entry for each key with its uses up to 255."""
+    """Per block and range of keys that differ in their `low_bits` only, an entry per key with its uses up to 255."""
     for batch in batches:
         for block, entries in zip(batch["block"].to_pylist(), batch["entries"]):
             keys, _ = _unpack(entries.as_py())
@@ -183,7 +183,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _pool(questions: pa.Table) -> pa.Table:
-    """One question per key range for a whole cohort. Its entries take 64 bits, which leaves room for any sum of uses."""
+    """One question per key range for a cohort. Its entries take 64 bits, which leaves room for any sum of uses."""
     entries = np.sort(np.frombuffer(flat_bytes(questions["uses"])[0], np.int64))
     firsts = np.flatnonzero(opens_run(entries >> 8))
     keys, totals = entries[firsts] >> 8, np.add.reduceat(entries & 255, firsts)
