@@ -10,14 +10,15 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.llm.corpus import read_corpus_table, store
+from touchline.llm.corpus import WIDE_ROWS, read_corpus_table, store
 from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.jaccard_join import drop_near_duplicates
 from touchline.llm.mixing import mix_documents
 from touchline.llm.quality import keep_good_documents
 from touchline.llm.queries import is_held_out, publish_tokens
 from touchline.session import build_session
-from touchline.sources.scratch import discard, scratch_folder
+from touchline.sources.filesystem import remove_own_folder
+from touchline.sources.scratch import scratch_folder, scratch_scope
 
 # The session setting that names the folder for the token files. Without it they last as long as the application.
 TOKEN_FOLDER = "spark.touchline.tokenFolder"
@@ -80,14 +81,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading the Parquet table of the one before, and return the last."""
-    docs = read_corpus_table(spark, sf_dir)
-    spent = []
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        discard(*spent)
-        spent = [docs]
-    return docs
+    """Apply the stages to `documents`, each reading the Parquet table of the one before, and return the last.
+
+    A filter's input and working tables are removed as soon as its result is written.
+    """
+    docs, spent = read_corpus_table(spark, sf_dir), None
+    *filters, (_, last_stage) = STAGES
+    for name, stage in filters:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.options(**WIDE_ROWS).parquet(f"{folder}/kept", compression="zstd")
+        if spent:
+            remove_own_folder(spark, spent)
+        docs, spent = spark.read.schema(kept.schema).parquet(f"{folder}/kept"), folder
+    return store(last_stage(spark, docs, sf_dir))
 
 
 def main() -> None:
