@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: cleaning, deduplication, mixing and tokenisation.
 
 Most operators take a DataFrame of documents with `doc_id` and `text`; one takes web pages and one conversations. They
-read only the columns that they name, so other columns may have any name, and filters return them untouched. Nothing else
-in touchline depends on this package.
+read only the columns that they name, so other columns may have any name, and filters return them untouched. Nothing
+else in touchline depends on this package.
 """
