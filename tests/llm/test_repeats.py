@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -97,6 +98,15 @@ def test_a_long_periodic_text_takes_a_few_rows_and_not_one_per_byte(spark):
     assert_same_rows(found_rows(remove_repeats(frame(spark, rows))), expected)
 
 
+def test_a_segment_is_known_by_128_bits_of_its_whole_content():
+    data = prose("digests", 300).encode()
+    (places,) = repeats._places(200, 48, [pa.record_batch({"row_key": [1], "data": [data], "copies": [1]})])
+    assert len(places) > 10
+    for place in places.to_pylist():
+        content = data[place["start"] : place["start"] + place["length"]]
+        assert np.array([place["high"], place["low"]]).tobytes() == xxhash.xxh3_128_digest(content)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert_same_rows(found_rows(remove_repeats(frame(spark, rows))), brute_force(rows, 200))

@@ -2,8 +2,9 @@
 
 One merge over all suffixes would not divide among machines, so the suffixes are dealt out by content first. Texts are
 cut into segments such that equal windows have the same anchor (`touchline.llm.minimizers`). A segment whose anchor
-occurs once holds no repeat, and identical segments are sent once with their count. Each task then transforms its
-segments, one shard per bucket of anchors, and each bucket merges the shards of all tasks (`touchline.llm.bwt`).
+occurs once holds no repeat, and segments with the same 128-bit digest are sent once with their count. Each task then
+transforms its segments, one shard per bucket of anchors, and each bucket merges the shards of all tasks
+(`touchline.llm.bwt`).
 
 Equal windows lie at the same distance from their anchors. The transforms can therefore use symbols of up to eight
 bytes, aligned on the anchor, which takes an eighth of the rows and an eighth of the passes. The result is still exact
@@ -44,11 +45,12 @@ ANCHOR_SEGMENTS = Setting("spark.touchline.anchorSegments", 1024)
 _ANCHOR_BYTES = 48
 _BUCKET_BYTES = 2**20
 _SHARDING_BYTES = 2 * 2**20
-_SEGMENT = ["anchor", "digest"]
-_PLACES = f"{ROW_KEY}, copies long, start int, stretch int, length int, lead int, anchor long, digest long"
+# The halves of a segment's digest. A common anchor may have billions of segments, too many to tell apart by 64 bits.
+_SEGMENT = ["high", "low"]
+_PLACES = f"{ROW_KEY}, copies long, start int, stretch int, length int, lead int, anchor long, high long, low long"
 # What a shard records about each of its strings. `padding` is the number of bytes that align it with the symbols.
 _STRING = np.dtype(
-    [("anchor", "<i8"), ("digest", "<i8"), ("length", "<i4"), ("head", "<i4"), ("padding", "u1"), ("has_copies", "?")]
+    [("high", "<i8"), ("low", "<i8"), ("length", "<i4"), ("head", "<i4"), ("padding", "u1"), ("has_copies", "?")]
 )
 
 
@@ -86,10 +88,10 @@ def _repeats(texts: DataFrame, window: int, gram: int) -> DataFrame:
     dealt = segments.where(~F.col("crowded")).withColumn("bucket", F.pmod("anchor", F.lit(buckets)))
     shards = dealt.mapInArrow(partial(_transform, window), "bucket long, transform binary, strings binary")
     found = shards.groupBy("bucket").applyInArrow(
-        lambda bucket: _merge(bucket, window), "anchor long, digest long, start int, end int"
+        lambda bucket: _merge(bucket, window), "high long, low long, start int, end int"
     )
     if any_crowded:
-        name = F.struct(F.col("anchor").alias("id"), F.col("digest").alias("hash")).alias("row_key")
+        name = F.struct(F.col("high").alias("id"), F.col("low").alias("hash")).alias("row_key")
         refined = _repeats(segments.where("crowded").select(name, "data", "copies"), window, gram=window)
         found = found.union(refined.select("row_key.*", F.inline("spans")))
 
@@ -114,9 +116,9 @@ def _places(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         raw, offsets = flat_bytes(part["data"])
         every = cut_segments(raw, offsets, window, gram)
         contents = (raw[start:end] for start, end in zip(memoryview(every.start), memoryview(every.end)))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-        firsts = np.flatnonzero(opens_run(every.text, every.anchor, digests))
-        cut, counts = Segments(*(field[firsts] for field in every)), np.diff(firsts, append=len(digests))
+        high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64).reshape(-1, 2).T
+        firsts = np.flatnonzero(opens_run(every.text, high, low))
+        cut, counts = Segments(*(field[firsts] for field in every)), np.diff(firsts, append=len(high))
         yield pa.record_batch(
             {
                 "row_key": part["row_key"].take(cut.text),
@@ -126,7 +128,8 @@ def _places(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "length": (cut.end - cut.start).astype(np.int32),
                 "lead": cut.lead.astype(np.int32),
                 "anchor": cut.anchor,
-                "digest": digests[firsts],
+                "high": high[firsts],
+                "low": low[firsts],
             }
         )
 
@@ -135,12 +138,12 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, can_refine: bool) ->
     """Each distinct segment with its `data`, taken from any one of its places, and whether its anchor is `crowded`."""
     # Every `first` sees the rows in the same order. Unlike a struct, plain numbers can be aggregated without a sort.
     sources = (F.first(column).alias(column.split(".")[-1]) for column in ("row_key.id", "row_key.hash", "start"))
-    distinct = places.groupBy(*_SEGMENT, "length", "lead").agg(F.sum("copies").alias("copies"), *sources)
+    distinct = places.groupBy(*_SEGMENT, "anchor", "length", "lead").agg(F.sum("copies").alias("copies"), *sources)
     if can_refine:
         crowds = distinct.groupBy("anchor").count().where(F.col("count") > ANCHOR_SEGMENTS.get(places.sparkSession))
         distinct = lookup(distinct, crowds, ["anchor"])
     crowded = F.col("count").isNotNull() if can_refine else F.lit(False)
-    segment = F.struct(*_SEGMENT, "start", "length", "lead", "copies", crowded.alias("crowded"))
+    segment = F.struct(*_SEGMENT, "anchor", "start", "length", "lead", "copies", crowded.alias("crowded"))
     wanted = distinct.groupBy(F.struct("id", "hash").alias("row_key")).agg(F.collect_list(segment).alias("wanted"))
 
     def cut_out(data: Column) -> Column:
