@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.documents import prose
 from tests.support import assert_same_rows, final_plan
 from touchline.llm import prefix_trie
-from touchline.llm.prefix_trie import build_trie, fingerprint_endings
+from touchline.llm.prefix_trie import build_trie, fingerprint_endings, with_last_turns
 from touchline.settings import MIN_BLOCK_ROWS
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -98,6 +98,26 @@ def test_only_blocks_that_diverge_from_a_sibling_are_taken_apart(spark):
     assert_same_rows(segments.select("depth", F.size("path")), expected)
 
 
+def test_conversations_are_restored_from_nodes_that_hold_each_shared_turn_once(spark):
+    draw, said = random.Random(3), [("user", "hi"), ("bot", "hi"), (None, None), ("", ""), ("bot", prose("long", 5000))]
+    conversations = {n: draw.choices(said, k=draw.randint(1, 7)) for n in range(60)}
+    turns = turns_of(spark, [*as_rows(conversations), (None, 0, "user", "lost"), *[(60, None, "user", "hi")] * 2])
+    conversations[60] = [("user", "hi")] * 2
+    trie = build_trie(turns)
+    nodes = with_last_turns(trie.nodes, turns).collect()
+    assert len(nodes) == len(plain_trie(conversations))
+    by_place, by_digest = {(node.conv_id, node.depth): node for node in nodes}, {node.node: node for node in nodes}
+
+    def path(node):
+        return [*(path(by_place[node.parent_conv_id, node.depth - 1]) if node.depth else []), (node.role, node.text)]
+
+    assert {conv_id: path(by_digest[end]) for conv_id, end in trie.endings.collect()} == {
+        conv_id: [(None, None), *((role or "", text or "") for role, text in own)]
+        for conv_id, own in conversations.items()
+    }
+
+
 def test_an_empty_table_has_no_root(spark):
     trie = build_trie(turns_of(spark, []))
+    assert with_last_turns(trie.nodes, turns_of(spark, [])).collect() == []
     assert trie.nodes.collect() == fingerprint_endings(trie.endings).collect() == []

@@ -6,8 +6,8 @@ then diverge are regrouped turn by turn. Either way the result is a set of segme
 members.
 
 A prefix is known by the sum of 96-bit hashes of its turns and their depths. Being a sum, it needs no task to hold a
-whole conversation, and a node has the same digest whether it is reached by a block or turn by turn. Texts are read once
-and never shuffled.
+whole conversation, and a node has the same digest whether it is reached by a block or turn by turn. Building the trie
+reads the texts once and never shuffles them.
 """
 
 import hashlib
@@ -22,12 +22,20 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import store, text_or_empty, words_of
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import BLOCK, LAST_BLOCK, split_into_blocks, with_row_number, with_running_sum
+from touchline.operators.ordered import (
+    BLOCK,
+    LAST_BLOCK,
+    split_into_blocks,
+    top_rows,
+    with_row_number,
+    with_running_sum,
+)
 from touchline.sources.scratch import discard
 
 _DIGEST = "decimal(38, 0)"
 _ROOT = 0
 _SUMS = ("forks", "saved")
+_TURN_ORDER = ("is_numbered", "turn", "content")
 
 
 @dataclass(frozen=True)
@@ -68,19 +76,37 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, block_t
     return PrefixTrie(_nodes(segments), endings)
 
 
-def _cut_into_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
-    """A stored table of each conversation's blocks: the `depth` of the first turn, the `turns` and their `digest`."""
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to any nodes of the trie of `turns` the `role` and `text` of their last turn; both are null for the root.
+
+    With all nodes, this holds every shared turn once, and a conversation is the path from the root to its ending. A
+    null role or text comes back empty. Turns are put in order by their digests, without their texts.
+    """
+    filled = _filled(turns)
+    places = with_row_number(store(filled.select("conv_id", *_TURN_ORDER)), ["conv_id"], _TURN_ORDER, "depth")
+    spoken = top_rows(filled, ["conv_id", "content"], [F.col("turn")], 1, "use")
+    located = lookup(nodes, places.select("conv_id", "depth", "content"), ["conv_id", "depth"])
+    return lookup(located, spoken.select("conv_id", "content", "role", "text"), ["conv_id", "content"]).drop("content")
+
+
+def _filled(turns: DataFrame) -> DataFrame:
+    """The turns that belong to a conversation, without nulls and with the columns of `_TURN_ORDER`."""
     role, text = F.coalesce(F.col("role"), F.lit("")), text_or_empty()
-    measured = store(
-        turns.where(F.col("conv_id").isNotNull()).select(
-            F.col("conv_id").cast("long"),
-            F.col("turn").isNotNull().alias("is_numbered"),
-            F.coalesce(F.col("turn"), F.lit(0)).alias("turn"),
-            F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
-            F.size(words_of(text)).cast("long").alias("words"),
-        )
+    return turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"),
+        F.col("turn").isNotNull().alias("is_numbered"),
+        F.coalesce(F.col("turn"), F.lit(0)).alias("turn"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
+        role.alias("role"),
+        text.alias("text"),
     )
-    placed = with_row_number(measured, ["conv_id"], ["is_numbered", "turn", "content"], "place", first=0)
+
+
+def _cut_into_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """A stored table of each conversation's blocks: the `depth` of the first turn, the `turns` and their `digest`."""
+    words = F.size(words_of(F.col("text"))).cast("long").alias("words")
+    measured = store(_filled(turns).select("conv_id", *_TURN_ORDER, words))
+    placed = with_row_number(measured, ["conv_id"], _TURN_ORDER, "place", first=0)
     wide_hash = F.xxhash64("place", "content").cast("decimal(20, 0)") * 2**32 + F.hash("place", "content")
     hashed = placed.withColumn("hash", wide_hash.cast(_DIGEST))
     per_block = hashed.groupBy("conv_id", (F.col("place") - F.col("place") % block_turns + 1).alias("depth"))
