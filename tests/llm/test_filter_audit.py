@@ -13,6 +13,7 @@ from touchline.llm.filter_audit import (
     audit_filters,
     capitals_above,
     distinct_words_below,
+    failed_filters,
     fewer_words_than,
     holds_pattern,
 )
@@ -65,6 +66,14 @@ def test_the_folds_equal_running_every_order(spark):
     assert_same_rows(found, run_every_order(rows, labels))
 
 
+def test_each_document_lists_the_filters_that_it_fails(spark):
+    rows = [*odd_rows(), (3, "ab cd ef gh"), (2, "ab cd ef gh"), (None, "ab cd ef gh"), (4, "A A # A"), (5, "A A # A")]
+    found = failed_filters(frame(spark, rows), FILTERS, "E").select("doc_id", F.array_join("failed", ""))
+    assert_same_rows(found, [(row[0], "".join(sorted(failures(row, rows)))) for row in rows])
+    assert failed_filters(frame(spark, rows[-1:]), FILTERS).first().failed == ["B", "C", "D"]
+    assert failed_filters(frame(spark, []), FILTERS, "E").collect() == []
+
+
 def test_any_filters_and_any_column_as_the_part(spark):
     docs = frame(spark, [(1, "a", "en", "web"), (2, "b c", "de", "web")])
     filters = {"short": fewer_words_than(2), "unsure": lambda text: F.when(text == "a", True)}

@@ -67,23 +67,37 @@ def audit_filters(
     null passes. Every row counts, and rows that tie for the least id of a text are all originals; a null id comes last
     and has no label. Of repeated labels, any 1 counts. An empty table gives an empty result. Other columns are ignored.
     """
+    names, own_part = _names(filters, copy_filter), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part")
+    judged = _with_labels(_failures(docs, list(filters.values()), own_part), labels)
+    cells = _cells(judged) if copy_filter is None else _cells_with_copies(judged, 1 << len(filters))
+    return fold_orders(cells, names, separator)
+
+
+def failed_filters(docs: DataFrame, filters: Mapping[str, Filter], copy_filter: str | None = None) -> DataFrame:
+    """The documents behind the counts of `audit_filters`: each row's `doc_id` and the names of the filters it `failed`.
+
+    The names are in the order given, with the copy filter last. Odd rows are judged as in the audit.
+    """
+    names, mask = _names(filters, copy_filter), F.col("mask")
+    judged = _failures(docs, list(filters.values()))
+    if copy_filter is not None:
+        judged = store(judged)
+        judged = lookup(judged, judged.groupBy("digest").agg(F.min("doc_id").alias("original")), ["digest"])
+        mask += (~F.col("doc_id").eqNullSafe(F.col("original"))).cast("int") * (1 << len(filters))
+    return judged.select("doc_id", F.filter(F.lit(names), lambda _, bit: F.getbit(mask, bit) == 1).alias("failed"))
+
+
+def _names(filters: Mapping[str, Filter], copy_filter: str | None) -> list[str]:
     names = [*filters, *([] if copy_filter is None else [copy_filter])]
     if not 1 <= len(set(names)) == len(names) <= MOST_FILTERS:
         raise ValueError(f"an audit takes 1 to {MOST_FILTERS} filters with different names, not {names}")
-    judged = _with_labels(_failures(docs, list(filters.values()), part), labels)
-    cells = _cells(judged) if copy_filter is None else _cells_with_copies(judged, 1 << len(filters))
-    return fold_orders(cells, names, separator)
+    return names
 
 
-def _failures(docs: DataFrame, filters: Sequence[Filter], part: str) -> DataFrame:
+def _failures(docs: DataFrame, filters: Sequence[Filter], *keep: Column) -> DataFrame:
     text = text_or_empty()
     bits = (fails(text).eqNullSafe(True).cast("int") * (1 << bit) for bit, fails in enumerate(filters))
-    return docs.select(
-        "doc_id",
-        F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
-        sum(bits, F.lit(0)).alias("mask"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-    )
+    return docs.select("doc_id", *keep, sum(bits, F.lit(0)).alias("mask"), F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def _with_labels(judged: DataFrame, labels: DataFrame) -> DataFrame:
