@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from touchline.llm import jaccard_join
 from touchline.llm import shingles as counting
 from touchline.llm.corpus import read_corpus_table, row_key
+from touchline.llm.crowds import PAIRS_PER_SEAT, divide_crowds
 from touchline.llm.jaccard_join import (
     TILE_SHINGLES,
     bitmap,
@@ -59,6 +60,26 @@ def families(seed):
     return list(enumerate(texts))
 
 
+def stock_sentences(count, pool):
+    """Texts of eight sentences from a small pool, which leaves no shingle rare."""
+    draw, sentences = random.Random(count), [prose(f"stock {n}", 10 + n % 5) for n in range(pool)]
+    return [(n, " ".join(draw.sample(sentences, 8))) for n in range(count)]
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairs in each tiling that the test causes."""
+    tiles, counts = jaccard_join._tiles, []
+
+    def counted_tiles(seats):
+        pairs = tiles(seats).groupBy("tile").agg((F.count_if("host") * F.count_if(~F.col("host"))).alias("pairs"))
+        counts.append(pairs.agg(F.sum("pairs")).first()[0] or 0)
+        return tiles(seats)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    return counts
+
+
 @pytest.mark.parametrize(("width", "threshold", "tile_shingles"), [(5, "0.75", 3000), (2, "0.6", 2**17), (1, "0.9", 1)])
 def test_groups_equal_comparing_all_pairs(spark, configure, width, threshold, tile_shingles):
     configure({TILE_SHINGLES.key: str(tile_shingles)})
@@ -95,23 +116,45 @@ def test_bitmaps_never_understate_an_overlap_and_rule_out_strangers():
     assert overlap_bounds(list(map(bitmap, strangers)), np.array([500, 500]), everyone[:1], everyone[1:2]) < 250
 
 
-def test_a_large_group_and_a_common_passage_take_linear_work(spark, monkeypatch):
-    base, passage, comparisons = words("base", 300), prose("passage", 100), []
+def test_a_large_group_and_a_common_passage_take_linear_work(spark, comparisons):
+    base, passage = words("base", 300), prose("passage", 100)
     rows = [(n, " ".join([*base[: n % 300], f"w{n}", *base[n % 300 :]])) for n in range(2000)]
     rows += [(n, f"{passage} {prose(n, 25)}") for n in range(2000, 4000)]
-    tiles = jaccard_join._tiles
-
-    def counted_tiles(seats):
-        pairs = tiles(seats).groupBy("tile").pivot("host", [True, False]).count().fillna(0).collect()
-        comparisons.append(sum(hosts * guests for _, hosts, guests in pairs))
-        return tiles(seats)
-
-    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
     found = near_duplicate_groups(frame(spark, rows)).select("doc_id", "component_id")
     assert_same_rows(found, [(n, n if n >= 2000 else 0) for n in range(4000)])
     assert sum(comparisons) < 10 * len(rows)
 
 
+def test_dividing_crowds_loses_no_link(spark, configure):
+    configure({PAIRS_PER_SEAT.key: "2"})
+    texts = [text for _, text in [*stock_sentences(500, 10), *families("crowds")]]
+    rows = list(enumerate({shingles(text): text for text in texts if text}.values()))
+    sets = [shingles(text) for _, text in rows]
+    scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    links = [pair for pair in scored if pair[2] >= 0.6]
+    assert sum(j < 500 for _, j, _ in links) > 100
+    assert_same_rows(similar_pairs(frame(spark, rows), threshold=0.6)[0], links)
+
+
+def test_stock_sentences_take_few_comparisons_and_keep_their_groups(spark, configure, comparisons):
+    rows = stock_sentences(2000, 14)
+    rows += [(2000 + n, " ".join(text.split()[n % 30 :])) for n, text in rows[:200]]
+    near_duplicate_groups(frame(spark, rows))
+    configure({PAIRS_PER_SEAT.key: "4"})
+    assert_same_rows(near_duplicate_groups(frame(spark, rows)), brute_force(rows))
+    _, undivided, _, divided = comparisons
+    assert divided < undivided / 10
+
+
+def test_a_crowd_that_does_not_come_apart_is_left_whole(spark, configure):
+    configure({PAIRS_PER_SEAT.key: "1"})
+    rows = [(7, n, 20, n, host) for n in range(30) for host in (True, False)]
+    seats = spark.createDataFrame(rows, "meeting long, set_id long, size long, group long, host boolean")
+    alike = [(n, np.array([*range(19), 100 + n], np.int64).tobytes()) for n in range(30)]
+    signatures = spark.createDataFrame(alike, "set_id long, shingles binary")
+    assert_same_rows(divide_crowds(seats, signatures, Fraction(3, 4)), rows)
+
+
 def test_asking_through_cohorts_gives_the_same_prefixes(spark, configure):
     rows = [(n, f"a very common passage {prose(n % 5, 20)} {prose(n % 9, 10)} {prose(n, 3)}") for n in range(60)]
     texts = frame(spark, rows, partitions=20).select(row_key(), "text")

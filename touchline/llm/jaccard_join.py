@@ -7,7 +7,8 @@ pairs that this leaves have their sorted shingles fetched and intersected.
 
 Tiling whole bands would take quadratic time, so a band is first divided into circles of sets that share a rare
 shingle, which loses no link (`touchline.llm.shingles`). Each circle is compared with its pivot, which already joins
-most near copies. Then only sets of different groups are compared, so a large group never meets itself.
+most near copies. Then only sets of different groups are compared, so a large group never meets itself. Circles
+that are still crowded are divided further by the other shingles that their sets share (`touchline.llm.crowds`).
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binary_array, slices
 from touchline.llm.corpus import row_key, store, text_or_empty
+from touchline.llm.crowds import divide_crowds, largest_partner
 from touchline.llm.shingles import first_row, index_sets, set_digests, shingle_sets
 from touchline.operators.components import connected_components, contract, expand
 from touchline.operators.joins import lookup
@@ -93,7 +95,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> t
     """
     index = _build_index(docs, width, threshold)
     seats = index.circles.withColumns({"meeting": F.col("pivot"), "group": F.col("set_id")})
-    links = store(_links(seats.where("host").union(seats.withColumn("host", F.lit(False))), index, every_link=True))
+    everyone = seats.where("host").union(seats.withColumn("host", F.lit(False)))
+    links = store(_links(divide_crowds(everyone, index.signatures, index.threshold), index, every_link=True))
     discard(index.circles, index.signatures)
     names = index.sets.select("set_id", "digest", F.col("row_key.id").alias("representative"))
     for end in "ab":
@@ -122,7 +125,8 @@ def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """Every row's `row_key` and `size`, with the `first_row` and `group_size` of its group."""
     index = _build_index(docs, width, similarity)
     first_groups = _components(_links(_against_pivots(index.circles), index))
-    merged_groups = _components(_links(_across_groups(index.circles, first_groups), index))
+    strangers = divide_crowds(_across_groups(index.circles, first_groups), index.signatures, index.threshold)
+    merged_groups = _components(_links(strangers, index))
     grouped = _regroup(_regroup(index.sets.withColumn("group", F.col("set_id")), first_groups), merged_groups)
     groups = grouped.groupBy("group").agg(first_row().alias("first_row"), F.sum("copies").alias("group_size"))
     by_digest = store(lookup(grouped, groups, ["group"]).select("digest", "first_row", "group_size"))
@@ -135,16 +139,21 @@ def _circles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of `pivot`, `set_id`, `size` and `host`. The smaller set of any link is a host in a circle with the other.
 
     The sets with one prefix key in one band are named after their least host, the pivot. Near copies share many keys
-    but few pivots, so this merges most of what would be the same circle over and over.
+    but few pivots, so this merges most of what would be the same circle over and over. A set stays away if the key
+    comes so late in its order that the rest would not link it even with the smallest host (the positional filter).
     """
     own_band = F.floor(F.log("size") / math.log(max(1 / threshold, 1.1) * 1.001))
-    keyed = sets.select("set_id", "size", "host_keys", F.posexplode("prefix").alias("place", "key"))
+    past_prefix = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator}")
+    counted = sets.withColumn("recurring", F.size("prefix") + past_prefix)
+    keyed = counted.select("set_id", "size", "host_keys", "recurring", F.posexplode("prefix").alias("place", "key"))
     banded = keyed.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     seated = banded.withColumn("host", (F.col("place") < F.col("host_keys")) & (F.col("band") == own_band))
     pivot = F.when(F.min("set_id") < F.max("set_id"), F.min(F.when(F.col("host"), F.col("set_id"))))
-    pivots = seated.groupBy("key", "band").agg(pivot.alias("pivot")).where(F.col("pivot").isNotNull())
-    circles = lookup(seated, pivots, ["key", "band"], "inner").groupBy("pivot", "set_id", "size")
-    return circles.agg(F.max("host").alias("host"))
+    least_host = F.min(F.when(F.col("host"), F.col("size"))).alias("least_host")
+    pivots = seated.groupBy("key", "band").agg(pivot.alias("pivot"), least_host).where(F.col("pivot").isNotNull())
+    early_enough = largest_partner(threshold, F.col("recurring") - F.col("place")) >= F.col("least_host")
+    circles = lookup(seated, pivots, ["key", "band"], "inner").where(early_enough)
+    return circles.groupBy("pivot", "set_id", "size").agg(F.max("host").alias("host"))
 
 
 def _against_pivots(circles: DataFrame) -> DataFrame:
