@@ -8,7 +8,6 @@ from touchline.operators.elo import rate_matches
 from touchline.operators.form import form_before
 from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
 from touchline.operators.ordered import drop_overlap, with_overlap
-from touchline.operators.pools import find_pools
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.scoring import day_totals, scoring_before, with_day_totals
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES
@@ -54,16 +53,15 @@ def complete_rows(featured: DataFrame) -> DataFrame:
 def training_rows(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """Labelled, numbered matches with complete features. Debuts drop out last, so they still shape later rows.
 
-    Features are computed from the few columns they need, and the number travels through the replay with them. A
-    match's text is shuffled once, to join them.
+    Numbers, ratings and the sides' values are each computed from the few columns they need, and none waits for another.
+    A match's text is shuffled once, to join them.
     """
-    pools, numbered, sides = run_steps(
+    numbers, rated, sides = run_steps(
         matches.sparkSession,
-        lambda: find_pools(matches),
-        lambda: with_match_id(matches).select(*FIXTURE_AND_SCORE, "match_id"),
+        lambda: with_match_id(matches).select("seq", "match_id"),
+        lambda: rate_matches(matches.select(*FIXTURE_AND_SCORE), recipe.training_rules),
         lambda: form_and_scoring(team_series(matches), day_totals(goals), recipe),
     )
-    rated = rate_matches(numbered, recipe.training_rules, pools=pools)
-    ratings = rated.select("seq", "match_id", "home_elo_pre", "away_elo_pre")
-    labelled = with_result(matches.drop("match_id"))
+    ratings = rated.select("seq", "home_elo_pre", "away_elo_pre")
+    labelled = with_result(matches.drop("match_id")).join(numbers, "seq")
     return complete_rows(with_matchup_features(labelled.join(ratings, "seq").join(sides, "seq")))
