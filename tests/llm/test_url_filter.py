@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
-from touchline.llm.link_graph import Walk, host_edges, page_links
-from touchline.llm.url_filter import apply_rules, filter_urls, rule_table
+from tests.support import assert_same_rows, final_plan
+from touchline.llm import link_graph
+from touchline.llm.link_graph import SHEAF_ARCS, Walk, host_edges, page_links
+from touchline.llm.url_filter import apply_rules, filter_urls, host_standing, judge_pages, rule_table
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 CLASHING = ("host", "path", "rule", "rules", "verdict", "trust", "target", "attributes", "best")
@@ -37,6 +38,14 @@ def solved_scores(links, seeds, damping):
     return dict(zip(hosts, np.linalg.solve(np.eye(len(hosts)) - damping * shares, restarts)))
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """Grows by one with every step of a walk."""
+    step, taken = link_graph._step, []
+    monkeypatch.setattr(link_graph, "_step", lambda *given: taken.append(None) or step(*given))
+    return taken
+
+
 def test_the_longest_rule_of_a_host_or_its_domains_decides(spark):
     rules = rule_table(spark, ["test/", "a.test/x/y", "b.test/t", "bare.invalid"], ["A.test/x", "b.test/t", "/", None])
     long_host = "w." * 100_000 + "a.test"
@@ -101,6 +110,53 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
     assert_same_rows(found.select("host", "verdict"), expected)
 
 
+def test_many_settled_seeds_do_not_cut_another_walk_short(spark):
+    chain = ["spam.invalid", *(f"hop{number}.test" for number in range(4))]
+    rows = [(None, f"http://{host}/", linking_to(target)) for target, host in zip([chain[0], *chain], chain)]
+    rows += [(None, f"http://parked{number}.invalid/", None) for number in range(5000)]
+    found = filter_urls(pages_of(spark, rows), rule_table(spark, block=["invalid"])).where("rule IS NULL")
+    expected = [(host, "block", 0.15 * 0.85**hops) for hops, host in enumerate(chain[1:], 1)]
+    assert_same_rows(found.select("host", "verdict", "distrust"), expected)
+
+
+def test_a_step_shuffles_no_arcs_and_spreads_those_of_a_hub(spark, configure, output_dir):
+    configure({SHEAF_ARCS.key: 20, "spark.sql.autoBroadcastJoinThreshold": -1})
+    edges = spark.range(2000).selectExpr("concat('fan', id) AS source", "'hub' AS target", "1D AS weight")
+    seeds = spark.sql("SELECT 'hub' AS host, 0D AS trust, 1D AS distrust")
+    shares, senders = link_graph._shares(edges, output_dir)
+    stepped = link_graph._step(link_graph.store(link_graph._opening_scores(seeds, seeds, senders)), shares, 0.5)
+    expected = [("hub", 0.5), *((f"fan{number}", 0.5 / 2000) for number in range(2000))]
+    assert_same_rows(stepped.where("score > 0").select("host", "score"), expected)
+    plan = final_plan(stepped)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(sheaf") == 1
+    per_bucket = shares.where("neighbour <> 'hub'").select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in per_bucket.collect()) < 500
+
+
+def test_an_earlier_standing_saves_steps_and_gives_way_to_new_rules(spark, steps):
+    web = [("a.test", "b.test"), ("b.test", "a.test"), ("c.test", "a.test")]
+    pages, walk = pages_of(spark, [(None, f"http://{host}/", linking_to(to)) for host, to in web]), Walk(damping=0.3)
+
+    def standing(earlier, **rules):
+        steps.clear()
+        return host_standing(apply_rules(pages, rule_table(spark, **rules)), page_links(pages), walk, earlier)
+
+    def scores(hosts, name):
+        return {host: 0.0 for host, _ in web} | {row.host: row[name] for row in hosts.collect()}
+
+    first = standing(None, allow=["a.test"])
+    assert len(steps) > 5
+    again = standing(first, allow=["a.test"])
+    assert len(steps) == 1 and scores(again, "trust") == pytest.approx(solved_scores(web, {"a.test": 1}, 0.3), abs=1e-3)
+
+    changed = standing(first, block=["b.test"])
+    distrust = solved_scores([link[::-1] for link in web], {"b.test": 1}, 0.3)
+    assert not any(scores(changed, "trust").values())
+    assert scores(changed, "distrust") == pytest.approx(distrust, abs=1e-3)
+    later = apply_rules(pages_of(spark, [(1, "http://c.test/new"), (2, "http://d.test/")]), rule_table(spark))
+    assert_same_rows(judge_pages(later, changed).select("page_id", "verdict"), [(1, "block"), (2, "allow")])
+
+
 def test_empty_tables(spark):
     assert filter_urls(pages_of(spark, []), rule_table(spark, ["test/"])).collect() == []
     found = filter_urls(pages_of(spark, [(1, "http://a.test/", linking_to("b.test"))]), rule_table(spark))

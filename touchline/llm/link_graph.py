@@ -3,6 +3,9 @@
 Trust is personalised PageRank from trusted seeds: good hosts seldom link to bad ones (Gyöngyi, Garcia-Molina and
 Pedersen, 2004). Distrust is the same walk from blocked seeds against the links, so it reaches the hosts that link to
 bad ones and not those that bad ones link to (Krishnan and Raj, 2006). Both walks advance in one join per step.
+
+Arcs far outnumber hosts, so they are shuffled only once, into buckets, and every step sends the scores to them. The
+arcs of a hub are dealt into many sheaves, which land in different buckets and each get a copy of its score.
 """
 
 import logging
@@ -14,12 +17,18 @@ from pyspark.sql import functions as F
 from touchline.llm.corpus import store
 from touchline.llm.urls import url_host
 from touchline.operators.joins import lookup
-from touchline.sources.scratch import discard
+from touchline.settings import SHUFFLE_PARTITIONS, Setting
+from touchline.sources.buckets import read_bucketed, write_bucketed
+from touchline.sources.filesystem import remove_own_folder
+from touchline.sources.scratch import discard, scratch_folder
 
 _log = logging.getLogger(__name__)
 
 WALKS = ("trust", "distrust")
 
+# A host's arcs are dealt into sheaves of about this many.
+SHEAF_ARCS = Setting("spark.touchline.sheafArcs", 65_536)
+
 # Comments, scripts and styles are matched too, so that anchors inside them are passed over.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1|\z)|a(\s[^<>]*+)>)"
 _ABSOLUTE_TARGET = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?(//[^\s"']++)"""
@@ -30,7 +39,8 @@ _NOT_VOUCHED_FOR = r"""(?i)\srel\s*+=\s*+(?:["'][^"']*?)?\b(?:nofollow|sponsored
 class Walk:
     """A host passes on the share `damping` of its score.
 
-    The steps end when one of them moves less than the share `tolerance` of each walk's seeds, or after `max_steps`.
+    The steps end after `max_steps`, or when one of them moves less than the share `tolerance` of each walk's seeds and
+    of each host's score, counted as at least 1. Without the latter, many settled seeds would hide a walk under way.
     """
 
     damping: float = 0.85
@@ -60,16 +70,20 @@ def host_edges(links: DataFrame) -> DataFrame:
     return between.groupBy("source", "target").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk(), start: DataFrame | None = None) -> DataFrame:
     """The `trust` and `distrust` of every `host` that the seeds, a table with the same three columns, reach.
 
     A score is (1 - damping) times the host's seed plus damping times what its neighbours pass on. Divided by their
     sum, the scores are PageRank with restarts at the seeds. They are left undivided, so that a threshold means the
     same however many hosts there are.
+
+    The walks set out from the seeds, or from the scores in `start`. Those of a similar graph save steps, and change the
+    result only as far as the tolerance allows.
     """
-    shares = _shares(edges)
-    seeded = seeds.unpivot("host", list(WALKS), "walk", "seed").where(F.col("seed") > 0)
-    scores = store(seeded.withColumn("score", F.col("seed")))
+    folder = scratch_folder(edges.sparkSession, "arcs")
+    shares, senders = _shares(edges, folder)
+    scores = store(_opening_scores(seeds, seeds if start is None else start, senders))
+    discard(senders)
     for _ in range(walk.max_steps):
         spent, movement = scores, Observation()
         scores = store(_step(scores, shares, walk.damping).observe(movement, *map(_moved, WALKS)).drop("before"))
@@ -78,32 +92,65 @@ def propagate(edges: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFr
             break
     else:
         _log.warning("the scores still moved by %s in the last of %d steps", movement.get, walk.max_steps)
-    discard(shares)
-    return scores.groupBy("host").agg(*(_total(name, F.col("score")).alias(name) for name in WALKS))
+    remove_own_folder(edges.sparkSession, folder)
+    return scores.where("score > 0").groupBy("host").agg(*(_total(name, F.col("score")).alias(name) for name in WALKS))
 
 
-def _shares(edges: DataFrame) -> DataFrame:
-    """A stored table of the `share` of its score that each `host` hands to a `neighbour` in each `walk`."""
+def _shares(edges: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the `share` of a score that each `sheaf` hands to a `neighbour`, and each host's number of `sheaves`."""
+    spark = edges.sparkSession
     both_ways = F.stack(F.lit(2), F.lit("trust"), "source", "target", F.lit("distrust"), "target", "source")
     arcs = store(edges.select(both_ways.alias("walk", "host", "neighbour"), "weight"))
-    weighed = lookup(arcs, arcs.groupBy("walk", "host").agg(F.sum("weight").alias("total")), ["walk", "host"])
-    shares = store(weighed.select("walk", "host", "neighbour", F.try_divide("weight", "total").alias("share")))
+    sheaves = F.ceil(F.count("*") / SHEAF_ARCS.get(spark)).alias("sheaves")
+    senders = store(arcs.groupBy("walk", "host").agg(F.sum("weight").alias("total"), sheaves))
+    sheaf, share = _sheaf(F.pmod(F.xxhash64("neighbour"), "sheaves")), F.try_divide("weight", "total").alias("share")
+    dealt = lookup(arcs, senders, ["walk", "host"]).select(sheaf, "neighbour", share)
+    write_bucketed(dealt, folder, "sheaf", SHUFFLE_PARTITIONS.get(spark))
     discard(arcs)
-    return shares
+    return read_bucketed(spark, folder), senders
+
+
+def _sheaf(number: Column) -> Column:
+    return F.concat_ws("/", "host", "walk", number).alias("sheaf")
+
+
+def _opening_scores(seeds: DataFrame, start: DataFrame, senders: DataFrame) -> DataFrame:
+    """A walk without seeds ends with no scores, so it is given none to set out from."""
+
+    def per_walk(hosts: DataFrame, name: str) -> DataFrame:
+        return hosts.unpivot("host", list(WALKS), "walk", name).where(F.col(name) > 0)
+
+    seeded = per_walk(seeds, "seed")
+    begun = per_walk(start, "score").where(F.col("walk").isin(seeded.agg(F.collect_set("walk")).first()[0]))
+    return _add_up(seeded, begun, senders.drop("total"))
 
 
 def _step(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    handed = lookup(shares, scores, ["walk", "host"], "inner")
+    numbers = F.explode(F.sequence(F.lit(0), F.col("sheaves") - 1))
+    sending = scores.where("score > 0 AND sheaves > 0").withColumn("number", numbers)
+    handed = shares.join(sending.select(_sheaf(F.col("number")), "walk", "score"), "sheaf")
     arriving = handed.select("walk", F.col("neighbour").alias("host"), F.expr("share * score").alias("received"))
-    ledger = scores.withColumnRenamed("score", "before").unionByName(arriving, allowMissingColumns=True).fillna(0.0)
-    totals = ledger.groupBy("walk", "host").agg(*(F.sum(name).alias(name) for name in ("seed", "before", "received")))
-    score = (1 - damping) * F.col("seed") + damping * F.col("received")
-    return totals.select("walk", "host", "seed", "before", score.alias("score"))
+    totals = _add_up(scores.withColumnRenamed("score", "before"), arriving)
+    return totals.withColumn("score", (1 - damping) * F.col("seed") + damping * F.col("received")).drop("received")
+
+
+def _add_up(ledger: DataFrame, *others: DataFrame) -> DataFrame:
+    """The sum of every column of the tables per `walk` and `host`, or 0 where a host has no entry."""
+    for entries in others:
+        ledger = ledger.unionByName(entries, allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ledger.drop("walk", "host").columns)
+    return ledger.groupBy("walk", "host").agg(*sums)
+
+
+def _own(walk: str, value: Column) -> Column:
+    return F.when(F.col("walk") == walk, value).otherwise(0.0)
 
 
 def _total(walk: str, value: Column) -> Column:
-    return F.sum(F.when(F.col("walk") == walk, value).otherwise(0.0))
+    return F.sum(_own(walk, value))
 
 
 def _moved(walk: str) -> Column:
-    return F.try_divide(_total(walk, F.abs(F.col("score") - F.col("before"))), _total(walk, F.col("seed"))).alias(walk)
+    change = F.abs(F.col("score") - F.col("before"))
+    in_all = F.try_divide(_total(walk, change), _total(walk, F.col("seed")))
+    return F.greatest(in_all, F.max(_own(walk, change / F.greatest("score", F.lit(1.0))))).alias(walk)

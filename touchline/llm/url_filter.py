@@ -16,6 +16,7 @@ from touchline.llm.corpus import store
 from touchline.llm.link_graph import WALKS, Walk, host_edges, page_links, propagate
 from touchline.llm.urls import domains, url_host, url_path
 from touchline.operators.joins import lookup
+from touchline.sources.scratch import discard
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -59,10 +60,26 @@ def filter_urls(
     columns are ignored.
     """
     ruled = store(apply_rules(pages, rules))
+    return judge_pages(ruled, host_standing(ruled, page_links(pages) if links is None else links, walk), threshold)
+
+
+def host_standing(
+    ruled: DataFrame, links: DataFrame, walk: Walk = Walk(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """A stored table of each `host` that has any `trust` or `distrust`, seeded by pages from `apply_rules`.
+
+    Save it to judge later pages without walking again. As `earlier`, it shortens the walks over the next crawl.
+    """
     shares = (share(F.col("verdict").eqNullSafe(verdict)).alias(name) for name, verdict in zip(WALKS, (ALLOW, BLOCK)))
-    edges = host_edges(page_links(pages) if links is None else links)
-    standing = store(propagate(edges, ruled.groupBy("host").agg(*shares), walk))
-    scored = lookup(ruled, standing, ["host"]).fillna(0.0, list(WALKS))
+    seeds = store(ruled.groupBy("host").agg(*shares))
+    standing = store(propagate(host_edges(links), seeds, walk, earlier))
+    discard(seeds)
+    return standing
+
+
+def judge_pages(ruled: DataFrame, standing: DataFrame, threshold: HostThreshold = HostThreshold()) -> DataFrame:
+    """Add their host's standing to pages from `apply_rules`, and its verdict to those that no rule fits."""
+    scored = lookup(ruled, standing.select("host", *WALKS), ["host"]).fillna(0.0, list(WALKS))
     return scored.withColumn("verdict", F.coalesce("verdict", threshold.verdict(*map(F.col, WALKS))))
 
 
