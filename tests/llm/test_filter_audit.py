@@ -16,6 +16,7 @@ from touchline.llm.filter_audit import (
     failed_filters,
     fewer_words_than,
     holds_pattern,
+    rank_orders,
 )
 from touchline.llm.queries import FILTER_INTERACTIONS_SQL, filter_interactions
 
@@ -74,6 +75,19 @@ def test_each_document_lists_the_filters_that_it_fails(spark):
     assert failed_filters(frame(spark, []), FILTERS, "E").collect() == []
 
 
+def test_orders_are_ranked_by_what_running_them_costs(spark):
+    draw, costs = random.Random(5), {"A": 0.25, "B": 8, "C": 2, "D": 0}
+    rows = [(n, " ".join(draw.choices(["ab", "cd", "ef", "gh", "P", "#"], k=draw.randint(0, 6)))) for n in range(200)]
+    failed, paid = [failures(row, rows) for row in rows], Counter()
+    for order in map("".join, permutations("ABCDE")):
+        for step, name in enumerate(order):
+            paid[order] += costs.get(name, 1) * sum(own.isdisjoint(order[:step]) for own in failed)
+    audit = audit_filters(frame(spark, rows), spark.createDataFrame([], LABELS), FILTERS, copy_filter="E")
+    expected = [(order, cost, 1 + sum(other < cost for other in paid.values())) for order, cost in paid.items()]
+    assert_same_rows(rank_orders(audit, costs).drop("part"), expected)
+    assert rank_orders(audit.limit(0), {}).collect() == []
+
+
 def test_any_filters_and_any_column_as_the_part(spark):
     docs = frame(spark, [(1, "a", "en", "web"), (2, "b c", "de", "web")])
     filters = {"short": fewer_words_than(2), "unsure": lambda text: F.when(text == "a", True)}

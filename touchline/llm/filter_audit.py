@@ -87,6 +87,20 @@ def failed_filters(docs: DataFrame, filters: Mapping[str, Filter], copy_filter:
     return judged.select("doc_id", F.filter(F.lit(names), lambda _, bit: F.getbit(mask, bit) == 1).alias("failed"))
 
 
+def rank_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per `part` and `filter_order` of an audit, the `cost` of running it and its `rank`, with 1 for the cheapest.
+
+    All orders keep the same documents, but a filter is paid for only on those that reach it. `costs` gives each
+    filter's price per document, and 1 for a filter that it does not name. Orders of equal cost share a rank.
+    """
+    prices = (F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items())
+    paid = (F.col("kept") + F.col("removed")) * F.coalesce(*prices, F.lit(1.0))
+    # Adding in sorted order keeps ties exact. An order has at most `MOST_FILTERS` steps.
+    total = F.aggregate(F.sort_array(F.collect_list(paid)), F.lit(0.0), lambda so_far, step: so_far + step)
+    orders = audit.groupBy("part", "filter_order").agg(total.alias("cost"))
+    return orders.withColumn("rank", F.rank().over(Window.partitionBy("part").orderBy("cost")))
+
+
 def _names(filters: Mapping[str, Filter], copy_filter: str | None) -> list[str]:
     names = [*filters, *([] if copy_filter is None else [copy_filter])]
     if not 1 <= len(set(names)) == len(names) <= MOST_FILTERS:
