@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.documents import ascii_lower, frame, odd_rows, prose, words
-from tests.support import assert_same_rows
-from touchline.llm import jaccard_join
+from tests.support import assert_same_rows, final_plan
+from touchline.llm import crowds, jaccard_join
 from touchline.llm import shingles as counting
-from touchline.llm.corpus import read_corpus_table, row_key
+from touchline.llm.corpus import read_corpus_table, row_key, store
 from touchline.llm.crowds import PAIRS_PER_SEAT, divide_crowds
 from touchline.llm.jaccard_join import (
     TILE_SHINGLES,
@@ -125,6 +125,22 @@ def test_a_large_group_and_a_common_passage_take_linear_work(spark, comparisons)
     assert sum(comparisons) < 10 * len(rows)
 
 
+def test_prefixes_and_shingles_do_not_pass_through_the_driver(spark, configure, monkeypatch):
+    configure({PAIRS_PER_SEAT.key: "1"})
+    plans = {}
+
+    def store_and_explain(rows):
+        for column in {"pivot", "phrase"} & set(rows.columns) - plans.keys():
+            plans[column] = final_plan(rows)
+        return store(rows)
+
+    monkeypatch.setattr(jaccard_join, "store", store_and_explain)
+    monkeypatch.setattr(crowds, "store", store_and_explain)
+    similar_pairs(frame(spark, [(n, f"{prose('copied', 60)} w{n}") for n in range(6)]))
+    assert "Broadcast" not in plans["pivot"]
+    assert not re.search("BroadcastHashJoin .* Inner", plans["phrase"])
+
+
 def test_dividing_crowds_loses_no_link(spark, configure):
     configure({PAIRS_PER_SEAT.key: "2"})
     texts = [text for _, text in [*stock_sentences(500, 10), *families("crowds")]]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import flat_bytes, list_array, slices
 from touchline.llm.corpus import store
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shuffled_lookup
 from touchline.settings import Setting
 from touchline.sources.scratch import discard
 
@@ -69,7 +69,7 @@ def _loads(seats: DataFrame, *within: str) -> DataFrame:
 
 def _all_shingles(signatures: DataFrame, seats: DataFrame) -> DataFrame:
     """Every shingle of each seat as a `key` of `weight` one."""
-    packed = lookup(seats, signatures.select("set_id", "shingles"), ["set_id"], "inner")
+    packed = shuffled_lookup(seats, signatures.select("set_id", "shingles"), ["set_id"])
     # Seats are narrow and lie in few partitions, which their shingles would overfill.
     unpacked = packed.hint("rebalance").mapInArrow(_unpack, _UNPACKED)
     return unpacked.select(*_SEAT, F.explode("shingles").alias("key"), F.lit(1).alias("weight"))
@@ -78,7 +78,7 @@ def _all_shingles(signatures: DataFrame, seats: DataFrame) -> DataFrame:
 def _later_phrases(phrases: DataFrame, seats: DataFrame) -> DataFrame:
     """Each seat's phrases from that of its part on, as keys. Pairs that share an earlier phrase meet in its part."""
     names = {"meeting": "parent", "phrase": "key", "remaining": "from_key"}
-    held = seats.join(phrases.withColumnsRenamed(names), ["parent", *_SEAT[1:]])
+    held = seats.join(phrases.withColumnsRenamed(names).hint("merge"), ["parent", *_SEAT[1:]])
     return held.where(F.col("from_key") <= F.col("remaining")).select(*_SEAT, "key", "weight")
 
 
@@ -119,7 +119,7 @@ def _with_holders(held: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Add measures of each key's holders in a meeting, and drop the keys that bring no wanted pair together."""
     useful = (_pairs() > 0) & (F.min("group") < F.max("group"))
     keys = held.groupBy("meeting", key).agg(useful.alias("useful"), *measures)
-    return lookup(held, keys.where("useful").drop("useful"), ["meeting", key], "inner")
+    return shuffled_lookup(held, keys.where("useful").drop("useful"), ["meeting", key])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

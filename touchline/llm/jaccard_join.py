@@ -28,7 +28,7 @@ from touchline.llm.corpus import row_key, store, text_or_empty
 from touchline.llm.crowds import divide_crowds, largest_partner
 from touchline.llm.shingles import first_row, index_sets, set_digests, shingle_sets
 from touchline.operators.components import connected_components, contract, expand
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, shuffled_lookup
 from touchline.operators.ordered import top_rows
 from touchline.settings import Setting
 from touchline.sources.scratch import discard
@@ -152,7 +152,7 @@ def _circles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     least_host = F.min(F.when(F.col("host"), F.col("size"))).alias("least_host")
     pivots = seated.groupBy("key", "band").agg(pivot.alias("pivot"), least_host).where(F.col("pivot").isNotNull())
     early_enough = largest_partner(threshold, F.col("recurring") - F.col("place")) >= F.col("least_host")
-    circles = lookup(seated, pivots, ["key", "band"], "inner").where(early_enough)
+    circles = shuffled_lookup(seated, pivots, ["key", "band"]).where(early_enough)
     return circles.groupBy("pivot", "set_id", "size").agg(F.max("host").alias("host"))
 
 
@@ -167,7 +167,7 @@ def _across_groups(circles: DataFrame, groups: DataFrame) -> DataFrame:
     seats = _regroup(others, groups)
     largest_of_several = F.when(F.count("*") > 1, F.max(F.struct("count", "group"))["group"]).alias("largest")
     largest = seats.groupBy("pivot", "group").count().groupBy("pivot").agg(largest_of_several)
-    divided = lookup(seats, largest.dropna(), ["pivot"], "inner")
+    divided = shuffled_lookup(seats, largest.dropna(), ["pivot"])
     inside = F.col("group") == F.col("largest")
 
     def role(hosts_inside: Column | bool, host: bool, taken: Column | bool) -> Column:
@@ -181,7 +181,7 @@ def _across_groups(circles: DataFrame, groups: DataFrame) -> DataFrame:
 def _links(seats: DataFrame, index: _Index, every_link: bool = False) -> DataFrame:
     """Links `a`, `b` between groups, enough to connect every similar host and guest of the same `meeting`."""
     signatures, threshold = index.signatures, index.threshold
-    signed = lookup(_tiles(seats), signatures.select("set_id", "bitmap"), ["set_id"], "inner")
+    signed = shuffled_lookup(_tiles(seats), signatures.select("set_id", "bitmap"), ["set_id"])
     seat = F.struct("set_id", "size", "group", "host", "bitmap")
     tiles = signed.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
     likely = tiles.mapInArrow(partial(_bound_overlaps, threshold), ", ".join(f"{n} long" for n in ["tile", *_PAIR]))
@@ -191,7 +191,7 @@ def _links(seats: DataFrame, index: _Index, every_link: bool = False) -> DataFra
     checks = once.groupBy("tile").agg(F.collect_list(F.struct(*_PAIR)).alias("pairs"))
     needed = checks.select("*", F.posexplode(F.array_union("pairs.a", "pairs.b")).alias("place", "set_id"))
     needed = needed.withColumn("pairs", F.when(F.col("place") == 0, F.col("pairs")))
-    filled = lookup(needed, signatures.select("set_id", "shingles"), ["set_id"], "inner").groupBy("tile")
+    filled = shuffled_lookup(needed, signatures.select("set_id", "shingles"), ["set_id"]).groupBy("tile")
     contents = F.collect_list(F.struct("set_id", "shingles")).alias("sets")
     checked = filled.agg(F.first("pairs", ignorenulls=True).alias("pairs"), contents)
     return checked.mapInArrow(partial(_intersect, threshold, every_link), "a long, b long, similarity double")
@@ -205,7 +205,7 @@ def _tiles(seats: DataFrame) -> DataFrame:
         return F.least(F.ceil(F.sum(F.when(side, F.col("size") + _SET_OVERHEAD)) / limit), F.count_if(side))
 
     counts = seats.groupBy("meeting").agg(strips(host).alias("host_strips"), strips(~host).alias("guest_strips"))
-    attended = lookup(seats, counts.where("host_strips > 0 AND guest_strips > 0"), ["meeting"], "inner")
+    attended = shuffled_lookup(seats, counts.where("host_strips > 0 AND guest_strips > 0"), ["meeting"])
     facing = F.sequence(F.lit(0), F.when(host, F.col("guest_strips")).otherwise(F.col("host_strips")) - 1)
 
     def strip(side: Column, count: str) -> Column:

@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """An inner `lookup` that sends neither side through the driver.
+
+    Spark sizes a side by the compressed files behind it and takes no account of `explode`, so it would broadcast
+    exploded or packed rows that are hundreds of times as large as it thinks.
+    """
+    return lookup(rows, table.hint("merge"), on, "inner")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its rows, measured as JSON, fit `BROADCAST_BYTES`.
 
