@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -104,3 +105,15 @@ def stopping_at_commit(path_part, *, after=False):
 
     with mock.patch.object(versions, "create_marker", commit_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+def count_jobs(spark, action):
+    """The number of Spark jobs that the action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

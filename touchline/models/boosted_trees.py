@@ -1,4 +1,4 @@
-"""The model of a joint booster as one pipeline stage.
+"""The model of a booster as one pipeline stage.
 
 MLlib would save, load and apply each of a thousand trees as a stage and a job of its own. Here their splits are kept
 as plain lists, which are saved as one document and applied to whole Arrow batches.
@@ -6,7 +6,7 @@ as plain lists, which are saved as one document and applied to whole Arrow batch
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from touchline.models.stages import FEATURE_VECTOR, score_column, working_column
 
 # A node is [feature, cut, left, right, value]. Rows below the cut go left, and a leaf is its own left and right.
 Tree = list[list[float]]
+EMPTY_TREE: Tree = [[0, 0.0, 0, 0, 0.0]]
 
 _RULE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)|Else ")
 
@@ -51,19 +52,24 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(start=start, iterations=iterations)
 
+    @staticmethod
+    def _scores(margins: np.ndarray) -> np.ndarray:
+        return softmax(margins)
+
     def first(self, iterations: int) -> "BoostedTrees":
-        return BoostedTrees(self.getOrDefault(self.start), self.getOrDefault(self.iterations)[:iterations])
+        return type(self)(self.getOrDefault(self.start), self.getOrDefault(self.iterations)[:iterations])
 
     def losses(self, rows: DataFrame) -> list[float]:
         """The mean log loss of rows with `result` and the feature vector after 0, 1, 2... iterations, in one pass."""
-        start, iterations = self._arrays()
+        start, iterations, to_scores = self._parts()
 
         def add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals, count = np.zeros(len(iterations) + 1), 0
             for batch in filter(len, batches):
-                truth, count = (np.arange(len(batch)), batch["label"].to_numpy()), count + len(batch)
+                truth, count = (batch["label"].to_numpy(), np.arange(len(batch))), count + len(batch)
                 for done, margins in enumerate(_margins(batch["features"], start, iterations)):
-                    totals[done] -= np.log(np.maximum(_softmax(margins)[truth], MIN_PROBABILITY)).sum()
+                    scores = to_scores(margins)
+                    totals[done] -= np.log(np.maximum(scores[truth] / scores.sum(axis=0), MIN_PROBABILITY)).sum()
             yield pa.record_batch({"done": np.arange(len(totals)), "loss": totals, "n": np.full(len(totals), count)})
 
         label = F.array_position(F.lit(list(start)), F.col("result")) - 1
@@ -77,37 +83,64 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn(shares, self._probabilities(vector_to_array(FEATURE_VECTOR))).withColumns(scores)
 
     def _probabilities(self, features: Column) -> Column:
-        start, iterations = self._arrays()
+        start, iterations, to_scores = self._parts()
 
         @F.arrow_udf(", ".join(f"{outcome} double" for outcome in start))
         def boosted_trees(vectors: pa.Array) -> pa.Array:
             (margins,) = deque(_margins(vectors, start, iterations), maxlen=1)
-            return pa.StructArray.from_arrays(list(_softmax(margins).T), list(start))
+            return pa.StructArray.from_arrays(list(to_scores(margins)), list(start))
 
         return boosted_trees(features)
 
-    def _arrays(self) -> tuple[dict[str, float], list[list[np.ndarray]]]:
-        iterations = [[np.array(tree).T.copy() for tree in trees] for trees in self.getOrDefault(self.iterations)]
-        return self.getOrDefault(self.start), iterations
+    def _parts(self) -> tuple[dict[str, float], list[list[Tree]], Callable[[np.ndarray], np.ndarray]]:
+        return self.getOrDefault(self.start), self.getOrDefault(self.iterations), self._scores
 
 
-def _margins(vectors: pa.Array, start: dict[str, float], iterations: list[list[np.ndarray]]) -> Iterator[np.ndarray]:
-    features = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    margins = np.tile(list(start.values()), (len(features), 1))
-    yield margins
-    for trees in iterations:
-        margins = margins + np.column_stack([_leaf_values(features, tree) for tree in trees])
-        yield margins
+class OneVsRestTrees(BoostedTrees):
+    """Scores each outcome by its own margin alone, which is the logarithm of its odds against the rest."""
+
+    @staticmethod
+    def _scores(margins: np.ndarray) -> np.ndarray:
+        return sigmoid(margins)
+
+
+def feature_columns(vectors: pa.Array) -> np.ndarray:
+    """Arrays of equal length as a matrix with a row per feature."""
+    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
+
+
+def reached_leaves(columns: np.ndarray, tree: Tree) -> np.ndarray:
+    """Each example's leaf. For shallow trees, testing whole columns at every fork beats following each example."""
+    reached = _leaves_below(columns, tree, 0, np.min_scalar_type(len(tree)).type)
+    return np.broadcast_to(reached, columns.shape[1])
 
 
-def _leaf_values(features: np.ndarray, tree: np.ndarray) -> np.ndarray:
-    (feature, left, right), (cut, value) = tree[[0, 2, 3]].astype(np.intp), tree[[1, 4]]
-    rows, node = np.arange(len(features)), np.zeros(len(features), np.intp)
-    while (left[node] != node).any():
-        node = np.where(features[rows, feature[node]] < cut[node], left[node], right[node])
-    return value[node]
+def leaf_values(columns: np.ndarray, tree: Tree) -> np.ndarray:
+    return np.array([node[-1] for node in tree]).take(reached_leaves(columns, tree))
 
 
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from margins with a row per outcome."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-margins))
+
+
+def _leaves_below(columns: np.ndarray, tree: Tree, node: int, number: type) -> np.ndarray:
+    feature, cut, left, right, _ = tree[node]
+    if left == node:
+        return number(node)
+    lower, upper = _leaves_below(columns, tree, left, number), _leaves_below(columns, tree, right, number)
+    return lower ^ (lower ^ upper) * (columns[feature] >= cut).view(np.uint8)
+
+
+def _margins(vectors: pa.Array, start: dict[str, float], iterations: list[list[Tree]]) -> Iterator[np.ndarray]:
+    columns = feature_columns(vectors)
+    margins = np.outer(list(start.values()), np.ones(len(vectors)))
+    yield margins
+    for trees in iterations:
+        margins = margins + [leaf_values(columns, tree) for tree in trees]
+        yield margins

@@ -1,4 +1,4 @@
-"""The outcome models that are made of MLlib's classifiers.
+"""The outcome models: boosted trees, and those that are made of MLlib's classifiers.
 
 Each learns from rows with a unique `seq`, a `result` and the feature columns.
 """
@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
-from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result
+from touchline.functions.outcomes import OUTCOMES, PROBABILITIES
+from touchline.models.bin_cuts import midpoint_cuts
+from touchline.models.binned_rows import BinnedRows
+from touchline.models.boosted_trees import EMPTY_TREE, OneVsRestTrees, sigmoid
 from touchline.models.stages import (
     FEATURE_VECTOR,
     FillGaps,
@@ -113,7 +117,9 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees. MLlib boosts two classes only, so each outcome is boosted against the rest.
+    """Gradient-boosted trees: for each outcome, the model of MLlib's `GBTClassifier` against the rest.
+
+    The three are grown in the same passes over one binned copy of the rows.
 
     A random `holdout_share` of the rows is kept aside, and boosting stops once an iteration lowers the loss on them
     by less than the fraction `tolerance`. If the rows are so few that none or all are kept aside, all of them are
@@ -131,26 +137,37 @@ class Boosting(Learner):
 
     def _fit_scorers(self, examples: DataFrame, size: int) -> list[Transformer]:
         examples = examples.withColumn("held_out", F.rand(self.seed) < self.holdout_share)
-        can_stop_early = not any(examples.where(F.col("held_out") == side).isEmpty() for side in (True, False))
-
-        def fit_against_rest(outcome: str) -> Transformer:
-            booster = GBTClassifier(
-                maxIter=self.max_iterations,
-                stepSize=self.learning_rate,
-                maxDepth=self.max_depth,
-                seed=self.seed,
-                minInstancesPerNode=self.min_leaf_rows,
-                maxBins=self.max_bins,
-                validationTol=self.tolerance,
-            )
-            if can_stop_early:
-                booster.setValidationIndicatorCol("held_out")
-            label = is_result(outcome).cast("double").alias("label")
-            return _fit_classifier(booster, examples, label, working_column("votes", outcome))
-
-        boosters = run_together(examples.sparkSession, fit_against_rest, OUTCOMES)
-        scores = OutcomeScores({outcome: {working_column("votes", outcome): 1} for outcome in OUTCOMES})
-        return [*boosters.values(), scores]
+        if any(examples.where(F.col("held_out") == side).isEmpty() for side in (True, False)):
+            examples = examples.withColumn("held_out", F.lit(False))
+        cuts = midpoint_cuts(examples.where("NOT held_out"), self.max_bins, self.seed)
+        start, outcomes = dict.fromkeys(OUTCOMES, 0.0), range(len(OUTCOMES))
+
+        with BinnedRows(examples, size, cuts, list(start.values())) as rows:
+            grow = partial(rows.grow, residuals=_residuals, max_depth=self.max_depth, min_leaf_rows=self.min_leaf_rows)
+            # Friedman's margins are half the log odds. On that scale, the first tree is fitted at full weight to labels
+            # of 1 and -1, which is twice the residual, and each later one to a gradient of four times the residual.
+            iterations = [grow(outcomes, scale=4.0)]
+            _, least = rows.losses(_deviances)
+            while len(iterations) < self.max_iterations:
+                trees = grow(iterations[-1], scale=8 * self.learning_rate)
+                if least:
+                    before, (_, least) = least, rows.losses(_deviances)
+                    trees = {own: tree for own, tree in trees.items() if self._gains(before[own], least[own])}
+                if not trees:
+                    break
+                iterations.append(trees)
+        return [OneVsRestTrees(start, [[trees.get(own, EMPTY_TREE) for own in outcomes] for trees in iterations])]
+
+    def _gains(self, loss_before: float, loss: float) -> bool:
+        return loss_before - loss >= self.tolerance * max(loss, 0.01)
+
+
+def _residuals(margins: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, None]:
+    return hits - sigmoid(margins), None
+
+
+def _deviances(margins: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    return 2 * (np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - hits * margins)
 
 
 @dataclass(frozen=True)
