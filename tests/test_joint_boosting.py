@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, count_jobs
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES
 from touchline.models.classifiers import Boosting, predict
 from touchline.models.experiments import assess
@@ -61,6 +61,14 @@ def test_later_iterations_start_from_the_joint_probabilities(grounds):
     assert by_ground(grounds, 3) == pytest.approx(expected, abs=1e-12)
 
 
+def test_one_job_grows_a_level_of_all_three_trees(spark, grounds):
+    def jobs(iterations):
+        boosting = JointBoosting(("is_neutral",), max_iterations=iterations, max_depth=1, holdout_share=0)
+        return count_jobs(spark, lambda: boosting.fit(grounds))
+
+    assert 0 < jobs(3) - jobs(1) <= 2 * 2
+
+
 def test_training_rows_must_hold_every_outcome(grounds):
     with pytest.raises(EmptySplitError, match="lack draw"):
         JointBoosting(("is_neutral",)).fit(grounds.where("result <> 'draw'"))
