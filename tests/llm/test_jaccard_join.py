@@ -125,6 +125,24 @@ def test_a_large_group_and_a_common_passage_take_linear_work(spark, comparisons)
     assert sum(comparisons) < 10 * len(rows)
 
 
+def test_a_large_group_that_no_pivot_holds_together_takes_linear_work(spark, comparisons):
+    draw, base, rows = random.Random(3), words("loose", 120), []
+    for n in range(1200):
+        edited = list(base)
+        for place in draw.sample(range(len(base)), 2):
+            edited[place] = f"w{n}"
+        rows.append((n, " ".join(edited)))
+    assert_same_rows(near_duplicate_groups(frame(spark, rows)), brute_force(rows))
+    assert sum(comparisons) < 30 * len(rows)
+
+
+def test_probing_seats_each_set_of_a_large_meeting_in_one_bounded_tile(spark):
+    sets = spark.range(5000).selectExpr("long(id < 5) AS meeting", "id AS set_id", "100L AS size", "id AS group")
+    tiles = jaccard_join._probing_tiles(sets.withColumn("host", F.explode(F.lit([True, False]))))
+    sides = [row["count"] for row in tiles.groupBy("tile", "host").count().collect()]
+    assert sum(sides) == 2 * 4995 and max(sides) < 300
+
+
 def test_prefixes_and_shingles_do_not_pass_through_the_driver(spark, configure, monkeypatch):
     configure({PAIRS_PER_SEAT.key: "1"})
     plans = {}

@@ -7,8 +7,9 @@ pairs that this leaves have their sorted shingles fetched and intersected.
 
 Tiling whole bands would take quadratic time, so a band is first divided into circles of sets that share a rare
 shingle, which loses no link (`touchline.llm.shingles`). Each circle is compared with its pivot, which already joins
-most near copies. Then only sets of different groups are compared, so a large group never meets itself. Circles
-that are still crowded are divided further by the other shingles that their sets share (`touchline.llm.crowds`).
+most near copies. Where the pivot leaves many apart, each tries its likeliest partner in a single tile. Then only sets
+of different groups are compared, all with all, so a large group never meets itself. Circles that are still crowded are
+divided further by the other shingles that their sets share (`touchline.llm.crowds`).
 """
 
 import math
@@ -37,6 +38,8 @@ from touchline.sources.scratch import discard
 TILE_SHINGLES = Setting("spark.touchline.tileShingles", 2**17)
 _SET_OVERHEAD = 512
 _BITS_PER_SHINGLE = 4
+# In a meeting with more pairs than this per seat, sets first try their likeliest partner.
+_PAIRS_WORTH_PROBING = 4
 _SIGNATURES = "set_id long, bitmap binary, shingles binary"
 _PAIR = ["a", "b", "group_a", "group_b"]
 _LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
@@ -96,7 +99,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> t
     index = _build_index(docs, width, threshold)
     seats = index.circles.withColumns({"meeting": F.col("pivot"), "group": F.col("set_id")})
     everyone = seats.where("host").union(seats.withColumn("host", F.lit(False)))
-    links = store(_links(divide_crowds(everyone, index.signatures, index.threshold), index, every_link=True))
+    links = store(_links(_tiles(divide_crowds(everyone, index.signatures, index.threshold)), index, every_link=True))
     discard(index.circles, index.signatures)
     names = index.sets.select("set_id", "digest", F.col("row_key.id").alias("representative"))
     for end in "ab":
@@ -124,9 +127,8 @@ def _build_index(docs: DataFrame, width: int, similarity: float) -> _Index:
 def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """Every row's `row_key` and `size`, with the `first_row` and `group_size` of its group."""
     index = _build_index(docs, width, similarity)
-    first_groups = _components(_links(_against_pivots(index.circles), index))
-    strangers = divide_crowds(_across_groups(index.circles, first_groups), index.signatures, index.threshold)
-    merged_groups = _components(_links(strangers, index))
+    first_groups, strangers = _first_groups(index)
+    merged_groups = _components(_links(_tiles(divide_crowds(strangers, index.signatures, index.threshold)), index))
     grouped = _regroup(_regroup(index.sets.withColumn("group", F.col("set_id")), first_groups), merged_groups)
     groups = grouped.groupBy("group").agg(first_row().alias("first_row"), F.sum("copies").alias("group_size"))
     by_digest = store(lookup(grouped, groups, ["group"]).select("digest", "first_row", "group_size"))
@@ -135,6 +137,19 @@ def _group_rows(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     return lookup(index.members, by_digest, ["digest"]).withColumns(alone)
 
 
+def _first_groups(index: _Index) -> tuple[DataFrame, DataFrame]:
+    """The stored groups that a bounded number of comparisons per seat finds, and the meetings across those groups."""
+    groups = _components(_links(_tiles(_against_pivots(index.circles)), index))
+    strangers = store(_across_groups(index.circles, groups))
+    probes = _probing_tiles(strangers)
+    if probes.isEmpty():
+        return groups, strangers
+    merges = _components(_links(probes, index, likeliest_only=True))
+    merged = store(expand(merges, groups.toDF("node", "merged_into")).union(merges).distinct())
+    discard(groups, strangers, merges)
+    return merged, _across_groups(index.circles, merged)
+
+
 def _circles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of `pivot`, `set_id`, `size` and `host`. The smaller set of any link is a host in a circle with the other.
 
@@ -178,13 +193,17 @@ def _across_groups(circles: DataFrame, groups: DataFrame) -> DataFrame:
     return divided.select("set_id", "size", "group", F.inline(roles)).where("taken")
 
 
-def _links(seats: DataFrame, index: _Index, every_link: bool = False) -> DataFrame:
-    """Links `a`, `b` between groups, enough to connect every similar host and guest of the same `meeting`."""
+def _links(seats: DataFrame, index: _Index, every_link: bool = False, likeliest_only: bool = False) -> DataFrame:
+    """Links `a`, `b` between groups, enough to connect every similar host and guest of the same `tile`.
+
+    With `likeliest_only`, each seat is checked against just the partner with the highest bound, so links are missed.
+    """
     signatures, threshold = index.signatures, index.threshold
-    signed = shuffled_lookup(_tiles(seats), signatures.select("set_id", "bitmap"), ["set_id"])
+    signed = shuffled_lookup(seats, signatures.select("set_id", "bitmap"), ["set_id"])
     seat = F.struct("set_id", "size", "group", "host", "bitmap")
     tiles = signed.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
-    likely = tiles.mapInArrow(partial(_bound_overlaps, threshold), ", ".join(f"{n} long" for n in ["tile", *_PAIR]))
+    schema = ", ".join(f"{name} long" for name in ["tile", *_PAIR])
+    likely = tiles.mapInArrow(partial(_bound_overlaps, threshold, likeliest_only), schema)
 
     # A pair is checked in one of its tiles, so that a set's shingles travel once per tile and not once per pair.
     once = likely.groupBy(*_PAIR).agg(F.min("tile").alias("tile"))
@@ -197,15 +216,30 @@ def _links(seats: DataFrame, index: _Index, every_link: bool = False) -> DataFra
     return checked.mapInArrow(partial(_intersect, threshold, every_link), "a long, b long, similarity double")
 
 
-def _tiles(seats: DataFrame) -> DataFrame:
-    """Cut each meeting's hosts and guests into strips, and seat every strip with every strip of the other side."""
+def _with_strips(seats: DataFrame, pairs_per_seat: int = 0) -> DataFrame:
+    """The seats of meetings with more than `pairs_per_seat`, with the `host_strips` and `guest_strips` they fill."""
     limit, host = TILE_SHINGLES.get(seats.sparkSession), F.col("host")
 
     def strips(side: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(side, F.col("size") + _SET_OVERHEAD)) / limit), F.count_if(side))
 
-    counts = seats.groupBy("meeting").agg(strips(host).alias("host_strips"), strips(~host).alias("guest_strips"))
-    attended = shuffled_lookup(seats, counts.where("host_strips > 0 AND guest_strips > 0"), ["meeting"])
+    attended = F.count_if(host).cast("double") * F.count_if(~host) > pairs_per_seat * F.count("*")
+    counts = seats.groupBy("meeting").agg(
+        strips(host).alias("host_strips"), strips(~host).alias("guest_strips"), attended.alias("attended")
+    )
+    return shuffled_lookup(seats, counts.where("attended").drop("attended"), ["meeting"])
+
+
+def _probing_tiles(seats: DataFrame) -> DataFrame:
+    """Deal the seats of large meetings into one tile each. A set that hosts in one and visits another links the two."""
+    strip = F.pmod(F.xxhash64("meeting", "set_id", "host"), F.greatest("host_strips", "guest_strips"))
+    tile = F.xxhash64("meeting", strip).alias("tile")
+    return _with_strips(seats, _PAIRS_WORTH_PROBING).select(tile, "set_id", "size", "group", "host")
+
+
+def _tiles(seats: DataFrame) -> DataFrame:
+    """Cut each meeting's hosts and guests into strips, and seat every strip with every strip of the other side."""
+    attended, host = _with_strips(seats), F.col("host")
     facing = F.sequence(F.lit(0), F.when(host, F.col("guest_strips")).otherwise(F.col("host_strips")) - 1)
 
     def strip(side: Column, count: str) -> Column:
@@ -258,15 +292,28 @@ def _reaches(threshold: Fraction, overlap: np.ndarray | int, total_size: np.ndar
     return threshold.denominator * overlap >= threshold.numerator * (total_size - overlap)
 
 
-def _bound_overlaps(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likeliest(scores: np.ndarray) -> np.ndarray:
+    """True at one greatest score of each row and of each column."""
+    best = np.zeros(scores.shape, bool)
+    best[np.arange(scores.shape[0]), scores.argmax(axis=1)] = True
+    best[scores.argmax(axis=0), np.arange(scores.shape[1])] = True
+    return best
+
+
+def _bound_overlaps(
+    threshold: Fraction, likeliest_only: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.empty((1 + len(_PAIR), 0), np.int64)]
         for tile, seats in zip(batch["tile"].to_pylist(), batch["seats"]):
             ids, sizes, groups, is_host, bitmaps = (field.to_numpy(False) for field in seats.values.flatten())
             hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
             bounds = overlap_bounds(bitmaps, sizes, hosts, guests)
-            possible = _reaches(threshold, bounds, sizes[hosts, None] + sizes[guests])
-            rows, columns = np.nonzero(possible & (groups[hosts, None] != groups[guests]))
+            total_sizes = sizes[hosts, None] + sizes[guests]
+            possible = _reaches(threshold, bounds, total_sizes) & (groups[hosts, None] != groups[guests])
+            if likeliest_only and possible.any():
+                possible &= _likeliest(possible * bounds / total_sizes)
+            rows, columns = np.nonzero(possible)
             one, other = hosts[rows], guests[columns]
             a, b = np.where(ids[one] < ids[other], [one, other], [other, one])
             found.append([np.full(len(a), tile), ids[a], ids[b], groups[a], groups[b]])
