@@ -13,6 +13,7 @@ from tests.odd_tables import RESULTS_HEADER
 from tests.support import assert_same_rows, run_sql, stopping_at_commit
 from touchline.cli import main
 from touchline.concurrency import run_together
+from touchline.operators.deliveries import check_named_result_lines
 from touchline.operators.profiling import profile_columns
 from touchline.plans.ingest import MULTILINE_RESULT_FILES, export_results
 from touchline.plans.serving import TEAM_STATE_OUTPUT, team_state_path, write_team_state
@@ -169,3 +170,13 @@ def test_fragments_are_joined_on_other_file_systems_too(spark, configure, tmp_pa
     (filesystem, joined), *fragments = (locate(spark, f"{tmp_path}/{name}") for name in ("both", "streamed", "copied"))
     concatenate(spark, filesystem.getRawFileSystem(), [path for _, path in fragments], joined)
     assert (tmp_path / "both").read_text() == expected * 2
+
+
+def test_the_records_of_one_file_are_checked_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    delivered = tmp_path / "results.csv"
+    delivered.write_text(f"{RESULTS_HEADER}\n" + "2020-01-01,A,B,1,0,Cup,City,Country,FALSE\n" * 800)
+    checked = check_named_result_lines(read_csv_records(spark, str(delivered)))
+    per_task = checked.groupBy(F.spark_partition_id(), "reason").count().collect()
+    assert sum(row["count"] for row in per_task if row.reason is None) == 800
+    assert max(row["count"] for row in per_task) <= 200

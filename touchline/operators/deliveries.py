@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType, StructType
 
 from touchline.functions.csv_fields import field_text, is_well_quoted, split_fields, typed_value
 from touchline.operators.history import invalid_reason
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.schemas import GOALSCORERS, MATCH_RECORD
+from touchline.sources.scratch import materialize
 
 # Files call every column by its own name, but for this one.
 _HEADER_NAMES = {"match_date": "date"}
@@ -42,7 +43,9 @@ def check_goal_lines(lines: DataFrame) -> DataFrame:
 
 
 def _check_by_header(lines: DataFrame, schema: StructType, objection: Column) -> DataFrame:
-    with_header = lookup(_data_lines(lines), _headers(lines, schema), ["file_id"])
+    # Unless the headers are known to be few, Spark shuffles the lines by file, and one task checks a whole file.
+    headers = broadcast_if_small(materialize(_headers(lines, schema)))
+    with_header = lookup(_data_lines(lines), headers, ["file_id"])
     positions = {name: F.col(f"header.{name}") for name in schema.names}
     records = _read_records(with_header, schema, positions, F.col("header.width"))
     header_fault = F.when(F.col("header").isNull(), "missing_header").when(~F.col("header.is_usable"), "bad_header")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.ordered import with_row_number
 from touchline.schemas import FILE_LINES
 from touchline.sources.records import CSV_RECORDS, join_pieces
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None)
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    placed = materialize(lookup(lines, files, ["file_name"], "inner").drop("file_name"))
+    placed = materialize(lookup(lines, broadcast_if_small(files), ["file_name"], "inner").drop("file_name"))
     return with_row_number(placed, ["file_id"], ["file_block_start", "read_order"], "line_no").select(FILE_LINES.names)
 
 
@@ -47,7 +47,7 @@ def read_csv_records(spark: SparkSession, folder: str, files: DataFrame | None =
     """
     files = number_new_files(spark, folder) if files is None else files
     records = join_pieces(_scan(spark, folder, files, CSV_RECORDS.separator), CSV_RECORDS)
-    return lookup(records, files, ["file_name"], "inner").select(
+    return lookup(records, broadcast_if_small(files), ["file_name"], "inner").select(
         "file_id",
         "record_no",
         F.col("piece_no").alias("line_no"),
