@@ -1,6 +1,7 @@
 import os
 import random
 from collections import defaultdict
+from datetime import date
 from statistics import mean
 
 import pytest
@@ -16,6 +17,7 @@ from touchline.operators.elo import (
     rate_matches,
     rate_variants,
 )
+from touchline.operators.rating_views import sweep_rules
 from touchline.operators.replay import EloRules
 from touchline.queries.history import read_valid_matches
 from touchline.queries.ratings import approx_elo_ratings, elo_parameter_sweep
@@ -75,6 +77,22 @@ def test_the_settings_of_a_sweep_share_one_shuffle(spark, small_data):
     assert plan.count("FlatMapCoGroupsInArrow") == 1 and "Generate" not in plan
 
 
+def test_a_sliced_sweep_stores_no_rated_games(spark, configure, odd_data, monkeypatch):
+    matches, cutoff, stored = read_valid_matches(spark, odd_data), date(2018, 1, 1), set()
+    error = (F.expr("(sign(double(home_score) - away_score) + 1) / 2") - F.col("expected_home")) ** 2
+    means = (F.avg(F.when((F.col("match_date") < cutoff) == early, error)) for early in (True, False))
+    expected = rate_matches(matches, EloRules(20, 65)).agg(F.lit(20), F.lit(65), *means).collect()
+
+    def recorded(rows, **options):
+        stored.update(rows.columns)
+        return materialize(rows, **options)
+
+    configure({REPLAY_SLICE_ROWS.key: 100})
+    monkeypatch.setattr(replay, "materialize", recorded)
+    assert_same_rows(sweep_rules(matches, cutoff, [20], [65]), expected)
+    assert "elo" in stored and "expected_home" not in stored
+
+
 def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure, caplog):
     configure({REPLAY_SLICE_ROWS.key: 20})
     rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 500}", seq % 4, seq % 3) for seq in range(2000)]

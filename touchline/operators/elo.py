@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ def rate_variants(
     return _with_gap(Replay(_slices(matches, by, pools), rules, ratings).rated_games())
 
 
+def rating_errors(matches: DataFrame, rules: Sequence[EloRules], cutoff: date) -> DataFrame:
+    """The replay of `rate_variants`, reduced in its tasks to each `variant`'s `train_error` and `test_error`."""
+    return Replay(_slices(matches, (), None), rules).squared_errors(cutoff)
+
+
 def current_ratings(
     matches: DataFrame, rules: EloRules = TRAINING_RULES, *, by: Sequence[str] = (), pools: DataFrame | None = None
 ) -> DataFrame:

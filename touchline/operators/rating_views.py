@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.measures import outcome_shares
-from touchline.functions.outcomes import DRAW, HOME_WIN, is_played, is_result
-from touchline.operators.elo import final_ratings, rate_variants
+from touchline.functions.outcomes import is_played
+from touchline.operators.elo import final_ratings, rating_errors
 from touchline.operators.history import teams_of, with_result
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import top_rows
@@ -82,13 +82,7 @@ def sweep_rules(
     The matches are shuffled and sorted once, and each task plays them under all the settings.
     """
     settings = list(product(factors, home_advantages))
-    played = with_result(rate_variants(matches, [EloRules(*setting) for setting in settings]).where(is_played()))
-    score = F.when(is_result(HOME_WIN), 1.0).when(is_result(DRAW), 0.5).otherwise(0.0)
-    error = (score - F.col("expected_home")) ** 2
-    errors = played.groupBy(VARIANT).agg(
-        F.avg(F.when(F.col("match_date") < cutoff, error)).alias("train_error"),
-        F.avg(F.when(F.col("match_date") >= cutoff, error)).alias("test_error"),
-    )
+    errors = rating_errors(matches, [EloRules(*setting) for setting in settings], cutoff)
     numbered = [(variant, *setting) for variant, setting in enumerate(settings)]
     tried = matches.sparkSession.createDataFrame(numbered, f"{VARIANT} int, k int, home_advantage int")
     return tried.join(errors, VARIANT, "left").drop(VARIANT)

@@ -17,6 +17,7 @@ import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 import numpy as np
@@ -40,6 +41,8 @@ VARIANT = "variant"
 RATING_COLUMNS = ("home_elo_pre", "away_elo_pre", "expected_home", "elo_change")
 
 _STANDING = f"{VARIANT} int, team string, opening double, elo double, memory double, n_matches bigint, last_date date"
+# Per period, the sum of squared errors over a team's played home games, and their number.
+_PERIODS = {"train_error": "train_games", "test_error": "test_games"}
 
 # A lead of this many points makes a side ten times as likely to win as to lose.
 ELO_SCALE = 400.0
@@ -94,6 +97,15 @@ class Replay:
             )
         )
 
+    def squared_errors(self, cutoff: date) -> DataFrame:
+        """Per variant, the mean squared error of `expected_home` in played games. No game has to leave its task.
+
+        `train_error` is that before the cutoff, and `test_error` that from then on.
+        """
+        standings = self._report(partial(self._standings, cutoff=cutoff), lambda standings, _: standings)
+        means = (F.try_divide(F.sum(error), F.sum(games)).alias(error) for error, games in _PERIODS.items())
+        return standings.groupBy(VARIANT).agg(*means)
+
     def _report(self, play: Callable, closings: Callable) -> DataFrame:
         """`play(games, openings)` for all slices. `closings(its result, keys)` is each team's `elo` after a slice."""
         rows, slices = self._games.rows, F.col(LAST_BLOCK) + 1
@@ -156,11 +168,13 @@ class Replay:
         fields = [*games.schema, *StructType.fromDDL(f"{VARIANT} int"), *_doubles(RATING_COLUMNS)]
         return self._play(games, openings, _Slice.rated_games, fields)
 
-    def _standings(self, games: DataFrame, openings: DataFrame) -> DataFrame:
+    def _standings(self, games: DataFrame, openings: DataFrame, cutoff: date | None = None) -> DataFrame:
         """Play the slices, and keep only where each team stood at the start and at the end of each."""
         games = games.select(*dict.fromkeys([*self._slice, *FIXTURE_AND_SCORE]))
         fields = [*games.select(self._slice).schema, *StructType.fromDDL(_STANDING)]
-        return self._play(games, openings, partial(_Slice.standings, keys=self._slice), fields)
+        if cutoff:
+            fields += _doubles([name for names in _PERIODS.items() for name in names])
+        return self._play(games, openings, partial(_Slice.standings, keys=self._slice, cutoff=cutoff), fields)
 
     def _with_correction(self, standings: DataFrame) -> DataFrame:
         """Add what each opening lacks: the gap to the previous closing, and the change still to come in that."""
@@ -261,7 +275,7 @@ class _Slice:
         columns = dict(zip(self.games.column_names, self.games.columns))
         return pa.table(columns | {VARIANT: np.full(len(self.games), variant, np.int32)} | log)
 
-    def standings(self, variant: int, rules: EloRules, keys: Sequence[str]) -> pa.Table:
+    def standings(self, variant: int, rules: EloRules, keys: Sequence[str], cutoff: date | None) -> pa.Table:
         """Per team, its `opening` and closing `elo`, and as `memory` how far a change in one moves the other."""
         opening, size = self._opening(variant, rules), len(self.teams)
         closing, log = self._play(opening, rules)
@@ -279,4 +293,14 @@ class _Slice:
             "n_matches": np.bincount(np.concatenate([self.hosts, self.guests])),
             "last_date": self.games["match_date"].take(last_game),
         }
+        if cutoff:
+            values |= self._errors(log["expected_home"], cutoff)
         return pa.table({key: pa.repeat(self.games[key][0], size) for key in keys} | values)
+
+    def _errors(self, expected: np.ndarray, cutoff: date) -> dict[str, np.ndarray]:
+        squares, played = (self.scores - expected) ** 2, ~np.isnan(self.scores)
+        early, sums = self.games["match_date"].to_numpy() < np.datetime64(cutoff), {}
+        for (error, games), counted in zip(_PERIODS.items(), (played & early, played & ~early)):
+            sums[error] = np.bincount(self.hosts, np.where(counted, squares, 0.0), len(self.teams))
+            sums[games] = np.bincount(self.hosts, counted, len(self.teams))
+        return sums
