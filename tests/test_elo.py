@@ -93,6 +93,15 @@ def test_a_sliced_sweep_stores_no_rated_games(spark, configure, odd_data, monkey
     assert "elo" in stored and "expected_home" not in stored
 
 
+def test_a_slice_hands_on_ratings_from_its_teams_last_games_alone(spark, configure, monkeypatch):
+    configure({REPLAY_SLICE_ROWS.key: 200})
+    rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 5}", seq % 4, seq % 3) for seq in range(400)]
+    matches, moves, sizes = input_frame(spark, "match_results", rows), replay.rating_moves, []
+    monkeypatch.setattr(replay, "rating_moves", lambda games, keep: sizes.append(games.count()) or moves(games, keep))
+    assert_same_rows(rate_matches(matches).select(PRE_MATCH), one_by_one(matches))
+    assert set(sizes) == {5}
+
+
 def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure, caplog):
     configure({REPLAY_SLICE_ROWS.key: 20})
     rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 500}", seq % 4, seq % 3) for seq in range(2000)]

@@ -39,6 +39,8 @@ _log = logging.getLogger(__name__)
 # The position of a row's rules among those of the replay.
 VARIANT = "variant"
 RATING_COLUMNS = ("home_elo_pre", "away_elo_pre", "expected_home", "elo_change")
+# Whether a game is the last of its slice for either team.
+_IS_CLOSING = "_is_closing"
 
 _STANDING = f"{VARIANT} int, team string, opening double, elo double, memory double, n_matches bigint, last_date date"
 # Per period, the sum of squared errors over a team's played home games, and their number.
@@ -83,7 +85,7 @@ class Replay:
 
     def rated_games(self) -> DataFrame:
         """The games once per `VARIANT`, with their `RATING_COLUMNS`."""
-        return self._report(self._rated, _standings_from_games).drop(BLOCK)
+        return self._report(self._rated, _standings_from_games).drop(BLOCK, _IS_CLOSING)
 
     def closing_ratings(self) -> DataFrame:
         """Per ladder, variant and team, its last `elo`, `n_matches` and `last_date`. No game has to leave its task."""
@@ -165,7 +167,8 @@ class Replay:
             discard(due, previous)
 
     def _rated(self, games: DataFrame, openings: DataFrame) -> DataFrame:
-        fields = [*games.schema, *StructType.fromDDL(f"{VARIANT} int"), *_doubles(RATING_COLUMNS)]
+        marks = StructType.fromDDL(f"{VARIANT} int, {_IS_CLOSING} boolean")
+        fields = [*games.schema, *marks, *_doubles(RATING_COLUMNS)]
         return self._play(games, openings, _Slice.rated_games, fields)
 
     def _standings(self, games: DataFrame, openings: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -216,7 +219,7 @@ def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _standings_from_games(rated: DataFrame, ladder: Sequence[str]) -> DataFrame:
-    per_team = rating_moves(rated, [*ladder, VARIANT]).groupBy(*ladder, VARIANT, "team")
+    per_team = rating_moves(rated.where(_IS_CLOSING), [*ladder, VARIANT]).groupBy(*ladder, VARIANT, "team")
     return per_team.agg(F.max_by("elo_post", F.struct(*MATCH_ORDER)).alias("elo"))
 
 
@@ -249,6 +252,9 @@ class _Slice:
         self.hosts, self.guests = (pc.index_in(names, self.teams).to_numpy() for names in (hosts, guests))
         home_goals, away_goals = (self.games[name].to_numpy().astype(float) for name in ("home_score", "away_score"))
         self.scores = (np.sign(home_goals - away_goals) + 1) / 2
+        self.last_games = np.zeros(len(self.teams), dtype=np.int64)
+        for side in (self.hosts, self.guests):
+            np.maximum.at(self.last_games, side, np.arange(len(side)))
 
     def _opening(self, variant: int, rules: EloRules) -> np.ndarray:
         opening = np.full(len(self.teams), float(rules.initial))
@@ -273,17 +279,17 @@ class _Slice:
     def rated_games(self, variant: int, rules: EloRules) -> pa.Table:
         _, log = self._play(self._opening(variant, rules), rules)
         columns = dict(zip(self.games.column_names, self.games.columns))
-        return pa.table(columns | {VARIANT: np.full(len(self.games), variant, np.int32)} | log)
+        is_closing = np.bincount(self.last_games, minlength=len(self.games)) > 0
+        return pa.table(columns | {VARIANT: np.full(len(self.games), variant, np.int32), _IS_CLOSING: is_closing} | log)
 
     def standings(self, variant: int, rules: EloRules, keys: Sequence[str], cutoff: date | None) -> pa.Table:
         """Per team, its `opening` and closing `elo`, and as `memory` how far a change in one moves the other."""
         opening, size = self._opening(variant, rules), len(self.teams)
         closing, log = self._play(opening, rules)
         slope = rules.k * math.log(10) / ELO_SCALE * log["expected_home"] * (1 - log["expected_home"])
-        memory, last_game = np.ones(size), np.zeros(size, dtype=np.int64)
+        memory = np.ones(size)
         for side in (self.hosts, self.guests):
             np.multiply.at(memory, side, np.clip(1 - slope, 0, 1))
-            np.maximum.at(last_game, side, np.arange(len(side)))
         values = {
             VARIANT: np.full(size, variant, np.int32),
             "team": self.teams,
@@ -291,7 +297,7 @@ class _Slice:
             "elo": closing,
             "memory": memory,
             "n_matches": np.bincount(np.concatenate([self.hosts, self.guests])),
-            "last_date": self.games["match_date"].take(last_game),
+            "last_date": self.games["match_date"].take(self.last_games),
         }
         if cutoff:
             values |= self._errors(log["expected_home"], cutoff)
