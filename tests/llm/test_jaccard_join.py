@@ -137,7 +137,7 @@ def test_a_large_group_that_no_pivot_holds_together_takes_linear_work(spark, com
 
 
 def test_probing_seats_each_set_of_a_large_meeting_in_one_bounded_tile(spark):
-    sets = spark.range(5000).selectExpr("long(id < 5) AS meeting", "id AS set_id", "100L AS size", "id AS group")
+    sets = spark.range(5000).selectExpr("bigint(id < 5) AS meeting", "id AS set_id", "100L AS size", "id AS group")
     tiles = jaccard_join._probing_tiles(sets.withColumn("host", F.explode(F.lit([True, False]))))
     sides = [row["count"] for row in tiles.groupBy("tile", "host").count().collect()]
     assert sum(sides) == 2 * 4995 and max(sides) < 300
