@@ -174,6 +174,8 @@ def test_fragments_are_joined_on_other_file_systems_too(spark, configure, tmp_pa
 
 def test_the_records_of_one_file_are_checked_by_many_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    # So few bytes would be merged into one task however they are keyed.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32})
     delivered = tmp_path / "results.csv"
     delivered.write_text(f"{RESULTS_HEADER}\n" + "2020-01-01,A,B,1,0,Cup,City,Country,FALSE\n" * 800)
     checked = check_named_result_lines(read_csv_records(spark, str(delivered)))
