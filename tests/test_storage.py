@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, stopping_at_commit
+from tests.support import assert_same_rows, final_plan, rows_of, stopping_at_commit
 from touchline.concurrency import run_steps
 from touchline.operators.changes import DELETED
 from touchline.schemas import SNAPSHOT
@@ -131,3 +131,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_reading_ranks_the_layers_of_changes_once(spark, output_dir):
+    store = TableStore(spark, output_dir, {"values": Table("key int, value int", ["key"])})
+    for number, keys in enumerate(([1, 2, 3, 4, None], [2, 3, 4, None], [3, 4])):
+        rows = [(key, number, (key, number) == (4, 2)) for key in keys]
+        store.commit(f"layer-{number}", values=spark.createDataFrame(rows, f"key int, value int, {DELETED} boolean"))
+    assert_same_rows(store.read("values"), [(1, 0), (2, 1), (3, 2), (None, 1)])
+    assert final_plan(store.read("values")).count("Window [") == 1
