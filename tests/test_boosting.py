@@ -1,5 +1,6 @@
 """The one-against-rest booster gives MLlib's model in far fewer passes over the rows."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, count_jobs
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
+from touchline.models.binned_rows import BinnedRows
 from touchline.models.classifiers import Boosting
 from touchline.models.stages import FEATURE_VECTOR
 from touchline.sources.scratch import materialize
@@ -41,3 +43,23 @@ def test_one_job_grows_a_level_of_all_three_boosters(spark, rows):
         return count_jobs(spark, lambda: Boosting(FEATURES, max_iterations=iterations, max_depth=2).fit(rows))
 
     assert 0 < jobs(4) - jobs(2) <= 2 * 3
+
+
+def test_only_the_rows_that_are_summed_get_residuals_and_losses(spark, rows):
+    _, examples, size = Boosting(("gap",))._prepare(rows)
+    seen = spark.sparkContext.accumulator(0)
+
+    def residuals(_margins, _outcome, hits):
+        seen.add(hits.size)
+        return hits - 0.5, None
+
+    def loss(margins, _hits):
+        seen.add(margins.shape[1])
+        return np.ones_like(margins)
+
+    with BinnedRows(examples.withColumn("held_out", F.col("seq") < 100), size, [[1.0]], [0.0] * 3) as binned:
+        binned.grow([0], residuals, max_depth=2, min_leaf_rows=1, scale=1.0)
+        root_and_smaller_child = size - 100 + rows.where("seq >= 100 AND gap >= 1").count()
+        assert seen.value == root_and_smaller_child
+        assert binned.losses(loss, with_training=False) == [None, [1.0] * 3]
+        assert seen.value == root_and_smaller_child + 100

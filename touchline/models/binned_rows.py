@@ -9,7 +9,7 @@ other is what that leaves of their parent (Ke et al., "LightGBM", 2017).
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from touchline.models.stages import FEATURE_VECTOR
 
 # `bins` has a row per feature and `margins` one per outcome. `weights` is None if all are 1. Also `labels`, `held_out`.
 Block = dict
-# From margins and whether each outcome came true to residuals, and their curvatures or None if all are 1.
-Residuals = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
+# From all margins, an outcome and whether it came true to its residuals, and their curvatures or None if all are 1.
+Residuals = Callable[[np.ndarray, int, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
+# From margins and whether each outcome came true to one or more rows of losses.
+Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PACKED = "held_out boolean, bins binary, labels binary, weights binary"
 _BLOCK_ROWS = 2**16
@@ -87,14 +89,14 @@ class BinnedRows:
             self._blocks.checkpoint()
         return {outcome: self._on_values(tree) for outcome, tree in trees.items()}
 
-    def losses(self, loss: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[list[float] | None]:
-        """The weighted mean of each row of `loss(margins, hits)` over the training rows, then any held-out ones."""
-        sums = self._add_up(partial(_loss_sums, loss))
+    def losses(self, loss: Loss, with_training: bool = True) -> list[list[float] | None]:
+        """The weighted mean of each row of losses over the training rows, if wanted, then over any held-out ones."""
+        sums = self._add_up(partial(_loss_sums, loss, with_training))
         return [(own[1:] / own[0]).tolist() if own[0] else None for own in sums]
 
-    def _add_up(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+    def _add_up(self, measure: Callable[[Iterator[Block]], Iterator[np.ndarray]]) -> np.ndarray:
         depth = max(math.ceil(math.log(self._blocks.getNumPartitions(), _SUMS_PER_MERGE)), 1)
-        total = self._blocks.map(measure).treeReduce(operator.add, depth)
+        total = self._blocks.mapPartitions(measure).treeReduce(operator.add, depth)
         while self._spent:
             self._spent.pop().unpersist()
         return total
@@ -196,40 +198,66 @@ def _advance(trees: Mapping[int, Tree], block: Block) -> Block:
     return block | {"margins": margins}
 
 
-def _loss_sums(loss: Callable[[np.ndarray, np.ndarray], np.ndarray], block: Block) -> np.ndarray:
-    losses = loss(block["margins"], _hits(block))
-    weights = np.ones(losses.shape[1]) if block["weights"] is None else block["weights"]
-    sums = np.zeros((2, 1 + len(losses)))
-    sums[int(block["held_out"])] = weights.sum(), *(losses * weights).sum(axis=1)
-    return sums
+def _loss_sums(loss: Loss, with_training: bool, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+    for block in blocks:
+        if with_training or block["held_out"]:
+            losses = loss(block["margins"], _hits(block))
+            weights = np.ones(losses.shape[1]) if block["weights"] is None else block["weights"]
+            sums = np.zeros((2, 1 + len(losses)))
+            sums[int(block["held_out"])] = weights.sum(), *(losses * weights).sum(axis=1)
+            yield sums
+    yield np.zeros((2, 1))
 
 
 def _histograms(
-    asked: Mapping[int, tuple[Tree, list[int]]], residuals: Residuals, widths: Sequence[int], block: Block
-) -> np.ndarray | int:
-    """A block's part in the histogram of every node that is asked for, in that order."""
-    if block["held_out"]:
-        return 0
-    slopes, curvatures = residuals(block["margins"], _hits(block))
-    ends, found = np.cumsum(widths), []
-    for outcome, (tree, nodes) in asked.items():
-        slot_of = np.full(len(tree), -1)
-        slot_of[nodes] = range(len(nodes))
-        slots = slot_of.take(reached_leaves(block["bins"], tree))
-        rows = np.flatnonzero(slots >= 0)
-        slots, slope = slots.take(rows), slopes[outcome].take(rows)
-        factors = [] if block["weights"] is None else [block["weights"].take(rows)]
-        slope = reduce(operator.mul, factors, slope)
+    asked: Mapping[int, tuple[Tree, list[int]]], residuals: Residuals, widths: Sequence[int], blocks: Iterator[Block]
+) -> Iterator[np.ndarray]:
+    """A partition's part in the histogram of every node that is asked for, in that order."""
+    levels = [_LevelSums(outcome, tree, nodes, widths) for outcome, (tree, nodes) in asked.items()]
+    for block in blocks:
+        if not block["held_out"]:
+            for level in levels:
+                level.add(block, residuals)
+    yield np.concatenate([level.histograms() for level in levels])
+
+
+class _LevelSums:
+    """The running histograms of some nodes of one outcome's tree.
+
+    A residual and its row count are the two parts of a complex number, so that one pass per feature adds up both.
+    A second pass is needed only for rows whose weight is not 1.
+    """
+
+    def __init__(self, outcome: int, tree: Tree, nodes: Sequence[int], widths: Sequence[int]):
+        self._outcome, self._tree, self._shape = outcome, tree, (len(nodes), sum(widths))
+        self._first_bins = np.cumsum([0, *widths[:-1]]).tolist()
+        self._first_cells = np.full(len(tree), -1)
+        self._first_cells[nodes] = np.arange(len(nodes)) * sum(widths)
+        self._plain, self._weighted = np.zeros((2, math.prod(self._shape)), complex)
+        self._weights = np.zeros(math.prod(self._shape))
+
+    def add(self, block: Block, residuals: Residuals) -> None:
+        columns, first_cells = [block[name] for name in ("bins", "margins", "labels", "weights")], np.intp(0)
+        if len(self._tree) > 1:
+            leaves = reached_leaves(block["bins"], self._tree)
+            rows = np.flatnonzero((self._first_cells >= 0).take(leaves))
+            columns = [None if values is None else values.take(rows, axis=-1) for values in columns]
+            first_cells = self._first_cells.take(leaves.take(rows))
+        bins, margins, labels, weights = columns
+        slopes, curvatures = residuals(margins, self._outcome, labels == self._outcome)
+        counted = (slopes if weights is None else slopes * weights) + 1j
         if curvatures is not None:
-            factors.append(curvatures[outcome].take(rows))
-        weight = reduce(operator.mul, factors) if factors else None
-        sums = np.empty((3, ends[-1] * len(nodes)))
-        for column, width, end in zip(block["bins"], widths, ends):
-            cells = np.multiply(column.take(rows), len(nodes), dtype=np.intp)
-            cells += slots
-            own = sums[:, (end - width) * len(nodes) : end * len(nodes)]
-            own[0] = np.bincount(cells, None, own.shape[1])
-            own[1] = own[0] if weight is None else np.bincount(cells, weight, own.shape[1])
-            own[2] = np.bincount(cells, slope, own.shape[1])
-        found.append(sums.reshape(3, -1, len(nodes)).transpose(2, 0, 1))
-    return np.concatenate(found)
+            weights = curvatures if weights is None else weights * curvatures
+        for column, first_bin in zip(bins, self._first_bins):
+            cells = np.add(column, first_cells, dtype=np.intp)
+            if weights is None:
+                np.add.at(self._plain[first_bin:], cells, counted)
+            else:
+                np.add.at(self._weighted[first_bin:], cells, counted)
+                # An unpickled array has a dtype object of its own, with which `add.at` is many times slower.
+                np.add.at(self._weights[first_bin:], cells, weights.view(float))
+
+    def histograms(self) -> np.ndarray:
+        both = self._plain + self._weighted
+        sums = both.imag, self._plain.imag + self._weights, both.real
+        return np.stack([own.reshape(self._shape) for own in sums], axis=1)

@@ -148,11 +148,11 @@ class Boosting(Learner):
             # Friedman's margins are half the log odds. On that scale, the first tree is fitted at full weight to labels
             # of 1 and -1, which is twice the residual, and each later one to a gradient of four times the residual.
             iterations = [grow(outcomes, scale=4.0)]
-            _, least = rows.losses(_deviances)
+            _, least = rows.losses(_deviances, with_training=False)
             while len(iterations) < self.max_iterations:
                 trees = grow(iterations[-1], scale=8 * self.learning_rate)
                 if least:
-                    before, (_, least) = least, rows.losses(_deviances)
+                    before, (_, least) = least, rows.losses(_deviances, with_training=False)
                     trees = {own: tree for own, tree in trees.items() if self._gains(before[own], least[own])}
                 if not trees:
                     break
@@ -163,8 +163,8 @@ class Boosting(Learner):
         return loss_before - loss >= self.tolerance * max(loss, 0.01)
 
 
-def _residuals(margins: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, None]:
-    return hits - sigmoid(margins), None
+def _residuals(margins: np.ndarray, outcome: int, hits: np.ndarray) -> tuple[np.ndarray, None]:
+    return hits - sigmoid(margins[outcome]), None
 
 
 def _deviances(margins: np.ndarray, hits: np.ndarray) -> np.ndarray:

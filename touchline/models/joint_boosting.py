@@ -154,8 +154,8 @@ def _binned(examples: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     return binner.transform(spread).select("result", "weight", vector)
 
 
-def _newton_terms(margins: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    probabilities = softmax(margins)
+def _newton_terms(margins: np.ndarray, outcome: int, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    probabilities = softmax(margins)[outcome]
     return hits - probabilities, np.maximum(probabilities * (1 - probabilities), LEAST_CURVATURE)
 
 
