@@ -63,3 +63,11 @@ def test_late_rows_count_from_the_day_after_they_arrive(spark):
     assert [(row.home_pen_share, row.home_scorer_diversity) for row in rows[3:]] == [(0, 0), (0, 0.5), (0.5, 0.5)]
     assert [row.home_elo_pre for row in rows[:2]] == [1000, 1000]
     assert rows[2].home_elo_pre == rows[3].home_elo_pre > 1000
+
+
+def test_a_longer_window_adds_no_pass_over_the_timelines(spark):
+    results = [(n, datetime.combine(day(n), time.min), *match(n, day(n), "A", "B", n, 0)[1:]) for n in range(12)]
+    feeds = input_frame(spark, "result_feed", results), input_frame(spark, "goal_feed", [])
+    short, long = (features_as_known(*feeds, Recipe(form_window=size, scoring_window=size)) for size in (2, 8))
+    assert final_plan(short).count("Window [") == final_plan(long).count("Window [")
+    assert [max(rows.collect()).home_form_gf for rows in (short, long)] == [9.5, 6.5]

@@ -7,6 +7,8 @@ day can ever be in a window, so a timeline's length is bounded by the calendar,
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,13 @@ from touchline.operators.ordered import last_rows
 from touchline.operators.pools import find_pools
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.scoring import COLD_START, DAY_TOTALS, TEAM_DAY, placed_goals
-from touchline.schemas import FEATURES, FIXTURE_AND_SCORE
+from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES
 from touchline.sources.scratch import materialize
 
+_LEARNT = (*TEAM_ORDER, "points", "gf", "ga")
+_VALUES = ("elo_pre", *FORM_VALUES, *SCORING_VALUES)
+_MORNING = "team string, match_date date, " + ", ".join(f"{name} double" for name in _VALUES)
+
 
 def known_day() -> Column:
     return F.greatest("match_date", F.col("arrived_at").cast("date")).alias("day")
@@ -40,10 +46,9 @@ def features_as_known(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEF
     )
     mornings = series.select("team", F.col("match_date").alias("day"), F.lit(True).alias("is_morning")).distinct()
     timeline = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), learnt, mornings)
-    values = _team_values(recipe)
-    known = _remember(timeline, recipe.reach).where("is_morning").withColumns(values)
-    sides = lookup(series, known.select("team", F.col("day").alias("match_date"), *values), TEAM_DAY)
-    featured = with_matchup_features(with_result(matches).join(pivot_sides(sides, list(values)), "seq"))
+    known = timeline.groupBy("team").applyInArrow(lambda own: _morning_values(recipe, own), _MORNING)
+    sides = lookup(series, known, TEAM_DAY)
+    featured = with_matchup_features(with_result(matches).join(pivot_sides(sides, _VALUES), "seq"))
     return featured.select("seq", "match_date", "result", *FEATURES)
 
 
@@ -55,10 +60,9 @@ def _ratings_by_day(matches: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _matches_by_day(series: DataFrame, goals: DataFrame, recipe: Recipe) -> DataFrame:
-    """The latest matches that each team learnt of on each `day`, as a struct that sorts in the order of play."""
+    """The latest matches that each team learnt of on each `day`, with the `reports` of their goals."""
     latest = last_rows(series, ["team", "day"], TEAM_ORDER, recipe.reach, "recency")
-    learnt = F.struct(*TEAM_ORDER, "points", "gf", "ga", "reports").alias("match")
-    return materialize(lookup(latest, _goal_reports(goals), TEAM_DAY).select("team", "day", learnt))
+    return materialize(lookup(latest, _goal_reports(goals), TEAM_DAY).select("team", "day", *_LEARNT, "reports"))
 
 
 def _goal_reports(goals: DataFrame) -> DataFrame:
@@ -71,39 +75,57 @@ def _goal_reports(goals: DataFrame) -> DataFrame:
     return added.groupBy(*TEAM_DAY).agg(F.collect_list(F.struct("day", *DAY_TOTALS)).alias("reports"))
 
 
-def _remember(timeline: DataFrame, reach: int) -> DataFrame:
-    """Give each row the last `elo` before it and the `latest` matches before it, newest first.
+def _morning_values(recipe: Recipe, timeline: pa.Table) -> pa.Table:
+    """What one team knew on each of its mornings, from the rows of its timeline that have an earlier `day`."""
+    mornings = timeline.select(["team", "day"]).filter(timeline["is_morning"])
+    ratings = timeline.select(["day", "elo"]).drop_null().sort_by("day")
+    matches = timeline.select(["day", *_LEARNT, "reports"]).filter(timeline["seq"].is_valid())
+    matches = matches.sort_by([(name, "ascending") for name in _LEARNT], null_placement="at_start")
+    days = _day_numbers(mornings["day"])
+    latest = _latest_seen(_day_numbers(matches["day"]), days, recipe.reach)
+    form, scoring = latest[: recipe.form_window], latest[: recipe.scoring_window]
+
+    elo = np.append(float(recipe.initial_rating), ratings["elo"].to_numpy())
+    values = {"elo_pre": elo[np.searchsorted(_day_numbers(ratings["day"]), days)]}
+    for name in ("points", "gf", "ga"):
+        seen = np.append(matches[name].to_numpy(), np.nan)[form]
+        values[f"form_{name}"] = _ratio(np.nansum(seen, axis=0), (~np.isnan(seen)).sum(axis=0), np.nan)
+    goals, pen_goals, scorers = _reported_totals(matches["reports"].combine_chunks(), scoring, days)
+    values["pen_share"] = _ratio(pen_goals, goals, COLD_START["pen_share"])
+    values["scorer_diversity"] = _ratio(scorers, (scoring >= 0).sum(axis=0), COLD_START["scorer_diversity"])
+    return pa.table({"team": mornings["team"], "match_date": mornings["day"]} | values)
+
+
+def _latest_seen(known_days: np.ndarray, mornings: np.ndarray, reach: int) -> np.ndarray:
+    """Per morning, a column with the places of the latest matches known before it, newest first; -1 pads it.
 
     A late result may belong anywhere in a window. So matches fall through a cascade of running maxima: each level keeps
     the latest that has reached it, and passes on the one that it turned away or displaced.
     """
-    in_order = Window.partitionBy("team").orderBy("day", F.asc_nulls_last("is_morning"))
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    timeline = timeline.withColumn("elo", F.last("elo", ignorenulls=True).over(before))
-    levels = [f"level_{number}" for number in range(reach)]
-    for level in levels:
-        passed_on = F.when(F.col("match").isNotNull() & F.col(level).isNotNull(), F.least("match", level))
-        timeline = timeline.withColumn(level, F.max("match").over(before)).withColumn("match", passed_on)
-    return timeline.select("team", "day", "is_morning", "elo", F.array_compact(F.array(*levels)).alias("latest"))
-
-
-def _team_values(recipe: Recipe) -> dict[str, Column]:
-    form, scoring = (F.slice("latest", 1, window) for window in (recipe.form_window, recipe.scoring_window))
-    reports = F.filter(F.flatten(F.array_compact(scoring["reports"])), lambda report: report["day"] < F.col("day"))
-    profile = {
-        "pen_share": F.try_divide(_sum(reports["pen_goals"]), _sum(reports["goals"])),
-        "scorer_diversity": F.try_divide(_sum(reports["distinct_scorers"]), F.size(scoring)),
-    }
-    return {
-        "elo_pre": F.coalesce("elo", F.lit(float(recipe.initial_rating))),
-        **{f"form_{name}": _mean(F.array_compact(form[name])) for name in ("points", "gf", "ga")},
-        **{name: F.coalesce(value, F.lit(COLD_START[name])) for name, value in profile.items()},
-    }
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def _mean(numbers: Column) -> Column:
-    return F.try_divide(_sum(numbers), F.size(numbers))
+    falling, levels = known_days.argsort(kind="stable"), []
+    seen = np.searchsorted(known_days[falling], mornings)
+    for _ in range(reach):
+        kept = np.maximum.accumulate(np.append(-1, falling))
+        levels.append(kept[seen])
+        falling = np.minimum(falling, kept[:-1])
+    return np.array(levels)
+
+
+def _reported_totals(reports: pa.ListArray, matches: np.ndarray, mornings: np.ndarray) -> list[np.ndarray]:
+    """Per morning, the `DAY_TOTALS` of its column of matches, as far as they had been reported before it."""
+    flat, matches = reports.flatten(), matches << 32
+    keys = (reports.value_parent_indices().to_numpy().astype(np.int64) << 32) + _day_numbers(flat.field("day"))
+    order = keys.argsort()
+    first, end = np.searchsorted(keys[order], [matches, matches + mornings])
+    running = (np.append(0, flat.field(name).to_numpy()[order].cumsum()) for name in DAY_TOTALS)
+    return [(sums[end] - sums[first]).sum(axis=0) for sums in running]
+
+
+def _day_numbers(days: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Dates as rising numbers from 0 to below 2 ** 32."""
+    return days.cast(pa.int32()).to_numpy().astype(np.int64) + 2**31
+
+
+def _ratio(sums: np.ndarray, counts: np.ndarray, otherwise: float) -> pa.Array:
+    """The quotients, with `otherwise` where the count is 0. NaN becomes null."""
+    return pa.array(np.where(counts > 0, sums / np.maximum(counts, 1), otherwise), from_pandas=True)
