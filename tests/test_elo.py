@@ -72,6 +72,20 @@ def test_a_few_slices_are_each_read_and_played_once_under_all_rules(spark, confi
     assert len(set(folders_read)) == len(folders_read) > 3
 
 
+def test_a_few_slices_are_stored_without_a_shuffle_of_their_own(spark, configure, monkeypatch):
+    configure({REPLAY_SLICE_ROWS.key: 30})
+    matches, plans = input_frame(spark, "match_results", [match(seq, "2020-01-01", "A", "B") for seq in range(50)]), []
+
+    def recorded(rows, folders_by=()):
+        if folders_by:
+            plans.append(final_plan(rows))
+        return materialize(rows, folders_by=folders_by)
+
+    monkeypatch.setattr(replay, "materialize", recorded)
+    assert_same_rows(rate_matches(matches).select(PRE_MATCH), one_by_one(matches))
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+
+
 def test_the_settings_of_a_sweep_share_one_shuffle(spark, small_data):
     plan = final_plan(elo_parameter_sweep(spark, small_data))
     assert plan.count("FlatMapCoGroupsInArrow") == 1 and "Generate" not in plan

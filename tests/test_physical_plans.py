@@ -63,6 +63,10 @@ def test_form_and_scoring_share_one_window(spark, small_data):
     assert len(re.findall(r"\bWindow \[", final_plan(features.build_features(spark, small_data)))) == 1
 
 
+def test_goals_are_shuffled_once_for_their_day_totals(spark, small_data):
+    assert final_plan(features.team_day_goals(spark, small_data)).count("Exchange") == 1
+
+
 def test_a_small_merge_does_not_shuffle_the_stored_history(spark, small_data):
     plan = final_plan(maintenance.merge_result_updates(spark, small_data))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -116,8 +116,11 @@ class Replay:
 
         # With a folder per manner of play and slice number, every step reads just the slices that it plays.
         manner = F.when(slices == 1, "whole").when(slices <= self._few_slices, "in_turn").otherwise("at_once")
-        gathered = rows.withColumn("_manner", manner).drop(LAST_BLOCK).hint("rebalance", *self._slice)
-        stored = materialize(gathered, folders_by=["_manner", BLOCK])
+        sorted_out = rows.withColumn("_manner", manner).drop(LAST_BLOCK)
+        if self._games.most_blocks > _FEW_SLICES:
+            # Every task would write a file into each of the many folders.
+            sorted_out = sorted_out.hint("rebalance", *self._slice)
+        stored = materialize(sorted_out, folders_by=["_manner", BLOCK])
         reports = []
         for name, last_block in stored.groupBy("_manner").agg(F.max(BLOCK)).collect():
             games = stored.where(F.col("_manner") == name).drop("_manner")

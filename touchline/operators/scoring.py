@@ -41,8 +41,13 @@ def sum_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def day_totals(goals: DataFrame) -> DataFrame:
-    """Goals, penalties and different named scorers per day and team."""
-    return sum_tallies(scorer_tallies(goals))
+    """Goals, penalties and different named scorers per day and team. A squad bounds the set of a day's scorers."""
+    per_day = placed_goals(goals).groupBy(*TEAM_DAY)
+    return per_day.agg(
+        F.count("*").alias("goals"),
+        F.count_if("penalty").alias("pen_goals"),
+        F.size(F.collect_set("scorer")).cast("long").alias("distinct_scorers"),
+    )
 
 
 def with_day_totals(series: DataFrame, totals: DataFrame) -> DataFrame:
