@@ -1,7 +1,10 @@
 """The one-against-rest booster gives MLlib's model in far fewer passes over the rows."""
 
+import gc
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -63,3 +66,15 @@ def test_only_the_rows_that_are_summed_get_residuals_and_losses(spark, rows):
         assert seen.value == root_and_smaller_child
         assert binned.losses(loss, with_training=False) == [None, [1.0] * 3]
         assert seen.value == root_and_smaller_child + 100
+
+
+def test_passes_over_few_rows_take_few_tasks_and_spare_the_garbage_collector(rows):
+    _, examples, size = Boosting(("gap",))._prepare(rows)
+    scattered = examples.repartition(16).withColumn("held_out", F.lit(False))
+
+    def worker_state(margins, _hits):
+        state = TaskContext.get().partitionId() < 2, gc.get_freeze_count() > 10_000
+        return np.outer(state, np.ones(margins.shape[1]))
+
+    with BinnedRows(scattered, size, [[1.0]], [0.0] * 3) as binned:
+        assert binned.losses(worker_state) == [[1.0, 1.0], None]
