@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, count_jobs
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
-from touchline.models.binned_rows import BinnedRows
+from touchline.models.binned_rows import BinnedRows, _histograms, _LevelSums
 from touchline.models.classifiers import Boosting
 from touchline.models.stages import FEATURE_VECTOR
 from touchline.sources.scratch import materialize
@@ -78,3 +78,19 @@ def test_passes_over_few_rows_take_few_tasks_and_spare_the_garbage_collector(row
 
     with BinnedRows(scattered, size, [[1.0]], [0.0] * 3) as binned:
         assert binned.losses(worker_state) == [[1.0, 1.0], None]
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_narrow_features_are_summed_in_pairs_and_keep_their_own_histograms(weighted):
+    lots, widths, size = np.random.default_rng(1), [255, 2, 30, 255, 40], 5000
+    bins = np.array([lots.integers(width, size=size) for width in widths], np.uint8)
+    slopes, weights = lots.normal(size=size), lots.random(size) if weighted else np.ones(size)
+    block = {"held_out": False, "bins": bins, "labels": bins[1], "margins": slopes[None]}
+    asked = [[2, 10, 1, 2, 0.0], [0, 0, 1, 1, 0.0], [0, 0, 2, 2, 0.0]], [2, 1]
+    blocks = [block | {"weights": weights if weighted else None}]
+    ((counts, surplus, sums),) = _histograms({0: asked}, lambda margins, *_: (margins[0], None), widths, blocks)
+    for found, values in ((counts, np.ones(size)), (counts + surplus, weights), (sums, slopes * weights)):
+        sides = bins[2] >= 10, bins[2] < 10
+        expected = [np.bincount(own[side], values[side], width) for side in sides for own, width in zip(bins, widths)]
+        assert np.allclose(found, np.concatenate(expected), rtol=0, atol=1e-10)
+    assert len(_LevelSums(0, *asked, widths).bundles) == 3
