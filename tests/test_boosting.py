@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, count_jobs
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
 from touchline.models.binned_rows import BinnedRows, _histograms, _LevelSums
-from touchline.models.classifiers import Boosting
+from touchline.models.classifiers import Boosting, Learner
 from touchline.models.stages import FEATURE_VECTOR
 from touchline.sources.scratch import materialize
 
@@ -85,12 +85,27 @@ def test_narrow_features_are_summed_in_pairs_and_keep_their_own_histograms(weigh
     lots, widths, size = np.random.default_rng(1), [255, 2, 30, 255, 40], 5000
     bins = np.array([lots.integers(width, size=size) for width in widths], np.uint8)
     slopes, weights = lots.normal(size=size), lots.random(size) if weighted else np.ones(size)
-    block = {"held_out": False, "bins": bins, "labels": bins[1], "margins": slopes[None]}
-    asked = [[2, 10, 1, 2, 0.0], [0, 0, 1, 1, 0.0], [0, 0, 2, 2, 0.0]], [2, 1]
+    block = {"held_out": False, "bins": bins, "labels": bins[1], "margins": {0: slopes[None]}}
+    asked = [[2, 10, 1, 2, 0.0], [0, 0, 1, 1, 0.0], [0, 0, 2, 2, 0.0]], [2, 1], range(len(widths))
     blocks = [block | {"weights": weights if weighted else None}]
-    ((counts, surplus, sums),) = _histograms({0: asked}, lambda margins, *_: (margins[0], None), widths, blocks)
+    ((counts, surplus, sums),) = _histograms({(0, 0): asked}, lambda margins, *_: (margins[0], None), widths, blocks)
     for found, values in ((counts, np.ones(size)), (counts + surplus, weights), (sums, slopes * weights)):
         sides = bins[2] >= 10, bins[2] < 10
         expected = [np.bincount(own[side], values[side], width) for side in sides for own, width in zip(bins, widths)]
         assert np.allclose(found, np.concatenate(expected), rtol=0, atol=1e-10)
-    assert len(_LevelSums(0, *asked, widths).bundles) == 3
+    assert len(_LevelSums((0, 0), *asked, widths).bundles) == 3
+
+
+def assert_variants_equal_separate_fits(spark, rows, changes):
+    boosting, together, apart = Boosting(FEATURES, max_iterations=5, max_depth=2, tolerance=2e-3), {}, {}
+    shared_jobs = count_jobs(spark, lambda: together.update(boosting.fit_variants(rows, changes)))
+    separate_jobs = count_jobs(spark, lambda: apart.update(Learner.fit_variants(boosting, rows, changes)))
+    assert shared_jobs < 0.8 * separate_jobs
+    for key, own in changes.items():
+        needed = rows.where("seq < 500").select("seq", *own.get("features", FEATURES))
+        assert_same_rows(together[key].transform(needed), apart[key].transform(needed))
+
+
+def test_depths_and_rates_share_their_passes_and_give_the_models_of_separate_fits(spark, rows):
+    changes = {"stops at once": {"max_depth": 3, "learning_rate": 1e-4}, "goes on": {"learning_rate": 0.1}}
+    assert_variants_equal_separate_fits(spark, rows, changes)
