@@ -109,3 +109,8 @@ def assert_variants_equal_separate_fits(spark, rows, changes):
 def test_depths_and_rates_share_their_passes_and_give_the_models_of_separate_fits(spark, rows):
     changes = {"stops at once": {"max_depth": 3, "learning_rate": 1e-4}, "goes on": {"learning_rate": 0.1}}
     assert_variants_equal_separate_fits(spark, rows, changes)
+
+
+def test_feature_sets_share_their_passes_and_give_the_models_of_separate_fits(spark, rows):
+    changes = {"no gap": {"features": ("constant", "form")}, "no constant": {"features": ("gap", "form")}}
+    assert_variants_equal_separate_fits(spark, rows, changes)
