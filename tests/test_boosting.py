@@ -9,10 +9,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, count_jobs
+from tests.support import assert_same_rows, count_jobs, final_plan
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
 from touchline.models.binned_rows import BinnedRows, _histograms, _LevelSums
-from touchline.models.classifiers import Boosting, Learner
+from touchline.models.classifiers import Boosting, Learner, Logistic
 from touchline.models.stages import FEATURE_VECTOR
 from touchline.sources.scratch import materialize
 
@@ -114,3 +114,9 @@ def test_depths_and_rates_share_their_passes_and_give_the_models_of_separate_fit
 def test_feature_sets_share_their_passes_and_give_the_models_of_separate_fits(spark, rows):
     changes = {"no gap": {"features": ("constant", "form")}, "no constant": {"features": ("gap", "form")}}
     assert_variants_equal_separate_fits(spark, rows, changes)
+
+
+def test_vectors_are_made_after_the_rows_are_shuffled_and_sorted(rows, monkeypatch):
+    monkeypatch.setattr(type(rows), "checkpoint", lambda examples: examples)
+    plan = final_plan(Logistic(("gap", "form"))._prepare(rows)[1])
+    assert FEATURE_VECTOR in plan and FEATURE_VECTOR not in plan[plan.index("Sort [") :]

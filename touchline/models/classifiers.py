@@ -107,12 +107,14 @@ class Learner(ABC):
         shared_folder(spark)
 
         assembly = _assembly(self.features, dict(zip(self.features, means)))
-        examples = assembly.transform(self._weighted(rows)).select("seq", "result", "weight", FEATURE_VECTOR)
 
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
         partitions = min(math.ceil(size / _MIN_PARTITION_ROWS), SHUFFLE_PARTITIONS.get(spark))
         partitions = max(partitions, math.ceil(size / _MAX_PARTITION_ROWS), 2)
-        examples = examples.repartition(partitions, "seq").sortWithinPartitions("seq")
+        # A vector takes more room than its values, so it is made only after they have been shuffled and sorted.
+        plain = self._weighted(rows).select(*dict.fromkeys(["seq", "result", "weight", *self.features]))
+        ordered = plain.repartition(partitions, "seq").sortWithinPartitions("seq")
+        examples = assembly.transform(ordered).select("seq", "result", "weight", FEATURE_VECTOR)
         return assembly, examples.checkpoint(), size
 
     def _weighted(self, rows: DataFrame) -> DataFrame:
