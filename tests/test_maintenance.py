@@ -158,3 +158,11 @@ def test_a_team_from_an_update_that_is_later_superseded_leaves_the_snapshot(spar
     for known in (log[:1], log):
         upsert_snapshot(results, input_frame(spark, "result_updates", known), goals, output_dir)
     assert {row.team for row in load_snapshot(spark, output_dir).collect()} == set("ABEF")
+
+
+def test_a_ledger_without_rows_rates_each_match_once_under_the_serving_rules(spark, output_dir):
+    results = input_frame(spark, "match_results", [match(1, "2020-01-01", "A", "B", None, None)])
+    goals, ledger = input_frame(spark, "goalscorers", []), Ledger(spark, output_dir, with_rows=False)
+    ledger.start_from(results, goals)
+    assert read_published(spark, ledger.path, "rated_matches").count() == 1
+    assert_same_rows(ledger.snapshot().select("team", "elo"), [("A", 1482.2), ("B", 1517.8)])
