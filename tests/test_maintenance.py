@@ -4,14 +4,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import NOON, UNTOUCHED
-from tests.support import assert_matches_sql, assert_same_rows, input_frame, match, run_sql, stopping_at_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    input_frame,
+    match,
+    run_sql,
+    stopping_at_commit,
+)
 from touchline.concurrency import run_steps
 from touchline.operators.changes import apply_changes
 from touchline.operators.features import training_rows
-from touchline.operators.history import valid_matches
+from touchline.operators.history import team_series, valid_matches
 from touchline.operators.recipe import Recipe
 from touchline.operators.snapshot import build_snapshot
 from touchline.operators.updates import winning_updates
+from touchline.plans import rerating
 from touchline.plans.corrections import upsert_snapshot
 from touchline.plans.history import StoredHistory, merge_updates
 from touchline.plans.incremental import Ledger
@@ -166,3 +175,18 @@ def test_a_ledger_without_rows_rates_each_match_once_under_the_serving_rules(spa
     ledger.start_from(results, goals)
     assert read_published(spark, ledger.path, "rated_matches").count() == 1
     assert_same_rows(ledger.snapshot().select("team", "elo"), [("A", 1482.2), ("B", 1517.8)])
+
+
+def test_matches_among_new_teams_are_linked_without_looking_up_pools(spark, monkeypatch):
+    arrived = input_frame(spark, "match_results", [match(1, "2020-01-01", "A", "B"), match(2, "2020-01-02", "C", "B")])
+    connect, plans = rerating.connected_components, []
+
+    def recorded(links, *ends):
+        plans.append(final_plan(links))
+        return connect(links, *ends)
+
+    monkeypatch.setattr(rerating, "connected_components", recorded)
+    pools = spark.createDataFrame([("X", "X")], "team string, pool string")
+    members = rerating._touched_pools(pools, team_series(arrived), arrived)
+    assert_same_rows(members.select("team", "pool"), [(team, "A") for team in "ABC"])
+    assert len(plans) == 1 and "Join" not in plans[0]
