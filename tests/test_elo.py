@@ -107,6 +107,25 @@ def test_a_sliced_sweep_stores_no_rated_games(spark, configure, odd_data, monkey
     assert "elo" in stored and "expected_home" not in stored
 
 
+def test_the_rules_of_a_lone_slice_are_played_in_separate_tasks_from_one_shuffle(spark, configure, monkeypatch):
+    configure({REPLAY_SLICE_ROWS.key: 30})
+    matches = input_frame(spark, "match_results", [match(seq, "2020-01-01", "A", "B") for seq in range(50)])
+    rules, tasks = [EloRules(), EloRules(12, 0)], set()
+
+    def recorded(rows, **options):
+        if "expected_home" in rows.columns:
+            placed = rows.withColumn("task", F.spark_partition_id())
+            assert "ReusedExchange" in final_plan(placed)
+            tasks.add(len({row.task for row in placed.collect()}))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(replay, "materialize", recorded)
+    rated = rate_variants(matches, rules)
+    for variant, own in enumerate(rules):
+        assert_same_rows(rated.where(F.col("variant") == variant).select(PRE_MATCH), one_by_one(matches, own))
+    assert tasks == {2}
+
+
 def test_a_slice_hands_on_ratings_from_its_teams_last_games_alone(spark, configure, monkeypatch):
     configure({REPLAY_SLICE_ROWS.key: 200})
     rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 5}", seq % 4, seq % 3) for seq in range(400)]

@@ -145,7 +145,7 @@ class Replay:
         for block in range(last_block + 1):
             due = games.where(F.col(BLOCK) == block)
             openings = lookup(teams_of(due, self._slice), latest, [*self._ladder, "team"], "inner")
-            reports.append(materialize(play(due, openings)))
+            reports.append(materialize(play(due, openings, rules_apart=True)))
             if block < last_block:
                 moved = closings(reports[-1], self._ladder).select(*self._team, F.col("elo").alias("opening"))
                 spent, latest = latest, materialize(lookup(latest, moved, self._team, "left_anti").union(moved))
@@ -169,18 +169,21 @@ class Replay:
             corrected = materialize(self._with_correction(kept.unionByName(self._standings(*again))))
             discard(due, previous)
 
-    def _rated(self, games: DataFrame, openings: DataFrame) -> DataFrame:
+    def _rated(self, games: DataFrame, openings: DataFrame, rules_apart: bool = False) -> DataFrame:
         marks = StructType.fromDDL(f"{VARIANT} int, {_IS_CLOSING} boolean")
         fields = [*games.schema, *marks, *_doubles(RATING_COLUMNS)]
-        return self._play(games, openings, _Slice.rated_games, fields)
+        return self._play(games, openings, _Slice.rated_games, fields, rules_apart)
 
-    def _standings(self, games: DataFrame, openings: DataFrame, cutoff: date | None = None) -> DataFrame:
+    def _standings(
+        self, games: DataFrame, openings: DataFrame, cutoff: date | None = None, rules_apart: bool = False
+    ) -> DataFrame:
         """Play the slices, and keep only where each team stood at the start and at the end of each."""
         games = games.select(*dict.fromkeys([*self._slice, *FIXTURE_AND_SCORE]))
         fields = [*games.select(self._slice).schema, *StructType.fromDDL(_STANDING)]
         if cutoff:
             fields += _doubles([name for names in _PERIODS.items() for name in names])
-        return self._play(games, openings, partial(_Slice.standings, keys=self._slice, cutoff=cutoff), fields)
+        report = partial(_Slice.standings, keys=self._slice, cutoff=cutoff)
+        return self._play(games, openings, report, fields, rules_apart)
 
     def _with_correction(self, standings: DataFrame) -> DataFrame:
         """Add what each opening lacks: the gap to the previous closing, and the change still to come in that."""
@@ -194,13 +197,23 @@ class Replay:
         schema = StructType([*standings.schema, *_doubles(["correction"])])
         return linked.sortWithinPartitions(*self._team, BLOCK).mapInArrow(_accumulate_corrections, schema)
 
-    def _play(self, games: DataFrame, openings: DataFrame, report: Callable, fields: list[StructField]) -> DataFrame:
-        """Play every slice in a task, and return the `report` on it under each of the rules, which has the `fields`."""
-        rules = self._rules
+    def _play(
+        self, games: DataFrame, openings: DataFrame, report: Callable, fields: list[StructField], rules_apart: bool
+    ) -> DataFrame:
+        """Play every slice in a task, and return the `report` on it under each of the rules, which has the `fields`.
 
-        def play_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
-            prepared = _Slice(slice_games, slice_openings)
-            return pa.concat_tables(report(prepared, variant, own) for variant, own in enumerate(rules))
+        A slice that is played on its own would leave the other cores idle, so `rules_apart` deals the rules out to
+        several tasks. They all read the same shuffle.
+        """
+        numbered = list(enumerate(self._rules))
+        tasks = min(len(numbered), games.sparkSession.sparkContext.defaultParallelism) if rules_apart else 1
+
+        def player(share: Sequence[tuple[int, EloRules]]) -> Callable:
+            def play_slice(slice_games: pa.Table, slice_openings: pa.Table) -> pa.Table:
+                prepared = _Slice(slice_games, slice_openings)
+                return pa.concat_tables(report(prepared, variant, own) for variant, own in share)
+
+            return play_slice
 
         if self._games.any_split:
             # A slice is costly for its size, so Spark must not merge partitions that merely look small.
@@ -208,7 +221,9 @@ class Replay:
         # Renaming gives the openings columns of their own, although they descend from the games.
         grouped_openings = openings.toDF(*openings.columns).groupBy(self._slice)
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        return games.groupBy(self._slice).cogroup(grouped_openings).applyInArrow(play_slice, schema)
+        slices = games.groupBy(self._slice).cogroup(grouped_openings)
+        reports = (slices.applyInArrow(player(numbered[task::tasks]), schema) for task in range(tasks))
+        return reduce(DataFrame.union, reports)
 
 
 def rating_moves(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
