@@ -20,7 +20,7 @@ from touchline.operators.history import team_series, valid_matches
 from touchline.operators.recipe import Recipe
 from touchline.operators.snapshot import build_snapshot
 from touchline.operators.updates import winning_updates
-from touchline.plans import rerating
+from touchline.plans import incremental, rerating
 from touchline.plans.corrections import upsert_snapshot
 from touchline.plans.history import StoredHistory, merge_updates
 from touchline.plans.incremental import Ledger
@@ -190,3 +190,13 @@ def test_matches_among_new_teams_are_linked_without_looking_up_pools(spark, monk
     members = rerating._touched_pools(pools, team_series(arrived), arrived)
     assert_same_rows(members.select("team", "pool"), [(team, "A") for team in "ABC"])
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_delivered_goals_are_totalled_without_a_join_to_their_teams(spark, output_dir, monkeypatch):
+    game, total, plans = match(1, "2020-01-01", "A", "B"), incremental.day_totals, []
+    goals = input_frame(spark, "goalscorers", [(game.match_date, "A", "Ana", True)])
+    monkeypatch.setattr(incremental, "day_totals", lambda rows: plans.append(final_plan(rows)) or total(rows))
+    ledger = Ledger(spark, output_dir, with_rows=False)
+    ledger.start_from(input_frame(spark, "match_results", [game]), goals)
+    assert_same_rows(ledger.snapshot().select("team", "pen_share"), [("A", 1.0), ("B", 0.0)])
+    assert len(plans) == 1 and "Join" not in plans[0]
