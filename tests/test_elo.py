@@ -135,6 +135,13 @@ def test_a_slice_hands_on_ratings_from_its_teams_last_games_alone(spark, configu
     assert set(sizes) == {5}
 
 
+def test_final_ratings_need_only_the_few_closing_matches_in_order(spark):
+    rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 5}", seq % 4, seq % 3) for seq in range(100)]
+    marked = materialize(rate_variants(input_frame(spark, "match_results", rows), [EloRules()], mark_closing=True))
+    assert marked.where(replay.IS_CLOSING).count() == 5
+    assert_same_rows(final_ratings(marked, closing=F.col(replay.IS_CLOSING)), final_ratings(marked))
+
+
 def test_many_slices_settle_exactly_in_far_fewer_sweeps(spark, configure, caplog):
     configure({REPLAY_SLICE_ROWS.key: 20})
     rows = [match(seq, "2020-01-01", "Hub", f"Guest {seq % 500}", seq % 4, seq % 3) for seq in range(2000)]
