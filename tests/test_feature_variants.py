@@ -11,7 +11,7 @@ from touchline.operators.features import training_rows, with_features
 from touchline.operators.history import valid_matches
 from touchline.operators.point_in_time import features_as_known
 from touchline.operators.recipe import Recipe
-from touchline.plans.feature_store import FEATURE_STORE, assemble_training_table
+from touchline.plans.feature_store import FEATURE_STORE, _labelled, assemble_training_table
 from touchline.schemas import FEATURES
 from touchline.sources.tables import read_tables
 
@@ -71,3 +71,11 @@ def test_a_longer_window_adds_no_pass_over_the_timelines(spark):
     short, long = (features_as_known(*feeds, Recipe(form_window=size, scoring_window=size)) for size in (2, 8))
     assert final_plan(short).count("Window [") == final_plan(long).count("Window [")
     assert [max(rows.collect()).home_form_gf for rows in (short, long)] == [9.5, 6.5]
+
+
+def test_stored_matches_are_numbered_without_their_text(spark, tmp_path):
+    data = write_data_folder(tmp_path, {"match_results": [match(seq, day(9 - seq), "A", "B") for seq in range(3)]})
+    labelled = _labelled(*read_tables(spark, data, "match_results"), buckets=3).repartition(3, "seq")
+    text, numbers = final_plan(labelled).split("FileScan", 1)
+    assert text.count("Exchange") == 1 and "city" not in numbers[numbers.index("Window") :]
+    assert_same_rows(labelled.select("seq", "match_id", "city"), [(seq, 2 - seq, "City") for seq in range(3)])

@@ -55,7 +55,7 @@ def assemble_training_table(
 
     form_window, scoring_window = recipe.form_window, recipe.scoring_window
     families = {
-        "matches": _Family(lambda: with_match_id(with_result(matches))),
+        "matches": _Family(lambda: _labelled(matches, buckets)),
         "ratings": _Family(ratings, [recipe.training_rules]),
         "form": _Family(lambda: pre_match_form(matches, form_window), [form_window]),
         "scoring": _Family(lambda: pre_match_scoring(matches, goals, scoring_window), [scoring_window, goal_files]),
@@ -71,3 +71,10 @@ def assemble_training_table(
 
     joined = reduce(lambda rows, family: rows.join(family, "seq"), run_together(spark, fetch, families).values())
     return complete_rows(with_matchup_features(joined))
+
+
+def _labelled(matches: DataFrame, buckets: int) -> DataFrame:
+    """The matches with `result` and `match_id`. Their text takes no part in the numbering, so it is shuffled once."""
+    numbers = with_match_id(matches).select("seq", "match_id").repartition(buckets, "seq").hint("merge")
+    # Labelling comes after the shuffle, as a join directly on two shuffles would choose its own number of partitions.
+    return with_result(matches.repartition(buckets, "seq")).join(numbers, "seq")
