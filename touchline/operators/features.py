@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.concurrency import run_steps
 from touchline.operators.elo import rate_matches
 from touchline.operators.form import form_before
+from touchline.operators.groundwork import NO_GROUNDWORK, Groundwork
 from touchline.operators.history import TEAM_ORDER, pivot_sides, team_series, with_match_id, with_result
 from touchline.operators.ordered import drop_overlap, with_overlap
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
@@ -26,12 +27,14 @@ def with_matchup_features(sides: DataFrame) -> DataFrame:
     )
 
 
-def with_features(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
+def with_features(
+    matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE, groundwork: Groundwork = NO_GROUNDWORK
+) -> DataFrame:
     """Add the features to valid matches. Form is null at a debut."""
     rated, sides = run_steps(
         matches.sparkSession,
-        lambda: rate_matches(matches, recipe.training_rules),
-        lambda: form_and_scoring(team_series(matches), day_totals(goals), recipe),
+        lambda: rate_matches(matches, recipe.training_rules, pools=groundwork.pools),
+        lambda: form_and_scoring(team_series(matches), groundwork.totals_of(goals), recipe),
     )
     return with_matchup_features(rated.join(sides, "seq"))
 

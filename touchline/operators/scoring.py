@@ -87,9 +87,12 @@ def summarise_scoring(totals: DataFrame) -> DataFrame:
     )
 
 
-def current_scoring(goals: DataFrame, window: int = SCORING_WINDOW) -> DataFrame:
-    """Each team's profile as it is served: over its last days with a recorded goal."""
-    return summarise_scoring(last_scoring_days(day_totals(goals), window))
+def current_scoring(goals: DataFrame, window: int = SCORING_WINDOW, totals: DataFrame | None = None) -> DataFrame:
+    """Each team's profile as it is served: over its last days with a recorded goal.
+
+    `totals` saves summing the goals again where the caller already has.
+    """
+    return summarise_scoring(last_scoring_days(day_totals(goals) if totals is None else totals, window))
 
 
 def next_match_scoring(matches: DataFrame, goals: DataFrame, window: int = SCORING_WINDOW) -> DataFrame:

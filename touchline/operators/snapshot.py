@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators.changes import side_by_side
 from touchline.operators.elo import SERVING_RULES, current_ratings, final_ratings, rate_matches
 from touchline.operators.form import FORM_WINDOW, current_form, last_matches, summarise_form
+from touchline.operators.groundwork import NO_GROUNDWORK, Groundwork
 from touchline.operators.history import TEAM_ORDER, team_series
 from touchline.operators.ordered import last_rows, latest_per_key
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
@@ -28,11 +29,18 @@ OTHER_DECIMALS = 3
 
 
 def team_values(
-    matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE, pools: DataFrame | None = None
+    matches: DataFrame,
+    goals: DataFrame,
+    recipe: Recipe = DEFAULT_RECIPE,
+    pools: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The unrounded rating, form and scoring profile of every team in the valid matches."""
     window = recipe.scoring_window
-    scoring = next_match_scoring(matches, goals, window) if recipe.as_in_training else current_scoring(goals, window)
+    if recipe.as_in_training:
+        scoring = next_match_scoring(matches, goals, window)
+    else:
+        scoring = current_scoring(goals, window, totals)
     ratings = current_ratings(matches, recipe.serving_rules, pools=pools)
     return assemble_values(ratings, current_form(matches, recipe.form_window), scoring)
 
@@ -54,8 +62,10 @@ def rounded_for_serving(values: DataFrame) -> DataFrame:
     )
 
 
-def build_snapshot(matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
-    return rounded_for_serving(team_values(matches, goals, recipe))
+def build_snapshot(
+    matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE, groundwork: Groundwork = NO_GROUNDWORK
+) -> DataFrame:
+    return rounded_for_serving(team_values(matches, goals, recipe, groundwork.pools, groundwork.totals))
 
 
 def new_year_snapshots(matches: DataFrame, goals: DataFrame, asked: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from touchline.operators.fixtures import (
     screen_fixtures,
     with_answers,
 )
+from touchline.operators.groundwork import NO_GROUNDWORK, Groundwork, lay_groundwork
 from touchline.operators.history import MATCH_ORDER, team_series, valid_matches
 from touchline.operators.ordered import with_row_number
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
@@ -33,7 +34,7 @@ from touchline.sources.formats import (
     write_snapshot,
 )
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, read_tables
 from touchline.sources.versions import VersionedFolder, publish, write_tables
 
 MODEL_OUTPUT = "model"
@@ -71,11 +72,16 @@ def load_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def write_team_snapshot(
-    spark: SparkSession, input_dir: str, output_dir: str, recipe: Recipe = DEFAULT_RECIPE, tag: str = "run"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    recipe: Recipe = DEFAULT_RECIPE,
+    tag: str = "run",
+    groundwork: Groundwork = NO_GROUNDWORK,
 ) -> DataFrame:
     """Replay the whole history into each team's current values and save them for serving."""
     matches = valid_matches(read_table(spark, input_dir, "match_results"))
-    snapshot = build_snapshot(matches, read_table(spark, input_dir, "goalscorers"), recipe)
+    snapshot = build_snapshot(matches, read_table(spark, input_dir, "goalscorers"), recipe, groundwork)
     return save_snapshot(snapshot, output_dir, recipe, tag)
 
 
@@ -108,12 +114,14 @@ def prepare_serving(
     lineup: Lineup = DEFAULT_LINEUP,
 ) -> None:
     """Save just what serving needs, the calibrated model and the snapshot, without comparing models."""
+    results, goals = read_tables(spark, input_dir, "match_results", "goalscorers")
+    groundwork = lay_groundwork(valid_matches(results), goals)
 
     def train() -> None:
-        split = TimeSplit(materialize(read_examples(spark, input_dir)), cutoffs)
+        split = TimeSplit(materialize(read_examples(spark, input_dir, groundwork)), cutoffs)
         save_model(spark, lineup.fit(CALIBRATED, split), output_dir)
 
-    run_steps(spark, train, lambda: write_team_snapshot(spark, input_dir, output_dir))
+    run_steps(spark, train, lambda: write_team_snapshot(spark, input_dir, output_dir, groundwork=groundwork))
 
 
 def list_teams(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.concurrency import run_steps
 from touchline.functions.outcomes import is_played
 from touchline.operators.features import complete_rows, training_rows, with_features
+from touchline.operators.groundwork import NO_GROUNDWORK, Groundwork
 from touchline.operators.history import invalid_matches, valid_matches, with_result
 from touchline.operators.point_in_time import features_as_known
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
@@ -20,14 +21,14 @@ TRAINING_OUTPUT = "training_table"
 EXAMPLE_COLUMNS = ("seq", "match_date", "result", *FEATURES)
 
 
-def build_examples(results: DataFrame, goals: DataFrame) -> DataFrame:
+def build_examples(results: DataFrame, goals: DataFrame, groundwork: Groundwork = NO_GROUNDWORK) -> DataFrame:
     """The training table cut down to what models read, which spares numbering it and carrying its text along."""
     matches = valid_matches(results).select(*FIXTURE_AND_SCORE)
-    return complete_rows(with_result(with_features(matches, goals))).select(*EXAMPLE_COLUMNS)
+    return complete_rows(with_result(with_features(matches, goals, groundwork=groundwork))).select(*EXAMPLE_COLUMNS)
 
 
-def read_examples(spark: SparkSession, input_dir: str) -> DataFrame:
-    return build_examples(*read_tables(spark, input_dir, "match_results", "goalscorers"))
+def read_examples(spark: SparkSession, input_dir: str, groundwork: Groundwork = NO_GROUNDWORK) -> DataFrame:
+    return build_examples(*read_tables(spark, input_dir, "match_results", "goalscorers"), groundwork)
 
 
 def write_training_table(
