@@ -5,6 +5,7 @@ import gc
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, count_jobs, final_plan
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
 from touchline.models.binned_rows import BinnedRows, _histograms, _LevelSums
-from touchline.models.classifiers import Boosting, Learner, Logistic
-from touchline.models.stages import FEATURE_VECTOR
+from touchline.models.classifiers import Boosting, Learner, Logistic, predict
+from touchline.models.stages import FEATURE_ARRAY, FEATURE_VECTOR
 from touchline.sources.scratch import materialize
 
 FEATURES = ("gap", "form", "constant")
@@ -120,3 +121,12 @@ def test_vectors_are_made_after_the_rows_are_shuffled_and_sorted(rows, monkeypat
     monkeypatch.setattr(type(rows), "checkpoint", lambda examples: examples)
     plan = final_plan(Logistic(("gap", "form"))._prepare(rows)[1])
     assert FEATURE_VECTOR in plan and FEATURE_VECTOR not in plan[plan.index("Sort [") :]
+
+
+def test_reloaded_trees_score_without_vectors_as_they_would_with_them(rows, output_dir):
+    Boosting(FEATURES, max_iterations=2, max_depth=3).fit(rows).save(output_dir)
+    model = PipelineModel.load(output_dir)
+    with_gaps = rows.where("seq < 500").withColumn("gap", F.when(F.col("seq") % 5 > 0, F.col("gap")))
+    vectors = PipelineModel(model.stages[:2]).transform(with_gaps).drop(FEATURE_ARRAY)
+    assert_same_rows(predict(model, with_gaps), predict(PipelineModel(model.stages[2:]), vectors))
+    assert "UDF(" not in final_plan(predict(model, with_gaps))
