@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, count_jobs, final_plan
 from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, is_result, normalised
 from touchline.models.binned_rows import BinnedRows, _histograms, _LevelSums
 from touchline.models.classifiers import Boosting, Learner, Logistic, predict
-from touchline.models.stages import FEATURE_ARRAY, FEATURE_VECTOR
+from touchline.models.stages import FEATURE_ARRAY, FEATURE_VECTOR, feature_values
 from touchline.sources.scratch import materialize
 
 FEATURES = ("gap", "form", "constant")
@@ -130,3 +130,15 @@ def test_reloaded_trees_score_without_vectors_as_they_would_with_them(rows, outp
     vectors = PipelineModel(model.stages[:2]).transform(with_gaps).drop(FEATURE_ARRAY)
     assert_same_rows(predict(model, with_gaps), predict(PipelineModel(model.stages[2:]), vectors))
     assert "UDF(" not in final_plan(predict(model, with_gaps))
+
+
+def test_a_booster_reads_its_examples_without_making_vectors(rows):
+    _, examples, _ = Boosting(FEATURES)._prepare(rows)
+    values = examples.select("seq", feature_values(examples))
+    assert "UDF(" not in final_plan(values)
+    assert_same_rows(values, rows.select("seq", F.array(*FEATURES)))
+
+
+def test_a_feature_without_any_value_is_refused_by_name(rows):
+    with pytest.raises(ValueError, match="feature form"):
+        Boosting(FEATURES).fit(rows.withColumn("form", F.lit(None)))
