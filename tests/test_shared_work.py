@@ -3,9 +3,10 @@
 from contextlib import contextmanager
 from unittest import mock
 
-from tests.support import QUICK_LINEUP, assert_same_rows
-from touchline.operators import pools, scoring
+from tests.support import QUICK_LINEUP, assert_same_rows, input_frame, match
+from touchline.operators import pools, scoring, snapshot
 from touchline.plans.serving import load_snapshot, prepare_serving
+from touchline.plans.staleness import backtest_serving
 from touchline.queries.serving import team_snapshot
 
 
@@ -23,3 +24,26 @@ def test_model_and_snapshot_share_their_pools_and_day_totals(spark, small_data,
     with expecting_one_search_for_pools_and_one_sum_of_goals():
         prepare_serving(spark, small_data, output_dir, lineup=QUICK_LINEUP)
     assert_same_rows(load_snapshot(spark, output_dir), team_snapshot(spark, small_data))
+
+
+def test_the_serving_backtest_shares_its_pools_and_day_totals(spark, small_data, output_dir):
+    with expecting_one_search_for_pools_and_one_sum_of_goals():
+        backtest_serving(spark, small_data, output_dir, lineup=QUICK_LINEUP)
+
+
+def test_yearly_snapshots_take_only_closing_ratings_from_before_their_first_year(spark):
+    history = [
+        match(1, "2001-05-01", "A", "B"),
+        match(2, "2017-12-31", "B", "C", None, None),
+        match(3, "2018-01-01", "C", "D", 0, 2),
+        match(4, "2018-07-01", "E", "F"),
+        match(5, "2019-01-01", "D", "B"),
+    ]
+    matches, goals = input_frame(spark, "match_results", history), input_frame(spark, "goalscorers", [])
+    asked = spark.createDataFrame([(team, year) for team in "ABCDE" for year in (2018, 2019)], "team string, year int")
+    with mock.patch.object(snapshot, "final_ratings", wraps=snapshot.final_ratings) as searched:
+        found = snapshot.new_year_snapshots(matches, goals, asked).collect()
+    assert {row.seq for row in searched.call_args.args[0].collect()} == {3, 4, 5}
+    for year in (2018, 2019):
+        expected = snapshot.build_snapshot(matches.where(f"year(match_date) < {year}"), goals).where("team != 'F'")
+        assert_same_rows([(key.team, *values) for key, *values in found if key.year == year], expected)

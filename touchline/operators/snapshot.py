@@ -16,12 +16,12 @@ from touchline.operators.scoring import (
     COLD_START,
     SCORING_WINDOW,
     current_scoring,
-    day_totals,
     last_scoring_days,
     next_match_scoring,
     summarise_scoring,
 )
 from touchline.schemas import FORM_VALUES, SCORING_VALUES, SNAPSHOT_VALUES
+from touchline.sources.scratch import materialize
 
 # Decimal places of the served values.
 ELO_DECIMALS = 1
@@ -68,14 +68,17 @@ def build_snapshot(
     return rounded_for_serving(team_values(matches, goals, recipe, groundwork.pools, groundwork.totals))
 
 
-def new_year_snapshots(matches: DataFrame, goals: DataFrame, asked: DataFrame) -> DataFrame:
+def new_year_snapshots(
+    matches: DataFrame, goals: DataFrame, asked: DataFrame, groundwork: Groundwork = NO_GROUNDWORK
+) -> DataFrame:
     """For each `team` and `year` asked about, its entry in the snapshot of all that is dated before that year.
 
     `team` becomes a struct of both, and a team without an earlier match has no row. One replay serves all years:
     history is cut down to what each team's last rows of each year are, and only those meet the years asked about.
     """
     # Nothing is asked about the time before the first year, so all of it can count as a single year.
-    period = F.greatest(F.year("match_date"), F.lit(asked.agg(F.min("year") - 1).first()[0]))
+    first_period = F.lit(asked.agg(F.min("year") - 1).first()[0])
+    period = F.greatest(F.year("match_date"), first_period)
 
     def per_period(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
         return last_rows(rows.withColumn("period", period), ["team", "period"], order, count, "recency")
@@ -84,10 +87,15 @@ def new_year_snapshots(matches: DataFrame, goals: DataFrame, asked: DataFrame) -
         earlier = rows.join(asked, "team").where(F.col("period") < F.col("year"))
         return earlier.withColumn("team", F.struct("team", "year"))
 
-    rated = rate_matches(matches, SERVING_RULES).withColumn("period", period)
-    ratings = latest_per_key(known_by_then(final_ratings(rated, ["period"])), ["team"], ["period"])
+    # Of that long first period only the closing ratings are needed, so its matches never leave the replay's tasks.
+    is_early, pools = F.year("match_date") <= first_period, groundwork.pools
+    opening = materialize(current_ratings(matches.where(is_early), SERVING_RULES, pools=pools))
+    rated = rate_matches(matches.where(~is_early), SERVING_RULES, ratings=opening, pools=pools)
+    yearly = final_ratings(rated.withColumn("period", period), ["period"])
+    closing = yearly.unionByName(opening.withColumn("period", first_period))
+    ratings = latest_per_key(known_by_then(closing), ["team"], ["period"])
     recent = last_matches(known_by_then(per_period(team_series(matches), TEAM_ORDER, FORM_WINDOW)))
-    days = last_scoring_days(known_by_then(per_period(day_totals(goals), ["match_date"], SCORING_WINDOW)))
+    days = last_scoring_days(known_by_then(per_period(groundwork.totals_of(goals), ["match_date"], SCORING_WINDOW)))
     return rounded_for_serving(assemble_values(ratings, summarise_form(recent), summarise_scoring(days)))
 
 

@@ -8,6 +8,7 @@ from touchline.functions.outcomes import log_loss
 from touchline.models.lineup import CALIBRATED, DEFAULT_LINEUP, Lineup
 from touchline.operators.evaluation import quality_measures
 from touchline.operators.fixtures import rejection_reason, with_fixture_features
+from touchline.operators.groundwork import Groundwork, lay_groundwork
 from touchline.operators.history import teams_of, valid_matches
 from touchline.operators.joins import lookup
 from touchline.operators.snapshot import new_year_snapshots
@@ -38,12 +39,13 @@ def backtest_serving(
     """
     results, goals = read_tables(spark, input_dir, "match_results", "goalscorers")
     matches = valid_matches(results).select(*FIXTURE_AND_SCORE)
-    split, folder = split_for_modelling(build_examples(results, goals), cutoffs), f"{output_dir}/serving_backtest"
+    groundwork, folder = lay_groundwork(matches, goals), f"{output_dir}/serving_backtest"
+    split = split_for_modelling(build_examples(results, goals, groundwork), cutoffs)
     test = split.period(TEST).join(matches.select("seq", "home_team", "away_team", "neutral"), "seq")
     test = test.withColumns({"match_year": F.year("match_date"), "own_gap": F.col("elo_diff")})
     served, _ = run_steps(
         spark,
-        lambda: materialize(_as_served(test, matches, goals, cutoffs.test.year)),
+        lambda: materialize(_as_served(test, matches, goals, cutoffs.test.year, groundwork)),
         lambda: save_model(spark, lineup.fit(CALIBRATED, split), folder),
     )
 
@@ -55,11 +57,13 @@ def backtest_serving(
     return publish(spark, f"{folder}/report", {"policies": coverage.join(quality, _GROUP, "left")})["policies"]
 
 
-def _as_served(test: DataFrame, matches: DataFrame, goals: DataFrame, first_year: int) -> DataFrame:
+def _as_served(
+    test: DataFrame, matches: DataFrame, goals: DataFrame, first_year: int, groundwork: Groundwork
+) -> DataFrame:
     """Every test row once per `policy`, with the features that it would have had and whether it `is_rejected`."""
     years = F.create_map(F.lit("yearly"), "match_year", F.lit("frozen"), F.lit(first_year))
     fixtures = materialize(test.drop(*FEATURES).select("*", F.explode(years).alias("policy", "year")))
-    snapshots = materialize(new_year_snapshots(matches, goals, materialize(teams_of(fixtures, ["year"]))))
+    snapshots = materialize(new_year_snapshots(matches, goals, materialize(teams_of(fixtures, ["year"])), groundwork))
     for side in SIDES:
         entries = snapshots.select("team.*", F.struct("*").alias(side))
         fixtures = lookup(fixtures, entries, {f"{side}_team": "team", "year": "year"})
