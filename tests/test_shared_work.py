@@ -3,11 +3,13 @@
 from contextlib import contextmanager
 from unittest import mock
 
-from tests.support import QUICK_LINEUP, assert_same_rows, input_frame, match
+from tests.support import QUICK_LINEUP, assert_same_rows, final_plan, input_frame, match
 from touchline.operators import pools, scoring, snapshot
 from touchline.plans.serving import load_snapshot, prepare_serving
 from touchline.plans.staleness import backtest_serving
+from touchline.plans.training import read_examples
 from touchline.queries.serving import team_snapshot
+from touchline.settings import REPLAY_SLICE_ROWS
 
 
 @contextmanager
@@ -47,3 +49,11 @@ def test_yearly_snapshots_take_only_closing_ratings_from_before_their_first_year
     for year in (2018, 2019):
         expected = snapshot.build_snapshot(matches.where(f"year(match_date) < {year}"), goals).where("team != 'F'")
         assert_same_rows([(key.team, *values) for key, *values in found if key.year == year], expected)
+
+
+def test_the_windows_of_a_long_history_are_done_by_the_end_of_its_replay(spark, configure, odd_data, odd_tables):
+    expected = read_examples(spark, odd_data).collect()
+    configure({REPLAY_SLICE_ROWS.key: len(odd_tables["match_results"]) // 3})
+    examples = read_examples(spark, odd_data)
+    assert "Window [" not in final_plan(examples)
+    assert_same_rows(examples, expected)

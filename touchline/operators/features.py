@@ -12,6 +12,7 @@ from touchline.operators.ordered import drop_overlap, with_overlap
 from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.scoring import day_totals, scoring_before, with_day_totals
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, FORM_VALUES, SCORING_VALUES
+from touchline.sources.scratch import materialize
 
 SERIES_COLUMNS = ("team", *TEAM_ORDER, "gf", "ga", "points")
 
@@ -28,22 +29,34 @@ def with_matchup_features(sides: DataFrame) -> DataFrame:
 
 
 def with_features(
-    matches: DataFrame, goals: DataFrame, recipe: Recipe = DEFAULT_RECIPE, groundwork: Groundwork = NO_GROUNDWORK
+    matches: DataFrame,
+    goals: DataFrame,
+    recipe: Recipe = DEFAULT_RECIPE,
+    groundwork: Groundwork = NO_GROUNDWORK,
+    eager: bool = False,
 ) -> DataFrame:
-    """Add the features to valid matches. Form is null at a debut."""
+    """Add the features to valid matches. Form is null at a debut.
+
+    The slices of a long pool are played in turn, which leaves most cores idle. `eager` has those work out form and
+    scoring meanwhile, at the cost of storing them.
+    """
     rated, sides = run_steps(
         matches.sparkSession,
         lambda: rate_matches(matches, recipe.training_rules, pools=groundwork.pools),
-        lambda: form_and_scoring(team_series(matches), groundwork.totals_of(goals), recipe),
+        lambda: form_and_scoring(team_series(matches), groundwork.totals_of(goals), recipe, eager),
     )
-    return with_matchup_features(rated.join(sides, "seq"))
+    # Stored sides look far smaller than they are, and must not be broadcast.
+    return with_matchup_features(rated.join(sides.hint("merge") if eager else sides, "seq"))
 
 
-def form_and_scoring(series: DataFrame, totals: DataFrame, recipe: Recipe) -> DataFrame:
+def form_and_scoring(series: DataFrame, totals: DataFrame, recipe: Recipe, eager: bool = False) -> DataFrame:
     """Per `seq`, both sides' form and scoring profile, which share one shuffle and one sort of the team series."""
     series, in_order = with_overlap(series.select(*SERIES_COLUMNS), ["team"], TEAM_ORDER, recipe.reach)
     windows = form_before(in_order, recipe.form_window) | scoring_before(in_order, recipe.scoring_window)
     sides = drop_overlap(with_day_totals(series, totals).withColumns(windows))
+    if eager:
+        # The two sides of a match are seldom in one task, so pairing them ahead of the shuffle would only fill memory.
+        sides = materialize(sides.select("seq", "is_away", *windows)).repartition("seq")
     return pivot_sides(sides, FORM_VALUES + SCORING_VALUES)
 
 

@@ -12,6 +12,7 @@ from touchline.operators.recipe import DEFAULT_RECIPE, Recipe
 from touchline.operators.splits import DEFAULT_CUTOFFS, Cutoffs, summarise_splits
 from touchline.plans.ingest import load_delivered_lines, load_folders, with_delivery_seq
 from touchline.schemas import FEATURES, FIXTURE_AND_SCORE, TRAINING_TABLE
+from touchline.settings import REPLAY_SLICE_ROWS
 from touchline.sources.formats import read_csv, write_csv, write_recipe
 from touchline.sources.scratch import in_few_files, materialize
 from touchline.sources.tables import read_tables
@@ -24,7 +25,9 @@ EXAMPLE_COLUMNS = ("seq", "match_date", "result", *FEATURES)
 def build_examples(results: DataFrame, goals: DataFrame, groundwork: Groundwork = NO_GROUNDWORK) -> DataFrame:
     """The training table cut down to what models read, which spares numbering it and carrying its text along."""
     matches = valid_matches(results).select(*FIXTURE_AND_SCORE)
-    return complete_rows(with_result(with_features(matches, goals, groundwork=groundwork))).select(*EXAMPLE_COLUMNS)
+    may_be_sliced = results.count() > REPLAY_SLICE_ROWS.get(results.sparkSession)
+    featured = with_features(matches, goals, groundwork=groundwork, eager=may_be_sliced)
+    return complete_rows(with_result(featured)).select(*EXAMPLE_COLUMNS)
 
 
 def read_examples(spark: SparkSession, input_dir: str, groundwork: Groundwork = NO_GROUNDWORK) -> DataFrame:
