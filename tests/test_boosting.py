@@ -142,3 +142,10 @@ def test_a_booster_reads_its_examples_without_making_vectors(rows):
 def test_a_feature_without_any_value_is_refused_by_name(rows):
     with pytest.raises(ValueError, match="feature form"):
         Boosting(FEATURES).fit(rows.withColumn("form", F.lit(None)))
+
+
+def test_watching_the_held_out_loss_takes_no_pass_of_its_own(spark, rows):
+    def jobs(iterations):
+        return count_jobs(spark, lambda: Boosting(FEATURES, max_iterations=iterations, max_depth=3).fit(rows))
+
+    assert jobs(4) - jobs(2) == 2 * 3

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import OUTCOMES
-from touchline.models.boosted_trees import Tree, feature_columns, leaf_values, reached_leaves
+from touchline.models.boosted_trees import EMPTY_TREE, Tree, feature_columns, leaf_values, reached_leaves
 from touchline.models.stages import feature_values
 
 # `bins` has a row per feature, and each model's `margins` one per outcome. `weights` is None if all are 1.
@@ -99,12 +99,18 @@ class BinnedRows:
         trees = self.grow_each({(0, outcome): plan for outcome in outcomes}, residuals)
         return {outcome: tree for (_, outcome), tree in trees.items()}
 
-    def grow_each(self, plans: Mapping[Booster, TreePlan], residuals: Residuals) -> dict[Booster, Tree]:
+    def grow_each(
+        self, plans: Mapping[Booster, TreePlan], residuals: Residuals, roots: Mapping[Booster, np.ndarray] | None = None
+    ) -> dict[Booster, Tree]:
         """Fit a tree per plan to the rows that are not held out, and move every row's margins by its leaves.
 
         A tree numbers its features by their places in its plan. A model without a plan is finished and leaves the rows.
+        `roots`, from a `look_ahead` since the margins last moved, save the first pass.
         """
         saplings = {booster: _Sapling(self._widths, plan) for booster, plan in plans.items()}
+        if roots:
+            for booster, own in saplings.items():
+                own.receive(0, roots[booster])
         while growing := {booster: own for booster, own in saplings.items() if own.awaited}:
             asked = {key: (own.nodes, list(own.awaited), plans[key].features) for key, own in growing.items()}
             counts, surplus, sums = self._add_up(partial(_histograms, asked, residuals, self._widths))
@@ -126,10 +132,20 @@ class BinnedRows:
         (sums,) = self._add_up(partial(_loss_sums, loss, with_training))
         return [(own[1:] / own[0]).tolist() if own[0] else None for own in sums]
 
-    def held_out_losses(self, loss: Loss) -> dict[Booster, float]:
-        """`losses` with a row per outcome for every unfinished model; nothing if no row is held out."""
-        _, means = self.losses(loss, with_training=False)
-        return dict(zip(product(self._models, range(len(OUTCOMES))), means or ()))
+    def look_ahead(
+        self, plans: Mapping[Booster, TreePlan], residuals: Residuals, loss: Loss
+    ) -> tuple[dict[Booster, float], dict[Booster, np.ndarray]]:
+        """From one pass, the losses that tell whether to go on and the `roots` of the trees that would come next.
+
+        The losses are the held-out rows' means, one per outcome of every unfinished model; none if no row is held out.
+        """
+        asked = {booster: (EMPTY_TREE, [0], plan.features) for booster, plan in plans.items()}
+        measure = partial(_with_held_out_losses, partial(_histograms, asked, residuals, self._widths), loss)
+        counts, surplus, sums, (weight, *losses) = self._add_up(measure)
+        ends = np.cumsum([sum(self._widths[feature] for feature in plan.features) for plan in plans.values()])
+        roots = np.hsplit(np.stack([counts, counts + surplus, sums]), ends[:-1])
+        boosters = product(self._models, range(len(OUTCOMES)))
+        return {booster: float(own / weight) for booster, own in zip(boosters, losses)}, dict(zip(plans, roots))
 
     def _move(self, trees: Mapping[Booster, Tree]) -> None:
         self._models = sorted({model for model, _ in trees})
@@ -275,6 +291,20 @@ def _loss_sums(loss: Loss, with_training: bool, blocks: Iterator[Block]) -> Iter
     yield [np.zeros((2, 1))]
 
 
+def _with_held_out_losses(
+    measure: Callable[[Iterator[Block]], Iterator[Sums]], loss: Loss, blocks: Iterator[Block]
+) -> Iterator[Sums]:
+    """The one set of sums that `measure` takes from a partition, followed by its held-out weight and losses."""
+    held_out = [np.zeros(1)]
+
+    def note(block: Block) -> Block:
+        held_out.extend(sums[1] for (sums,) in _loss_sums(loss, False, iter([block])))
+        return block
+
+    (measured,) = measure(map(note, blocks))
+    yield *measured, sum(held_out)
+
+
 def _histograms(
     asked: Mapping[Booster, tuple[Tree, list[int], Sequence[int]]],
     residuals: Residuals,

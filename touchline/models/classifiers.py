@@ -195,11 +195,11 @@ class Boosting(Learner):
             # of 1 and -1, which is twice the residual, and each later one to a gradient of four times the residual.
             first, later = [4.0] * len(variants), [8 * own.learning_rate for own in variants]
             iterations = [rows.grow_each(plans(product(models, range(len(OUTCOMES))), first), _residuals)]
-            least = rows.held_out_losses(_deviances)
+            least, roots = rows.look_ahead(plans(iterations[-1], later), _residuals, _deviances)
             while len(iterations) < self.max_iterations:
-                trees = rows.grow_each(plans(iterations[-1], later), _residuals)
+                trees = rows.grow_each(plans(iterations[-1], later), _residuals, roots)
+                before, (least, roots) = least, rows.look_ahead(plans(trees, later), _residuals, _deviances)
                 if least:
-                    before, least = least, rows.held_out_losses(_deviances)
                     trees = {own: tree for own, tree in trees.items() if self._gains(before[own], least[own])}
                 if not trees:
                     break
